@@ -49,6 +49,7 @@ class WeeklyRhythm:
         moments = [observed.sum(), float(sum(timed for _, _, timed in sums)) / span]
 
         # Per hour of the week: how often it occurs, and the sums of its times and their squares.
+        # Times are fractions of the span, which keeps the equations well conditioned.
         start = (np.arange(WEEK_HOURS).reshape(7, 24) - first_hour) % WEEK_HOURS
         n = np.ceil((span - start) / WEEK_HOURS)
         mean = (start + (n - 1) * WEEK_HOURS / 2) / span
@@ -62,7 +63,8 @@ class WeeklyRhythm:
                 factors = factors * np.divide(wanted, expected, out=np.ones_like(wanted), where=expected > 0)
             system = (factors * np.array([[n, t], [t, tt]])).sum(axis=(2, 3))
             trend = np.linalg.lstsq(system, moments, rcond=None)[0]
-        return cls(first_hour, float(trend[0]), float(trend[1]), factors.ravel().tolist(), float(moments[0]) / span)
+        level, slope_per_span = trend.tolist()
+        return cls(first_hour, level, slope_per_span / span, factors.ravel().tolist(), float(moments[0]) / span)
 
     def predict(self, hour: Column) -> Column:
         """The expected count of an hour, never below zero."""

@@ -27,13 +27,16 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     """A session whose time zone has daylight saving, since no result may depend on the zone."""
     session = get_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
+            # Test queries end before the JVM's optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -54,6 +57,17 @@ def home(spark, tmp_path) -> Location:
     return Location(spark, tmp_path / "home")
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Cut even a few hundred rows into many ranges."""
+    monkeypatch.setattr("rollbook.operators.spread.ROWS_PER_TASK", 10)
+
+
+@pytest.fixture(scope="session")
+def large() -> Dataset:
+    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def supplied() -> Dataset:
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -72,16 +72,16 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in zip(*columns)]
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(result: DataFrame, expected: Iterable[tuple], label: str = "") -> None:
     """The same rows, equally often, in any order."""
     actual, wanted = Counter(tuples(result)), Counter(expected)
-    assert actual == wanted, f"unexpected: {list(actual - wanted)[:5]}\nmissing: {list(wanted - actual)[:5]}"
+    assert actual == wanted, f"{label}\nunexpected: {list(actual - wanted)[:5]}\nmissing: {list(wanted - actual)[:5]}"
 
 
 def assert_matches_sql(result: DataFrame, data: Dataset, query: str) -> None:
     expected = data.sql(query)
     assert result.columns == expected.column_names, f"{result.columns} != {expected.column_names}"
-    assert_rows(result, tuples(expected))
+    assert_rows(result, tuples(expected), data.path)
 
 
 def folder_text(folder: str | Path) -> str:
