@@ -1,14 +1,21 @@
-"""The whole application behind one entry point: set up storage, then load the waiting users."""
+"""The application's everyday operations on one location: start up, log a visit, register users, publish them."""
 
 from __future__ import annotations
 
+import socket
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from rollbook.operators.loading import Load
+from rollbook import captions
+from rollbook.operators.loading import Load, insert
+from rollbook.plans.reports import user_site
 from rollbook.plans.stores import open_seeded_visit_log, register_users
-from rollbook.sources.feeds import read_feed
+from rollbook.plans.visit_log import visit_summary, visit_text
+from rollbook.sources.feeds import read_feed, values
+from rollbook.sources.site import Site
 from rollbook.sources.tables import Location
 from rollbook.specs import USERS
 
@@ -29,3 +36,25 @@ def start(spark: SparkSession, settings: Settings) -> Load:
     home = Location(spark, settings.location)
     open_seeded_visit_log(home)
     return register_users(home.create(USERS), read_feed(spark, settings.data_dir, "user_offers"))
+
+
+def log_visit(location: Location, host: str | None = None, now: datetime | None = None) -> list[str]:
+    """Log one visit from ``host``, by default this machine. Returns its receipt and the log's summary lines."""
+    visits = open_seeded_visit_log(location, now)
+    message = captions.VISIT_MESSAGE.format(host=socket.gethostname() if host is None else host)
+    load = insert(visits, values(location.spark, [(message,)], "message string"), now=now)
+    receipt = load.rows.select(visit_text(captions.VISIT_RECEIPT)).first()[0]
+    return [receipt, *(line for _, line in sorted(visit_summary(visits).collect()))]
+
+
+def add_users(location: Location, users: Iterable[tuple[str, str, int | None]], now: datetime | None = None) -> Load:
+    """Register users, given as (name, e-mail, age), in one transaction. Known e-mails are skipped."""
+    offers = values(location.spark, users, "full_name string, email string, age bigint")
+    return insert(location.create(USERS), offers, skip_conflicts=True, now=now)
+
+
+def publish_users(location: Location) -> Site:
+    """Bring the HTML pages under ``site`` up to date with the registry."""
+    registry, site = location.open(USERS.name), user_site(location)
+    site.follow(registry)
+    return site

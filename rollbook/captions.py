@@ -14,7 +14,12 @@ VISIT_LINE = "  #{id}  {message}  ({created_at})"
 # The text report of users. A slot is (column, width, right-aligned, text before it).
 USER_REPORT_OPENING = "SELECT вернул {count} записей из таблицы users:"
 USER_REPORT_RULE = "-" * 55
-USER_REPORT_SLOTS = (("id", 3, True, ""), ("full_name", 20, False, "  "), ("email", 22, False, " "), ("age", 3, True, " "))
+USER_REPORT_SLOTS = (
+    ("id", 3, True, ""),
+    ("full_name", 20, False, "  "),
+    ("email", 22, False, " "),
+    ("age", 3, True, " "),
+)
 USER_REPORT_TOTAL = "Всего пользователей: {count}"
 
 # The HTML report of users.

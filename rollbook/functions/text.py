@@ -41,6 +41,12 @@ def pad(text: Column, width: int, right_aligned: bool = False) -> Column:
     return padded(text, F.greatest(F.length(text), F.lit(width)), " ")
 
 
+def without_excess_spaces(text: Column, limit: int) -> Column:
+    """Cut text to ``limit`` if it is longer by trailing spaces alone. Any other text stays whole."""
+    fits_once_cut = (F.octet_length(text) > limit) & (F.length(F.rtrim(text)) <= limit)
+    return F.when(fits_once_cut, F.substring(text, 1, limit)).otherwise(text)
+
+
 def single_line(text: Column) -> Column:
     """Turn each tab, carriage return and line feed into one space."""
     for character in "\t\r\n":

@@ -6,6 +6,8 @@ refused row draws no id, while a row that is later skipped uses one up.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +60,10 @@ def rejected_batches(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.where(is_invalid(rows, spec)).select(BATCH).distinct()
 
 
-def in_sound_batches(rows: DataFrame, spec: TableSpec, spread: Spread) -> DataFrame:
-    """The rows of wholly valid batches, conformed to the table, with their repeated deliveries."""
-    return conform(spread.lookup(rows, rejected_batches(rows, spec), BATCH, "left_anti"), spec)
+def in_sound_batches(rows: DataFrame, spec: TableSpec, spread: Spread, columns: Sequence[str]) -> DataFrame:
+    """``ord``, the batch and the conformed ``columns`` of the rows of wholly valid batches, repeats included."""
+    kept = spread.lookup(rows.select(ORD, BATCH, *columns), rejected_batches(rows, spec), BATCH, "left_anti")
+    return conform(kept, spec)
 
 
 def batch_totals(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -54,10 +54,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK)
         )
         if count <= edges_per_task:
             break
+        lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
         merge = materialize(
-            edges.selectExpr("explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS c")
+            edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS choice")
             .groupBy("node")
-            .agg(F.expr(f"min_by(c, xxhash64({seed}, c)) AS component"))
+            .agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS component"))
         )
         merges.append(merge)
         spread = Spread.of(edges, keys=["a", "b"], row_count=count)
@@ -76,6 +77,8 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread: Spread) ->
 
 
 def _label_small_graph(edges: DataFrame) -> DataFrame:
+    """Label a bounded number of edges in one task, by hooking each edge's higher root under its lower one."""
+
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = [np.stack([batch[0].to_numpy(), batch[1].to_numpy()]) for batch in batches]
         if not chunks:

@@ -42,10 +42,14 @@ def _has_null(key: Sequence[str]) -> str:
 def _key_values(rows: DataFrame, keys: Sequence[tuple[str, ...]], *keep: str) -> DataFrame:
     """One row per row and key, with the key's value as text that no other key can produce."""
     types = dict(rows.dtypes)
+
+    def exact_text(column: str) -> str:
+        value = f"unix_micros({quoted(column)})" if types[column] == "timestamp" else quoted(column)
+        return f"string({value})"
+
     texts = []
     for index, key in enumerate(keys):
-        parts = [f"string({'unix_micros' if types[column] == 'timestamp' else ''}({quoted(column)}))" for column in key]
-        text = parts[0] if len(key) == 1 else f"to_json(array({', '.join(parts)}))"
+        text = exact_text(key[0]) if len(key) == 1 else f"to_json(array({', '.join(map(exact_text, key))}))"
         texts.append(f"if({_has_null(key)}, NULL, '{index}:' || {text})")
     return rows.selectExpr(*keep, f"explode(array({', '.join(texts)})) AS {KEY}").where(f"{KEY} IS NOT NULL")
 
@@ -55,27 +59,26 @@ def _without_conflicts_on_several(rows: DataFrame, stored: DataFrame, keys: Sequ
     blocked = materialize(
         Spread.of(claims, keys=[KEY]).lookup(claims, _key_values(stored, keys), KEY, "left_semi").select(TURN)
     )
-    skipped = blocked.union(losing_turns(claims.join(blocked, TURN, "left_anti")))
+    open_claims, claim_count = materialize_counting(claims.join(blocked, TURN, "left_anti"))
+    skipped = blocked.union(losing_turns(open_claims, claim_count))
     return rows.join(skipped.withColumnRenamed(TURN, POSITION), POSITION, "left_anti")
 
 
-def losing_turns(claims: DataFrame, claims_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def losing_turns(claims: DataFrame, claim_count: int, claims_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """First come, first served, where each turn needs all of its keys and a failed turn takes none.
 
-    ``claims`` has a row (``turn``, ``key``) for each key that a turn asks for. Turns are served in
-    ascending order, and one fails if an earlier successful turn holds any of its keys. Returns the
-    failed turns.
+    ``claims`` has a row (``turn``, ``key``) for each key that a turn asks for, and is read several
+    times. Turns are served in ascending order, and one fails if an earlier successful turn holds
+    any of its keys. Returns the failed turns.
 
     A turn's fate can hang on a chain of earlier ones, so this works in passes. A turn that is
     first in line for all of its keys succeeds, its rivals fail, and both leave. Real feeds shrink
     several times over with each pass. A long chain does not, so after a slow pass the earliest
     ``claims_per_task`` claims are also replayed in order, as are the last few claims at the end.
     """
-    losers = []
-    contested_before = None
+    claims, losers, contested_before = claims.select(TURN, KEY), [], None
     while True:
-        claims, count = materialize_counting(claims.select(TURN, KEY))
-        spread = Spread.of(claims, keys=[TURN, KEY], row_count=count)
+        spread = Spread.of(claims, keys=[TURN, KEY], row_count=claim_count)
         queues = claims.groupBy(KEY).agg(F.min(TURN).alias("first"), F.max(TURN).alias("last"))
         contested, count = materialize_counting(
             spread.lookup(claims, queues.where("first < last").drop("last"), KEY, "inner")
@@ -93,7 +96,8 @@ def losing_turns(claims: DataFrame, claims_per_task: int = ROWS_PER_TASK) -> Dat
             spread.lookup(contested, holders, KEY, "inner").selectExpr(TURN, f"{TURN} = holder AS won").distinct()
         )
         losers.append(decided.where("NOT won"))
-        claims, contested_before = spread.lookup(contested, decided, TURN, "left_anti"), count
+        claims, claim_count = materialize_counting(spread.lookup(contested.drop("first"), decided, TURN, "left_anti"))
+        contested_before = count
 
 
 def _earliest(claims: DataFrame, about: int) -> DataFrame:

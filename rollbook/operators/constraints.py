@@ -72,11 +72,12 @@ def _any_broken(checks: Sequence[_Check]) -> Column:
 
 
 def _findings(checks: Sequence[_Check]) -> Column:
-    findings = [
-        F.when(F.expr(check.broken), F.struct(F.lit(check.column), F.lit(check.rule), F.expr(f"bigint({check.measured})")))
-        for check in checks
-    ]
-    return F.array_compact(F.array(*findings).cast("array<struct<column_name:string,rule:string,measured:bigint>>"))
+    def finding(check: _Check) -> Column:
+        measured = F.expr(f"bigint({check.measured})")
+        return F.when(F.expr(check.broken), F.struct(F.lit(check.column), F.lit(check.rule), measured))
+
+    findings = F.array(*map(finding, checks)).cast("array<struct<column_name:string,rule:string,measured:bigint>>")
+    return F.array_compact(findings)
 
 
 def is_invalid(rows: DataFrame, spec: TableSpec) -> Column:
@@ -106,11 +107,13 @@ def violations(
     return invalid_rows(rows, spec, rules).select(*keep, F.inline("broken_rules"))
 
 
-def require_valid(rows: DataFrame, spec: TableSpec) -> None:
-    """Raise :class:`ConstraintViolation` if any row breaks a required, length or type rule."""
-    found = violations(rows, spec, keep=()).groupBy("column_name", "rule").count().collect()
-    if found:
-        raise ConstraintViolation(spec.name, {(column, rule): count for column, rule, count in found})
+def require_valid(rows: DataFrame, spec: TableSpec) -> int:
+    """Count the rows, raising :class:`ConstraintViolation` if any breaks a required, length or type rule."""
+    checks = _checks(rows, spec)
+    row_count, *cases = rows.selectExpr("count(*)", *(f"count_if({check.broken})" for check in checks)).first()
+    if found := {(check.column, check.rule): count for check, count in zip(checks, cases) if count}:
+        raise ConstraintViolation(spec.name, found)
+    return row_count
 
 
 def require_unique(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> None:

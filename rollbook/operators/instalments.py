@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,29 @@ from rollbook.operators.admission import BATCH, admit_batches
 from rollbook.operators.conflicts import without_conflicts
 from rollbook.operators.constraints import apply_defaults
 from rollbook.operators.loading import draw_ids
-from rollbook.sources.tables import Part, Table
+from rollbook.sources.tables import CommitConflict, Part, Table
 
 log = logging.getLogger(__name__)
 
+_INSTALMENT = "instalment_no"
+
+
+@dataclass(frozen=True)
+class Progress:
+    """How far a load has come. It is committed to the table together with each instalment."""
+
+    plan: str
+    """The folder, within the table's, that holds the rows to insert."""
+    based_on: int
+    """The version of the table against whose keys those rows were checked."""
+    instalments: int
+    committed: list[str] = field(default_factory=list)
+    """The folders of the instalments committed so far."""
+
+    @property
+    def finished(self) -> bool:
+        return len(self.committed) == self.instalments
+
 
 class InstalmentLoad:
     """A load of batches that skips conflicts, known by ``name`` so that a new process can carry it on.
@@ -30,49 +50,48 @@ class InstalmentLoad:
         self._name = f"instalments:{name}"
 
     @property
-    def _progress(self) -> dict | None:
-        return self.table.state.progress.get(self._name)
-
-    @property
-    def committed(self) -> int:
-        """How many instalments have been committed."""
-        return self._progress["committed"] if self._progress else 0
+    def progress(self) -> Progress | None:
+        """The saved progress, or ``None`` if the load has not begun."""
+        saved = self.table.state.progress.get(self._name)
+        return Progress(**saved) if saved else None
 
     def run(self, rows: DataFrame, instalments: int) -> None:
         """Do whatever is left of the load. ``rows`` is read only if the load has not begun."""
-        self.begin(rows, instalments)
-        while self.committed < self._progress["instalments"]:
-            self.commit(self.write_next())
+        while not (self.progress and self.progress.finished):
+            try:
+                self.begin(rows, instalments)
+                self.commit(self.write_next())
+            except CommitConflict:
+                self.table.refresh()
 
     def begin(self, rows: DataFrame, instalments: int) -> None:
-        """Save the rows to insert, by instalment, and reserve their ids. Batches are never split."""
-        if self._progress:
-            log.info("Resuming after %d of %d instalments.", self.committed, self._progress["instalments"])
+        """Unless that is done, save the rows to insert and reserve their ids. Batches are never split."""
+        if self.progress:
             return
         table, spec = self.table, self.table.spec
         admitted = admit_batches(rows, spec)
         accepted = without_conflicts(apply_defaults(admitted.rows, spec), table.read(), spec, spec.unique)
-        plan = f"pending/{uuid.uuid4().hex}"
+        progress = Progress(f"pending/{uuid.uuid4().hex}", table.state.version, instalments)
         (
             draw_ids(accepted, table.last_id)
-            .select(*table.read_parts([]).columns, F.pmod(F.hash(BATCH), instalments).alias("_instalment"))
-            .write.parquet(f"{table.path}/{plan}", partitionBy="_instalment")
+            .select(*table.read_parts([]).columns, F.pmod(F.hash(BATCH), instalments).alias(_INSTALMENT))
+            .write.parquet(f"{table.path}/{progress.plan}", partitionBy=_INSTALMENT)
         )
-        progress = {"plan": plan, "based_on": table.state.version, "instalments": instalments, "committed": 0, "own": []}
-        table.commit(ids_drawn=admitted.count, progress={self._name: progress})
+        table.commit(ids_drawn=admitted.count, progress={self._name: asdict(progress)})
 
     def write_next(self) -> Part:
         """Write the next instalment. Readers do not see it until it is committed."""
-        table, progress = self.table, self._progress
-        schema = table.read_parts([]).schema.add("_instalment", "integer")
-        rows = table.spark.read.schema(schema).parquet(f"{table.path}/{progress['plan']}")
-        rows = rows.where(f"_instalment = {self.committed}")
-        if foreign := [part for part in table.parts_since(progress["based_on"]) if part.folder not in progress["own"]]:
+        table, progress = self.table, self.progress
+        schema = table.read_parts([]).schema.add(_INSTALMENT, "integer")
+        planned = table.spark.read.schema(schema).parquet(f"{table.path}/{progress.plan}")
+        rows = planned.where(F.col(_INSTALMENT) == len(progress.committed))
+        if foreign := [part for part in table.parts_since(progress.based_on) if part.folder not in progress.committed]:
             for key in map(list, table.spec.unique):
                 rows = rows.join(table.read_parts(foreign).select(*key), key, "left_anti")
         return table.stage(rows)
 
     def commit(self, part: Part) -> None:
         """Commit the instalment that :meth:`write_next` wrote, together with the load's progress."""
-        progress = {**self._progress, "committed": self.committed + 1, "own": [*self._progress["own"], part.folder]}
-        self.table.commit([part], progress={self._name: progress})
+        progress = replace(self.progress, committed=[*self.progress.committed, part.folder])
+        self.table.commit([part], progress={self._name: asdict(progress)})
+        log.info("Instalment %d of %d: %d rows committed.", len(progress.committed), progress.instalments, part.rows)

@@ -32,7 +32,10 @@ class Slot:
 
 def heading(slots: Sequence[Slot]) -> str:
     """The column names, laid out like a row."""
-    return "".join(slot.before + (str.rjust if slot.right_aligned else str.ljust)(slot.column, slot.width) for slot in slots)
+    return "".join(
+        slot.before + (slot.column.rjust(slot.width) if slot.right_aligned else slot.column.ljust(slot.width))
+        for slot in slots
+    )
 
 
 def fixed_width(rows: DataFrame, slots: Sequence[Slot], null_text: str = "") -> Column:
@@ -46,7 +49,7 @@ def _fill(slots: Sequence[Slot], cells: Sequence[Column]) -> Column:
     return F.concat(*(piece for pair in padded for piece in pair))
 
 
-def framed_lines(listing: Numbered, line: Column, header: Sequence[str], footer: Sequence[str]) -> DataFrame:
+def framed_lines(listing: Numbered, line: Column, header: Sequence[str], footer: Sequence[str] = ()) -> DataFrame:
     """The ``header`` lines, one ``line`` per row, then the ``footer`` lines."""
     spark = listing.rows.sparkSession
 
@@ -66,10 +69,10 @@ def aligned_table(listing: Numbered, columns: Sequence[str], measured: DataFrame
     schema = listing.rows.schema
     cells = [single_line(as_text(column, schema[column].dataType.simpleString())) for column in columns]
     longest = (measured or listing.rows).agg(*(F.max(F.length(cell)) for cell in cells)).first()
-    slots = [
-        Slot(column, max(len(column), length or 0), isinstance(schema[column].dataType, NumericType), " | " * bool(i))
-        for i, (column, length) in enumerate(zip(columns, longest))
-    ]
+    slots = []
+    for column, length in zip(columns, longest):
+        is_number = isinstance(schema[column].dataType, NumericType)
+        slots.append(Slot(column, max(len(column), length or 0), is_number, before=" | " if slots else ""))
     rule = "-+-".join("-" * slot.width for slot in slots)
     total = "(1 row)" if listing.count == 1 else f"({listing.count} rows)"
     return framed_lines(listing, _fill(slots, cells), [heading(slots), rule], [total])

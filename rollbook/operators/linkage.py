@@ -31,7 +31,12 @@ class Scored:
 
 
 def score_pairs(
-    pairs: DataFrame, comparisons: Sequence[Sequence[str]], label: str, pair_hash: Column, keep: Sequence[str], folds: int = 5
+    pairs: DataFrame,
+    comparisons: Sequence[Sequence[str]],
+    label: str,
+    pair_hash: Column,
+    keep: Sequence[str],
+    folds: int = 5,
 ) -> Scored:
     """Score each pair from 0 to 1 with a model that saw no label of any pair with its ``pair_hash``.
 

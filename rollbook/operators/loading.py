@@ -21,6 +21,11 @@ from rollbook.specs import ID, ORD
 
 log = logging.getLogger(__name__)
 
+# A small load has at most this many rows, so its 8-byte key hashes can be broadcast, and is this
+# many times smaller than its table.
+SMALL_LOAD_ROWS = 2_000_000
+SMALL_LOAD_RATIO = 20
+
 
 @dataclass(frozen=True)
 class Load:
@@ -43,14 +48,15 @@ class Load:
 def insert(table: Table, rows: DataFrame, *, skip_conflicts: bool = False, now: datetime | None = None) -> Load:
     """Insert ``rows`` as one transaction, as ``INSERT [ON CONFLICT DO NOTHING] RETURNING`` would.
 
-    ``rows`` holds ``ord`` and any of the table's columns but ``id``, in any order. One invalid row
-    raises :class:`~rollbook.operators.constraints.ConstraintViolation` and nothing is written, even
-    if that row would have been skipped. So does a key conflict, unless ``skip_conflicts`` is set.
+    ``rows`` holds ``ord`` and any of the table's columns but ``id``, in any order. Rows with equal
+    ``ord`` are repeated deliveries of one row. One invalid row raises
+    :class:`~rollbook.operators.constraints.ConstraintViolation` and nothing is written, even if
+    that row would have been skipped. So does a key conflict, unless ``skip_conflicts`` is set.
     """
     if unknown := set(rows.columns) - {ORD, *(field.name for field in table.spec.fields)}:
         raise ValueError(f"Table {table.spec.name} takes no columns {sorted(unknown)}.")
-    require_valid(rows, table.spec)
-    return store(table, admit_rows(rows, table.spec), skip_conflicts=skip_conflicts, now=now)
+    spread = Spread.of(rows, [ORD], row_count=require_valid(rows, table.spec))
+    return store(table, admit_rows(rows, table.spec, spread), skip_conflicts=skip_conflicts, now=now)
 
 
 def draw_ids(rows: DataFrame, last_id: int) -> DataFrame:
@@ -72,9 +78,9 @@ def store(
     checks them against the winner's, so the outcome is that of loading one after the other.
     """
     spec = table.spec
-    rows, stored = apply_defaults(admitted.rows, spec, now), table.read()
+    rows, stored = apply_defaults(admitted.rows, spec, now), possible_rivals(table, admitted)
     while True:
-        last_id = table.last_id
+        version, last_id = table.state.version, table.last_id
         if not skip_conflicts:
             require_unique(rows, stored, spec)
         accepted = without_conflicts(rows, stored, spec, spec.unique) if skip_conflicts else rows
@@ -82,7 +88,7 @@ def store(
         try:
             table.commit([part], ids_drawn=admitted.count, progress=progress)
         except CommitConflict:
-            added_meanwhile = table.refresh()
+            table.refresh()
         else:
             log.info("%s: %d rows inserted, %d skipped.", spec.name, part.rows, admitted.count - part.rows)
             return Load(table, part, admitted.count)
@@ -90,24 +96,18 @@ def store(
             # A row that now fails on one key frees its other keys for rows that were skipped.
             stored = table.read()
         else:
-            rows = table.read_parts([part]).withColumn(POSITION, F.expr(f"{ID} - {last_id}L"))
-            stored = table.read_parts(added_meanwhile)
-
-
-def resolve(drawn: DataFrame, stored: DataFrame, key: str, spread: Spread) -> DataFrame:
-    """Tell what a load that skips conflicts on ``key`` does with each row, without writing.
-
-    ``drawn`` carries the ids that its rows draw. Adds ``holder_id``, the id that holds the row's
-    key after the load, and ``outcome``: 'already_stored', 'repeat' or 'inserted'.
-    """
-    holders = (
-        stored.select(key, ID, F.lit(True).alias("_stored"))
-        .union(drawn.select(key, ID, F.lit(False)))
-        .groupBy(key)
-        .agg(F.min(ID).alias("holder_id"), F.bool_or("_stored").alias("_stored"))
-    )
-    outcome = f"CASE WHEN _stored THEN 'already_stored' WHEN holder_id < {ID} THEN 'repeat' ELSE 'inserted' END"
-    return spread.lookup(drawn, holders, key).withColumn("outcome", F.expr(outcome)).drop("_stored")
+            rows = table.read_parts([part]).withColumn(POSITION, F.col(ID) - last_id)
+            stored = table.read_parts(table.parts_since(version))
+
+
+def possible_rivals(table: Table, admitted: Numbered) -> DataFrame:
+    """The stored rows that may share a key with a load. A small load finds them without shuffling the table."""
+    stored = table.read()
+    if len(table.spec.unique) != 1 or admitted.count > min(SMALL_LOAD_ROWS, table.row_count // SMALL_LOAD_RATIO):
+        return stored
+    key_hash = F.xxhash64(*table.spec.unique[0])
+    offered = F.broadcast(admitted.rows.select(key_hash.alias("_offered")))
+    return stored.join(offered, key_hash == F.col("_offered"), "left_semi")
 
 
 def restore(table: Table, rows: DataFrame, order: Sequence[str] = (POSITION,)) -> Load:

@@ -48,20 +48,28 @@ def number_arrivals(rows: DataFrame, spread: Spread) -> Numbered:
     Rows that are equal in the order columns are taken to be repeated deliveries. ``rows`` is
     evaluated once and the result is materialized, so it may be costly and is cheap to reuse.
     """
+    numbered, _ = number_accepted(rows, spread, F.lit(True))
+    return numbered
+
+
+def number_accepted(rows: DataFrame, spread: Spread, accepted: Column) -> tuple[Numbered, DataFrame]:
+    """:func:`number_arrivals` for the rows that are ``accepted``. The same pass gives the other rows, each once."""
     if spread.has_hot_copies:
         rows = rows.dropDuplicates(list(spread.order))
     place = F.struct(*spread.order) if len(spread.order) > 1 else F.col(spread.order[0])
     unplaced = F.raise_error(F.lit(f"Rows without {', '.join(spread.order)} cannot be numbered."))
-    window = spread.window()
+    window = Window.partitionBy(RANGE, "_accepted").orderBy(*spread.order)
     ranked = (
         spread.arrange(rows)
+        .withColumn("_accepted", accepted)
         .withColumns({"_rank": F.dense_rank().over(window), "_next": F.lead(place).over(window)})
         .where(~F.coalesce(place, unplaced).eqNullSafe(F.col("_next")))
-        .withColumn("_ends_range", F.isnull("_next"))
-        .drop("_next")
     )
-    ranked, sizes = materialize_observing(ranked, F.expr(f"collect_set(if(_ends_range, array({RANGE}, _rank), NULL))"))
-    return _add_offsets(ranked.drop("_ends_range"), dict(map(tuple, sizes)), spread)
+    # A range's last rank is its size. Unlike a count, a set of them is unharmed by a task that runs twice.
+    last_ranks = F.expr(f"collect_set(if(_accepted AND _next IS NULL, array({RANGE}, _rank), NULL))")
+    ranked, sizes = materialize_observing(ranked, last_ranks)
+    numbered = _add_offsets(ranked.where("_accepted").drop("_accepted", "_next"), dict(map(tuple, sizes)), spread)
+    return numbered, ranked.where("NOT _accepted").drop(RANGE, "_accepted", "_rank", "_next")
 
 
 def _add_offsets(ranked: DataFrame, sizes: dict[int, int], spread: Spread) -> Numbered:

@@ -25,20 +25,19 @@ def distinct_sketch(value: Column) -> Column:
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """The values that make up at least ``share`` of a column's non-null values, with their ``count``.
+    """The values that make up about ``share`` or more of a column's non-null values, with an estimated ``count``.
 
-    A Misra-Gries pass finds at most ``2 / share`` candidates, among which every such value is
-    certain to be. A second pass counts only those, so the column itself is never shuffled.
+    Each task keeps one Misra-Gries sketch, so the column is read once and never shuffled. In any
+    row order, an estimate is off by less than a tenth of ``share``. So every value with that share
+    is reported, and none with less than four fifths of it.
     """
-    present = rows.select(column).dropna()
-    candidates = present.freqItems([column], share / 2).first()[0]
-    value = F.col(column)
-    counts = present.groupBy(F.when(value.isin(candidates), value).alias(column)).count()
-    summary = counts.agg(F.sum("count").alias("_total"), F.collect_list(F.struct(column, "count")).alias("_counts"))
+    most_reported, tracked = math.ceil(2 / share), math.ceil(50 / share)
     return (
-        summary.select("_total", F.inline("_counts"))
-        .where(value.isNotNull() & (F.col("count") / F.col("_total") >= share))
-        .drop("_total")
+        rows.dropna(subset=[column])
+        .selectExpr("count(*) AS total", f"approx_top_k({quoted(column)}, {most_reported}, {tracked}) AS top")
+        .selectExpr("total", "inline(top)")
+        .where(F.col("count") >= 0.9 * share * F.col("total"))
+        .select(F.col("item").alias(column), "count")
     )
 
 
@@ -55,6 +54,7 @@ class MembershipFilter:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, row_count: int) -> MembershipFilter:
+        """The filter of a column's values, sized for ``row_count`` of them."""
         block_count = max(1, math.ceil(row_count / _VALUES_PER_BLOCK))
         words = [F.expr(f"bit_or({_mask(index)}) AS {word}") for index, word in enumerate(_WORDS)]
         return cls(_hashed(rows, column, block_count).groupBy("block").agg(*words), block_count)
@@ -63,7 +63,8 @@ class MembershipFilter:
         """The distinct values of ``column``, with ``name`` false for those that are surely no member."""
         has_all_bits = " AND ".join(f"(~{word} & ({_mask(index)})) = 0" for index, word in enumerate(_WORDS))
         probes = _hashed(rows.select(column).distinct(), column, self.block_count)
-        return probes.join(self.blocks, "block", "left").select(column, F.expr(f"({has_all_bits}) <=> true").alias(name))
+        may_be_member = F.expr(has_all_bits).eqNullSafe(True)
+        return probes.join(self.blocks, "block", "left").select(column, may_be_member.alias(name))
 
 
 def _hashed(rows: DataFrame, column: str, block_count: int) -> DataFrame:

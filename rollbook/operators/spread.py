@@ -20,6 +20,8 @@ from rollbook.functions.literals import array_literal, quoted
 RANGE = "_range"
 
 ROWS_PER_TASK = 500_000
+SMALLEST_TASK_ROWS = 10_000
+MIN_TASKS = 4
 MAX_TASKS = 65_536
 SAMPLES_PER_TASK = 128
 MAX_SAMPLES = 1_000_000
@@ -27,8 +29,9 @@ MAX_HOT_VALUES = 1_000
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
-    """Enough tasks to occupy every core and to keep each task's share of ``row_count`` small."""
-    return min(MAX_TASKS, max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK)))
+    """Enough tasks to keep each one's share of ``row_count`` small, and to use every core that has enough to do."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // SMALLEST_TASK_ROWS)
+    return min(MAX_TASKS, max(MIN_TASKS, busy_cores, math.ceil(row_count / ROWS_PER_TASK)))
 
 
 @dataclass(frozen=True)

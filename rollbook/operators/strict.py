@@ -11,7 +11,7 @@ from rollbook.operators.constraints import apply_defaults, conform, is_invalid
 from rollbook.operators.loading import draw_ids
 from rollbook.operators.ordering import number_arrivals
 from rollbook.operators.spread import Spread
-from rollbook.session import materialize
+from rollbook.session import materialize, materialize_counting
 from rollbook.sources.tables import Table
 from rollbook.specs import ORD
 
@@ -30,43 +30,46 @@ def insert_batches_strictly(table: Table, rows: DataFrame, spread: Spread | None
     'already_stored', or holds one 'taken' by an earlier committed batch; ``blocked_by`` then names
     the first such batch. A failed batch reserves nothing, which may let a later one commit.
     """
-    spec = table.spec
-    if [len(key) for key in spec.unique] != [1] or spec.is_nullable(spec.unique[0]):
-        raise ValueError("A strict load needs exactly one unique key, on one required column.")
-    key = spec.unique[0][0]
+    spec, key = table.spec, table.spec.natural_key()
     spread = spread or batch_spread(rows, spec)
     rows = conform(rows.withColumn("invalid", is_invalid(rows, spec)), spec)
 
+    claims, batches = _judge_alone(rows, table.read(key), key, spread)
+    contenders = batches.where("verdict = 'committed'")
+    claims, claim_count = materialize_counting(spread.lookup(claims, contenders.select(BATCH, TURN), BATCH, "inner"))
+    losers = losing_turns(claims.withColumnRenamed(key, KEY), claim_count)
+    committed = contenders.join(losers, TURN, "left_anti").select(BATCH, RECEIVED_AT)
+
+    admitted = number_arrivals(stamp_batches(rows.drop("invalid"), committed, spec, spread), spread)
+    part = table.stage(draw_ids(apply_defaults(admitted.rows, spec), table.last_id))
+    table.commit([part], ids_drawn=admitted.count)
+
+    return batches.join(_first_blockers(claims, committed, key, spread), BATCH, "left").selectExpr(
+        BATCH, "if(blocked_by IS NULL, verdict, 'taken') AS verdict", "offers", "blocked_by"
+    )
+
+
+def _judge_alone(rows: DataFrame, stored_keys: DataFrame, key: str, spread: Spread) -> tuple[DataFrame, DataFrame]:
+    """The keys that each batch claims, and each batch's turn and its verdict if there were no other."""
+    earliest = [F.min(TURN).alias(TURN), F.min(RECEIVED_AT).alias(RECEIVED_AT)]
     claims = (
-        rows.select(ORD, BATCH, key, "invalid", RECEIVED_AT)
+        rows.select(F.col(ORD).alias(TURN), BATCH, key, "invalid", RECEIVED_AT)
         .distinct()
         .groupBy(BATCH, key)
-        .agg(F.count("*").alias("offers"), *_earliest(), F.bool_or("invalid").alias("invalid"))
+        .agg(F.count("*").alias("offers"), F.bool_or("invalid").alias("invalid"), *earliest)
     )
-    claims = materialize(spread.lookup(claims, table.read(key).withColumn("stored", F.lit(True)), key))
-    batches = claims.groupBy(BATCH).agg(F.expr(_VERDICT), F.sum("offers").alias("offers"), *_earliest())
-    batches = materialize(batches.withColumnRenamed(ORD, TURN))
+    claims = materialize(spread.lookup(claims, stored_keys.withColumn("stored", F.lit(True)), key))
+    batches = claims.groupBy(BATCH).agg(F.expr(_VERDICT), F.sum("offers").alias("offers"), *earliest)
+    return claims.select(BATCH, key), materialize(batches)
 
-    contenders = batches.where("verdict = 'committed'")
-    claims = materialize(spread.lookup(claims.select(BATCH, key), contenders.select(BATCH, TURN), BATCH, "inner"))
-    losers = losing_turns(claims.select(TURN, F.col(key).alias(KEY)))
-    committed = contenders.join(losers, TURN, "left_anti")
-
-    admitted = number_arrivals(stamp_batches(rows, committed.select(BATCH, RECEIVED_AT), spec, spread), spread)
-    part = table.stage(draw_ids(apply_defaults(admitted.rows, spec), table.last_id))
-    table.commit([part], ids_drawn=admitted.count)
 
-    holders = spread.lookup(claims, committed.select(BATCH), BATCH, "left_semi")
-    blockers = (
-        spread.lookup(claims, holders.select(key, F.col(TURN).alias("held_at"), F.col(BATCH).alias("holder")), key, "inner")
+def _first_blockers(claims: DataFrame, committed: DataFrame, key: str, spread: Spread) -> DataFrame:
+    """Per batch that lost a key to an earlier committed batch, the first such batch as ``blocked_by``."""
+    held = spread.lookup(claims, committed.select(BATCH), BATCH, "left_semi")
+    holders = held.select(key, F.col(TURN).alias("held_at"), F.col(BATCH).alias("holder"))
+    return (
+        spread.lookup(claims, holders, key, "inner")
         .where(f"held_at < {TURN}")
         .groupBy(BATCH)
         .agg(F.min_by("holder", "held_at").alias("blocked_by"))
     )
-    return batches.join(blockers, BATCH, "left").selectExpr(
-        BATCH, "if(blocked_by IS NULL, verdict, 'taken') AS verdict", "offers", "blocked_by"
-    )
-
-
-def _earliest() -> list:
-    return [F.min(ORD).alias(ORD), F.min(RECEIVED_AT).alias(RECEIVED_AT)]

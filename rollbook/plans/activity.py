@@ -21,7 +21,7 @@ def daily_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and total users and visits for every UTC day from the first stored row to the last."""
 
     def days(feed: str, is_user: bool) -> DataFrame:
-        return read_feed(spark, data_dir, feed).select(utc_day("created_at").alias("day"), F.lit(is_user).alias("is_user"))
+        return read_feed(spark, data_dir, feed).select(utc_day("created_at"), F.lit(is_user)).toDF("day", "is_user")
 
     # The window sees one row per day, however large the tables are.
     by_day = Window.orderBy("day")
@@ -71,6 +71,24 @@ def host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.join(newest, "host")
 
 
+def version_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and client version: its runs, the hosts that ran it, and those that had never run it before.
+
+    It shows how fast a release spreads, and whether an old version is still in use.
+    """
+    runs = read_feed(spark, data_dir, "visit_runs").where("host IS NOT NULL")
+    dated = without_repeats(runs.select(ORD, "host", "app_version", utc_day("received_at").alias("visit_day")))
+    # The window sees one row per day, however busy the host is.
+    first_day = F.min("visit_day").over(Window.partitionBy("host", "app_version"))
+    return (
+        dated.groupBy("host", "app_version", "visit_day")
+        .agg(F.count("*").alias("runs"))
+        .withColumn("is_first_day", F.col("visit_day") == first_day)
+        .groupBy("visit_day", "app_version")
+        .agg(F.sum("runs").alias("runs"), F.count("*").alias("hosts"), F.count_if("is_first_day").alias("new_hosts"))
+    )
+
+
 def visit_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 2 * WEEK_HOURS) -> DataFrame:
     """Forecast the hourly visits of the log's last ``horizon`` hours from the hours before them.
 

@@ -22,3 +22,12 @@ SELECT host, count(*) AS runs, min(received_at) AS first_seen, max(received_at)
        count(DISTINCT timezone('UTC', received_at)::DATE) AS active_days,
        list(app_version ORDER BY ord DESC)[1] AS latest_version, list(ord ORDER BY ord DESC)[1:5] AS latest_ords
 FROM runs GROUP BY host"""
+
+HOSTS_PER_DAY_AND_VERSION = f"""
+WITH {RUNS},
+dated AS (
+    SELECT *, timezone('UTC', received_at)::DATE AS visit_day,
+           row_number() OVER (PARTITION BY host, app_version ORDER BY received_at) = 1 AS is_first
+    FROM runs)
+SELECT visit_day, app_version, count(*) AS runs, count(DISTINCT host) AS hosts, count(*) FILTER (is_first) AS new_hosts
+FROM dated GROUP BY visit_day, app_version"""

@@ -2,110 +2,44 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordering import with_greatest_before
-from rollbook.operators.spread import Spread
+from rollbook.operators.continuity import out_of_time_order, unused_id_ranges
+from rollbook.operators.reconcile import backup_disagreements, drift
 from rollbook.session import concurrently
 from rollbook.sources.feeds import read_feed
-from rollbook.specs import ID, USERS, VISITS
+from rollbook.specs import USERS, VISITS
 
 
 def verify_visit_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id on which the visit log and its backup disagree. No rows mean that they are equal."""
     stored, backup = read_feed(spark, data_dir, "stored_visits"), read_feed(spark, data_dir, "visit_backup")
-    compared = Spread.of(backup, keys=[ID]).lookup(backup, stored.toDF(ID, "true_message", "true_time"), ID).selectExpr(
-        ID,
-        "true AS from_backup",
-        "true_message IS NOT NULL AND NOT message <=> true_message AS wrong_message",
-        "true_time IS NOT NULL AND NOT created_at <=> true_time AS wrong_time",
-    )
-    problem = """
-        CASE WHEN backup_rows = 0 THEN 'not_in_backup'
-             WHEN only_in_backup THEN 'not_in_log'
-             WHEN wrong_messages + wrong_times > 0 THEN 'differs'
-             WHEN backup_rows > 1 THEN 'repeated' END AS problem"""
-    return (
-        compared.union(stored.selectExpr(ID, "false", "false", "false"))
-        .groupBy(ID)
-        .agg(
-            F.expr("bool_and(from_backup) AS only_in_backup"),
-            F.expr("count_if(from_backup) AS backup_rows"),
-            F.expr("count_if(wrong_message) AS wrong_messages"),
-            F.expr("count_if(wrong_time) AS wrong_times"),
-        )
-        .selectExpr(ID, problem, "backup_rows", "wrong_messages", "wrong_times")
-        .where("problem IS NOT NULL")
-    )
+    return backup_disagreements(stored, backup, {"message": "wrong_messages", "created_at": "wrong_times"})
 
 
 def compare_registries(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each other database's registry has drifted from the main one, by id and e-mail.
 
-    Each of an origin's rows is counted in exactly one of five classes. ``missing`` counts the
-    stored users whose e-mail the origin lacks.
+    See :func:`rollbook.operators.reconcile.drift` for the classes in which its rows are counted.
     """
-
-    def keys_and_rest(feed: str, *extra: str) -> DataFrame:
-        return read_feed(spark, data_dir, feed).selectExpr(ID, "email", "struct(full_name, age, created_at) AS rest", *extra)
-
-    dumps, stored = keys_and_rest("user_dumps", "origin"), keys_and_rest("stored_users")
-    spread, stored_count = concurrently(spark, lambda: Spread.of(dumps, keys=[ID, "email"]), stored.count)
-    by_email = spread.lookup(dumps, stored.toDF("holder_id", "email", "holder_rest"), "email").selectExpr(
-        "origin", ID, "holder_id", "rest = holder_rest AS same_rest"
-    )
-    return (
-        spread.lookup(by_email, stored.selectExpr(ID, "true AS id_taken"), ID)
-        .groupBy("origin")
-        .agg(
-            F.expr("count(*) AS dump_rows"),
-            F.expr("count_if(holder_id = id AND same_rest) AS identical"),
-            F.expr("count_if(holder_id = id AND NOT same_rest) AS changed"),
-            F.expr("count_if(holder_id <> id) AS renumbered"),
-            F.expr("count_if(holder_id IS NULL AND id_taken) AS new_id_taken"),
-            F.expr("count_if(holder_id IS NULL AND id_taken IS NULL) AS new_id_free"),
-            F.expr(f"{stored_count} - count(DISTINCT holder_id) AS missing"),
-        )
-    )
-
-
-def _ids_and_times(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return read_feed(spark, data_dir, feed).selectExpr(ID, "unix_micros(created_at) AS micros")
+    stored, dumps = read_feed(spark, data_dir, "stored_users"), read_feed(spark, data_dir, "user_dumps")
+    return drift(stored, dumps, source="origin", key="email").withColumnRenamed("rows", "dump_rows")
 
 
 def id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id ranges that skipped, failed or lost inserts left unused, with the times of the rows around each."""
 
     def gaps(table: str, feed: str) -> DataFrame:
-        return (
-            with_greatest_before(_ids_and_times(spark, data_dir, feed), ID, [ID, "micros"], "previous")
-            .where("previous.id + 1 < id")
-            .selectExpr(
-                f"'{table}' AS table_name",
-                "previous.id + 1 AS first_missing",
-                "id - 1 AS last_missing",
-                "id - 1 - previous.id AS missing_ids",
-                "timestamp_micros(previous.micros) AS time_before",
-                "timestamp_micros(micros) AS time_after",
-            )
-        )
+        ranges = unused_id_ranges(read_feed(spark, data_dir, feed), "created_at")
+        return ranges.select(F.lit(table).alias("table_name"), "*")
 
-    users, visits = concurrently(spark, partial(gaps, USERS.name, "stored_users"), partial(gaps, VISITS.name, "stored_visits"))
+    users, visits = concurrently(
+        spark, lambda: gaps(USERS.name, "stored_users"), lambda: gaps(VISITS.name, "stored_visits")
+    )
     return users.union(visits)
 
 
 def visits_out_of_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that are older than some visit with a lower id, and by how much."""
-    return (
-        with_greatest_before(_ids_and_times(spark, data_dir, "stored_visits"), ID, ["micros"], "newest")
-        .where("micros < newest.micros")
-        .selectExpr(
-            ID,
-            "timestamp_micros(micros) AS created_at",
-            "timestamp_micros(newest.micros) AS newest_before",
-            "newest.micros - micros AS behind_micros",
-        )
-    )
+    return out_of_time_order(read_feed(spark, data_dir, "stored_visits"), "created_at")

@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import application
 from rollbook.operators.loading import insert
+from rollbook.operators.reconcile import checksum
 from rollbook.plans.stores import open_registry, open_visit_log
 from rollbook.session import concurrently
 from rollbook.sources.exports import archive_by_day
@@ -20,12 +21,6 @@ from rollbook.specs import CONTACTS, ID, NOTES, TRIAL_NOTES, USERS, VISITS, Tabl
 log = logging.getLogger(__name__)
 
 
-def checksum(rows: DataFrame) -> Row:
-    """The number of rows and a digest of their content that does not depend on their order."""
-    null_marks = [F.isnull(column) for column in rows.columns]
-    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns, *null_marks).cast("decimal(38)"))).first()
-
-
 def _create_and_fill(home: Location, spec: TableSpec, data_dir: str, feed: str) -> Table:
     return insert(home.create(spec, exist_ok=False), read_feed(home.spark, data_dir, feed)).table
 
@@ -43,7 +38,9 @@ def contacts_round_trip(spark: SparkSession, data_dir: str, location: str | None
     return contacts
 
 
-def notes_round_trip(spark: SparkSession, data_dir: str, location: str | None = None, note: str = "reopened") -> DataFrame:
+def notes_round_trip(
+    spark: SparkSession, data_dir: str, location: str | None = None, note: str = "reopened"
+) -> DataFrame:
     """Fill a new note table, reopen it by its path, append ``note`` under the next id, and return the table."""
     path = _create_and_fill(Location(spark, location), NOTES, data_dir, "note_entries").path
     notes = Table.open(spark, path)
@@ -91,9 +88,9 @@ def stack_stop_and_start(spark: SparkSession, data_dir: str, location: str | Non
     application.start(spark, settings)
 
     home = Location(spark, settings.location)
-    users = home.open(USERS.name).read(ID, "full_name", "email", "age").select(F.lit(USERS.name).alias("table_name"), "*")
-    visits = home.open(VISITS.name).read(ID, "message").withColumn("table_name", F.lit(VISITS.name))
-    return users.unionByName(visits, allowMissingColumns=True)
+    users, visits = (home.open(name).read().withColumn("table_name", F.lit(name)) for name in (USERS.name, VISITS.name))
+    both = users.unionByName(visits, allowMissingColumns=True)
+    return both.select("table_name", ID, "full_name", "email", "age", "message")
 
 
 def archive_visits_by_day(spark: SparkSession, data_dir: str, location: str | None = None, runs: int = 2) -> DataFrame:

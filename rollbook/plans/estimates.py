@@ -47,7 +47,7 @@ def approx_active_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_emails(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """The e-mails that make up at least ``share`` of the feed as delivered, using up ids with every offer."""
+    """The e-mails that flood the feed, using up an id with every offer: about ``share`` of its rows or more."""
     offers = read_feed(spark, data_dir, "user_offers")
     return frequent_values(offers, "email", share).withColumnRenamed("count", "estimated_rows")
 
@@ -58,9 +58,10 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     Each is a delay that occurred, at most 0.05% of the runs away from its exact rank.
     """
     runs = read_feed(spark, data_dir, "visit_runs").where("started_at IS NOT NULL")
-    delays = without_repeats(runs.select(ORD, "app_version", micros_between("started_at", "received_at").alias("delay")))
+    delays = runs.select(ORD, "app_version", micros_between("started_at", "received_at").alias("delay"))
     return (
-        delays.groupBy("app_version")
+        without_repeats(delays)
+        .groupBy("app_version")
         .agg(F.expr("count(*) AS runs"), F.expr("percentile_approx(delay, array(0.5, 0.9, 0.99), 2000) AS p"))
         .selectExpr("app_version", "runs", "p[0] AS p50_micros", "p[1] AS p90_micros", "p[2] AS p99_micros")
     )

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import without_excess_spaces
 from rollbook.functions.times import utc_day
 from rollbook.operators import constraints
-from rollbook.operators.admission import BATCH, batch_spread, batch_totals, in_sound_batches, rejected_batches
-from rollbook.operators.loading import draw_ids, resolve
-from rollbook.operators.ordering import number_arrivals
+from rollbook.operators.admission import BATCH, batch_totals
+from rollbook.operators.dry_run import DryRun
 from rollbook.operators.profile import profile_columns
 from rollbook.operators.spread import Spread
-from rollbook.plans.stores import highest_id
-from rollbook.session import concurrently
 from rollbook.sources.feeds import read_feed, without_repeats
 from rollbook.sources.tables import Location
 from rollbook.specs import ID, ORD, TEXT_LIMIT, USERS, VISITS
@@ -37,71 +35,25 @@ def check_lengths_and_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer, valid or not, whose e-mail repeats an earlier offer's or is stored, and what it collides with."""
-    # Only spaces past the limit are cut. Longer e-mails would never be stored, so they stay whole.
-    as_stored = f"if(length(email) > {TEXT_LIMIT} AND length(rtrim(email)) <= {TEXT_LIMIT}, left(email, {TEXT_LIMIT}), email)"
-    offers = read_feed(spark, data_dir, "user_offers").selectExpr(ORD, f"{as_stored} AS email")
+    # E-mails that are really too long would never be stored, so they are compared whole.
+    email = without_excess_spaces(F.col("email"), TEXT_LIMIT)
+    offers = read_feed(spark, data_dir, "user_offers").select(ORD, email.alias("email"))
     stored = read_feed(spark, data_dir, "stored_users")
     return constraints.key_collisions(without_repeats(offers), stored, "email", Spread.of(offers, keys=["email"]))
 
 
-def _rehearse_draws(offers: DataFrame, stored: DataFrame) -> tuple[DataFrame, Spread]:
-    """The offers that a load would admit, with the id that each would draw."""
-
-    def admit() -> tuple[DataFrame, Spread]:
-        spread = batch_spread(offers, USERS)
-        return number_arrivals(in_sound_batches(offers, USERS, spread).select(ORD, BATCH, "email"), spread).rows, spread
-
-    (admitted, spread), last_id = concurrently(offers.sparkSession, admit, lambda: highest_id(stored))
-    return draw_ids(admitted, last_id).select(ORD, BATCH, "email", ID), spread
+def _dry_run(spark: SparkSession, data_dir: str) -> DryRun:
+    return DryRun.of(read_feed(spark, data_dir, "user_offers"), read_feed(spark, data_dir, "stored_users"), USERS)
 
 
 def offer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the user load: each offer's fate, the id it would draw, and the user it would stand for."""
-    offers, stored = read_feed(spark, data_dir, "user_offers"), read_feed(spark, data_dir, "stored_users")
-    drawn, spread = _rehearse_draws(offers, stored)
-    admitted = resolve(drawn, stored, "email", spread)
-    refusal = F.when(constraints.is_invalid(offers, USERS), "invalid").otherwise("rejected_with_batch")
-    refused = spread.lookup(
-        offers.select(ORD, BATCH, refusal.alias("outcome")), rejected_batches(offers, USERS), BATCH, "left_semi"
-    )
-    return admitted.selectExpr(ORD, BATCH, "outcome", "id AS drawn_id", "holder_id AS user_id").unionByName(
-        without_repeats(refused), allowMissingColumns=True
-    )
+    return _dry_run(spark, data_dir).row_outcomes().withColumnRenamed("holder_id", "user_id")
 
 
 def batch_verdicts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write and return the table ``load_log``: per batch, whether it commits, its ids, and the users it adds."""
-    offers, stored = read_feed(spark, data_dir, "user_offers"), read_feed(spark, data_dir, "stored_users")
-    drawn, spread = _rehearse_draws(offers, stored)
-    inserts = (
-        drawn.groupBy("email")
-        .agg(F.min_by(BATCH, ID).alias(BATCH))
-        .join(stored, "email", "left_anti")
-        .groupBy(BATCH)
-        .agg(F.count("*").alias("inserted"))
-    )
-    committed = (
-        drawn.groupBy(BATCH)
-        .agg(F.count("*").alias("offers"), F.min(ID).alias("first_id"), F.max(ID).alias("last_id"))
-        .join(inserts, BATCH, "left")
-    )
-    rejected = batch_totals(spread.lookup(offers, rejected_batches(offers, USERS), BATCH, "left_semi"), USERS)
-    verdicts = (
-        committed.unionByName(rejected, allowMissingColumns=True)
-        .fillna(0, ["invalid_offers", "inserted"])
-        .selectExpr(
-            BATCH,
-            "if(invalid_offers = 0, 'committed', 'rejected') AS verdict",
-            "offers",
-            "invalid_offers",
-            "first_invalid_ord",
-            "inserted",
-            "if(invalid_offers = 0, offers - inserted, 0) AS skipped",
-            "first_id",
-            "last_id",
-        )
-    )
-    return Location(spark, location).record("load_log", verdicts)
+    return Location(spark, location).record("load_log", _dry_run(spark, data_dir).batch_outcomes())
 
 
 def batch_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:

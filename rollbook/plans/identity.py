@@ -21,7 +21,12 @@ log = logging.getLogger(__name__)
 # How two accounts a and b can agree, from most to least. Every condition is symmetric.
 _ACCOUNT_COMPARISONS = (
     ("a.name = b.name", "a.words = b.words", "levenshtein(a.name, b.name, 2) >= 0", "arrays_overlap(a.words, b.words)"),
-    ("a.mailbox = b.mailbox", "levenshtein(a.mailbox, b.mailbox, 1) >= 0", "a.digits = b.digits", "a.letters = b.letters"),
+    (
+        "a.mailbox = b.mailbox",
+        "levenshtein(a.mailbox, b.mailbox, 1) >= 0",
+        "a.digits = b.digits",
+        "a.letters = b.letters",
+    ),
     ("a.domain = b.domain",),
     ("a.age = b.age", "abs(a.age - b.age) = 1", "abs(a.age - b.age) <= 3", "a.age <> b.age"),
 )
@@ -31,7 +36,8 @@ def email_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whose e-mails differ only in case or outer spaces, with the oldest account of each group."""
     users = read_feed(spark, data_dir, "stored_users").select(ID, "email", fold("email").alias("folded_email"))
     groups = users.groupBy("folded_email").agg(F.min(ID).alias("keeper_id"), F.count("*").alias("group_size"))
-    members = Spread.of(users, keys=["folded_email"]).lookup(users, groups.where("group_size > 1"), "folded_email", "inner")
+    spread = Spread.of(users, keys=["folded_email"])
+    members = spread.lookup(users, groups.where("group_size > 1"), "folded_email", "inner")
     return members.select(ID, "email", "folded_email", "keeper_id", "group_size")
 
 
@@ -53,8 +59,9 @@ def user_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     offers, stored = read_feed(spark, data_dir, "user_offers"), read_feed(spark, data_dir, "stored_users")
     spread = batch_spread(offers, USERS)
-    entries = in_sound_batches(offers.drop("received_at"), USERS, spread).unionByName(stored, allowMissingColumns=True)
-    return version_history(entries, "email", ["full_name", "age"], spread).withColumnRenamed("entries", "offers")
+    tracked = ["full_name", "age"]
+    entries = in_sound_batches(offers, USERS, spread, ["email", *tracked]).unionByName(stored, allowMissingColumns=True)
+    return version_history(entries, "email", tracked, spread).withColumnRenamed("entries", "offers")
 
 
 def score_account_pairs(reviews: DataFrame, users: DataFrame) -> Scored:
@@ -84,6 +91,7 @@ def duplicate_account_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No review is scored by a model that saw its pair's label. The quality so reached is logged.
     """
-    scored = score_account_pairs(read_feed(spark, data_dir, "account_reviews"), read_feed(spark, data_dir, "stored_users"))
+    reviews, users = read_feed(spark, data_dir, "account_reviews"), read_feed(spark, data_dir, "stored_users")
+    scored = score_account_pairs(reviews, users)
     log.info("Area under the ROC curve on held-out reviews: %s", scored.held_out_auc)
     return scored.pairs

@@ -19,7 +19,8 @@ marked AS (
     FROM entries WINDOW line AS (PARTITION BY email ORDER BY ord NULLS FIRST)),
 versions AS (
     SELECT email, version_no, full_name, age, min(ord) FILTER (opens) AS from_ord, count(ord) AS offers
-    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY email ORDER BY ord NULLS FIRST) AS version_no FROM marked)
+    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY email ORDER BY ord NULLS FIRST) AS version_no
+          FROM marked)
     GROUP BY ALL)
 SELECT email, version_no, full_name, age, from_ord,
        lead(from_ord) OVER (PARTITION BY email ORDER BY version_no) AS to_ord, versions.offers

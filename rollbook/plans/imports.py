@@ -10,65 +10,82 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import load_time
 from rollbook.operators.admission import admit_rows
-from rollbook.operators.constraints import invalid_rows, is_invalid, valid_rows
+from rollbook.operators.constraints import conform, invalid_rows, is_invalid, valid_rows
 from rollbook.operators.loading import draw_ids, insert, restore, store
-from rollbook.operators.ordering import POSITION, Numbered, number_arrivals
+from rollbook.operators.ordering import POSITION, Numbered, number_accepted, number_arrivals
 from rollbook.operators.spread import Spread
 from rollbook.plans.stores import LOAD_TIME, open_registry, open_visit_log
-from rollbook.session import concurrently, materialize
+from rollbook.session import concurrently
 from rollbook.sources import json_lines
 from rollbook.sources.csv_lines import parse_csv_lines, without_headers
-from rollbook.sources.feeds import read_feed, without_repeats
+from rollbook.sources.feeds import read_feed
 from rollbook.sources.tables import Location
 from rollbook.specs import CONTACTS, ID, ORD, USERS, VISITS
 
+USER_CSV_FIELDS = ("full_name", "email", "age")
 
-def user_csv_load(
-    spark: SparkSession, data_dir: str, location: str | None = None, now: datetime | None = LOAD_TIME
-) -> DataFrame:
-    """Load users from uploaded CSV files, and return what became of each line but the headers.
 
-    A line is 'malformed' unless it holds three well-quoted fields, and 'invalid' if they break a
-    rule of the registry; both kinds go to ``quarantined_csv_lines``. The other lines are 'inserted',
-    and then shown as stored, or 'skipped' because their e-mail is known.
-    """
-    home, lines = Location(spark, location), read_feed(spark, data_dir, "user_csv_lines")
-    fields = ["full_name", "email", "age"]
-    parsed = parse_csv_lines(without_headers(lines), fields)
+def parse_user_lines(lines: DataFrame) -> DataFrame:
+    """Add each CSV line's fields as text, and its ``fault``: 'malformed', 'invalid' or null."""
+    parsed = parse_csv_lines(lines, USER_CSV_FIELDS)
     # A cast alone would also take an age with spaces around it.
     invalid = is_invalid(parsed, USERS) | ~F.col("age").rlike(r"\A[+-]?[0-9]+\z")
-    parsed = parsed.withColumn("status", F.when(F.col("malformed"), "malformed").when(invalid, "invalid"))
-    registry, parsed, spread = concurrently(
-        spark, lambda: open_registry(home, data_dir), lambda: materialize(parsed), lambda: Spread.of(lines, [ORD])
-    )
-    admitted, _ = concurrently(
-        spark,
-        lambda: admit_rows(parsed.where("status IS NULL").select(ORD, *fields), USERS, spread),
-        lambda: home.record(
-            "quarantined_csv_lines", parsed.where("status IS NOT NULL").select(ORD, "file_name", "line", "status")
-        ),
-    )
-    inserted = store(registry, admitted, skip_conflicts=True, now=now).rows
-    return (
-        parsed.select(ORD, "file_name", "status")
-        .join(inserted, ORD, "left")
-        .selectExpr(ORD, "file_name", "coalesce(status, if(id IS NULL, 'skipped', 'inserted')) AS status", ID, *fields)
-    )
+    fault = F.when(F.col("malformed"), "malformed").when(invalid, "invalid")
+    return parsed.withColumn("fault", fault).drop("malformed")
 
 
 def parse_visit_lines(lines: DataFrame) -> DataFrame:
-    """Add each JSON line's ``status``, its ``message`` and its ``created_at``, which is null where omitted."""
+    """Add each JSON line's ``message``, its ``created_at``, null where omitted, and its ``fault``, if any."""
     parsed = json_lines.parse_json_lines(lines, ["message", "created_at"])
     time_kind = F.col("created_at.kind")
-    status = (
+    fault = (
         F.when(F.col("malformed"), "malformed")
         .when(F.col("message.kind") != json_lines.STRING, "bad_message")
         .when(time_kind == json_lines.NULL, "null_time")
         .when((time_kind != json_lines.ABSENT) & F.isnull("instant"), "bad_time")
-        .otherwise("inserted")
     )
     return parsed.withColumn("instant", json_lines.parse_instant(F.col("created_at.text"))).select(
-        *lines.columns, status.alias("status"), F.col("message.text").alias("message"), F.col("instant").alias("created_at")
+        *lines.columns,
+        F.col("message.text").alias("message"),
+        F.col("instant").alias("created_at"),
+        fault.alias("fault"),
+    )
+
+
+def _number_sound_lines(lines: DataFrame, parsed: DataFrame) -> tuple[Numbered, DataFrame]:
+    """The ``parsed`` lines without a fault, numbered, and the others with their fault as ``status``."""
+    # Only refused lines need their raw text after the shuffle.
+    parsed = parsed.withColumn("line", F.when(F.isnotnull("fault"), F.col("line")))
+    sound, refused = number_accepted(parsed, Spread.of(lines, [ORD]), F.isnull("fault"))
+    return Numbered(sound.rows.drop("line", "fault"), sound.count), refused.withColumnRenamed("fault", "status")
+
+
+def user_csv_load(
+    spark: SparkSession, data_dir: str, location: str | None = None, now: datetime | None = LOAD_TIME
+) -> DataFrame:
+    """Load users from uploaded CSV files, and return what became of each line but the headers.
+
+    A line is 'malformed' unless it holds three well-quoted fields, and 'invalid' if they break a
+    rule of the registry; both kinds go to ``quarantined_csv_lines``. The other lines are 'inserted',
+    and then shown as stored, or 'skipped' because their e-mail is known.
+    """
+    home, lines = Location(spark, location), read_feed(spark, data_dir, "user_csv_lines")
+    registry, (sound, refused) = concurrently(
+        spark,
+        lambda: open_registry(home, data_dir),
+        lambda: _number_sound_lines(lines, parse_user_lines(without_headers(lines))),
+    )
+    users = Numbered(conform(sound.rows.drop("file_name"), USERS), sound.count)
+    load, _ = concurrently(
+        spark,
+        lambda: store(registry, users, skip_conflicts=True, now=now),
+        lambda: home.quarantine("quarantined_csv_lines", refused.select(ORD, "file_name", "line", "status")),
+    )
+    return (
+        sound.rows.select(ORD, "file_name")
+        .join(load.rows, ORD, "left")
+        .selectExpr(ORD, "file_name", "if(id IS NULL, 'skipped', 'inserted') AS status", ID, *USER_CSV_FIELDS)
+        .unionByName(refused.select(ORD, "file_name", "status"), allowMissingColumns=True)
     )
 
 
@@ -81,20 +98,17 @@ def visit_json_load(
     a database would refuse it. Refused lines go to ``quarantined_json_lines``.
     """
     home, lines = Location(spark, location), read_feed(spark, data_dir, "visit_json_lines").select(ORD, "line")
-    parsed = parse_visit_lines(lines).withColumns(
-        {"line": F.expr("if(status = 'inserted', NULL, line)"), "created_at": F.coalesce("created_at", load_time(now))}
+    parsed = parse_visit_lines(lines).withColumn("created_at", F.coalesce("created_at", load_time(now)))
+    visits, (sound, refused) = concurrently(
+        spark, lambda: open_visit_log(home, data_dir), lambda: _number_sound_lines(lines, parsed)
     )
-    visits, parsed, spread = concurrently(
-        spark, lambda: open_visit_log(home, data_dir), lambda: materialize(parsed), lambda: Spread.of(lines, [ORD])
-    )
-    refused = without_repeats(parsed.where("status <> 'inserted'").select(ORD, "line", "status"))
-    admitted, refused = concurrently(
+    load, _ = concurrently(
         spark,
-        lambda: admit_rows(parsed.where("status = 'inserted'").drop("line", "status"), VISITS, spread),
-        lambda: home.record("quarantined_json_lines", refused),
+        lambda: store(visits, sound),
+        lambda: home.quarantine("quarantined_json_lines", refused.select(ORD, "line", "status")),
     )
-    inserted = store(visits, admitted).rows.select(ORD, F.lit("inserted").alias("status"), *VISITS.columns)
-    return inserted.unionByName(refused.drop("line"), allowMissingColumns=True)
+    inserted = load.rows.select(ORD, F.lit("inserted").alias("status"), *VISITS.columns)
+    return inserted.unionByName(refused.select(ORD, "status"), allowMissingColumns=True)
 
 
 def migrate_contacts_to_registry(
@@ -111,7 +125,7 @@ def migrate_contacts_to_registry(
         spark,
         lambda: open_registry(home, data_dir),
         lambda: admit_rows(contacts, USERS),
-        lambda: home.record("quarantined_contacts", invalid_rows(contacts, USERS)),
+        lambda: home.quarantine("quarantined_contacts", invalid_rows(contacts, USERS)),
     )
     store(registry, admitted, skip_conflicts=True, now=now)
     return registry.read()
@@ -129,7 +143,7 @@ def skip_conflicts_nullable_key(spark: SparkSession, data_dir: str, location: st
 
 def _dumps_in_turn(spark: SparkSession, data_dir: str) -> tuple[Numbered, Spread]:
     dumps = read_feed(spark, data_dir, "user_dumps")
-    spread = Spread.of(dumps, ["origin", ID], [ID, "email"])
+    spread = Spread.of(dumps, order=["origin", ID], keys=[ID, "email"])
     return number_arrivals(dumps, spread), spread
 
 
@@ -148,9 +162,12 @@ def merge_registries(spark: SparkSession, data_dir: str, location: str | None =
     store(registry, Numbered(rows.drop("origin", "old_id"), dumps.count), skip_conflicts=True)
 
     holders = registry.read("email", ID).withColumnRenamed(ID, "new_id")
-    action = f"CASE WHEN new_id <= {last_old_id}L THEN 'already_stored' WHEN new_id = id THEN 'inserted' ELSE 'repeat' END"
+    action = f"""
+        CASE WHEN new_id <= {last_old_id}L THEN 'already_stored'
+             WHEN new_id = id THEN 'inserted'
+             ELSE 'repeat' END AS action"""
     id_map = spread.lookup(draw_ids(rows, last_old_id), holders, "email", "inner")
-    return home.record("user_id_map", id_map.selectExpr("origin", "old_id", "new_id", f"{action} AS action"))
+    return home.record("user_id_map", id_map.selectExpr("origin", "old_id", "new_id", action))
 
 
 def restore_visits_skip_ids(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -163,7 +180,7 @@ def restore_visits_skip_ids(spark: SparkSession, data_dir: str, location: str |
     visits, _ = concurrently(
         spark,
         lambda: open_visit_log(home, data_dir),
-        lambda: home.record("quarantined_backup", invalid_rows(backup, VISITS).distinct()),
+        lambda: home.quarantine("quarantined_backup", invalid_rows(backup, VISITS)),
     )
     return restore(visits, valid_rows(backup, VISITS), order=["created_at", "message"]).rows.drop(ORD)
 
@@ -179,8 +196,10 @@ def restore_users_any_conflict(spark: SparkSession, data_dir: str, location: str
     )
     stored_ids = registry.read(ID).withColumn("taken_at", F.lit(0))
     restored = restore(registry, dumps.rows.withColumn(ORD, F.col(POSITION))).rows
-    outcome = f"CASE WHEN taken_at < {POSITION} THEN 'id_taken' WHEN taken_at = {POSITION} THEN 'inserted' ELSE 'email_taken' END"
+    taken_ids = stored_ids.union(restored.select(ID, ORD))
+    outcome = f"""
+        CASE WHEN taken_at < {POSITION} THEN 'id_taken'
+             WHEN taken_at = {POSITION} THEN 'inserted'
+             ELSE 'email_taken' END AS outcome"""
     tried = dumps.rows.select("origin", ID, "email", POSITION)
-    return spread.lookup(tried, stored_ids.union(restored.select(ID, ORD)), ID).selectExpr(
-        "origin", ID, "email", f"{outcome} AS outcome"
-    )
+    return spread.lookup(tried, taken_ids, ID).selectExpr("origin", ID, "email", outcome)

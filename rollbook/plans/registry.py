@@ -15,9 +15,9 @@ from rollbook.operators.instalments import InstalmentLoad
 from rollbook.operators.loading import Load, insert, store, upsert
 from rollbook.operators.ordering import POSITION, number_rows
 from rollbook.operators.strict import insert_batches_strictly
-from rollbook.plans.stores import LOAD_TIME, load_registry, open_registry
+from rollbook.plans.stores import LOAD_TIME, load_registry, open_registry, prepare_user_load
 from rollbook.session import concurrently
-from rollbook.sources.feeds import read_feed, values, without_repeats
+from rollbook.sources.feeds import read_feed, values
 from rollbook.sources.tables import Location
 from rollbook.specs import ID, ORD, USERS
 
@@ -58,8 +58,8 @@ def user_registry_rerun(
             f"{load.table.last_id}L AS last_id_drawn",
         )
 
-    home, offers = Location(spark, location), read_feed(spark, data_dir, "user_offers")
-    _, admitted = concurrently(spark, lambda: open_registry(home, data_dir), lambda: admit_batches(offers, USERS))
+    home = Location(spark, location)
+    _, admitted = prepare_user_load(home, data_dir)
     loads = {stage: store(home.open(USERS.name), admitted, skip_conflicts=True) for stage in ("first", "rerun")}
     late_offer = values(spark, [newcomer], "full_name string, email string, age int")
     loads["newcomer"] = insert(home.open(USERS.name), late_offer, skip_conflicts=True)
@@ -79,7 +79,7 @@ def user_load_with_quarantine(
         spark,
         lambda: open_registry(home, data_dir),
         lambda: admit_rows(offers.drop(BATCH, "received_at"), USERS),
-        lambda: home.record("quarantined_offers", without_repeats(invalid_rows(offers, USERS))),
+        lambda: home.quarantine("quarantined_offers", invalid_rows(offers, USERS)),
     )
     return store(registry, admitted, skip_conflicts=True, now=now).rows
 
@@ -89,11 +89,7 @@ def user_upsert_latest(spark: SparkSession, data_dir: str, location: str | None
 
     Ids and creation times never change. Returns every user with what the merge did to them.
     """
-    registry, admitted = concurrently(
-        spark,
-        lambda: open_registry(Location(spark, location), data_dir),
-        lambda: admit_batches(read_feed(spark, data_dir, "user_offers"), USERS),
-    )
+    registry, admitted = prepare_user_load(Location(spark, location), data_dir)
     last_old_id = registry.last_id
     merge = upsert(registry, admitted, update=["full_name", "age"])
     changed = merge.rows.withColumn("action", F.expr(f"if(id > {last_old_id}L, 'inserted', 'updated')"))
@@ -101,7 +97,9 @@ def user_upsert_latest(spark: SparkSession, data_dir: str, location: str | None
     return changed.union(others.withColumn("action", F.lit("unchanged"))).drop(ORD)
 
 
-def user_load_resume(spark: SparkSession, data_dir: str, location: str | None = None, instalments: int = 3) -> DataFrame:
+def user_load_resume(
+    spark: SparkSession, data_dir: str, location: str | None = None, instalments: int = 3
+) -> DataFrame:
     """Rehearse recovery: abandon a load between a write and its commit, resume it, and return the registry.
 
     The resumed load knows only the location. It skips the committed instalment, and the rows of
@@ -118,7 +116,9 @@ def user_load_resume(spark: SparkSession, data_dir: str, location: str | None =
     return resumed.table.read("email", ID, "full_name", "age", ORD)
 
 
-def concurrent_user_loads(spark: SparkSession, data_dir: str, location: str | None = None, clients: int = 3) -> DataFrame:
+def concurrent_user_loads(
+    spark: SparkSession, data_dir: str, location: str | None = None, clients: int = 3
+) -> DataFrame:
     """Let several clients load their share of the batches into one registry at the same time.
 
     Clients share nothing but the location and take no lock. The registry ends up as if they had

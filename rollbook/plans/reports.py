@@ -12,13 +12,14 @@ from rollbook.operators.admission import admit_batches
 from rollbook.operators.layout import Slot, aligned_table, fixed_width, framed_lines, heading, insert_statements
 from rollbook.operators.loading import draw_ids, store
 from rollbook.operators.ordering import POSITION, Numbered, number_rows
+from rollbook.operators.pages import PageLayout
 from rollbook.plans.stores import load_registry, open_registry
 from rollbook.plans.visit_log import visit_text
 from rollbook.session import concurrently
 from rollbook.sources.exports import read_in_file_order, write_lines, write_sorted
 from rollbook.sources.feeds import read_feed
-from rollbook.sources.site import PageLayout, Site
-from rollbook.sources.tables import Location
+from rollbook.sources.site import Site
+from rollbook.sources.tables import Location, Table
 from rollbook.specs import CONTACTS, ID, NOTES, ORD, USERS
 
 log = logging.getLogger(__name__)
@@ -40,12 +41,18 @@ def user_report_lines(users: DataFrame, row_count: int | None = None) -> DataFra
     return framed_lines(listing, fixed_width(users, slots), header, footer)
 
 
+def write_user_report(location: Location, registry: Table) -> DataFrame:
+    """Write the report of the registry's current version to ``user_report/version-<n>``, and return its lines."""
+    path = location.child(f"user_report/version-{registry.state.version}")
+    lines = write_lines(user_report_lines(registry.read(), registry.row_count), path)
+    log.info("Wrote the report of %d users to %s.", registry.row_count, path)
+    return lines
+
+
 def user_registry_text_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the offers, write the registry as a fixed-width report to ``user_report``, and return its lines."""
     home = Location(spark, location)
-    registry = load_registry(home, data_dir).table
-    lines = user_report_lines(registry.read(), registry.row_count)
-    return write_lines(lines, home.child(f"user_report/version-{registry.state.version}"))
+    return write_user_report(home, load_registry(home, data_dir).table)
 
 
 def user_registry_html_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -84,7 +91,10 @@ def refresh_changed_pages(spark: SparkSession, data_dir: str, location: str | No
 
 
 def user_listing_export(
-    spark: SparkSession, data_dir: str, location: str | None = None, columns: tuple[str, ...] = ("full_name", "email", "age")
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    columns: tuple[str, ...] = ("full_name", "email", "age"),
 ) -> DataFrame:
     """Export the stored users' ids and ``columns`` to ``user_listing``, in id order across all its files.
 
@@ -100,8 +110,9 @@ def user_listing_export(
 
 def visit_log_text_export(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the whole visit log to ``visit_lines`` as the client prints visits, latest first."""
-    visits = read_feed(spark, data_dir, "stored_visits").withColumn("age_rank", F.bitwise_not(ID))
-    lines = number_rows(visits, "age_rank").rows.select(
+    # Inverting an id's bits reverses its order and, unlike negating it, cannot overflow.
+    visits = read_feed(spark, data_dir, "stored_visits").withColumn("reversed_id", F.bitwise_not(ID))
+    lines = number_rows(visits, "reversed_id").rows.select(
         F.col(POSITION).alias("line_no"), ID, visit_text(captions.VISIT_LINE).alias("line")
     )
     return write_lines(lines, Location(spark, location).child("visit_lines"))

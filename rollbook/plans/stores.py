@@ -12,6 +12,7 @@ from rollbook.functions.text import template
 from rollbook.operators.admission import admit_batches, admit_rows
 from rollbook.operators.constraints import apply_defaults
 from rollbook.operators.loading import Load, store
+from rollbook.operators.ordering import Numbered
 from rollbook.session import concurrently
 from rollbook.sources.feeds import read_feed, values
 from rollbook.sources.tables import Location, Table
@@ -37,19 +38,14 @@ def open_registry(location: Location, data_dir: str) -> Table:
     return location.create(USERS, initial=read_feed(location.spark, data_dir, "stored_users"))
 
 
-def highest_id(rows: DataFrame) -> int:
-    """Where the sequence of a table without a saved one stands: at its highest id, or 0 if it is empty."""
-    return rows.agg(F.max(ID)).first()[0] or 0
-
-
 def visits_of(runs: DataFrame) -> DataFrame:
     """The visit that each client run logs. A run without a host has no message, so loads refuse it."""
     return runs.select(ORD, template(captions.VISIT_MESSAGE).alias("message"), F.col("received_at").alias("created_at"))
 
 
-def record_visits(log: Table, runs: DataFrame) -> Load:
-    """Append one visit per client run. Repeated deliveries of a run count once; equal messages all stay."""
-    return store(log, admit_rows(visits_of(runs), VISITS))
+def admit_runs(runs: DataFrame) -> Numbered:
+    """One visit per client run, ready to store. Repeated deliveries of a run count once; equal messages all stay."""
+    return admit_rows(visits_of(runs), VISITS)
 
 
 def register_users(registry: Table, offers: DataFrame) -> Load:
@@ -57,11 +53,15 @@ def register_users(registry: Table, offers: DataFrame) -> Load:
     return store(registry, admit_batches(offers, USERS), skip_conflicts=True)
 
 
-def load_registry(location: Location, data_dir: str) -> Load:
-    """:func:`register_users` on the input's offers, which are validated while the registry is being opened."""
+def prepare_user_load(location: Location, data_dir: str) -> tuple[Table, Numbered]:
+    """Open the registry and, at the same time, validate and number the input's offers."""
+    offers = read_feed(location.spark, data_dir, "user_offers")
     registry, admitted = concurrently(
-        location.spark,
-        lambda: open_registry(location, data_dir),
-        lambda: admit_batches(read_feed(location.spark, data_dir, "user_offers"), USERS),
+        location.spark, lambda: open_registry(location, data_dir), lambda: admit_batches(offers, USERS)
     )
-    return store(registry, admitted, skip_conflicts=True)
+    return registry, admitted
+
+
+def load_registry(location: Location, data_dir: str) -> Load:
+    """:func:`register_users` on the input's offers and the registry at ``location``."""
+    return store(*prepare_user_load(location, data_dir), skip_conflicts=True)

@@ -13,13 +13,13 @@ from rollbook import captions
 from rollbook.captions import LATEST_VISITS
 from rollbook.functions.text import template
 from rollbook.functions.times import timestamp_text
-from rollbook.operators.admission import admit_rows
-from rollbook.operators.loading import draw_ids, store
+from rollbook.operators.layout import framed_lines
+from rollbook.operators.loading import draw_ids, insert, store
 from rollbook.operators.ordering import POSITION, Numbered, latest, with_trailing
-from rollbook.plans.stores import open_seeded_visit_log, open_visit_log, visits_of
+from rollbook.plans.stores import admit_runs, open_seeded_visit_log, open_visit_log
 from rollbook.session import concurrently
 from rollbook.sources.feeds import read_feed
-from rollbook.sources.tables import Location
+from rollbook.sources.tables import Location, Table
 from rollbook.specs import ID, ORD, VISITS
 
 log = logging.getLogger(__name__)
@@ -32,29 +32,31 @@ def visit_text(pattern: str) -> Column:
     return template(pattern, created_at=timestamp_text("created_at"))
 
 
-def visit_summary(visits: DataFrame) -> DataFrame:
-    """The lines (``line_no``, ``line``) that give a log's total and its latest visits."""
-    total = visits.groupBy().count().select(F.lit(1).cast("bigint"), template(captions.VISIT_TOTAL))
-    heading = F.lit(captions.LATEST_VISITS_HEADING.format(count=LATEST_VISITS))
-    newest = latest(visits, ID, LATEST_VISITS).select(F.col(POSITION) + 2, visit_text(captions.VISIT_LINE))
-    one_row = visits.sparkSession.range(0, 1, numPartitions=1)
-    return total.union(one_row.select(F.lit(2), heading)).union(newest).toDF("line_no", "line")
-
-
-def _admitted_runs(spark: SparkSession, data_dir: str) -> Numbered:
-    return admit_rows(visits_of(read_feed(spark, data_dir, "visit_runs")), VISITS)
+def visit_summary(visits: Table) -> DataFrame:
+    """The lines (``line_no``, ``line``) that give a log's total and its latest visits. Only the log's end is read."""
+    newest = Numbered(latest(visits.read_tail(LATEST_VISITS), ID, LATEST_VISITS), min(LATEST_VISITS, visits.row_count))
+    header = [
+        captions.VISIT_TOTAL.format(count=visits.row_count),
+        captions.LATEST_VISITS_HEADING.format(count=LATEST_VISITS),
+    ]
+    return framed_lines(newest, visit_text(captions.VISIT_LINE), header)
 
 
 def visit_log_append(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Record every client run in the visit log, and return the stored rows with their receipts.
 
-    Runs without a host are refused. The log's new total and latest visits are logged.
+    A run without a host has no message and goes to ``refused_runs`` instead. The log's new total
+    and latest visits are logged.
     """
-    visits, runs = concurrently(
-        spark, lambda: open_visit_log(Location(spark, location), data_dir), lambda: _admitted_runs(spark, data_dir)
+    home, runs = Location(spark, location), read_feed(spark, data_dir, "visit_runs")
+    visits, admitted, _ = concurrently(
+        spark,
+        lambda: open_visit_log(home, data_dir),
+        lambda: admit_runs(runs),
+        lambda: home.quarantine("refused_runs", runs.where("host IS NULL")),
     )
-    load = store(visits, runs)
-    for _, line in sorted(visit_summary(visits.read()).collect()):
+    load = store(visits, admitted)
+    for _, line in sorted(visit_summary(visits).collect()):
         log.info("%s", line)
     return load.rows.select(ORD, *VISITS.columns, visit_text(captions.VISIT_RECEIPT).alias("receipt"))
 
@@ -66,11 +68,11 @@ def visit_log_first_start(
 
     Only the first start writes the set-up row, so the first run gets id 2.
     """
-    home = Location(spark, location)
-    _, runs = concurrently(spark, lambda: open_seeded_visit_log(home, now), lambda: _admitted_runs(spark, data_dir))
+    home, runs = Location(spark, location), read_feed(spark, data_dir, "visit_runs")
+    _, admitted = concurrently(spark, lambda: open_seeded_visit_log(home, now), lambda: admit_runs(runs))
     visits = open_seeded_visit_log(home, now)
-    store(visits, runs)
-    return visit_summary(visits.read())
+    store(visits, admitted)
+    return visit_summary(visits)
 
 
 def visit_log_restart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -79,18 +81,17 @@ def visit_log_restart(spark: SparkSession, data_dir: str, location: str | None =
     A restarted client is a new run, so the second pass appends as much as the first. It opens the
     log from its location alone, and its ids must continue where the first pass stopped.
     """
-    home = Location(spark, location)
-    visits, runs = concurrently(spark, lambda: open_visit_log(home, data_dir), lambda: _admitted_runs(spark, data_dir))
-    stages = [visits.read().withColumn("stage", F.lit("before"))]
+    home, runs = Location(spark, location), read_feed(spark, data_dir, "visit_runs")
+    visits, admitted = concurrently(spark, lambda: open_visit_log(home, data_dir), lambda: admit_runs(runs))
+    stages = {"before": visits.read()}
     for stage in ("first_run", "restart"):
-        visits = home.open(VISITS.name)
-        store(visits, runs)
-        stages.append(visits.read().withColumn("stage", F.lit(stage)))
-    # One blank row per stage gives an empty log its figures too.
-    blanks = spark.range(0, 1, numPartitions=1).selectExpr("explode(array('before', 'first_run', 'restart')) AS stage")
+        stages[stage] = store(home.open(VISITS.name), admitted).table.read()
+
+    # All stages are counted in one pass. A blank row in each gives an empty log its figures too.
+    blank = spark.sql("SELECT NULL, NULL")
+    rows = [read.select(ID, "message").union(blank).withColumn("stage", F.lit(stage)) for stage, read in stages.items()]
     return (
-        reduce(DataFrame.union, stages)
-        .unionByName(blanks, allowMissingColumns=True)
+        reduce(DataFrame.union, rows)
         .groupBy("stage")
         .agg(
             F.count(ID).alias("total_rows"),
@@ -106,17 +107,21 @@ def visit_run_readbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The runs take turns by ``ord``. Nothing is written.
     """
-    stored = read_feed(spark, data_dir, "stored_visits").select(ID, "message")
-    (stored_count, last_id), runs = concurrently(
-        spark, stored.agg(F.count("*"), F.max(ID)).first, lambda: _admitted_runs(spark, data_dir)
-    )
+    stored, runs = read_feed(spark, data_dir, "stored_visits"), read_feed(spark, data_dir, "visit_runs")
+    figures = stored.agg(F.count("*"), F.max(ID))
+    (stored_count, last_id), admitted = concurrently(spark, figures.first, lambda: admit_runs(runs))
+    # The stored visits that the first runs see take the positions from 0 downwards.
     before_first_run = latest(stored, ID, LATEST_VISITS - 1).withColumn(POSITION, 1 - F.col(POSITION))
-    visits = draw_ids(runs.rows, last_id or 0).unionByName(before_first_run, allowMissingColumns=True)
+    visits = draw_ids(admitted.rows, last_id or 0).unionByName(before_first_run, allowMissingColumns=True)
     return (
         with_trailing(visits, F.struct(ID, "message"), LATEST_VISITS, "seen")
         .where(f"{POSITION} > 0")
         .selectExpr(
-            ORD, ID, f"{POSITION} + {stored_count} AS total_rows", "seen.id AS latest_ids", "seen.message AS latest_messages"
+            ORD,
+            ID,
+            f"{POSITION} + {stored_count} AS total_rows",
+            "seen.id AS latest_ids",
+            "seen.message AS latest_messages",
         )
     )
 
@@ -124,3 +129,14 @@ def visit_run_readbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_visits(spark: SparkSession, data_dir: str, k: int = LATEST_VISITS) -> DataFrame:
     """The ``k`` latest stored visits. Latest means highest id, whatever the clocks said."""
     return latest(read_feed(spark, data_dir, "stored_visits"), ID, k)
+
+
+def renumber_visit_log(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Copy the stored visits into a new log with ids from 1 and no gaps, and return each with its ``old_id``.
+
+    Order, messages and times are kept. It lets a log whose ids have outgrown 32 bits move to a
+    database whose serial column has no more.
+    """
+    visits = Location(spark, location).create(VISITS, exist_ok=False)
+    load = insert(visits, read_feed(spark, data_dir, "stored_visits").withColumnRenamed(ID, ORD))
+    return load.rows.withColumnRenamed(ORD, "old_id")

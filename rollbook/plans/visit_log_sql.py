@@ -43,3 +43,6 @@ QUALIFY ord IS NOT NULL"""
 LATEST_VISITS = """
 SELECT row_number() OVER (ORDER BY id DESC) AS position, id, message, created_at
 FROM stored_visits ORDER BY id DESC LIMIT 5"""
+
+RENUMBERED_VISITS = """
+SELECT row_number() OVER (ORDER BY v.id) AS id, message, created_at, v.id AS old_id FROM stored_visits v"""

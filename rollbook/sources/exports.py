@@ -42,8 +42,8 @@ def read_in_file_order(spark: SparkSession, path: str, schema: StructType) -> Nu
         raise ValueError(f"{path} has more files than a sorted export can have.")
     starts = zip((name for name, _ in sizes), accumulate((size for _, size in sizes), initial=1))
     first_positions = values(spark, starts, "_file string, _start bigint").drop(ORD)
-    placed = placed.join(F.broadcast(first_positions), "_file")
-    return Numbered(placed.select(F.expr(f"_start + _index AS {POSITION}"), *schema.names), sum(size for _, size in sizes))
+    numbered = placed.join(F.broadcast(first_positions), "_file").withColumn(POSITION, F.expr("_start + _index"))
+    return Numbered(numbered.select(POSITION, *schema.names), sum(size for _, size in sizes))
 
 
 def archive_by_day(rows: DataFrame, path: str, time: str, day: str) -> None:

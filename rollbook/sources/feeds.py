@@ -27,6 +27,9 @@ SCHEMAS = {
     "account_reviews": "review_id bigint, left_id bigint, right_id bigint, same_person boolean",
 }
 
+DELIVERED_AT_LEAST_ONCE = ("user_offers", "visit_runs", "visit_json_lines")
+"""The feeds in which rows with equal ``ord`` are copies of one row."""
+
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the file or folder ``<data_dir>/<name>.parquet`` with its declared schema."""

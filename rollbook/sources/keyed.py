@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.sources.tables import Location
+from rollbook.sources.tables import MAX_PARTS, Location
 from rollbook.specs import TableSpec
 
 REMOVED = "_removed"
 
-_MAX_PARTS = 32
-
 
 class KeyedTable:
     """Holds the latest row per key. Changes are appended, and folded together once they pile up."""
@@ -28,7 +26,7 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Commit ``changes``, which hold one row per key. A row whose ``_removed`` is true deletes its key."""
-        if len(self.table.state.parts) >= _MAX_PARTS:
+        if len(self.table.state.parts) >= MAX_PARTS:
             self.table.replace(self._stamped(self.read()))
         self.table.append(self._stamped(changes), progress)
 

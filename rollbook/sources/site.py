@@ -7,15 +7,10 @@ table beside the pages records what each holds, so later editions write only wha
 
 from __future__ import annotations
 
-import hashlib
-import html
-import math
-import os
 import re
-import socket
 import uuid
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,8 +18,8 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.layout import concat_in_groups, html_row
-from rollbook.operators.ordering import number_rows
+from rollbook.operators.ordering import Numbered, number_rows
+from rollbook.operators.pages import END_OF_ROWS, PageLayout, html_pages
 from rollbook.operators.spread import task_count
 from rollbook.sources.files import Folder
 from rollbook.sources.keyed import KeyedTable
@@ -33,57 +28,11 @@ from rollbook.specs import ID
 
 PAGES_PER_FOLDER = 10_000
 
-_INDEX = "page_no bigint, row_count bigint, first_id bigint, last_id bigint, digest string, action string, edition bigint"
-
-_HEAD = """<!DOCTYPE html>
-<html lang="{language}">
-<head>
-<meta charset="utf-8">
-<title>{title}</title>
-<style>table {{ border-spacing: 0 }} th, td {{ border-bottom: thin solid silver; padding: 0.3em 1em }}</style>
-</head>
-<body>
-<h1>{title}</h1>
-<table>
-<thead><tr>{headings}</tr></thead>
-<tbody>"""
-
-_END_OF_ROWS = "</tbody>"
-
-_FOOT = """
-</table>
-<footer>App version: {version} · host: {host}</footer>
-</body>
-</html>
-"""
-
-
-@dataclass(frozen=True)
-class PageLayout:
-    """What pages look like. ``headings`` maps each shown column to its heading."""
+_PAGES_PER_BATCH = 256
 
-    title: str
-    headings: Mapping[str, str]
-    language: str = "en"
-    rows_per_page: int = 100
-    escape: bool = True
-    null_text: str = ""
-    version: str = field(default_factory=lambda: os.environ.get("APP_VERSION", "v1"))
-    host: str = field(default_factory=socket.gethostname, repr=False)
-
-    @property
-    def head(self) -> str:
-        headings = "".join(f"<th>{html.escape(heading)}</th>" for heading in self.headings.values())
-        return _HEAD.format(language=html.escape(self.language), title=html.escape(self.title), headings=headings)
-
-    @property
-    def foot(self) -> str:
-        return _END_OF_ROWS + _FOOT.format(version=html.escape(self.version), host=html.escape(self.host))
-
-    @property
-    def fingerprint(self) -> str:
-        """Changes with every setting but the host: a page keeps naming the host that rendered it."""
-        return hashlib.sha256(repr(self).encode()).hexdigest()
+_INDEX = (
+    "page_no bigint, row_count bigint, first_id bigint, last_id bigint, digest string, action string, edition bigint"
+)
 
 
 class Site:
@@ -92,113 +41,116 @@ class Site:
     def __init__(self, spark: SparkSession, path: str, layout: PageLayout):
         self.spark = spark
         self.layout = layout
-        self._uri = quote(re.sub(r"^s3[an]:", "s3:", Folder(spark, path).path), safe="/:@")
+        self.path = Folder(spark, path).path
+        self._uri = quote(re.sub(r"^s3[an]:", "s3:", self.path), safe="/:@")
         self._index = KeyedTable(Location(spark, path), "index", _INDEX, ["page_no"])
 
     @property
-    def _progress(self) -> Mapping:
-        return self._index.table.state.progress
+    def _published(self) -> Mapping[str, Any]:
+        """The number of the latest edition, its pages and rows, and the table that they came from."""
+        return self._index.table.state.progress or {"edition": 0, "pages": 0, "rows": 0, "source": None}
 
     @property
     def page_count(self) -> int:
-        return self._progress.get("pages", 0)
+        return self._published["pages"]
 
     def publish(self, rows: DataFrame) -> None:
         """Publish ``rows``, which have a unique ``id``. No rows give one empty page."""
-        self._publish(rows, first_page=1, row_count=None, source=None)
+        self._publish(number_rows(rows, ID), pages_kept=0, source=None)
 
     def follow(self, table: Table) -> None:
-        """Bring the pages up to date with ``table``.
+        """Make a new edition that is up to date with ``table``.
 
         If the table only grew at its end since it was last published, just the last page and the
         new rows are read and rendered. Otherwise all pages are rendered and compared.
         """
-        published = self._progress.get("source")
-        source = {"table": table.path, "layout": self.layout.fingerprint, "version": table.state.version}
-        if published == source:
+        source = {"table": table.path, "edits": table.state.edits, "layout": self.layout.fingerprint}
+        only_grew = self._published["source"] == source
+        if only_grew and self._published["rows"] == table.row_count:
+            self._index.table.commit(progress={"edition": self._published["edition"] + 1})
             return
-        rows, first_page = table.read(), 1
-        if self.page_count > 1 and published and {**published, "version": table.state.version} == source:
-            last_page_start = self.index().where(f"page_no = {self.page_count}").first()["first_id"]
-            if table.grew_only_above(last_page_start, since=published["version"]):
-                rows, first_page = rows.where(F.col(ID) >= last_page_start), self.page_count
-        self._publish(rows, first_page, table.row_count - (first_page - 1) * self.layout.rows_per_page, source)
+        if only_grew and self.page_count > 1:
+            last_page = self.index().where(F.col("page_no") == self.page_count).first()
+            rows, pages_kept = table.read_from(last_page["first_id"]), self.page_count - 1
+        else:
+            rows, pages_kept = table.read(), 0
+        row_count = table.row_count - pages_kept * self.layout.rows_per_page
+        self._publish(number_rows(rows, ID, row_count), pages_kept, source)
 
     def index(self) -> DataFrame:
         """One row per page, with the latest edition's ``action`` on it: 'new', 'rewritten' or 'kept'."""
-        action = F.expr(f"if(edition = {self._progress.get('edition', 0)}, action, 'kept')")
+        action = F.expr(f"if(edition = {self._published['edition']}, action, 'kept')")
         return self._index.read().where(f"page_no <= {self.page_count}").withColumn("action", action)
 
     def read(self) -> DataFrame:
         """The index, with each page's ``body`` of table rows as read from its published file."""
-        uri, start, end = self._uri, len(self.layout.head.encode()), _END_OF_ROWS.encode()
-
-        def read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, root = arrow_fs.FileSystem.from_uri(uri)
-            for batch in batches:
-                for offset in range(0, len(batch), 256):
-                    pages, bodies = batch.slice(offset, 256), []
-                    for name in pages["file"].to_pylist():
-                        with files.open_input_stream(f"{root}/{name}") as stream:
-                            document = stream.read()
-                        bodies.append(document[start : document.rindex(end)])
-                    yield pages.drop_columns("file").append_column("body", pa.array(bodies, pa.string()))
-
-        tasks = task_count(self.spark, self.page_count * self.layout.rows_per_page)
-        index = self.index().repartition(min(tasks, max(1, self.page_count)), "page_no")
-        return index.withColumn("file", _file_name()).mapInArrow(read_bodies, f"{_INDEX}, body string")
-
-    def _publish(self, rows: DataFrame, first_page: int, row_count: int | None, source: dict | None) -> None:
-        pages, page_count = self._render(rows, first_page, row_count)
-        edition = self._progress.get("edition", 0) + 1
-        before = self.index().where(f"page_no >= {first_page}").selectExpr("page_no", "digest AS old_digest")
-        changed = (
-            pages.withColumn("digest", F.md5(F.concat(F.lit(self.layout.fingerprint), "body")))
-            .join(before, "page_no", "left")
-            .where("NOT digest <=> old_digest")
-            .select(
-                *("page_no", "row_count", "first_id", "last_id", "digest"),
-                F.expr("if(old_digest IS NULL, 'new', 'rewritten') AS action"),
-                F.expr(f"{edition}L AS edition"),
-                _file_name().alias("file"),
-                F.concat(F.lit(self.layout.head), "body", F.lit(self.layout.foot)).alias("document"),
-            )
+        index = self.index().repartition(task_count(self.spark, self._published["rows"]), "page_no")
+        return _read_bodies(index.withColumn("file", _file_name()), self._uri, len(self.layout.head.encode()))
+
+    def _publish(self, listing: Numbered, pages_kept: int, source: Mapping[str, Any] | None) -> None:
+        """Make a new edition in which the pages of ``listing`` follow the first ``pages_kept`` old ones."""
+        layout, edition = self.layout, self._published["edition"] + 1
+        pages = html_pages(listing, layout).withColumns(
+            {"page_no": F.col("page_no") + pages_kept, "digest": F.md5(F.concat(F.lit(layout.fingerprint), "body"))}
         )
-        self._index.upsert(self._write(changed), {"pages": page_count, "edition": edition, "source": source})
-
-    def _render(self, rows: DataFrame, first_page: int, row_count: int | None) -> tuple[DataFrame, int]:
-        layout = self.layout
-        listing = number_rows(rows, ID, row_count)
-        if listing.count:
-            row = html_row(rows, list(layout.headings), layout.escape, layout.null_text)
-            pages = concat_in_groups(listing, row, layout.rows_per_page, "", F.min(ID), F.max(ID))
-        else:
-            pages = self.spark.range(1).selectExpr("1L", "0L", "''", "bigint(NULL)", "bigint(NULL)")
-        pages = pages.toDF("page_no", "row_count", "body", "first_id", "last_id")
-        last_page = first_page - 1 + max(1, math.ceil(listing.count / layout.rows_per_page))
-        return pages.withColumn("page_no", F.expr(f"page_no + {first_page - 1}")), last_page
-
-    def _write(self, pages: DataFrame) -> DataFrame:
-        """Write each page's document when the returned index rows are computed."""
-        uri = self._uri
-
-        def write_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, root = arrow_fs.FileSystem.from_uri(uri)
-            # An object store replaces a file in one step; a mounted disk needs a draft and a rename.
-            suffix = f".{uuid.uuid4().hex}.draft" if files.type_name == "local" else ""
-            for batch in batches:
-                names = batch["file"].to_pylist()
-                for folder in {name.rpartition("/")[0] for name in names}:
-                    files.create_dir(f"{root}/{folder}")
-                for name, document in zip(names, batch["document"]):
-                    with files.open_output_stream(f"{root}/{name}{suffix}") as stream:
-                        stream.write(document.as_buffer())
-                    if suffix:
-                        files.move(f"{root}/{name}{suffix}", f"{root}/{name}")
-                yield batch.drop_columns(["file", "document"])
-
-        return pages.mapInArrow(write_documents, _INDEX)
+        before = self.index().where(f"page_no > {pages_kept}").selectExpr("page_no", "digest AS old_digest")
+        changed = pages.join(before, "page_no", "left").where("NOT digest <=> old_digest")
+        documents = changed.select(
+            "page_no",
+            "row_count",
+            "first_id",
+            "last_id",
+            "digest",
+            F.expr("if(old_digest IS NULL, 'new', 'rewritten') AS action"),
+            F.expr(f"{edition}L AS edition"),
+            _file_name().alias("file"),
+            F.concat(F.lit(layout.head), "body", F.lit(layout.foot)).alias("document"),
+        )
+        row_count = pages_kept * layout.rows_per_page + listing.count
+        published = {"edition": edition, "pages": layout.page_count(row_count), "rows": row_count, "source": source}
+        self._index.upsert(_write_documents(documents, self._uri), published)
 
 
 def _file_name() -> Column:
     return F.expr(f"format_string('pages/%04d/page-%08d.html', page_no div {PAGES_PER_FOLDER}, page_no)")
+
+
+def _write_documents(pages: DataFrame, uri: str) -> DataFrame:
+    """Index rows whose computation writes each page's ``document`` to its ``file``."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = arrow_fs.FileSystem.from_uri(uri)
+        # An object store replaces a file in one step; a mounted disk needs a draft and a rename.
+        suffix = f".{uuid.uuid4().hex}.draft" if files.type_name == "local" else ""
+        for batch in batches:
+            names = batch["file"].to_pylist()
+            for folder in {name.rpartition("/")[0] for name in names}:
+                files.create_dir(f"{root}/{folder}")
+            for name, document in zip(names, batch["document"]):
+                with files.open_output_stream(f"{root}/{name}{suffix}") as stream:
+                    stream.write(document.as_buffer())
+                if suffix:
+                    files.move(f"{root}/{name}{suffix}", f"{root}/{name}")
+            yield batch.drop_columns(["file", "document"])
+
+    return pages.mapInArrow(write, _INDEX)
+
+
+def _read_bodies(index: DataFrame, uri: str, head_bytes: int) -> DataFrame:
+    """Index rows with the ``body`` that their ``file`` holds."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = arrow_fs.FileSystem.from_uri(uri)
+
+        def body(name: str) -> bytes:
+            with files.open_input_stream(f"{root}/{name}") as stream:
+                document = stream.read()
+            return document[head_bytes : document.rindex(END_OF_ROWS.encode())]
+
+        for batch in batches:
+            for offset in range(0, len(batch), _PAGES_PER_BATCH):
+                pages = batch.slice(offset, _PAGES_PER_BATCH)
+                bodies = pa.array([body(name) for name in pages["file"].to_pylist()], pa.string())
+                yield pages.drop_columns("file").append_column("body", bodies)
+
+    return index.mapInArrow(read, f"{_INDEX}, body string")

@@ -7,7 +7,7 @@ commits by saving a small state file that names the table's parts::
     users/commit-0000000002/state.json
 
 So a load is all or nothing, and of two writers that start from the same state only one commits.
-Nothing is ever deleted or changed in place.
+Spark reads and writes all rows, as plain Parquet. Nothing is ever deleted or changed in place.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,6 +29,9 @@ from rollbook.specs import ID, ORD, TableSpec
 
 log = logging.getLogger(__name__)
 
+MAX_PARTS = 32
+"""How many parts a table may have before compacting it is worth a write."""
+
 _STATE_FILE = "state.json"
 
 
@@ -56,18 +59,28 @@ class Part:
 
 @dataclass(frozen=True)
 class State:
-    """A table after one commit. ``progress`` holds whatever its writers need in order to resume."""
+    """A table after one commit."""
 
     version: int = -1
     parts: tuple[Part, ...] = ()
     last_id: int | None = None
+    edits: int = 0
+    """How many commits did anything else than add rows above the highest id."""
     progress: Mapping[str, Any] = field(default_factory=dict)
+    """Whatever the table's writers need in order to resume."""
 
 
 def _commit_folder(version: int) -> str:
     return f"commit-{version:010d}"
 
 
+def _read_commit(folder: Folder, version: int) -> tuple[TableSpec, State]:
+    saved = json.loads(folder.read_text(f"{_commit_folder(version)}/{_STATE_FILE}"))
+    spec = TableSpec.from_dict(saved.pop("spec"))
+    parts = tuple(Part(**part) for part in saved.pop("parts"))
+    return spec, State(parts=parts, **saved)
+
+
 class Table:
     """A stored table, as of the commit at which it was opened or that it last made."""
 
@@ -99,20 +112,13 @@ class Table:
         return cls.open(spark, path)
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, version: int | None = None) -> Table:
-        """Open a table from its path alone, at its latest commit or at an earlier ``version``."""
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """Open a table from its path alone, at its latest commit."""
         folder = Folder(spark, path)
         commits = folder.count("commit-*")
         if not commits:
             raise TableNotFound(f"There is no table at {path}.")
-        if version is None:
-            version = commits - 1
-        elif not 0 <= version < commits:
-            raise TableNotFound(f"The table at {path} has no version {version}.")
-        saved = json.loads(folder.read_text(f"{_commit_folder(version)}/{_STATE_FILE}"))
-        parts = tuple(Part(**part) for part in saved["parts"])
-        state = State(version, parts, saved["last_id"], saved["progress"])
-        return cls(spark, folder, TableSpec.from_dict(saved["spec"]), state)
+        return cls(spark, folder, *_read_commit(folder, commits - 1))
 
     @property
     def path(self) -> str:
@@ -128,23 +134,20 @@ class Table:
         """The last id drawn. Skipped rows draw ids too, so it can be above every stored id."""
         return self.state.last_id or 0
 
-    def refresh(self) -> list[Part]:
-        """Catch up with other writers and return the parts that they added."""
-        known = set(self.state.parts)
-        self.state = Table.open(self.spark, self.path).state
-        return [part for part in self.state.parts if part not in known]
+    def refresh(self) -> None:
+        """Catch up with other writers."""
+        version = self.state.version
+        while self._folder.exists(_commit_folder(version + 1)):
+            version += 1
+        if version > self.state.version:
+            _, self.state = _read_commit(self._folder, version)
 
     def parts_since(self, version: int) -> list[Part]:
-        """The current parts that the table did not have at ``version``."""
-        known = set(Table.open(self.spark, self.path, version).state.parts)
+        """The current parts that the table did not have at ``version``. They hold all rows added since."""
+        _, earlier = _read_commit(self._folder, version)
+        known = set(earlier.parts)
         return [part for part in self.state.parts if part not in known]
 
-    def grew_only_above(self, id_: int, since: int) -> bool:
-        """Whether all that happened after version ``since`` is that rows with higher ids were added."""
-        before = Table.open(self.spark, self.path, since).state.parts
-        kept, added = self.state.parts[: len(before)], self.state.parts[len(before) :]
-        return kept == before and all(part.lowest_id > id_ for part in added)
-
     def read(self, *columns: str) -> DataFrame:
         """All committed rows, in no promised order: the named columns, or else the declared ones.
 
@@ -153,12 +156,27 @@ class Table:
         """
         return self.read_parts(self.state.parts).selectExpr(*map(quoted, columns or self.spec.columns))
 
+    def read_from(self, lowest_id: int) -> DataFrame:
+        """The rows from ``lowest_id`` on, with every stored column. Parts below that id are not opened."""
+        parts = [part for part in self.state.parts if part.highest_id >= lowest_id]
+        return self.read_parts(parts).where(F.col(ID) >= lowest_id)
+
+    def read_tail(self, count: int) -> DataFrame:
+        """Rows among which are the ``count`` with the highest ids, found without reading the rest of the table."""
+        seen = 0
+        for part in sorted(self.state.parts, key=lambda part: part.lowest_id, reverse=True):
+            seen += part.rows
+            if seen >= count:
+                # Ids are unique, so raising the bound by n leaves out at most n of the rows seen.
+                return self.read_from(part.lowest_id + seen - count)
+        return self.read_parts(self.state.parts)
+
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of some parts, with every stored column."""
         schema = ", ".join(f"{quoted(name)} {type_name}" for name, type_name in self._stored_types().items())
         paths = [f"{self.path}/{part.folder}" for part in parts if part.rows]
         if not paths:
-            return self.spark.range(0).selectExpr(self._casts(available=()))
+            return self.spark.sql(f"SELECT {', '.join(self._casts(available=()))} WHERE false")
         return self.spark.read.schema(schema).parquet(*paths)
 
     def stage(self, rows: DataFrame) -> Part:
@@ -186,18 +204,15 @@ class Table:
 
         The sequence moves on by ``ids_drawn``, and past any higher id that the new rows brought.
         """
-        marks = [self.last_id + ids_drawn if ids_drawn else self.state.last_id, *(part.highest_id for part in add)]
-        retired = set(drop)
-        state = State(
-            version=self.state.version + 1,
-            parts=tuple(part for part in (*self.state.parts, *add) if part.rows and part not in retired),
+        before = self.state
+        add = [part for part in add if part.rows]
+        marks = [self.last_id + ids_drawn if ids_drawn else before.last_id, *(part.highest_id for part in add)]
+        self._advance(
+            parts=(*(part for part in before.parts if part not in drop), *add),
             last_id=max((mark for mark in marks if mark is not None), default=None),
-            progress={**self.state.progress, **(progress or {})},
+            edits=before.edits + 1 if drop or self._reaches_back(add) else before.edits,
+            progress={**before.progress, **(progress or {})},
         )
-        text = json.dumps({"spec": asdict(self.spec), **asdict(state)})
-        if not self._folder.claim(_commit_folder(state.version), _STATE_FILE, text):
-            raise CommitConflict(f"Another writer made version {state.version} of {self.path}.")
-        self.state = state
 
     def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> DataFrame:
         """Add rows as they are, without checking any rule, and return them as stored."""
@@ -209,11 +224,34 @@ class Table:
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
         self.commit([self.stage(rows)], drop=self.state.parts, progress=progress)
 
+    def compact(self, max_parts: int = MAX_PARTS) -> None:
+        """If many small loads have left more than ``max_parts`` parts, rewrite the smaller ones as one."""
+        parts = sorted(self.state.parts, key=lambda part: part.rows, reverse=True)
+        if len(parts) <= max_parts:
+            return
+        large, small = parts[: max_parts // 2], parts[max_parts // 2 :]
+        try:
+            self._advance(parts=(*large, self.stage(self.read_parts(small))))
+        except CommitConflict:
+            log.info("Another writer committed to %s first; it is left for the next compaction.", self.path)
+            self.refresh()
+
     def unused_folders(self) -> list[str]:
         """Retired and uncommitted parts. They can be deleted once no job is using the table."""
         used = {part.folder for part in self.state.parts}
         return [f"{self.path}/{name}" for name in self._folder.find("data/*") if name not in used]
 
+    def _advance(self, **changes: Any) -> None:
+        state = replace(self.state, version=self.state.version + 1, **changes)
+        text = json.dumps({"spec": asdict(self.spec), **asdict(state)})
+        if not self._folder.claim(_commit_folder(state.version), _STATE_FILE, text):
+            raise CommitConflict(f"Another writer made version {state.version} of {self.path}.")
+        self.state = state
+
+    def _reaches_back(self, parts: Sequence[Part]) -> bool:
+        """Whether any of ``parts`` holds an id below one that is already stored."""
+        return self.spec.serial and any(new.lowest_id < old.highest_id for new in parts for old in self.state.parts)
+
     def _stored_types(self) -> dict[str, str]:
         types = {column.name: column.type for column in self.spec.all_fields}
         return {**types, ORD: "bigint"} if self.spec.serial else types
@@ -248,9 +286,15 @@ class Location:
         return Table.open(self.spark, self.child(name))
 
     def record(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append to a table without rules, such as a quarantine, and return the rows as stored."""
+        """Append to a table without rules, such as a log, and return the rows as stored."""
         return self.create(TableSpec.plain(name, rows.schema)).append(rows)
 
+    def quarantine(self, name: str, rows: DataFrame) -> None:
+        """Set refused rows aside in a table without rules: each once, however often it is delivered or loaded."""
+        table = self.create(TableSpec.plain(name, rows.schema))
+        table.append(rows.distinct().subtract(table.read()))
+        log.info("%s holds %d rows.", name, table.row_count)
+
     def table_names(self) -> list[str]:
         """The tables at this location; none if it was never used."""
         return [match.split("/")[0] for match in Folder(self.spark, self.path).find(f"*/{_commit_folder(0)}")]

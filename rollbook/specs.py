@@ -55,6 +55,12 @@ class TableSpec:
         """Whether any column of ``key`` may hold a null."""
         return any(not field.required for field in self.all_fields if field.name in key)
 
+    def natural_key(self) -> str:
+        """The one required column that identifies a row besides its id, for loads that need such a column."""
+        if [len(key) for key in self.unique] != [1] or self.is_nullable(self.unique[0]):
+            raise ValueError(f"Table {self.name} must have exactly one unique key, on one required column.")
+        return self.unique[0][0]
+
     @classmethod
     def plain(cls, name: str, schema: StructType) -> TableSpec:
         """A table of the given columns, without a serial key or any rule."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,8 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.sources.keyed import KeyedTable
 from rollbook.sources.tables import Table
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Repeats may come however late, so state never expires. It is kept on disk and not on the heap,
+# and a delivery saves only what it changed. The session's own settings take precedence.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -60,17 +70,20 @@ def start_stream(
             rows.write.format("noop").mode("append").save()
         else:
             apply(delivery)
+            table.compact()
         if after:
             after()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     if trigger:
         writer = writer.trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with _stream_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=f"{table.path}/streams/{name}")
 
 
-def start_upserts(aggregate: DataFrame, name: str, target: KeyedTable, trigger: Mapping[str, Any] | None) -> StreamingQuery:
+def start_upserts(
+    aggregate: DataFrame, name: str, target: KeyedTable, trigger: Mapping[str, Any] | None
+) -> StreamingQuery:
     """Keep ``target`` equal to a streaming aggregate, writing only the groups that each delivery changes."""
 
     def upsert(delivery: Delivery) -> None:
@@ -89,13 +102,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Repeats may come however late, so state never expires; keep it off the heap unless told otherwise."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the session's settings for as long as it takes a starting query to copy them."""
+    defaults = dict(STREAM_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and the default of 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -45,6 +45,7 @@ def follow_user_registry(offers: DataFrame, location: Location, trigger: Mapping
             quarantine.refresh()
             if not delivery.reached(quarantine):
                 quarantine.append(without_repeats(invalid_rows(fresh, USERS)), delivery.receipt)
+                quarantine.compact()
 
         admitted, (highest_ord,), _ = concurrently(
             location.spark,
@@ -61,9 +62,9 @@ def follow_user_registry(offers: DataFrame, location: Location, trigger: Mapping
 def stream_user_registry(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stream the offers into the registry, and return the inserted users."""
     home = Location(spark, location)
-    registry = open_registry(home, data_dir)
+    last_old_id = open_registry(home, data_dir).last_id
     backfill(follow_user_registry, home, data_dir, ["user_offers"], ascending=ORD)
-    return registry.read_parts(registry.refresh())
+    return home.open(USERS.name).read_from(last_old_id + 1)
 
 
 def follow_user_pages(users: DataFrame, location: Location, trigger: Mapping | None = None) -> StreamingQuery:

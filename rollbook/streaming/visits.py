@@ -36,22 +36,26 @@ LATEST = TableSpec(
 
 
 def follow_visit_log(runs: DataFrame, location: Location, trigger: Mapping | None = None) -> StreamingQuery:
-    """Append each client run to the visit log once. Ids rise with the deliveries, and with ``ord`` within one."""
+    """Append each client run to the visit log once. Ids rise with the deliveries, and with ``ord`` within one.
+
+    Runs without a host are refused, and counted in the query's progress as the metric ``runs.refused``.
+    """
     visits = location.create(VISITS)
 
     def append(delivery: Delivery) -> None:
         with cached(delivery.rows) as rows:
             store(visits, number_rows(rows, ORD), progress=delivery.receipt)
 
-    return start_stream(without_repeats(valid_rows(visits_of(runs), VISITS)), "runs", visits, append, trigger=trigger)
+    accepted = valid_rows(visits_of(runs.observe("runs", F.count_if(F.isnull("host")).alias("refused"))), VISITS)
+    return start_stream(without_repeats(accepted), "runs", visits, append, trigger=trigger)
 
 
 def stream_visit_log(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stream the client runs into the visit log, and return the appended visits."""
     home = Location(spark, location)
-    visits = open_visit_log(home, data_dir)
+    last_old_id = open_visit_log(home, data_dir).last_id
     backfill(follow_visit_log, home, data_dir, ["visit_runs"])
-    return visits.read_parts(visits.refresh()).select(ORD, *VISITS.columns)
+    return home.open(VISITS.name).read_from(last_old_id + 1).select(ORD, *VISITS.columns)
 
 
 def follow_latest_visits(visits: DataFrame, location: Location, trigger: Mapping | None = None) -> StreamingQuery:
@@ -75,19 +79,23 @@ def stream_latest_visits(spark: SparkSession, data_dir: str, location: str | Non
 
 def hourly_visits(location: Location) -> KeyedTable:
     """The table that :func:`follow_hourly_visits` keeps."""
-    return KeyedTable(location, "hourly_visits", "hour_start timestamp, visits bigint, late_visits bigint", ["hour_start"])
+    schema = "hour_start timestamp, visits bigint, late_visits bigint"
+    return KeyedTable(location, "hourly_visits", schema, ["hour_start"])
 
 
 def follow_hourly_visits(runs: DataFrame, location: Location, trigger: Mapping | None = None) -> StreamingQuery:
     """Count runs per UTC hour of their start, or of their arrival if that is unknown. Late runs correct past hours."""
-    hours = hourly_visits(location)
     timed = runs.where("host IS NOT NULL").select(
         ORD,
         hour_start(hour_number(F.coalesce("started_at", "received_at"))).alias("hour_start"),
         (micros_between("started_at", "received_at") > LATE_AFTER_MICROS).alias("late"),
     )
-    counts = without_repeats(timed).groupBy("hour_start").agg(F.count("*").alias("visits"), F.count_if("late").alias("late_visits"))
-    return start_upserts(counts, "runs", hours, trigger)
+    counts = (
+        without_repeats(timed)
+        .groupBy("hour_start")
+        .agg(F.count("*").alias("visits"), F.count_if("late").alias("late_visits"))
+    )
+    return start_upserts(counts, "runs", hourly_visits(location), trigger)
 
 
 def stream_hourly_visits(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -115,17 +123,19 @@ def follow_restart_bursts(runs: DataFrame, location: Location, trigger: Mapping
         with cached(delivery.rows) as starts:
             bursts.upsert(_burst_changes(bursts, starts.drop(ORD)), delivery.receipt)
 
-    starts = runs.where("host IS NOT NULL AND started_at IS NOT NULL").selectExpr(ORD, "host", "unix_micros(started_at) AS first")
+    starts = runs.dropna(subset=["host", "started_at"]).selectExpr(ORD, "host", "unix_micros(started_at) AS first")
     spans = without_repeats(starts).selectExpr("*", "first AS last", "1L AS runs")
     return start_stream(spans, "runs", bursts.table, merge, trigger=trigger)
 
 
 def _burst_changes(bursts: KeyedTable, starts: DataFrame) -> DataFrame:
+    """The bursts that ``starts`` open or extend, and, marked as removed, the stored ones that these absorb."""
     in_micros = {"first": F.unix_micros("first_start"), "last": F.unix_micros("last_start")}
     touched_days = starts.select("host", days_touched(BURST_GAP_MICROS).alias("day")).distinct()
 
     def touched(stored: DataFrame) -> DataFrame:
-        return stored.withColumns(in_micros).withColumn("day", days_touched()).join(touched_days, ["host", "day"], "left_semi")
+        by_day = stored.withColumns(in_micros).withColumn("day", days_touched())
+        return by_day.join(touched_days, ["host", "day"], "left_semi")
 
     old = bursts.read(touched).withColumns(in_micros).select(*starts.columns)
     new = unite_spans(old.union(starts), "host", BURST_GAP_MICROS)
