@@ -42,8 +42,9 @@ JSON_LINES = [
     *('{"n":[1,,2],"message":"a"}', '{"n":{"x":},"message":"a"}', '{"n":"\\x","message":"a"}', '{"message":"a\tb"}'),
     *('{"message":"a"}/**/', '\ufeff{"message":"a"}', ' \t{ "message" : "a" }\r\n', '{"Message":"a"}'),
     *('{"message":null}', '{"message":404}', '{"message":"404"}', '{"message":true}', '{"message":["s"]}'),
-    *('{"message":{"a":1,"a":2}}', '{"message":""}', '{"message":"s"}', '{"message":"null"}', '{"meta":{"message":"a"}}'),
-    *('{"message":1,"message":"last"}', '{"message":"first","message":null}', '{"\\u006dessage":"\\ud83c\\udf3f\\"\\\\"}'),
+    *('{"message":{"a":1,"a":2}}', '{"message":""}', '{"message":"s"}', '{"message":"null"}'),
+    *('{"meta":{"message":"a"}}', '{"message":1,"message":"last"}', '{"message":"first","message":null}'),
+    '{"\\u006dessage":"\\ud83c\\udf3f\\"\\\\"}',
     *('{"message":"a","created_at":null}', '{"message":"a","created_at":5}', '{"message":"a","m":{"created_at":null}}'),
     '{"message":"a","created_at":null,"created_at":"2025-01-01T00:00:00Z"}',
     *(f'{{"message":"t","created_at":"{time}"}}' for time in _TIMES),
@@ -88,7 +89,7 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
     offers = [offer(ord_, batch, batch > 0 and rng.random() < 0.06) for ord_, batch in zip(sparse(900), batches)]
 
     def run(ord_: int, host: str | None) -> tuple:
-        near_midnight = utc(2025, 3, 10) + timedelta(seconds=60 * rng.randrange(-40, 40), microseconds=pick([0, 0, 0, 1]))
+        near_midnight = utc(2025, 3, 10) + timedelta(minutes=rng.randrange(-40, 40), microseconds=pick([0, 0, 0, 1]))
         started = pick([near_midnight, near_midnight, time(35)])
         received = started + pick([timedelta(minutes=10), timedelta(minutes=10, microseconds=1), timedelta(seconds=-5)])
         return (ord_, host, pick([None, "", "v1", "v2"]), started if rng.random() < 0.9 else None, received)
@@ -108,7 +109,8 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
             dumps.append((id_, origin, "n", pick([*emails[:70], "hot@example.test"]), pick(AGES), time()))
 
     def contact_value() -> str | None:
-        return pick([None, pick([*STORABLE_TEXTS, *CUT_TEXTS, *TOO_LONG_TEXTS]), pick(emails[:250]), pick(emails[-250:])])
+        any_text = pick([*STORABLE_TEXTS, *CUT_TEXTS, *TOO_LONG_TEXTS])
+        return pick([None, any_text, pick(emails[:250]), pick(emails[-250:])])
 
     contacts = [(contact_value(), contact_value()) for _ in range(200)]
     contacts += [*contacts[:30], *((f"Link {step // 2} ", f"link{(step + 1) // 2}") for step in range(70))]
@@ -130,7 +132,7 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         "contact_entries": [(ord_, *pair) for ord_, pair in zip(rng.sample(sparse(300), 300), contacts)],
         "note_entries": [(ord_, pick([None, *STORABLE_TEXTS, "'" * 5_000])) for ord_ in sparse(201)],
         "user_csv_lines": [(ord_, *line) for ord_, line in zip(sparse(len(csv_lines)), csv_lines)],
-        "visit_json_lines": delivered([(ord_, line, time()) for ord_, line in zip(sparse(len(JSON_LINES)), JSON_LINES)]),
+        "visit_json_lines": delivered([(*line, time()) for line in zip(sparse(len(JSON_LINES)), JSON_LINES)]),
         "account_reviews": [(id_, pick(user_ids), pick(user_ids), pick([None, True, False])) for id_ in range(150)],
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}

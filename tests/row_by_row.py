@@ -124,7 +124,9 @@ def csv_statuses(data: Dataset) -> list[tuple]:
         name, email, age = fields or (None,) * 3
         if fields is None:
             status = "malformed"
-        elif age is not None and not re.fullmatch("[+-]?[0-9]+", age) or not is_valid_user(name, email, age and int(age)):
+        elif age is not None and not re.fullmatch("[+-]?[0-9]+", age):
+            status = "invalid"
+        elif not is_valid_user(name, email, age and int(age)):
             status = "invalid"
         else:
             last_id += 1

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against DuckDB, on supplied, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from rollbook.plans import (
@@ -21,9 +23,12 @@ from rollbook.plans import (
     registry_sql,
     reports,
     reports_sql,
+    resends,
+    resends_sql,
     visit_log,
     visit_log_sql,
 )
+from rollbook.session import concurrently
 from rollbook.streaming import users, users_sql, visits, visits_sql
 from tests.support import assert_matches_sql
 
@@ -33,6 +38,7 @@ SQL_OF_JOB = {
     visit_log.visit_log_restart: visit_log_sql.COUNTS_ACROSS_RESTART,
     visit_log.visit_run_readbacks: visit_log_sql.RUN_READBACKS,
     visit_log.latest_visits: visit_log_sql.LATEST_VISITS,
+    visit_log.renumber_visit_log: visit_log_sql.RENUMBERED_VISITS,
     registry.user_registry_load: registry_sql.REGISTRY_LISTING,
     registry.user_registry_rerun: registry_sql.RERUN_STAGES,
     registry.user_load_with_quarantine: registry_sql.TOLERANTLY_INSERTED_USERS,
@@ -64,6 +70,9 @@ SQL_OF_JOB = {
     feed_checks.load_health_by_version: feed_checks_sql.REJECTIONS_BY_DAY_AND_VERSION,
     feed_checks.sequence_usage: feed_checks_sql.IDS_LEFT,
     feed_checks.offer_column_profile: feed_checks_sql.OFFER_COLUMN_PROFILE,
+    resends.resent_batches: resends_sql.RESENT_BATCHES,
+    resends.id_waste_by_host: resends_sql.IDS_WASTED_PER_HOST,
+    resends.repeated_deliveries: resends_sql.REPEATS_PER_FEED_AND_DAY,
     audits.verify_visit_backup: audits_sql.BACKUP_DISAGREEMENTS,
     audits.compare_registries: audits_sql.REGISTRY_DRIFT,
     audits.id_gaps: audits_sql.ID_GAPS,
@@ -72,6 +81,7 @@ SQL_OF_JOB = {
     identity.user_change_history: identity_sql.USER_VERSIONS,
     activity.daily_table_growth: activity_sql.DAILY_TOTALS,
     activity.host_activity: activity_sql.ACTIVITY_PER_HOST,
+    activity.version_rollout: activity_sql.HOSTS_PER_DAY_AND_VERSION,
     visits.stream_latest_visits: visits_sql.LATEST_VISITS_WITH_TOTAL,
     visits.stream_hourly_visits: visits_sql.VISITS_PER_HOUR,
     visits.stream_restart_bursts: visits_sql.RESTART_BURSTS,
@@ -82,5 +92,8 @@ SQL_OF_JOB = {
 
 
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_job_gives_the_rows_of_its_sql(spark, job, data):
-    assert_matches_sql(job(spark, data.path), data, SQL_OF_JOB[job])
+def test_job_gives_the_rows_of_its_sql(spark, job, supplied, awkward, empty):
+    def check(data):
+        assert_matches_sql(job(spark, data.path), data, SQL_OF_JOB[job])
+
+    concurrently(spark, *(partial(check, data) for data in (supplied, awkward, empty)))

@@ -47,7 +47,8 @@ def test_csv_lines_are_loaded_or_quarantined(spark, data, home):
     assert_rows(user_csv_load(spark, data.path, home.path), statuses)
 
     raw = {row.ord: row.line for row in data.rows("user_csv_lines")}
-    refused = [(ord_, file, raw[ord_], status) for ord_, file, status, *_ in statuses if status in ("malformed", "invalid")]
+    faults = ("malformed", "invalid")
+    refused = [(ord_, file, raw[ord_], status) for ord_, file, status, *_ in statuses if status in faults]
     assert_rows(home.open("quarantined_csv_lines").read(), refused)
     highest_stored = max((user.id for user in data.rows("stored_users")), default=0)
     assert home.open("users").last_id == highest_stored + len(statuses) - len(refused)
