@@ -128,18 +128,18 @@ def key_collisions(rows: DataFrame, stored: DataFrame, key: str, spread: Spread)
     """One row for each way in which a row would break a unique ``key`` column.
 
     Rule ``repeats_earlier`` comes with the ``first_ord`` of that key, and ``already_stored`` with
-    the ``stored_id`` that holds it. ``rows`` must have one row per ``ord``.
+    the ``stored_id`` that holds it. A repeated delivery of one ``ord`` is no collision.
     """
     rows = rows.select(ORD, key).dropna(subset=[key])
     contested = (
         rows.unionByName(stored.select(ID, key), allowMissingColumns=True)
         .groupBy(key)
-        .agg(F.min(ORD).alias("first_ord"), F.min(ID).alias("stored_id"), F.expr("count(*) AS _rows"))
-        .where("_rows > 1")
+        .agg(F.min(ORD).alias("first_ord"), F.max(ORD).alias("last_ord"), F.min(ID).alias("stored_id"))
+        .where("first_ord < last_ord OR (first_ord IS NOT NULL AND stored_id IS NOT NULL)")
     )
     rules = f"if({ORD} > first_ord, 'repeats_earlier', NULL), if(stored_id IS NULL, NULL, 'already_stored')"
     return (
-        spread.lookup(rows, contested, key, "inner")
+        spread.lookup(rows.distinct(), contested, key, "inner")
         .selectExpr("*", f"explode(array({rules})) AS rule")
         .where("rule IS NOT NULL")
         .selectExpr(

@@ -39,7 +39,7 @@ def check_unique_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     email = without_excess_spaces(F.col("email"), TEXT_LIMIT)
     offers = read_feed(spark, data_dir, "user_offers").select(ORD, email.alias("email"))
     stored = read_feed(spark, data_dir, "stored_users")
-    return constraints.key_collisions(without_repeats(offers), stored, "email", Spread.of(offers, keys=["email"]))
+    return constraints.key_collisions(offers, stored, "email", Spread.of(offers, keys=["email"]))
 
 
 def _dry_run(spark: SparkSession, data_dir: str) -> DryRun:

@@ -53,7 +53,8 @@ class Dataset:
     def sql(self, query: str) -> pa.Table:
         with duckdb.connect() as database:
             for table in SCHEMAS:
-                database.read_parquet(f"{self.path}/{table}.parquet").create_view(table)
+                if table in query:
+                    database.read_parquet(f"{self.path}/{table}.parquet").create_view(table)
             return database.sql(query).to_arrow_table()
 
 
