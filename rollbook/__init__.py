@@ -5,6 +5,7 @@ from rollbook.operators.loading import Load, insert
 from rollbook.session import get_session
 from rollbook.sources.feeds import values
 from rollbook.sources.tables import CommitConflict, Location, Table, TableExists, TableNotFound
+from rollbook.sources.views import register_views
 from rollbook.specs import Field, TableSpec
 
 __all__ = [
@@ -19,5 +20,6 @@ __all__ = [
     "TableSpec",
     "get_session",
     "insert",
+    "register_views",
     "values",
 ]

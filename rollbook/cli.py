@@ -18,7 +18,8 @@ from rollbook.plans.reports import write_user_report
 from rollbook.session import get_session
 from rollbook.sources.jdbc import DatabaseUnavailable
 from rollbook.sources.tables import CommitConflict, Location, TableExists, TableNotFound
-from rollbook.streaming.backfill import read_inbox
+from rollbook.sources.views import read_all, register_views
+from rollbook.streaming.inbox import read_inbox, thin_repeats
 
 PREVIEW_ROWS = 20
 
@@ -88,15 +89,16 @@ def _follow(spark: SparkSession, arguments: Namespace) -> None:
     """Run a continuous job on the Parquet files that arrive under LOCATION/inbox/<feed>."""
     home = Location(spark, arguments.location)
     job, feeds = CONTINUOUS_JOBS[arguments.job]
-    trigger = {"availableNow": True} if arguments.once else None
-    job(*(read_inbox(home, feed) for feed in feeds), home, trigger).awaitTermination()
+    streams = [read_inbox(home, feed) for feed in feeds]
+    if arguments.thin_repeats:
+        streams = [thin_repeats(stream) for stream in streams]
+    job(*streams, home, {"availableNow": True} if arguments.once else None).awaitTermination()
 
 
 def _tables(spark: SparkSession, arguments: Namespace) -> None:
     """List the tables at a location with their row counts."""
-    home = Location(spark, arguments.location)
-    for name in home.table_names():
-        print(f"{name}\t{home.open(name).row_count}")
+    for name, rows in read_all(Location(spark, arguments.location)).items():
+        print(f"{name}\t{rows.count()}")
 
 
 def _compact(spark: SparkSession, arguments: Namespace) -> None:
@@ -110,7 +112,7 @@ def _compact(spark: SparkSession, arguments: Namespace) -> None:
 
 def _sql(spark: SparkSession, arguments: Namespace) -> None:
     """Query the tables at a location with Spark SQL."""
-    Location(spark, arguments.location).register_views()
+    register_views(Location(spark, arguments.location))
     _emit(spark.sql(arguments.query), arguments.output)
 
 
@@ -138,6 +140,7 @@ def _parser() -> ArgumentParser:
     follow = command(_follow)
     follow.add_argument("job", choices=CONTINUOUS_JOBS)
     follow.add_argument("--once", action="store_true", help="stop after catching up with what has arrived")
+    follow.add_argument("--thin-repeats", action="store_true", help="guard against a sender that floods one row")
     command(_tables)
     command(_compact)
     sql = command(_sql)

@@ -120,6 +120,8 @@ class Spread:
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be a {how} join.")
+        if dict(rows.dtypes)[key] != dict(by_key.dtypes)[key]:
+            raise ValueError(f"Hot keys are known by their hash, so {key} must have one type on both sides.")
         if not self.hot[key]:
             return rows.join(by_key, key, how)
         is_hot, salts = self.is_hot(key), 4 * self.tasks

@@ -3,26 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.sources.tables import MAX_PARTS, Location
+from rollbook.sources.tables import MAX_PARTS, Location, Table
 from rollbook.specs import TableSpec
 
 REMOVED = "_removed"
 
+_VERSION = "_version"
+
 
 class KeyedTable:
     """Holds the latest row per key. Changes are appended, and folded together once they pile up."""
 
-    def __init__(self, location: Location, name: str, schema: str, key: Sequence[str]):
-        spec = TableSpec.plain(name, StructType.fromDDL(f"{schema}, _version bigint, {REMOVED} boolean"))
-        self.table = location.create(spec)
-        self._key = list(key)
-        self._columns = spec.columns[:-2]
+    def __init__(self, table: Table):
+        self.table = table
+        self._key = [column for column in table.spec.unique[0] if column != _VERSION]
+        self._columns = [column for column in table.spec.columns if column not in (_VERSION, REMOVED)]
+
+    @classmethod
+    def create(cls, location: Location, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+        """Create the table unless it exists."""
+        changes = TableSpec.plain(name, StructType.fromDDL(f"{schema}, {_VERSION} bigint, {REMOVED} boolean"))
+        return cls(location.create(replace(changes, unique=((*key, _VERSION),))))
 
     def upsert(self, changes: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Commit ``changes``, which hold one row per key. A row whose ``_removed`` is true deletes its key."""
@@ -39,10 +47,10 @@ class KeyedTable:
         changes = narrow(self.table.read()) if narrow else self.table.read()
         if narrow or len(self.table.state.parts) > 1:
             content = F.struct(REMOVED, *(column for column in self._columns if column not in self._key))
-            latest = changes.groupBy(*self._key).agg(F.max_by(content, "_version").alias("_latest"))
+            latest = changes.groupBy(*self._key).agg(F.max_by(content, _VERSION).alias("_latest"))
             changes = latest.select(*self._key, "_latest.*")
         return changes.where(f"NOT {REMOVED}").select(*self._columns)
 
     def _stamped(self, changes: DataFrame) -> DataFrame:
-        stamped = changes.withColumn("_version", F.lit(self.table.state.version + 1))
+        stamped = changes.withColumn(_VERSION, F.lit(self.table.state.version + 1))
         return stamped if REMOVED in changes.columns else stamped.withColumn(REMOVED, F.lit(False))

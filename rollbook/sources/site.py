@@ -43,7 +43,7 @@ class Site:
         self.layout = layout
         self.path = Folder(spark, path).path
         self._uri = quote(re.sub(r"^s3[an]:", "s3:", self.path), safe="/:@")
-        self._index = KeyedTable(Location(spark, path), "index", _INDEX, ["page_no"])
+        self._index = KeyedTable.create(Location(spark, path), "index", _INDEX, ["page_no"])
 
     @property
     def _published(self) -> Mapping[str, Any]:

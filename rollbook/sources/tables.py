@@ -298,8 +298,3 @@ class Location:
     def table_names(self) -> list[str]:
         """The tables at this location; none if it was never used."""
         return [match.split("/")[0] for match in Folder(self.spark, self.path).find(f"*/{_commit_folder(0)}")]
-
-    def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name, as of its latest commit."""
-        for name in self.table_names():
-            self.open(name).read().createOrReplaceTempView(quoted(name))

@@ -10,21 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.operators.spread import Spread
 from rollbook.session import concurrently
-from rollbook.sources.feeds import SCHEMAS, read_feed
+from rollbook.sources.feeds import DELIVERED_AT_LEAST_ONCE, read_feed
 from rollbook.sources.files import Folder
 from rollbook.sources.tables import Location
+from rollbook.specs import ORD
+from rollbook.streaming.inbox import INBOX, read_inbox, thin_repeats
 
 DELIVERIES = 3
 
 
-def read_inbox(location: Location, feed: str) -> DataFrame:
-    """The stream of Parquet files that arrive under ``inbox/<feed>``, read with the feed's declared schema."""
-    Folder(location.spark, location.path).make(f"inbox/{feed}")
-    reader = location.spark.readStream.schema(SCHEMAS[feed])
-    return reader.parquet(location.child(f"inbox/{feed}"), recursiveFileLookup=True)
-
-
 def backfill(
     follow: Callable[..., StreamingQuery],
     location: Location,
@@ -46,13 +42,18 @@ def backfill(
         rows = rows.withColumn("delivery", _delivery_number(rows, ascending, deliveries))
         rows.write.parquet(location.child(f"{outbox}/{feed}"), partitionBy="delivery")
 
-    concurrently(spark, *(partial(split, feed) for feed in feeds))
+    def has_hot_copies() -> bool:
+        repeating = (read_feed(spark, data_dir, feed) for feed in feeds if feed in DELIVERED_AT_LEAST_ONCE)
+        return any(Spread.of(rows, [ORD]).has_hot_copies for rows in repeating)
+
+    needs_thinning, *_ = concurrently(spark, has_hot_copies, *(partial(split, feed) for feed in feeds))
+    streams = [read_inbox(location, feed) for feed in feeds]
+    if needs_thinning:
+        streams = [thin_repeats(stream) for stream in streams]
     for number in range(deliveries):
         for feed in feeds:
             if folder.exists(waiting := f"{outbox}/{feed}/delivery={number}"):
-                folder.make(f"inbox/{feed}")
-                folder.move(waiting, f"inbox/{feed}/{uuid.uuid4().hex}")
-        streams = [read_inbox(location, feed) for feed in feeds]
+                folder.move(waiting, f"{INBOX}/{feed}/{uuid.uuid4().hex}")
         follow(*streams, location, trigger={"availableNow": True}).awaitTermination()
 
 

@@ -95,7 +95,7 @@ def stream_user_pages(spark: SparkSession, data_dir: str, location: str | None =
 def batch_status(location: Location) -> KeyedTable:
     """The table that :func:`follow_batch_status` keeps."""
     schema = "batch_id bigint, declared_rows int, offers bigint, invalid_offers bigint, status string"
-    return KeyedTable(location, "batch_status", schema, [BATCH])
+    return KeyedTable.create(location, "batch_status", schema, [BATCH])
 
 
 def follow_batch_status(

@@ -80,7 +80,7 @@ def stream_latest_visits(spark: SparkSession, data_dir: str, location: str | Non
 def hourly_visits(location: Location) -> KeyedTable:
     """The table that :func:`follow_hourly_visits` keeps."""
     schema = "hour_start timestamp, visits bigint, late_visits bigint"
-    return KeyedTable(location, "hourly_visits", schema, ["hour_start"])
+    return KeyedTable.create(location, "hourly_visits", schema, ["hour_start"])
 
 
 def follow_hourly_visits(runs: DataFrame, location: Location, trigger: Mapping | None = None) -> StreamingQuery:
@@ -108,7 +108,7 @@ def stream_hourly_visits(spark: SparkSession, data_dir: str, location: str | Non
 def run_bursts(location: Location) -> KeyedTable:
     """The table that :func:`follow_restart_bursts` keeps. It holds short bursts too, as they may yet grow."""
     schema = "host string, first_start timestamp, last_start timestamp, runs bigint"
-    return KeyedTable(location, "run_bursts", schema, ["host", "first_start"])
+    return KeyedTable.create(location, "run_bursts", schema, ["host", "first_start"])
 
 
 def follow_restart_bursts(runs: DataFrame, location: Location, trigger: Mapping | None = None) -> StreamingQuery:
@@ -120,16 +120,16 @@ def follow_restart_bursts(runs: DataFrame, location: Location, trigger: Mapping
     bursts = run_bursts(location)
 
     def merge(delivery: Delivery) -> None:
-        with cached(delivery.rows) as starts:
-            bursts.upsert(_burst_changes(bursts, starts.drop(ORD)), delivery.receipt)
+        with cached(delivery.rows.drop(ORD)) as starts, cached(_bursts_near(bursts, starts)) as old:
+            bursts.upsert(_burst_changes(old, starts), delivery.receipt)
 
     starts = runs.dropna(subset=["host", "started_at"]).selectExpr(ORD, "host", "unix_micros(started_at) AS first")
     spans = without_repeats(starts).selectExpr("*", "first AS last", "1L AS runs")
     return start_stream(spans, "runs", bursts.table, merge, trigger=trigger)
 
 
-def _burst_changes(bursts: KeyedTable, starts: DataFrame) -> DataFrame:
-    """The bursts that ``starts`` open or extend, and, marked as removed, the stored ones that these absorb."""
+def _bursts_near(bursts: KeyedTable, starts: DataFrame) -> DataFrame:
+    """The stored bursts of the hosts and days that ``starts`` touch, as spans."""
     in_micros = {"first": F.unix_micros("first_start"), "last": F.unix_micros("last_start")}
     touched_days = starts.select("host", days_touched(BURST_GAP_MICROS).alias("day")).distinct()
 
@@ -137,7 +137,11 @@ def _burst_changes(bursts: KeyedTable, starts: DataFrame) -> DataFrame:
         by_day = stored.withColumns(in_micros).withColumn("day", days_touched())
         return by_day.join(touched_days, ["host", "day"], "left_semi")
 
-    old = bursts.read(touched).withColumns(in_micros).select(*starts.columns)
+    return bursts.read(touched).withColumns(in_micros).select(*starts.columns)
+
+
+def _burst_changes(old: DataFrame, starts: DataFrame) -> DataFrame:
+    """The bursts that ``starts`` open or extend, and, marked as removed, the ``old`` ones that these absorb."""
     new = unite_spans(old.union(starts), "host", BURST_GAP_MICROS)
     # Bursts only grow. One that is both old and new with as many runs is unchanged; one that is only old was absorbed.
     return (

@@ -53,3 +53,5 @@ def test_even_keys_are_not_salted(by_key):
 def test_a_lookup_refuses_joins_that_salting_would_falsify(rows, by_key):
     with pytest.raises(ValueError, match="cannot be a full join"):
         Spread.of(rows, keys=["key"]).lookup(rows, by_key, "key", "full")
+    with pytest.raises(ValueError, match="one type on both sides"):
+        Spread.of(rows, keys=["key"]).lookup(rows, by_key.selectExpr("value AS key"), "key")

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state, against DuckDB, on supplied, awkward and empty tables."""
 
+import re
 from functools import partial
 
 import pytest
@@ -30,7 +31,7 @@ from rollbook.plans import (
 )
 from rollbook.session import concurrently
 from rollbook.streaming import users, users_sql, visits, visits_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 SQL_OF_JOB = {
     visit_log.visit_log_append: visit_log_sql.VISIT_RECEIPTS,
@@ -94,6 +95,8 @@ SQL_OF_JOB = {
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
 def test_job_gives_the_rows_of_its_sql(spark, job, supplied, awkward, empty):
     def check(data):
-        assert_matches_sql(job(spark, data.path), data, SQL_OF_JOB[job])
+        result = job(spark, data.path)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        assert_matches_sql(result, data, SQL_OF_JOB[job])
 
     concurrently(spark, *(partial(check, data) for data in (supplied, awkward, empty)))

@@ -13,7 +13,7 @@ from rollbook.plans.reports import user_site
 from rollbook.sources.feeds import SCHEMAS
 from rollbook.sources.tables import Table
 from rollbook.streaming import users, visits
-from rollbook.streaming.backfill import read_inbox
+from rollbook.streaming.inbox import read_inbox, thin_repeats
 from rollbook.streaming.runner import STREAM_DEFAULTS
 from tests.support import arrow_table, assert_rows, utc
 
@@ -123,3 +123,10 @@ def test_pages_catch_up_after_a_crash_between_storing_users_and_publishing_them(
 def test_starting_a_stream_leaves_the_session_s_settings_alone(spark, home):
     deliver(home, "latest_visits")
     assert [spark.conf.get(name, None) for name in STREAM_DEFAULTS] == [None] * len(STREAM_DEFAULTS)
+
+
+def test_thinning_keeps_every_row_but_few_of_its_copies(spark):
+    flooded = spark.range(0, 30_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS ord")
+    thinned = thin_repeats(flooded)
+    assert thinned.distinct().count() == flooded.distinct().count()
+    assert thinned.where("ord = 0").count() <= 4

@@ -2,12 +2,13 @@
 
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from rollbook import CommitConflict, Location, Table, TableExists, TableNotFound
+from rollbook import CommitConflict, Location, Table, TableExists, TableNotFound, register_views
 from rollbook.operators.reconcile import checksum
 from rollbook.session import concurrently, materialize, shared_folder
 from rollbook.sources import keyed
@@ -119,7 +120,7 @@ def test_compaction_merges_small_parts_and_changes_nothing_else(spark, home):
 def test_a_keyed_table_keeps_the_latest_row_per_key_when_it_is_folded(spark, home, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_PARTS", 2)
     schema = "key string, value int"
-    table = keyed.KeyedTable(home, "latest", schema, ["key"])
+    table = keyed.KeyedTable.create(home, "latest", schema, ["key"])
     table.upsert(frame(spark, [("a", 1), ("b", 1), ("c", 1)], schema))
     table.upsert(frame(spark, [("a", None, False), ("b", 1, True)], f"{schema}, {keyed.REMOVED} boolean"))
     assert_rows(table.read(), [("a", None), ("c", 1)])
@@ -132,7 +133,11 @@ def test_tables_can_be_queried_with_sql(spark, home):
     session = spark.newSession()
     home.create(NOTES, initial=notes_with(spark, 1, 2))
     home.create(CONTACTS)
-    Location(session, home.path).register_views()
+    counts = keyed.KeyedTable.create(home, "counts", "key string, value int", ["key"])
+    for value in (1, 2):
+        counts.upsert(frame(spark, [("a", value)], "key string, value int"))
+    register_views(Location(session, home.path))
+    assert_rows(session.sql("SELECT * FROM counts"), [("a", 2)])
     assert_rows(session.sql("SELECT text FROM notes ORDER BY id DESC LIMIT 1"), [("note 2",)])
     assert_rows(session.sql("SELECT count(*) FROM contacts"), [(0,)])
 
@@ -151,3 +156,9 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert Location(spark).path.startswith(folder)
     assert materialize(spark.range(3)).count() == 3
     assert folder in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
