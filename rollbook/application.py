@@ -43,6 +43,7 @@ def log_visit(location: Location, host: str | None = None, now: datetime | None
     visits = open_seeded_visit_log(location, now)
     message = captions.VISIT_MESSAGE.format(host=socket.gethostname() if host is None else host)
     load = insert(visits, values(location.spark, [(message,)], "message string"), now=now)
+    visits.compact()
     receipt = load.rows.select(visit_text(captions.VISIT_RECEIPT)).first()[0]
     return [receipt, *(line for _, line in sorted(visit_summary(visits).collect()))]
 
@@ -50,7 +51,9 @@ def log_visit(location: Location, host: str | None = None, now: datetime | None
 def add_users(location: Location, users: Iterable[tuple[str, str, int | None]], now: datetime | None = None) -> Load:
     """Register users, given as (name, e-mail, age), in one transaction. Known e-mails are skipped."""
     offers = values(location.spark, users, "full_name string, email string, age bigint")
-    return insert(location.create(USERS), offers, skip_conflicts=True, now=now)
+    load = insert(location.create(USERS), offers, skip_conflicts=True, now=now)
+    load.table.compact()
+    return load
 
 
 def publish_users(location: Location) -> Site:

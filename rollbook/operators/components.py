@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.spread import ROWS_PER_TASK, Spread
+from rollbook.operators.spread import REMAINDER_SHARE, ROWS_PER_TASK, Spread
 from rollbook.session import materialize, materialize_counting
 
 
@@ -37,22 +37,22 @@ def linked_groups(rows: DataFrame, key: str, links: Sequence[str]) -> DataFrame:
     return sized.select(key, F.col("lowest").alias("group"), "group_size")
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, remainder: float = ROWS_PER_TASK * REMAINDER_SHARE) -> DataFrame:
     """Label the nodes of the undirected ``edges`` (bigint ``a``, ``b``) as (``node``, ``component``).
 
     A component's label is one of its nodes. Nodes that are linked to no other node are left out.
 
-    The graph is contracted until what is left fits one task: each node merges into whichever of
-    itself and its neighbours has the lowest hash. That removes a constant share of the nodes per
-    pass even on a long path, so the number of passes is logarithmic (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", ICDE 2020).
+    The graph is contracted until at most ``remainder`` edges are left: each node merges into
+    whichever of itself and its neighbours has the lowest hash. That removes a constant share of the
+    nodes per pass even on a long path, so the number of passes is logarithmic (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", ICDE 2020).
     """
     merges = []
     for seed in itertools.count():
         edges, count = materialize_counting(
             edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )
-        if count <= edges_per_task:
+        if count <= remainder:
             break
         lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
         merge = materialize(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.literals import quoted
 from rollbook.operators.ordering import POSITION, first_per_key
-from rollbook.operators.spread import ROWS_PER_TASK, Spread
+from rollbook.operators.spread import REMAINDER_SHARE, ROWS_PER_TASK, Spread
 from rollbook.session import materialize, materialize_counting
 from rollbook.specs import TableSpec
 
@@ -31,7 +31,8 @@ def without_conflicts(
     if len(keys) > 1:
         return _without_conflicts_on_several(rows, stored, keys)
     key = list(keys[0])
-    winners = first_per_key(rows.dropna(subset=key), key, [POSITION]).join(stored.select(*key), key, "left_anti")
+    firsts = first_per_key(rows.dropna(subset=key), key, [POSITION])
+    winners = firsts.join(stored.select(*key).distinct(), key, "left_anti")
     return winners.unionByName(rows.where(_has_null(key))) if spec.is_nullable(keys[0]) else winners
 
 
@@ -55,10 +56,8 @@ def _key_values(rows: DataFrame, keys: Sequence[tuple[str, ...]], *keep: str) ->
 
 
 def _without_conflicts_on_several(rows: DataFrame, stored: DataFrame, keys: Sequence[tuple[str, ...]]) -> DataFrame:
-    claims = _key_values(rows, keys, f"{POSITION} AS {TURN}")
-    blocked = materialize(
-        Spread.of(claims, keys=[KEY]).lookup(claims, _key_values(stored, keys), KEY, "left_semi").select(TURN)
-    )
+    claims, taken = _key_values(rows, keys, f"{POSITION} AS {TURN}"), _key_values(stored, keys).distinct()
+    blocked = materialize(Spread.of(claims, keys=[KEY]).lookup(claims, taken, KEY, "left_semi").select(TURN))
     open_claims, claim_count = materialize_counting(claims.join(blocked, TURN, "left_anti"))
     skipped = blocked.union(losing_turns(open_claims, claim_count))
     return rows.join(skipped.withColumnRenamed(TURN, POSITION), POSITION, "left_anti")
@@ -73,8 +72,9 @@ def losing_turns(claims: DataFrame, claim_count: int, claims_per_task: int = ROW
 
     A turn's fate can hang on a chain of earlier ones, so this works in passes. A turn that is
     first in line for all of its keys succeeds, its rivals fail, and both leave. Real feeds shrink
-    several times over with each pass. A long chain does not, so after a slow pass the earliest
-    ``claims_per_task`` claims are also replayed in order, as are the last few claims at the end.
+    about tenfold with each pass. A long chain does not, so after a slow pass the earliest
+    ``claims_per_task`` claims are also replayed in order. So is the remainder, once it is too small
+    to be worth another pass.
     """
     claims, losers, contested_before = claims.select(TURN, KEY), [], None
     while True:
@@ -83,12 +83,13 @@ def losing_turns(claims: DataFrame, claim_count: int, claims_per_task: int = ROW
         contested, count = materialize_counting(
             spread.lookup(claims, queues.where("first < last").drop("last"), KEY, "inner")
         )
-        if count <= claims_per_task:
+        slow = contested_before is not None and count > 0.75 * contested_before
+        if count <= claims_per_task * (1 if slow else REMAINDER_SHARE):
             losers.append(materialize(_replay(contested).where("NOT won")))
             return reduce(DataFrame.union, losers).select(TURN)
 
         winners = contested.groupBy(TURN).agg(F.expr(f"bool_and({TURN} = first) AS won"))
-        if contested_before is not None and count > 0.75 * contested_before:
+        if slow:
             winners = winners.union(_replay(_earliest(contested, claims_per_task)))
         winners = winners.where("won").select(TURN).distinct()
         holders = spread.lookup(contested, winners, TURN, "left_semi").groupBy(KEY).agg(F.min(TURN).alias("holder"))

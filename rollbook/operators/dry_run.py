@@ -64,7 +64,7 @@ class DryRun:
         inserted = (
             self.drawn.groupBy(self.key)
             .agg(F.min_by(BATCH, ID).alias(BATCH))
-            .join(self.stored, self.key, "left_anti")
+            .join(self.stored.select(self.key).distinct(), self.key, "left_anti")
             .select(BATCH, F.lit(True).alias("is_insert"))
         )
         return (

@@ -19,7 +19,7 @@ _SWEEPS = 30
 class WeeklyRhythm:
     """A straight trend times a factor for the hour of the day and one for the day of the week.
 
-    Hours are counted from 1970, and the trend starts at ``first_hour``.
+    Hours are counted from 1970. The trend has its ``level`` at ``first_hour`` and a ``slope`` per hour.
     """
 
     first_hour: int
@@ -33,40 +33,46 @@ class WeeklyRhythm:
     def fit(cls, hourly: DataFrame, first_hour: int, end_hour: int) -> WeeklyRhythm:
         """Learn from the rows (``hour``, ``count``) from ``first_hour`` up to, not including, ``end_hour``.
 
-        Hours without a row count zero. The fit reproduces the observed total of each hour of the day
-        and each weekday, and the observed drift over time, so it needs two sums per hour of the week.
+        Hours without a row count zero. Spark reduces the history to five sums per hour of the week.
+        The factors and the trend are then adjusted in turn, until the model reproduces the total of
+        each hour of the day, the total of each weekday, and the drift over time.
         """
-        sums = (
-            hourly.where(F.col("hour").between(first_hour, end_hour - 1))
-            .groupBy(F.pmod("hour", WEEK_HOURS))
-            .agg(F.sum("count"), F.sum(F.col("count").cast("decimal(20)") * (F.col("hour") - first_hour)))
-            .collect()
-        )
-        observed = np.zeros((7, 24))
-        for slot, total, _ in sums:
-            observed.flat[slot] = total
         span = end_hour - first_hour
-        moments = [observed.sum(), float(sum(timed for _, _, timed in sums)) / span]
+        hours, times, squared_times, counts, timed_counts = _weekly_sums(hourly, first_hour, end_hour)
 
-        # Per hour of the week: how often it occurs, and the sums of its times and their squares.
-        # Times are fractions of the span, which keeps the equations well conditioned.
-        start = (np.arange(WEEK_HOURS).reshape(7, 24) - first_hour) % WEEK_HOURS
-        n = np.ceil((span - start) / WEEK_HOURS)
-        mean = (start + (n - 1) * WEEK_HOURS / 2) / span
-        t, tt = n * mean, n * (mean**2 + (WEEK_HOURS / span) ** 2 * (n**2 - 1) / 12)
-
-        factors, trend = np.ones((7, 24)), np.array([1.0, 0.0])
+        factors, level, rise = np.ones((7, 24)), 1.0, 0.0
         for _ in range(_SWEEPS):
             for axis in (0, 1):
-                expected = (factors * (trend[0] * n + trend[1] * t)).sum(axis, keepdims=True)
-                wanted = observed.sum(axis, keepdims=True)
-                factors = factors * np.divide(wanted, expected, out=np.ones_like(wanted), where=expected > 0)
-            system = (factors * np.array([[n, t], [t, tt]])).sum(axis=(2, 3))
-            trend = np.linalg.lstsq(system, moments, rcond=None)[0]
-        level, slope_per_span = trend.tolist()
-        return cls(first_hour, level, slope_per_span / span, factors.ravel().tolist(), float(moments[0]) / span)
+                expected = (factors * (level * hours + rise * times)).sum(axis, keepdims=True)
+                observed = counts.sum(axis, keepdims=True)
+                factors = factors * np.divide(observed, expected, out=np.ones_like(observed), where=expected > 0)
+            equations = (factors * np.array([[hours, times], [times, squared_times]])).sum(axis=(2, 3))
+            level, rise = np.linalg.lstsq(equations, [counts.sum(), timed_counts.sum()], rcond=None)[0].tolist()
+        return cls(first_hour, level, rise / span, factors.ravel().tolist(), float(counts.sum()) / span)
 
     def predict(self, hour: Column) -> Column:
         """The expected count of an hour, never below zero."""
         factor = F.get(array_literal(self.factors, "double"), F.pmod(hour, WEEK_HOURS).cast("int"))
         return F.greatest(F.lit(0.0), factor * (self.level + self.slope * (hour - self.first_hour)))
+
+
+def every_hour(hourly: DataFrame, first_hour: int, end_hour: int) -> DataFrame:
+    """One row (``hour``, ``count``) for each hour from ``first_hour`` up to ``end_hour``, with zeros for gaps."""
+    calendar = hourly.sparkSession.range(first_hour, end_hour).toDF("hour")
+    return calendar.join(hourly.where(F.col("hour").between(first_hour, end_hour)), "hour", "left").fillna(0)
+
+
+def _weekly_sums(hourly: DataFrame, first_hour: int, end_hour: int) -> np.ndarray:
+    """Five sums, each as a table of 7 days by 24 hours. Time runs from 0 at ``first_hour`` to 1 at ``end_hour``."""
+    figures = ["count(*)", "sum(time)", "sum(time * time)", "sum(count)", "sum(count * time)"]
+    # Whole numbers add up to the same in any order, so equal input gives equal predictions.
+    by_slot = (
+        every_hour(hourly, first_hour, end_hour)
+        .withColumn("time", (F.col("hour") - first_hour).cast("decimal(10)"))
+        .groupBy(F.pmod("hour", WEEK_HOURS))
+        .agg(*map(F.expr, figures))
+    )
+    span, sums = end_hour - first_hour, np.zeros((len(figures), WEEK_HOURS))
+    for slot, hours, times, squared_times, counts, timed_counts in by_slot.collect():
+        sums[:, slot] = hours, times / span, squared_times / span**2, counts, timed_counts / span
+    return sums.reshape(-1, 7, 24)

@@ -50,7 +50,7 @@ def backup_disagreements(stored: DataFrame, backup: DataFrame, compared: Mapping
 
 
 def drift(stored: DataFrame, copies: DataFrame, source: str, key: str) -> DataFrame:
-    """Per ``source`` of ``copies``, how its rows relate to a table that is unique on ``id`` and on ``key``.
+    """Per ``source`` of ``copies``, how its rows relate to a table's, by ``id`` and by the natural ``key``.
 
     Each of a source's ``rows`` is counted once. With a stored key, it is ``identical``, ``changed``
     or, under another id, ``renumbered``; with a new key, it is ``new_id_taken`` or ``new_id_free``.
@@ -58,20 +58,24 @@ def drift(stored: DataFrame, copies: DataFrame, source: str, key: str) -> DataFr
     """
     rest = F.struct(*(column for column in stored.columns if column not in (ID, key)))
     spread, stored_count = concurrently(stored.sparkSession, lambda: Spread.of(copies, keys=[ID, key]), stored.count)
-    holders = stored.select(key, F.col(ID).alias("holder_id"), rest.alias("holder_rest"))
-    by_key = spread.lookup(copies, holders, key).select(
-        source, ID, "holder_id", (rest == F.col("holder_rest")).alias("same_rest")
+    by_id = spread.lookup(copies, stored.select(ID, F.col(key).alias("_key"), rest.alias("_rest")), ID).select(
+        source, key, (F.col(key) == F.col("_key")).alias("same_key"), (rest == F.col("_rest")).alias("same_rest")
     )
+    # Whether the row under the same id has the same key is null if that id is free.
+    classes = {
+        "identical": "same_key AND same_rest",
+        "changed": "same_key AND NOT same_rest",
+        "renumbered": "holders > 0 AND same_key IS NOT true",
+        "new_id_taken": "holders IS NULL AND same_key IS NOT NULL",
+        "new_id_free": "holders IS NULL AND same_key IS NULL",
+    }
     return (
-        spread.lookup(by_key, stored.selectExpr(ID, "true AS id_taken"), ID)
+        spread.lookup(by_id, stored.groupBy(key).agg(F.min(ID).alias("first_id"), F.count("*").alias("holders")), key)
+        .groupBy(source, "first_id", "holders")
+        .agg(F.count("*").alias("rows"), *(F.count_if(F.expr(test)).alias(name) for name, test in classes.items()))
         .groupBy(source)
         .agg(
-            F.expr("count(*) AS rows"),
-            F.expr("count_if(holder_id = id AND same_rest) AS identical"),
-            F.expr("count_if(holder_id = id AND NOT same_rest) AS changed"),
-            F.expr("count_if(holder_id <> id) AS renumbered"),
-            F.expr("count_if(holder_id IS NULL AND id_taken) AS new_id_taken"),
-            F.expr("count_if(holder_id IS NULL AND id_taken IS NULL) AS new_id_free"),
-            F.expr(f"{stored_count} - count(DISTINCT holder_id) AS missing"),
+            *(F.sum(name).alias(name) for name in ("rows", *classes)),
+            F.expr(f"{stored_count} - coalesce(sum(holders), 0) AS missing"),
         )
     )

@@ -26,6 +26,10 @@ MAX_TASKS = 65_536
 SAMPLES_PER_TASK = 128
 MAX_SAMPLES = 1_000_000
 MAX_HOT_VALUES = 1_000
+SALTS_PER_TASK = 16
+
+REMAINDER_SHARE = 0.05
+"""An operator that works in passes finishes in one task once it is down to this share of one task's rows."""
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
@@ -124,7 +128,7 @@ class Spread:
             raise ValueError(f"Hot keys are known by their hash, so {key} must have one type on both sides.")
         if not self.hot[key]:
             return rows.join(by_key, key, how)
-        is_hot, salts = self.is_hot(key), 4 * self.tasks
+        is_hot, salts = self.is_hot(key), SALTS_PER_TASK * self.tasks
         # The partition id separates even identical rows, and a retried task computes the same salts.
         scatter = f"pmod(hash(spark_partition_id(), {', '.join(map(quoted, rows.columns))}), {salts})"
         salted = rows.selectExpr("*", f"if({is_hot}, {scatter}, 0) AS _salt")

@@ -34,7 +34,7 @@ def insert_batches_strictly(table: Table, rows: DataFrame, spread: Spread | None
     spread = spread or batch_spread(rows, spec)
     rows = conform(rows.withColumn("invalid", is_invalid(rows, spec)), spec)
 
-    claims, batches = _judge_alone(rows, table.read(key), key, spread)
+    claims, batches = _judge_alone(rows, table.read(key).distinct(), key, spread)
     contenders = batches.where("verdict = 'committed'")
     claims, claim_count = materialize_counting(spread.lookup(claims, contenders.select(BATCH, TURN), BATCH, "inner"))
     losers = losing_turns(claims.withColumnRenamed(key, KEY), claim_count)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.captions import LATEST_VISITS
 from rollbook.functions.times import hour_number, hour_start, utc_day
-from rollbook.operators.forecast import WEEK_HOURS, WeeklyRhythm
+from rollbook.operators.forecast import WEEK_HOURS, WeeklyRhythm, every_hour
 from rollbook.session import materialize_observing
 from rollbook.sources.feeds import read_feed, without_repeats
 from rollbook.specs import ORD
@@ -103,15 +103,10 @@ def visit_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 2 *
 
     cut = end - horizon
     rhythm = WeeklyRhythm.fit(hourly, first, cut)
-    held_out = (
-        spark.range(cut, end, numPartitions=1)
-        .toDF("hour")
-        .join(hourly.where(F.col("hour") >= cut), "hour", "left")
-        .select(
-            hour_start(F.col("hour")).alias("hour_start"),
-            F.coalesce("count", F.lit(0)).alias("actual"),
-            rhythm.predict(F.col("hour")).alias("predicted"),
-        )
+    held_out = every_hour(hourly, cut, end).select(
+        hour_start(F.col("hour")).alias("hour_start"),
+        F.col("count").alias("actual"),
+        rhythm.predict(F.col("hour")).alias("predicted"),
     )
     errors = held_out.selectExpr("avg(pow(actual - predicted, 2))", f"avg(pow(actual - {rhythm.average}D, 2))").first()
     log.info("Held-out mean squared error: %.3f; of the training average: %.3f", *errors)

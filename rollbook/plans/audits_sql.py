@@ -14,19 +14,24 @@ WHERE problem IS NOT NULL"""
 
 REGISTRY_DRIFT = """
 WITH classed AS (
-    SELECT d.origin, s.id AS holder_id,
-           CASE WHEN s.id = d.id AND s.full_name = d.full_name AND s.age IS NOT DISTINCT FROM d.age
-                     AND s.created_at = d.created_at THEN 'identical'
-                WHEN s.id = d.id THEN 'changed'
-                WHEN s.id IS NOT NULL THEN 'renumbered'
+    SELECT d.origin,
+           CASE WHEN s.full_name = d.full_name AND s.age IS NOT DISTINCT FROM d.age AND s.created_at = d.created_at
+                    THEN 'identical'
+                WHEN s.id IS NOT NULL THEN 'changed'
+                WHEN d.email IN (SELECT email FROM stored_users) THEN 'renumbered'
                 WHEN d.id IN (SELECT id FROM stored_users) THEN 'new_id_taken'
                 ELSE 'new_id_free' END AS class
-    FROM user_dumps d LEFT JOIN stored_users s USING (email))
+    FROM user_dumps d LEFT JOIN stored_users s ON s.id = d.id AND s.email = d.email),
+found AS (
+    SELECT origin, count(s.id) AS users
+    FROM (SELECT DISTINCT origin, email FROM user_dumps) LEFT JOIN stored_users s USING (email)
+    GROUP BY origin)
 SELECT origin, count(*) AS dump_rows, count(*) FILTER (class = 'identical') AS identical,
        count(*) FILTER (class = 'changed') AS changed, count(*) FILTER (class = 'renumbered') AS renumbered,
        count(*) FILTER (class = 'new_id_taken') AS new_id_taken, count(*) FILTER (class = 'new_id_free') AS new_id_free,
-       (SELECT count(*) FROM stored_users) - count(DISTINCT holder_id) AS missing
-FROM classed GROUP BY origin"""
+       (SELECT count(*) FROM stored_users) - found.users AS missing
+FROM classed JOIN found USING (origin)
+GROUP BY origin, found.users"""
 
 ID_GAPS = """
 SELECT table_name, lag(id) OVER by_id + 1 AS first_missing, id - 1 AS last_missing,

@@ -1,3 +1,12 @@
 """DuckDB SQL for the results of :mod:`rollbook.plans.database`."""
 
+from rollbook.plans.stores_sql import LOAD_BY_BATCH
+
 ALL_STORED_VISITS = "SELECT id, message, created_at FROM stored_visits"
+
+# The database draws the ids of new users, so they are left open here.
+REGISTRY_WITHOUT_NEW_IDS = f"""
+WITH {LOAD_BY_BATCH}
+SELECT email, id, full_name, age, false AS is_new FROM stored_users
+UNION ALL
+SELECT email, NULL, full_name, age, true FROM new_users"""

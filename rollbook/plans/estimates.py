@@ -27,8 +27,10 @@ def approx_new_emails(spark: SparkSession, data_dir: str) -> DataFrame:
             "hll_sketch_estimate(hll_union_agg(offered)) AS offered_emails",
             "sum(users) AS stored_emails",
             "hll_sketch_estimate(hll_union_agg(coalesce(offered, stored))) AS combined_emails",
+            "hll_sketch_estimate(hll_union_agg(stored)) AS known_emails",
         )
-        .withColumn("new_emails", F.expr("least(offered_emails, greatest(0, combined_emails - stored_emails))"))
+        .withColumn("new_emails", F.expr("least(offered_emails, greatest(0, combined_emails - known_emails))"))
+        .drop("known_emails")
     )
 
 

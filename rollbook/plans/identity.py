@@ -12,6 +12,7 @@ from rollbook.operators.admission import batch_spread, in_sound_batches
 from rollbook.operators.components import linked_groups
 from rollbook.operators.history import version_history
 from rollbook.operators.linkage import Scored, score_pairs
+from rollbook.operators.ordering import first_per_key
 from rollbook.operators.spread import Spread
 from rollbook.sources.feeds import read_feed
 from rollbook.specs import ID, ORD, USERS
@@ -57,7 +58,8 @@ def user_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The history starts with the stored user, if any, and follows the offers of batches that commit.
     """
-    offers, stored = read_feed(spark, data_dir, "user_offers"), read_feed(spark, data_dir, "stored_users")
+    offers = read_feed(spark, data_dir, "user_offers")
+    stored = first_per_key(read_feed(spark, data_dir, "stored_users").drop("created_at"), ["email"], [ID])
     spread = batch_spread(offers, USERS)
     tracked = ["full_name", "age"]
     entries = in_sound_batches(offers, USERS, spread, ["email", *tracked]).unionByName(stored, allowMissingColumns=True)

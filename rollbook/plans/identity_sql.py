@@ -11,7 +11,7 @@ QUALIFY group_size > 1"""
 USER_VERSIONS = f"""
 WITH {OFFERS},
 entries AS (
-    SELECT email, NULL AS ord, full_name, age FROM stored_users
+    SELECT email, NULL AS ord, full_name, age FROM stored_users QUALIFY id = min(id) OVER (PARTITION BY email)
     UNION ALL
     SELECT email, ord, full_name, age FROM offers WHERE NOT rejected),
 marked AS (

@@ -161,7 +161,7 @@ def merge_registries(spark: SparkSession, data_dir: str, location: str | None =
     rows = dumps.rows.withColumnRenamed(ID, "old_id")
     store(registry, Numbered(rows.drop("origin", "old_id"), dumps.count), skip_conflicts=True)
 
-    holders = registry.read("email", ID).withColumnRenamed(ID, "new_id")
+    holders = registry.read().groupBy("email").agg(F.min(ID).alias("new_id"))
     action = f"""
         CASE WHEN new_id <= {last_old_id}L THEN 'already_stored'
              WHEN new_id = id THEN 'inserted'

@@ -24,7 +24,7 @@ firsts AS (SELECT *, min(drawn_id) OVER (PARTITION BY email) AS first_id FROM dr
 SELECT origin, d.id AS old_id, coalesce(s.id, first_id) AS new_id,
        CASE WHEN s.id IS NOT NULL THEN 'already_stored' WHEN drawn_id = first_id THEN 'inserted' ELSE 'repeat' END
            AS action
-FROM firsts d LEFT JOIN stored_users s USING (email)"""
+FROM firsts d LEFT JOIN (SELECT email, min(id) AS id FROM stored_users GROUP BY email) s USING (email)"""
 
 RESTORED_VISITS = """
 SELECT id, message, created_at FROM visit_backup

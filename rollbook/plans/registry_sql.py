@@ -36,3 +36,14 @@ SELECT r.id, coalesce(l.full_name, r.full_name) AS full_name, email, if(l.ord IS
             WHEN l.ord IS NOT NULL AND (l.full_name <> r.full_name OR l.age IS DISTINCT FROM r.age) THEN 'updated'
             ELSE 'unchanged' END AS action
 FROM registry r LEFT JOIN latest l USING (email)"""
+
+REGISTRY_WITH_ARRIVALS = f"""
+WITH {LOAD_BY_BATCH}
+SELECT email, id, full_name, age, NULL::BIGINT AS ord FROM stored_users
+UNION ALL
+SELECT email, id, full_name, age, ord FROM new_users"""
+
+# Concurrent clients may commit in any order, so only the e-mails and the offers behind them are fixed.
+REGISTERED_EMAILS = f"WITH {LOAD_BY_BATCH} SELECT email FROM registry"
+
+ADMITTED_OFFERS = f"WITH {LOAD_BY_BATCH} SELECT full_name, email, age, created_at, ord FROM admitted"

@@ -1,8 +1,11 @@
 """DuckDB SQL for the final results of :mod:`rollbook.streaming.visits`."""
 
-from rollbook.plans.stores_sql import RUNS
+from rollbook.plans.stores_sql import NEW_VISITS, RUNS
 from rollbook.plans.visit_log_sql import LATEST_VISITS
 
+# Ids depend on how the runs are cut into deliveries.
+APPENDED_VISITS_WITHOUT_IDS = f"WITH {NEW_VISITS} SELECT ord, message, created_at FROM new_visits"
+
 LATEST_VISITS_WITH_TOTAL = f"SELECT *, (SELECT count(*) FROM stored_visits) AS total_rows FROM ({LATEST_VISITS})"
 
 VISITS_PER_HOUR = f"""

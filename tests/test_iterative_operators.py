@@ -42,7 +42,7 @@ def test_components_survive_contraction(spark):
     edges = [(a, b) for a, b in path + star + scattered + path[:5] if a != b]
 
     found = defaultdict(set)
-    for node, component in tuples(connected_components(frame(spark, edges, "a bigint, b bigint"), edges_per_task=40)):
+    for node, component in tuples(connected_components(frame(spark, edges, "a bigint, b bigint"), remainder=40)):
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, row_by_row.components(edges)))
     assert all(component in nodes for component, nodes in found.items())

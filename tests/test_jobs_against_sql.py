@@ -44,6 +44,7 @@ SQL_OF_JOB = {
     registry.user_registry_rerun: registry_sql.RERUN_STAGES,
     registry.user_load_with_quarantine: registry_sql.TOLERANTLY_INSERTED_USERS,
     registry.user_upsert_latest: registry_sql.UPSERTED_REGISTRY,
+    registry.user_load_resume: registry_sql.REGISTRY_WITH_ARRIVALS,
     reports.user_registry_text_report: reports_sql.USER_REPORT_LINES,
     reports.user_registry_html_report: reports_sql.RAW_USER_PAGES,
     reports.user_pages_escaped: reports_sql.ESCAPED_USER_PAGES,

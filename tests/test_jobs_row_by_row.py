@@ -1,11 +1,15 @@
 """Jobs whose rules are sequential or whose ids are open, against brute force and their guarantees."""
 
+from pyspark.sql import functions as F
+
 from rollbook.plans.database import database_user_load
+from rollbook.plans.database_sql import ALL_STORED_VISITS, REGISTRY_WITHOUT_NEW_IDS
 from rollbook.plans.identity import contact_identity_groups
 from rollbook.plans.imports import restore_users_any_conflict, user_csv_load, visit_json_load
-from rollbook.plans.registry import concurrent_user_loads, strict_user_load, user_load_resume
-from rollbook.plans.stores_sql import LOAD_BY_BATCH, NEW_VISITS
+from rollbook.plans.registry import concurrent_user_loads, strict_user_load
+from rollbook.plans.registry_sql import ADMITTED_OFFERS, REGISTERED_EMAILS
 from rollbook.streaming.visits import stream_visit_log
+from rollbook.streaming.visits_sql import APPENDED_VISITS_WITHOUT_IDS
 from tests import row_by_row
 from tests.support import assert_matches_sql, assert_rows, tuples
 
@@ -63,44 +67,34 @@ def test_json_lines_are_loaded_or_quarantined(spark, data, home):
     assert_rows(home.open("quarantined_json_lines").read(), refused)
 
 
-def test_resumed_load_equals_an_uninterrupted_one(spark, data):
-    expected = f"""
-        WITH {LOAD_BY_BATCH}
-        SELECT email, id, full_name, age, NULL AS ord FROM stored_users
-        UNION ALL SELECT email, id, full_name, age, ord FROM new_users"""
-    assert_matches_sql(user_load_resume(spark, data.path), data, expected)
-
-
 def test_concurrent_clients_keep_keys_unique_and_lose_nothing(spark, data, home):
     users = concurrent_user_loads(spark, data.path, home.path)
-    assert_matches_sql(users.select("email"), data, f"WITH {LOAD_BY_BATCH} SELECT email FROM registry")
-    assert_matches_sql(users.where("ord IS NULL").drop("ord"), data, "FROM stored_users")
+    assert_matches_sql(users.select("email"), data, REGISTERED_EMAILS)
+    stored = data.rows("stored_users")
+    assert_rows(users.where("ord IS NULL").drop("ord"), [tuple(vars(user).values()) for user in stored])
 
     added = users.where("ord IS NOT NULL")
-    admitted = tuples(data.sql(f"WITH {LOAD_BY_BATCH} SELECT full_name, email, age, created_at, ord FROM admitted"))
+    admitted = tuples(data.sql(ADMITTED_OFFERS))
     assert set(tuples(added.drop("id"))) <= set(admitted)
-    stored = data.rows("stored_users")
     assert_ids_are_fresh(added, stored)
     assert home.open("users").last_id == max((user.id for user in stored), default=0) + len(admitted)
 
 
 def test_database_load_inserts_only_new_emails_and_nothing_on_a_retry(spark, data, home):
     users = database_user_load(spark, data.path, home.path)
-    old, new = users.where("NOT is_new").drop("is_new"), users.where("is_new").drop("is_new")
-    assert_matches_sql(old, data, "SELECT email, id, full_name, age FROM stored_users")
-    assert_matches_sql(new.drop("id"), data, f"WITH {LOAD_BY_BATCH} SELECT email, full_name, age FROM new_users")
-    assert_ids_are_fresh(new, data.rows("stored_users"))
+    assert_matches_sql(users.withColumn("id", F.expr("if(is_new, NULL, id)")), data, REGISTRY_WITHOUT_NEW_IDS)
+    assert_ids_are_fresh(users.where("is_new"), data.rows("stored_users"))
 
     assert_rows(database_user_load(spark, data.path, home.path), [(*user[:-1], False) for user in tuples(users)])
 
 
 def test_streamed_runs_are_logged_once_with_rising_ids(spark, data, home):
     visits = stream_visit_log(spark, data.path, home.path)
-    assert_matches_sql(visits.drop("id"), data, f"WITH {NEW_VISITS} SELECT ord, message, created_at FROM new_visits")
+    assert_matches_sql(visits.drop("id"), data, APPENDED_VISITS_WITHOUT_IDS)
     assert_ids_are_fresh(visits, data.rows("stored_visits"))
 
     log = home.open("visits")
     deliveries = [sorted(tuples(log.read_parts([part]).dropna().select("ord", "id"))) for part in log.state.parts]
     ids = [id_ for delivery in deliveries for _, id_ in delivery]
     assert ids == sorted(ids)
-    assert_matches_sql(log.read(*log.spec.columns, "ord").where("ord IS NULL").drop("ord"), data, "FROM stored_visits")
+    assert_matches_sql(log.read(*log.spec.columns, "ord").where("ord IS NULL").drop("ord"), data, ALL_STORED_VISITS)
