@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import application
@@ -23,7 +24,7 @@ from rollbook.streaming.inbox import read_inbox, thin_repeats
 
 PREVIEW_ROWS = 20
 
-_REFUSALS = (CommitConflict, ConstraintViolation, DatabaseUnavailable, TableExists, TableNotFound)
+_REFUSALS = (AnalysisException, CommitConflict, ConstraintViolation, DatabaseUnavailable, TableExists, TableNotFound)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -48,10 +49,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _jobs() -> None:
     """List the jobs that the run command offers."""
+    lines = []
     for module in JOB_MODULES:
-        print(f"\n{_summary(module)}")
-        for name, job in jobs_in(module).items():
-            print(f"  {name:<30}{_summary(job)}")
+        lines += [_summary(module), *(f"  {name:<30}{_summary(job)}" for name, job in jobs_in(module).items()), ""]
+    print("\n".join(lines), end="")
 
 
 def _run(spark: SparkSession, arguments: Namespace) -> None:

@@ -52,6 +52,8 @@ def insert(table: Table, rows: DataFrame, *, skip_conflicts: bool = False, now:
     ``ord`` are repeated deliveries of one row. One invalid row raises
     :class:`~rollbook.operators.constraints.ConstraintViolation` and nothing is written, even if
     that row would have been skipped. So does a key conflict, unless ``skip_conflicts`` is set.
+
+    ``rows`` is evaluated more than once; checkpoint it first if it is costly or not repeatable.
     """
     if unknown := set(rows.columns) - {ORD, *(field.name for field in table.spec.fields)}:
         raise ValueError(f"Table {table.spec.name} takes no columns {sorted(unknown)}.")

@@ -66,24 +66,30 @@ def user_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_history(entries, "email", tracked, spread).withColumnRenamed("entries", "offers")
 
 
-def score_account_pairs(reviews: DataFrame, users: DataFrame) -> Scored:
-    """Score how likely the two accounts of each review are one person, from names, e-mails and ages."""
-    traits = (
-        users.select(ID, fold("full_name").alias("name"), fold("email").alias("email"), "age")
+def _with_traits(pairs: DataFrame, side: str) -> DataFrame:
+    """Replace the ``full_name``, ``email`` and ``age`` of one account by the struct ``side`` of what is compared."""
+    traits = """
+        struct(full_name AS name,
+               sort_array(split(full_name, ' +')) AS words,
+               mailbox,
+               nullif(regexp_replace(mailbox, '[^0-9]+', ''), '') AS digits,
+               nullif(regexp_replace(mailbox, '[0-9]+', ''), '') AS letters,
+               substring_index(email, '@', -1) AS domain,
+               bigint(age) AS age)"""
+    return (
+        pairs.withColumns({"full_name": fold("full_name"), "email": fold("email")})
         .withColumn("mailbox", F.expr("replace(substring_index(substring_index(email, '@', 1), '+', 1), '.')"))
-        .selectExpr(
-            ID,
-            """struct(name, sort_array(split(name, ' +')) AS words,
-                      mailbox,
-                      nullif(regexp_replace(mailbox, '[^0-9]+', ''), '') AS digits,
-                      nullif(regexp_replace(mailbox, '[0-9]+', ''), '') AS letters,
-                      substring_index(email, '@', -1) AS domain,
-                      bigint(age) AS age)""",
-        )
+        .withColumn(side, F.expr(traits))
+        .drop("full_name", "email", "age", "mailbox")
     )
-    spread = Spread.of(reviews, keys=["left_id", "right_id"])
-    pairs = spread.lookup(reviews, traits.toDF("left_id", "a"), "left_id", "inner")
-    pairs = spread.lookup(pairs, traits.toDF("right_id", "b"), "right_id", "inner")
+
+
+def score_account_pairs(reviews: DataFrame, users: DataFrame) -> Scored:
+    """Score how likely the two accounts of each review are one person, from names, e-mails and ages."""
+    pairs, spread = reviews, Spread.of(reviews, keys=["left_id", "right_id"])
+    for side, side_id in (("a", "left_id"), ("b", "right_id")):
+        accounts = users.select(F.col(ID).alias(side_id), "full_name", "email", "age")
+        pairs = _with_traits(spread.lookup(pairs, accounts, side_id, "inner"), side)
     either_order = F.expr("xxhash64(least(left_id, right_id), greatest(left_id, right_id))")
     return score_pairs(pairs, _ACCOUNT_COMPARISONS, "same_person", either_order, keep=["review_id"])
 

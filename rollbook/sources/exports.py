@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.functions.digests import content_digest
 from rollbook.functions.times import utc_day
 from rollbook.operators.ordering import POSITION, Numbered
 from rollbook.operators.spread import MAX_TASKS, Spread
@@ -50,12 +51,18 @@ def archive_by_day(rows: DataFrame, path: str, time: str, day: str) -> None:
     """Add to an archive the rows whose id it lacks.
 
     The archive has one plain Parquet folder ``<day>=<date>`` per UTC date of ``time``. Nothing is
-    overwritten, so running again, after a failure or on a grown table, is safe. A busy day is
-    written by several tasks, and a quiet one makes one file.
+    overwritten, so running again, after a failure or on a grown table, is safe. Only the days that
+    are incomplete are then shuffled. A busy day is written by several tasks, a quiet one by one.
     """
     spark = rows.sparkSession
-    dated = rows.withColumn(day, utc_day(time))
+    due = missing = rows.withColumn(day, utc_day(time))
     if Folder(spark, path).exists():
-        dated = dated.join(spark.read.schema(dated.schema).parquet(path).select(ID), ID, "left_anti")
-    arranged = Spread.of(rows, [time, ID]).arrange(dated).select(*dated.columns)
+        archived = spark.read.schema(due.schema).parquet(path)
+        wanted, present = (side.groupBy(day).agg(content_digest([ID])) for side in (due, archived))
+        days = [row[day] for row in wanted.subtract(present).select(day).collect()]
+        if not days:
+            return
+        due = due.where(F.col(day).isin(days))
+        missing = due.join(archived.where(F.col(day).isin(days)).select(ID), ID, "left_anti")
+    arranged = Spread.of(due, [time, ID]).arrange(missing).select(*due.columns)
     arranged.sortWithinPartitions(day, ID).write.parquet(path, mode="append", partitionBy=day)

@@ -64,8 +64,9 @@ def test_users_are_registered_reported_and_published(rollbook, home):
     assert "<td>Lee, Kim</td>" in Path(home.child("site/pages/0000/page-00000001.html")).read_text("utf-8")
 
 
-def test_a_refusal_is_one_line_and_a_failing_status(rollbook):
+def test_a_refusal_is_a_message_and_a_failing_status(rollbook):
     assert "There is no table" in rollbook("pages", status=1)[-1]
+    assert any("cannot be found" in line for line in rollbook("sql", "SELECT * FROM absent", status=1))
     assert rollbook("users", f"a,a,{2**31}", status=1)[-1] == "Nothing was loaded into users (age out_of_range: 1)."
 
 
