@@ -88,8 +88,8 @@ def identity_groups(data: Dataset) -> list[tuple]:
         for column in ("name", "email"):
             if folded := (getattr(entry, column) or "").strip(" ").lower():
                 edges.append((entry.ord, (column, folded)))
-    groups = [[node for node in component if isinstance(node, int)] for component in components(edges)]
-    return [(ord_, min(group), len(group)) for group in groups for ord_ in group]
+    groups = [sorted(node for node in component if isinstance(node, int)) for component in components(edges)]
+    return [(ord_, group[0], len(group)) for group in groups for ord_ in group]
 
 
 def csv_fields(line: str | None) -> list[str | None] | None:
