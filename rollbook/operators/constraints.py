@@ -117,10 +117,11 @@ def require_valid(rows: DataFrame, spec: TableSpec) -> int:
 
 
 def require_unique(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> None:
-    """Raise :class:`ConstraintViolation` if a key value would occur twice once ``rows`` are added."""
+    """Raise :class:`ConstraintViolation` if a key value of ``rows`` occurs twice in them or is already stored."""
     for key in spec.unique:
-        together = rows.select(*key).unionByName(stored.select(*key)).dropna()
-        if repeated := together.groupBy(*key).agg(F.expr("count(*) AS _rows")).where("_rows > 1").count():
+        together = rows.select(*key, F.lit(True).alias("_new")).union(stored.select(*key, F.lit(False))).dropna()
+        collides = F.expr("count(*) > 1 AND bool_or(_new) AS _collides")
+        if repeated := together.groupBy(*key).agg(collides).where("_collides").count():
             raise ConstraintViolation(spec.name, {(", ".join(key), UNIQUE): repeated})
 
 

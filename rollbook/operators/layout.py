@@ -6,7 +6,6 @@ Functions that return (``line_no``, ``line``) keep their partitions in line orde
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,8 +15,7 @@ from pyspark.sql.types import NumericType
 
 from rollbook.functions.literals import array_literal
 from rollbook.functions.text import as_text, html_escape, pad, single_line, sql_literal
-from rollbook.operators.ordering import POSITION, Numbered
-from rollbook.operators.spread import task_count
+from rollbook.operators.ordering import POSITION, Chunks, Numbered
 
 
 @dataclass(frozen=True)
@@ -88,31 +86,15 @@ def html_row(rows: DataFrame, columns: Sequence[str], escape: bool = True, null_
     return F.concat(F.lit("<tr><td>"), F.concat_ws("</td><td>", *cells), F.lit("</td></tr>"))
 
 
-def concat_in_groups(listing: Numbered, text: Column, size: int, separator: str, *figures: Column) -> DataFrame:
-    """Join ``text`` in order, ``size`` rows at a time, so that no string grows with the table.
+def concat_in_order(text: Column, separator: str = "") -> Column:
+    """An aggregate that joins ``text`` by position. Use it on chunks, so that no string grows with the table."""
+    return F.concat_ws(separator, F.sort_array(F.collect_list(F.struct(POSITION, text.alias("text"))))["text"])
 
-    Returns ``group_no`` from 1, ``row_count``, ``text`` and any further aggregate ``figures``, in
-    partitions that follow the order of the groups.
-    """
-    tasks = task_count(listing.rows.sparkSession, listing.count)
-    rows_per_task = size * max(1, math.ceil(listing.count / size / tasks))
-    in_order = F.sort_array(F.collect_list(F.struct(POSITION, text.alias("text"))))["text"]
-    return (
-        listing.rows.selectExpr("*", f"int(({POSITION} - 1) div {rows_per_task}) AS _task")
-        .repartitionById(tasks, "_task")
-        .groupBy("_task", F.expr(f"({POSITION} - 1) div {size} + 1 AS group_no"))
-        .agg(F.expr("count(*) AS row_count"), F.concat_ws(separator, in_order).alias("text"), *figures)
-        .drop("_task")
-    )
 
-
-def insert_statements(listing: Numbered, table: str, columns: Sequence[str], rows_per_statement: int) -> DataFrame:
-    """Multi-row ``INSERT`` statements that reproduce the rows in order: (statement_no, row_count, statement)."""
-    types = dict(listing.rows.dtypes)
+def insert_statements(chunks: Chunks, table: str, columns: Sequence[str]) -> DataFrame:
+    """One ``INSERT`` per chunk, which together reproduce the rows in order: (statement_no, row_count, statement)."""
+    types = dict(chunks.rows.dtypes)
     literals = F.concat_ws(",", *(sql_literal(column, types[column]) for column in columns))
-    opening = f"INSERT INTO {table} ({', '.join(columns)}) VALUES ("
-    return concat_in_groups(listing, literals, rows_per_statement, "),(").select(
-        F.col("group_no").alias("statement_no"),
-        "row_count",
-        F.concat(F.lit(opening), "text", F.lit(");")).alias("statement"),
-    )
+    opening = F.lit(f"INSERT INTO {table} ({', '.join(columns)}) VALUES (")
+    statement = F.concat(opening, concat_in_order(literals, "),("), F.lit(");"))
+    return chunks.agg(F.count("*"), statement).toDF("statement_no", "row_count", "statement")

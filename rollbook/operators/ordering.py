@@ -7,7 +7,7 @@ as its number of rows, carries over to the ranges after it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +18,7 @@ from rollbook.operators.spread import RANGE, Spread
 from rollbook.session import materialize_observing
 
 POSITION = "position"
+CHUNK = "chunk_no"
 
 _ROWS_PER_BLOCK = 2_048
 
@@ -30,6 +31,18 @@ class Numbered:
     count: int
 
 
+@dataclass(frozen=True)
+class Chunks:
+    """Numbered rows that also have a ``chunk_no`` from 1. No chunk is split over partitions."""
+
+    rows: DataFrame
+    count: int
+
+    def agg(self, *figures: Column) -> DataFrame:
+        """One row per chunk, without a further shuffle, in partitions that follow the chunks' order."""
+        return self.rows.groupBy(RANGE, CHUNK).agg(*figures).drop(RANGE)
+
+
 def number_rows(rows: DataFrame, order: str | Sequence[str], row_count: int | None = None) -> Numbered:
     """Number rows by ``order``, whose values must be unique.
 
@@ -37,9 +50,26 @@ def number_rows(rows: DataFrame, order: str | Sequence[str], row_count: int | No
     ranges, and the rows themselves are shuffled once, when the result is used.
     """
     spread = Spread.of(rows, [order] if isinstance(order, str) else order, row_count=row_count)
-    sizes = spread.tag(rows.select(*spread.order)).groupBy(RANGE).count().collect()
-    ranked = spread.arrange(rows).withColumn("_rank", F.row_number().over(spread.window()))
-    return _add_offsets(ranked, dict(sizes), spread)
+    offsets = _count_ranges(rows, spread)
+    return Numbered(_positioned(_ranked(spread.arrange(rows), spread), offsets).drop(RANGE), offsets[-1])
+
+
+def chunk_rows(rows: DataFrame, order: str, size: int, row_count: int | None = None) -> Chunks:
+    """:func:`number_rows`, with every ``size`` consecutive rows forming a chunk.
+
+    Each range is first made to start at its first row that opens a chunk. Finding these rows takes
+    one more read of the order column, and saves a second shuffle of the whole rows.
+    """
+    rough = Spread.of(rows, [order], row_count=row_count)
+    offsets = _count_ranges(rows, rough)
+    # Spark applies this limit in every task before the shuffle.
+    heads = _ranked(rough.tag(rows.select(order)), rough).where(f"_rank <= {size}")
+    openers = _positioned(heads, offsets).where(f"{POSITION} > 1 AND pmod({POSITION} - 1, {size}) = 0")
+    cuts = sorted(openers.select(F.col(POSITION) - 1, order).collect())
+
+    aligned = replace(rough, bounds=[(first_value,) for _, first_value in cuts])
+    numbered = _positioned(_ranked(aligned.arrange(rows), aligned), [0, *(offset for offset, _ in cuts)])
+    return Chunks(numbered.withColumn(CHUNK, F.expr(f"({POSITION} - 1) div {size} + 1")), offsets[-1])
 
 
 def number_arrivals(rows: DataFrame, spread: Spread) -> Numbered:
@@ -68,14 +98,26 @@ def number_accepted(rows: DataFrame, spread: Spread, accepted: Column) -> tuple[
     # A range's last rank is its size. Unlike a count, a set of them is unharmed by a task that runs twice.
     last_ranks = F.expr(f"collect_set(if(_accepted AND _next IS NULL, array({RANGE}, _rank), NULL))")
     ranked, sizes = materialize_observing(ranked, last_ranks)
-    numbered = _add_offsets(ranked.where("_accepted").drop("_accepted", "_next"), dict(map(tuple, sizes)), spread)
-    return numbered, ranked.where("NOT _accepted").drop(RANGE, "_accepted", "_rank", "_next")
+    offsets, helpers = _offsets(dict(map(tuple, sizes)), spread), (RANGE, "_accepted", "_rank", "_next")
+    numbered = Numbered(_positioned(ranked.where("_accepted"), offsets).drop(*helpers), offsets[-1])
+    return numbered, ranked.where("NOT _accepted").drop(*helpers)
+
+
+def _count_ranges(rows: DataFrame, spread: Spread) -> list[int]:
+    return _offsets(dict(spread.tag(rows.select(*spread.order)).groupBy(RANGE).count().collect()), spread)
+
+
+def _offsets(sizes: dict[int, int], spread: Spread) -> list[int]:
+    """How many rows come before each range, and then how many there are in all."""
+    return list(accumulate((sizes.get(index, 0) for index in range(spread.ranges)), initial=0))
+
+
+def _ranked(tagged: DataFrame, spread: Spread) -> DataFrame:
+    return tagged.withColumn("_rank", F.row_number().over(spread.window()))
 
 
-def _add_offsets(ranked: DataFrame, sizes: dict[int, int], spread: Spread) -> Numbered:
-    offsets = list(accumulate((sizes.get(index, 0) for index in range(spread.ranges)), initial=0))
-    position = F.get(array_literal(offsets, "bigint"), RANGE) + F.col("_rank")
-    return Numbered(ranked.withColumn(POSITION, position).drop(RANGE, "_rank"), offsets[-1])
+def _positioned(ranked: DataFrame, offsets: Sequence[int]) -> DataFrame:
+    return ranked.withColumn(POSITION, F.get(array_literal(offsets, "bigint"), RANGE) + F.col("_rank")).drop("_rank")
 
 
 def with_greatest_before(rows: DataFrame, order: str, columns: Sequence[str], name: str) -> DataFrame:

@@ -13,8 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.layout import concat_in_groups, html_row
-from rollbook.operators.ordering import Numbered
+from rollbook.operators.layout import concat_in_order, html_row
+from rollbook.operators.ordering import Chunks
 from rollbook.specs import ID
 
 END_OF_ROWS = "</tbody>"
@@ -75,11 +75,11 @@ class PageLayout:
         return max(1, math.ceil(row_count / self.rows_per_page))
 
 
-def html_pages(listing: Numbered, layout: PageLayout) -> DataFrame:
-    """One row per page: ``page_no`` from 1, ``row_count``, the ``body`` of table rows, ``first_id`` and ``last_id``."""
-    if listing.count:
-        row = html_row(listing.rows, list(layout.headings), layout.escape, layout.null_text)
-        pages = concat_in_groups(listing, row, layout.rows_per_page, "", F.min(ID), F.max(ID))
+def html_pages(chunks: Chunks, layout: PageLayout) -> DataFrame:
+    """A page per chunk: ``page_no`` from 1, ``row_count``, the ``body`` of table rows, ``first_id`` and ``last_id``."""
+    if chunks.count:
+        row = html_row(chunks.rows, list(layout.headings), layout.escape, layout.null_text)
+        pages = chunks.agg(F.count("*"), concat_in_order(row), F.min(ID), F.max(ID))
     else:
-        pages = listing.rows.sparkSession.sql("SELECT 1L, 0L, '', bigint(NULL), bigint(NULL)")
+        pages = chunks.rows.sparkSession.sql("SELECT 1L, 0L, '', bigint(NULL), bigint(NULL)")
     return pages.toDF("page_no", "row_count", "body", "first_id", "last_id")

@@ -11,7 +11,7 @@ from rollbook import captions
 from rollbook.operators.admission import admit_batches
 from rollbook.operators.layout import Slot, aligned_table, fixed_width, framed_lines, heading, insert_statements
 from rollbook.operators.loading import draw_ids, store
-from rollbook.operators.ordering import POSITION, Numbered, number_rows
+from rollbook.operators.ordering import POSITION, Numbered, chunk_rows, number_rows
 from rollbook.operators.pages import PageLayout
 from rollbook.plans.stores import load_registry, open_registry
 from rollbook.plans.visit_log import visit_text
@@ -132,6 +132,6 @@ def notes_insert_script(
     spark: SparkSession, data_dir: str, location: str | None = None, rows_per_statement: int = 100
 ) -> DataFrame:
     """Write the notes to ``notes_script`` as ``INSERT`` statements with which a new database can start."""
-    notes = number_rows(read_feed(spark, data_dir, "note_entries"), ORD)
-    statements = insert_statements(notes, NOTES.name, ["text"], rows_per_statement)
+    notes = chunk_rows(read_feed(spark, data_dir, "note_entries"), ORD, rows_per_statement)
+    statements = insert_statements(notes, NOTES.name, ["text"])
     return write_lines(statements, Location(spark, location).child("notes_script"), "statement_no", "statement")

@@ -18,7 +18,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordering import Numbered, number_rows
+from rollbook.operators.ordering import chunk_rows
 from rollbook.operators.pages import END_OF_ROWS, PageLayout, html_pages
 from rollbook.operators.spread import task_count
 from rollbook.sources.files import Folder
@@ -56,7 +56,7 @@ class Site:
 
     def publish(self, rows: DataFrame) -> None:
         """Publish ``rows``, which have a unique ``id``. No rows give one empty page."""
-        self._publish(number_rows(rows, ID), pages_kept=0, source=None)
+        self._publish(rows)
 
     def follow(self, table: Table) -> None:
         """Make a new edition that is up to date with ``table``.
@@ -75,7 +75,7 @@ class Site:
         else:
             rows, pages_kept = table.read(), 0
         row_count = table.row_count - pages_kept * self.layout.rows_per_page
-        self._publish(number_rows(rows, ID, row_count), pages_kept, source)
+        self._publish(rows, row_count, pages_kept, source)
 
     def index(self) -> DataFrame:
         """One row per page, with the latest edition's ``action`` on it: 'new', 'rewritten' or 'kept'."""
@@ -87,10 +87,13 @@ class Site:
         index = self.index().repartition(task_count(self.spark, self._published["rows"]), "page_no")
         return _read_bodies(index.withColumn("file", _file_name()), self._uri, len(self.layout.head.encode()))
 
-    def _publish(self, listing: Numbered, pages_kept: int, source: Mapping[str, Any] | None) -> None:
-        """Make a new edition in which the pages of ``listing`` follow the first ``pages_kept`` old ones."""
+    def _publish(
+        self, rows: DataFrame, row_count: int | None = None, pages_kept: int = 0, source: Mapping | None = None
+    ) -> None:
+        """Make a new edition in which the pages of ``rows`` follow the first ``pages_kept`` old ones."""
         layout, edition = self.layout, self._published["edition"] + 1
-        pages = html_pages(listing, layout).withColumns(
+        chunks = chunk_rows(rows, ID, layout.rows_per_page, row_count)
+        pages = html_pages(chunks, layout).withColumns(
             {"page_no": F.col("page_no") + pages_kept, "digest": F.md5(F.concat(F.lit(layout.fingerprint), "body"))}
         )
         before = self.index().where(f"page_no > {pages_kept}").selectExpr("page_no", "digest AS old_digest")
@@ -106,8 +109,8 @@ class Site:
             _file_name().alias("file"),
             F.concat(F.lit(layout.head), "body", F.lit(layout.foot)).alias("document"),
         )
-        row_count = pages_kept * layout.rows_per_page + listing.count
-        published = {"edition": edition, "pages": layout.page_count(row_count), "rows": row_count, "source": source}
+        total = pages_kept * layout.rows_per_page + chunks.count
+        published = {"edition": edition, "pages": layout.page_count(total), "rows": total, "source": source}
         self._index.upsert(_write_documents(documents, self._uri), published)
 
 

@@ -33,14 +33,20 @@ def backfill(
 
     Deliveries follow the column ``ascending``, or else no order at all. The job stops whenever it
     has caught up with a delivery, and is started again from its saved progress for the next one.
+
+    A location receives each table of ``data_dir`` once: calling this again delivers only what an
+    interrupted call left over.
     """
-    spark, outbox = location.spark, f"outbox/{uuid.uuid4().hex}"
-    folder = Folder(spark, location.path)
+    spark, folder = location.spark, Folder(location.spark, location.path)
+    outbox = f"outbox/{uuid.uuid5(uuid.NAMESPACE_URL, Folder(spark, data_dir).path).hex}"
 
     def split(feed: str) -> None:
-        rows = read_feed(spark, data_dir, feed)
+        if folder.exists(f"{outbox}/{feed}"):
+            return
+        rows, draft = read_feed(spark, data_dir, feed), f"{outbox}/draft-{uuid.uuid4().hex}"
         rows = rows.withColumn("delivery", _delivery_number(rows, ascending, deliveries))
-        rows.write.parquet(location.child(f"{outbox}/{feed}"), partitionBy="delivery")
+        rows.write.parquet(location.child(draft), partitionBy="delivery")
+        folder.move(draft, f"{outbox}/{feed}")
 
     def has_hot_copies() -> bool:
         repeating = (read_feed(spark, data_dir, feed) for feed in feeds if feed in DELIVERED_AT_LEAST_ONCE)

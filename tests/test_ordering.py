@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordering import (
+    chunk_rows,
     first_per_key,
     latest,
     number_accepted,
@@ -82,6 +83,14 @@ def test_numbering_shuffles_once_and_never_into_one_partition(spark):
     assert "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize("size", [1, 7, 10, 33, 500])
+def test_chunks_are_whole_and_in_order_after_one_shuffle(spark, size):
+    ords = [number**3 for number in range(-40, 60)]
+    chunks = chunk_rows(ord_frame(spark, ords), "ord", size).agg(F.sort_array(F.collect_list("ord")))
+    assert physical_plan(chunks).count("Exchange") == 1
+    assert tuples(chunks) == list(enumerate((tuple(ords[at : at + size]) for at in range(0, 100, size)), 1))
+
+
 def test_the_greatest_earlier_value_carries_across_ranges(spark):
     values = [index + random.Random(index).randrange(-60, 60) for index in range(200)]
     rows = with_greatest_before(frame(spark, enumerate(values), "id bigint, value bigint"), "id", ["value"], "best")

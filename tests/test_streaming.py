@@ -13,9 +13,11 @@ from rollbook.plans.reports import user_site
 from rollbook.sources.feeds import SCHEMAS
 from rollbook.sources.tables import Table
 from rollbook.streaming import users, visits
+from rollbook.streaming.backfill import backfill
 from rollbook.streaming.inbox import read_inbox, thin_repeats
 from rollbook.streaming.runner import STREAM_DEFAULTS
-from tests.support import arrow_table, assert_rows, utc
+from rollbook.streaming.visits_sql import LATEST_VISITS_WITH_TOTAL
+from tests.support import arrow_table, assert_matches_sql, assert_rows, utc
 
 MIDNIGHT = utc(2025, 3, 10)
 
@@ -120,6 +122,13 @@ def test_pages_catch_up_after_a_crash_between_storing_users_and_publishing_them(
     assert_rows(pages, [(1, 100, "kept"), (2, 100, "rewritten"), (3, 50, "new")])
 
 
+def test_an_interrupted_backfill_delivers_no_row_twice(spark, home, awkward):
+    starts = iter([visits.follow_latest_visits])
+    with pytest.raises(StopIteration):
+        backfill(lambda *streams, **options: next(starts)(*streams, **options), home, awkward.path, ["stored_visits"])
+    assert_matches_sql(visits.stream_latest_visits(spark, awkward.path, home.path), awkward, LATEST_VISITS_WITH_TOTAL)
+
+
 def test_starting_a_stream_leaves_the_session_s_settings_alone(spark, home):
     deliver(home, "latest_visits")
     assert [spark.conf.get(name, None) for name in STREAM_DEFAULTS] == [None] * len(STREAM_DEFAULTS)

@@ -2,7 +2,9 @@
 
 import pytest
 
+from rollbook import insert, values
 from rollbook.plans import audits, estimates, feed_checks, identity, imports, registry
+from rollbook.plans.stores import open_registry
 from tests import awkward_tables, row_by_row
 from tests.support import assert_matches_sql, assert_rows, write_tables
 from tests.test_jobs_against_sql import SQL_OF_JOB
@@ -40,3 +42,9 @@ def test_new_emails_are_not_underestimated(spark, repeating):
     stored = {user.email for user in repeating.rows("stored_users")}
     new = {offer.email for offer in repeating.rows("user_offers")} - stored - {None}
     assert estimates.approx_new_emails(spark, repeating.path).first()["new_emails"] == pytest.approx(len(new), abs=2)
+
+
+def test_a_plain_insert_is_not_blamed_for_old_repeats(spark, repeating, home):
+    users = open_registry(home, repeating.path)
+    offers = values(spark, [("n", f"new{number}") for number in range(50)], "full_name string, email string")
+    assert insert(users, offers).count == 50
