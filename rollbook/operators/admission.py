@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.constraints import conform, is_invalid, valid_rows
-from rollbook.operators.ordering import Numbered, number_arrivals
+from rollbook.operators.ordering import Numbered, number_arrivals, number_feed
 from rollbook.operators.spread import Spread
 from rollbook.specs import ORD, TableSpec
 
@@ -21,8 +21,8 @@ RECEIVED_AT = "received_at"
 
 
 def admit_rows(rows: DataFrame, spec: TableSpec, spread: Spread | None = None) -> Numbered:
-    """The valid rows, conformed to the table and numbered by ``ord``."""
-    return number_arrivals(conform(valid_rows(rows, spec), spec), spread or Spread.of(rows, [ORD]))
+    """The valid rows, conformed to the table and numbered by ``ord``. Each use of the result reads ``rows`` again."""
+    return number_feed(conform(valid_rows(rows, spec), spec), spread or Spread.of(rows, [ORD]))
 
 
 def batch_spread(rows: DataFrame, spec: TableSpec | None = None) -> Spread:

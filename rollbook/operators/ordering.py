@@ -2,6 +2,10 @@
 
 The order is cut into ranges. Each range is processed on its own, and one figure per range, such
 as its number of rows, carries over to the ranges after it.
+
+There are two ways to learn the sizes of the ranges. For plain scans, :func:`number_rows` and
+:func:`number_feed` count them beforehand from the order column, and store nothing. For rows that
+come out of a join or a parser, :func:`number_arrivals` computes the rows once and saves them.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.literals import array_literal
+from rollbook.functions.literals import array_literal, quoted
 from rollbook.operators.spread import RANGE, Spread
 from rollbook.session import materialize_observing
 
@@ -44,16 +48,27 @@ class Chunks:
 
 
 def number_rows(rows: DataFrame, order: str | Sequence[str], row_count: int | None = None) -> Numbered:
-    """Number rows by ``order``, whose values must be unique.
-
-    Meant for stored tables and other plain scans: the order columns alone are read to count the
-    ranges, and the rows themselves are shuffled once, when the result is used.
-    """
+    """Number rows by ``order``, whose values must be unique. They are shuffled once, when the result is used."""
     spread = Spread.of(rows, [order] if isinstance(order, str) else order, row_count=row_count)
     offsets = _count_ranges(rows, spread)
     return Numbered(_positioned(_ranked(spread.arrange(rows), spread), offsets).drop(RANGE), offsets[-1])
 
 
+def number_feed(rows: DataFrame, spread: Spread) -> Numbered:
+    """:func:`number_rows` for a feed with one integer order column, in which rows that are equal count once.
+
+    The values are counted in 64-bit bitmaps, which absorb repeats and shrink what has to be shuffled.
+    """
+    (order,) = spread.order
+    bitmaps = (
+        spread.tag(rows.select(order))
+        .groupBy(RANGE, F.shiftright(order, 6))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int({quoted(order)} & 63))) AS bits"))
+    )
+    offsets = _offsets(dict(bitmaps.dropna().groupBy(RANGE).agg(F.sum(F.bit_count("bits"))).collect()), spread)
+    return Numbered(_positioned(_ranked_once(rows, spread), offsets).drop(RANGE, "_next"), offsets[-1])
+
+
 def chunk_rows(rows: DataFrame, order: str, size: int, row_count: int | None = None) -> Chunks:
     """:func:`number_rows`, with every ``size`` consecutive rows forming a chunk.
 
@@ -68,7 +83,7 @@ def chunk_rows(rows: DataFrame, order: str, size: int, row_count: int | None = N
     cuts = sorted(openers.select(F.col(POSITION) - 1, order).collect())
 
     aligned = replace(rough, bounds=[(first_value,) for _, first_value in cuts])
-    numbered = _positioned(_ranked(aligned.arrange(rows), aligned), [0, *(offset for offset, _ in cuts)])
+    numbered = _positioned(_ranked(aligned.arrange(rows), aligned), [0, *(offset for offset, _ in cuts), offsets[-1]])
     return Chunks(numbered.withColumn(CHUNK, F.expr(f"({POSITION} - 1) div {size} + 1")), offsets[-1])
 
 
@@ -84,17 +99,7 @@ def number_arrivals(rows: DataFrame, spread: Spread) -> Numbered:
 
 def number_accepted(rows: DataFrame, spread: Spread, accepted: Column) -> tuple[Numbered, DataFrame]:
     """:func:`number_arrivals` for the rows that are ``accepted``. The same pass gives the other rows, each once."""
-    if spread.has_hot_copies:
-        rows = rows.dropDuplicates(list(spread.order))
-    place = F.struct(*spread.order) if len(spread.order) > 1 else F.col(spread.order[0])
-    unplaced = F.raise_error(F.lit(f"Rows without {', '.join(spread.order)} cannot be numbered."))
-    window = Window.partitionBy(RANGE, "_accepted").orderBy(*spread.order)
-    ranked = (
-        spread.arrange(rows)
-        .withColumn("_accepted", accepted)
-        .withColumns({"_rank": F.dense_rank().over(window), "_next": F.lead(place).over(window)})
-        .where(~F.coalesce(place, unplaced).eqNullSafe(F.col("_next")))
-    )
+    ranked = _ranked_once(rows.withColumn("_accepted", accepted), spread, "_accepted")
     # A range's last rank is its size. Unlike a count, a set of them is unharmed by a task that runs twice.
     last_ranks = F.expr(f"collect_set(if(_accepted AND _next IS NULL, array({RANGE}, _rank), NULL))")
     ranked, sizes = materialize_observing(ranked, last_ranks)
@@ -116,8 +121,29 @@ def _ranked(tagged: DataFrame, spread: Spread) -> DataFrame:
     return tagged.withColumn("_rank", F.row_number().over(spread.window()))
 
 
+def _ranked_once(rows: DataFrame, spread: Spread, *apart: str) -> DataFrame:
+    """One copy of each row, with its ``_rank`` in its range and the ``_next`` order value there.
+
+    Rows that differ in the ``apart`` columns are ranked separately.
+    """
+    if spread.has_hot_copies:
+        rows = rows.dropDuplicates(list(spread.order))
+    place = F.struct(*spread.order) if len(spread.order) > 1 else F.col(spread.order[0])
+    unplaced = F.raise_error(F.lit(f"Rows without {', '.join(spread.order)} cannot be numbered."))
+    window = Window.partitionBy(RANGE, *apart).orderBy(*spread.order)
+    return (
+        spread.arrange(rows)
+        .withColumns({"_rank": F.dense_rank().over(window), "_next": F.lead(place).over(window)})
+        .where(~F.coalesce(place, unplaced).eqNullSafe(F.col("_next")))
+    )
+
+
 def _positioned(ranked: DataFrame, offsets: Sequence[int]) -> DataFrame:
-    return ranked.withColumn(POSITION, F.get(array_literal(offsets, "bigint"), RANGE) + F.col("_rank")).drop("_rank")
+    """Turn ranks into positions. A range that outgrew its count would repeat positions, so that is an error."""
+    starts = array_literal(offsets, "bigint")
+    position, last = F.get(starts, RANGE) + F.col("_rank"), F.get(starts, F.col(RANGE) + 1)
+    changed = F.raise_error(F.lit("The rows changed while they were being numbered."))
+    return ranked.withColumn(POSITION, F.when(position <= last, position).otherwise(changed)).drop("_rank")
 
 
 def with_greatest_before(rows: DataFrame, order: str, columns: Sequence[str], name: str) -> DataFrame:

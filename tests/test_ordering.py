@@ -16,6 +16,7 @@ from rollbook.operators.ordering import (
     latest,
     number_accepted,
     number_arrivals,
+    number_feed,
     number_rows,
     with_greatest_before,
     with_trailing,
@@ -41,12 +42,13 @@ def test_rows_are_numbered_like_a_sorted_list(spark, ords):
     assert tuples(numbered.rows) == [(ord_, position) for position, ord_ in enumerate(sorted(ords), 1)]
 
 
+@pytest.mark.parametrize("number", [number_arrivals, number_feed])
 @given(ords=st.lists(ANY_ORD, min_size=30, max_size=120))
 @example(ords=[])
-@example(ords=[7] * 100 + list(range(50)))
-def test_copies_of_an_arrival_are_numbered_once(spark, ords):
+@example(ords=[7] * 100 + list(range(-70, 70)))
+def test_copies_of_an_arrival_are_numbered_once(spark, number, ords):
     rows = ord_frame(spark, ords)
-    numbered = number_arrivals(rows, Spread.of(rows, ["ord"]))
+    numbered = number(rows, Spread.of(rows, ["ord"]))
     assert numbered.count == len(set(ords))
     assert_rows(numbered.rows, [(ord_, position) for position, ord_ in enumerate(sorted(set(ords)), 1)])
 
@@ -64,10 +66,20 @@ def test_text_is_ordered_by_code_point(spark):
     assert tuples(numbered.rows) == [(*row, position) for position, row in enumerate(sorted(rows), 1)]
 
 
-def test_an_arrival_without_a_position_is_an_error(spark):
+@pytest.mark.parametrize("number", [number_arrivals, number_feed])
+def test_an_arrival_without_a_position_is_an_error(spark, number):
     rows = ord_frame(spark, [1, None, 2])
     with pytest.raises(PySparkException, match="cannot be numbered"):
-        number_arrivals(rows, Spread.of(rows, ["ord"]))
+        number(rows, Spread.of(rows, ["ord"])).rows.collect()
+
+
+def test_rows_that_appear_after_counting_get_no_position_twice(spark, tmp_path):
+    source = tmp_path / "ords.csv"
+    source.write_text("1\n0\n3\n")
+    numbered = number_rows(spark.read.csv(str(source), "ord bigint").where("ord > 0"), "ord")
+    source.write_text("1\n2\n3\n")
+    with pytest.raises(PySparkException, match="changed while they were being numbered"):
+        numbered.rows.collect()
 
 
 def test_ranges_are_balanced_however_skewed_the_order_is(spark):
