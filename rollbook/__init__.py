@@ -1,7 +1,7 @@
 """Rollbook: constrained, repeatable table loading and ordered reporting on Apache Spark."""
 
 from rollbook.operators.constraints import ConstraintViolation
-from rollbook.operators.loading import Load, insert
+from rollbook.operators.loading import Load, insert, upsert
 from rollbook.session import get_session
 from rollbook.sources.feeds import values
 from rollbook.sources.tables import CommitConflict, Location, Table, TableExists, TableNotFound
@@ -21,5 +21,6 @@ __all__ = [
     "get_session",
     "insert",
     "register_views",
+    "upsert",
     "values",
 ]

@@ -6,16 +6,19 @@ refused row draws no id, while a row that is later skipped uses one up.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.constraints import conform, is_invalid, valid_rows
+from rollbook.operators.constraints import conform, is_invalid, require_valid, valid_rows
 from rollbook.operators.ordering import Numbered, number_arrivals, number_feed
 from rollbook.operators.spread import Spread
 from rollbook.specs import ORD, TableSpec
 
+log = logging.getLogger(__name__)
+
 BATCH = "batch_id"
 RECEIVED_AT = "received_at"
 
@@ -25,6 +28,13 @@ def admit_rows(rows: DataFrame, spec: TableSpec, spread: Spread | None = None) -
     return number_feed(conform(valid_rows(rows, spec), spec), spread or Spread.of(rows, [ORD]))
 
 
+def admit_all(rows: DataFrame, spec: TableSpec) -> Numbered:
+    """:func:`admit_rows` for a single transaction: an invalid row or an undeclared column is an error."""
+    if unknown := set(rows.columns) - {ORD, *(field.name for field in spec.fields)}:
+        raise ValueError(f"Table {spec.name} takes no columns {sorted(unknown)}.")
+    return admit_rows(rows, spec, Spread.of(rows, [ORD], row_count=require_valid(rows, spec)))
+
+
 def batch_spread(rows: DataFrame, spec: TableSpec | None = None) -> Spread:
     """The spread of a batched feed over ``ord`` and its batches, and over the key columns of ``spec`` if given."""
     if spec is None:
@@ -44,7 +54,9 @@ def admit_batches(rows: DataFrame, spec: TableSpec, spread: Spread | None = None
         .where("NOT rejected")
         .drop("rejected")
     )
-    return number_arrivals(conform(stamp_batches(rows, sound_batches, spec, spread), spec), spread)
+    admitted = number_arrivals(conform(stamp_batches(rows, sound_batches, spec, spread), spec), spread)
+    log.info("%s: %d rows admitted from a feed of %d deliveries.", spec.name, admitted.count, spread.row_count)
+    return admitted
 
 
 def stamp_batches(rows: DataFrame, batches: DataFrame, spec: TableSpec, spread: Spread) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -79,17 +79,14 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread: Spread) ->
 def _label_small_graph(edges: DataFrame) -> DataFrame:
     """Label a bounded number of edges in one task, by hooking each edge's higher root under its lower one."""
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = [np.stack([batch[0].to_numpy(), batch[1].to_numpy()]) for batch in batches]
-        if not chunks:
-            return
-        nodes, ends = np.unique(np.concatenate(chunks, axis=1), return_inverse=True)
+    def label(graph: pa.Table) -> pa.Table:
+        nodes, ends = np.unique([graph["a"].to_numpy(), graph["b"].to_numpy()], return_inverse=True)
         a, b = ends.reshape(2, -1)
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
+        return pa.table({"node": nodes, "component": nodes[root]})
 
-    return edges.repartition(1).mapInArrow(label, "node bigint, component bigint")
+    return edges.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(label, "node bigint, component bigint")

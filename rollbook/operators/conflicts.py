@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.functions.literals import quoted
 from rollbook.operators.ordering import POSITION, first_per_key
-from rollbook.operators.spread import REMAINDER_SHARE, ROWS_PER_TASK, Spread
+from rollbook.operators.spread import Spread
+from rollbook.operators.turns import KEY, TURN, losing_turns
 from rollbook.session import materialize, materialize_counting
 from rollbook.specs import TableSpec
 
-TURN = "turn"
-KEY = "key"
-
-_CUT_SAMPLES = 200
-
 
 def without_conflicts(
     rows: DataFrame, stored: DataFrame, spec: TableSpec, keys: Sequence[tuple[str, ...]]
@@ -61,66 +53,3 @@ def _without_conflicts_on_several(rows: DataFrame, stored: DataFrame, keys: Sequ
     open_claims, claim_count = materialize_counting(claims.join(blocked, TURN, "left_anti"))
     skipped = blocked.union(losing_turns(open_claims, claim_count))
     return rows.join(skipped.withColumnRenamed(TURN, POSITION), POSITION, "left_anti")
-
-
-def losing_turns(claims: DataFrame, claim_count: int, claims_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """First come, first served, where each turn needs all of its keys and a failed turn takes none.
-
-    ``claims`` has a row (``turn``, ``key``) for each key that a turn asks for, and is read several
-    times. Turns are served in ascending order, and one fails if an earlier successful turn holds
-    any of its keys. Returns the failed turns.
-
-    A turn's fate can hang on a chain of earlier ones, so this works in passes. A turn that is
-    first in line for all of its keys succeeds, its rivals fail, and both leave. Real feeds shrink
-    about tenfold with each pass. A long chain does not, so after a slow pass the earliest
-    ``claims_per_task`` claims are also replayed in order. So is the remainder, once it is too small
-    to be worth another pass.
-    """
-    claims, losers, contested_before = claims.select(TURN, KEY), [], None
-    while True:
-        spread = Spread.of(claims, keys=[TURN, KEY], row_count=claim_count)
-        queues = claims.groupBy(KEY).agg(F.min(TURN).alias("first"), F.max(TURN).alias("last"))
-        contested, count = materialize_counting(
-            spread.lookup(claims, queues.where("first < last").drop("last"), KEY, "inner")
-        )
-        slow = contested_before is not None and count > 0.75 * contested_before
-        if count <= claims_per_task * (1 if slow else REMAINDER_SHARE):
-            losers.append(materialize(_replay(contested).where("NOT won")))
-            return reduce(DataFrame.union, losers).select(TURN)
-
-        winners = contested.groupBy(TURN).agg(F.expr(f"bool_and({TURN} = first) AS won"))
-        if slow:
-            winners = winners.union(_replay(_earliest(contested, claims_per_task)))
-        winners = winners.where("won").select(TURN).distinct()
-        holders = spread.lookup(contested, winners, TURN, "left_semi").groupBy(KEY).agg(F.min(TURN).alias("holder"))
-        decided = materialize(
-            spread.lookup(contested, holders, KEY, "inner").selectExpr(TURN, f"{TURN} = holder AS won").distinct()
-        )
-        losers.append(decided.where("NOT won"))
-        claims, claim_count = materialize_counting(spread.lookup(contested.drop("first"), decided, TURN, "left_anti"))
-        contested_before = count
-
-
-def _earliest(claims: DataFrame, about: int) -> DataFrame:
-    """All claims of the earliest turns, about ``about`` claims in all."""
-    samples = min(_CUT_SAMPLES, about)
-    lowest = claims.select(TURN).sample(samples / about, seed=1).orderBy(TURN).take(samples)
-    return claims.where(F.col(TURN) < lowest[-1][TURN])
-
-
-def _replay(claims: DataFrame) -> DataFrame:
-    """Serve a bounded number of claims in order and return (``turn``, ``won``)."""
-
-    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(batch[0].to_pylist(), batch[1].to_pylist()))
-        taken, turns, won = set(), [], []
-        for turn, group in itertools.groupby(pairs, key=lambda pair: pair[0]):
-            wanted = {key for _, key in group}
-            turns.append(turn)
-            won.append(taken.isdisjoint(wanted))
-            if won[-1]:
-                taken |= wanted
-        yield pa.record_batch([pa.array(turns, pa.int64()), pa.array(won, pa.bool_())], names=[TURN, "won"])
-
-    in_order = claims.select(TURN, KEY).repartition(1).sortWithinPartitions(TURN)
-    return in_order.mapInArrow(serve, f"{TURN} bigint, won boolean")

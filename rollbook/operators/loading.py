@@ -11,11 +11,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.admission import admit_rows
+from rollbook.operators.admission import admit_all
 from rollbook.operators.conflicts import without_conflicts
-from rollbook.operators.constraints import apply_defaults, require_unique, require_valid
+from rollbook.operators.constraints import apply_defaults, require_unique
 from rollbook.operators.ordering import POSITION, Numbered, first_per_key
-from rollbook.operators.spread import Spread
 from rollbook.sources.tables import CommitConflict, Part, Table
 from rollbook.specs import ID, ORD
 
@@ -55,10 +54,12 @@ def insert(table: Table, rows: DataFrame, *, skip_conflicts: bool = False, now:
 
     ``rows`` is evaluated more than once; checkpoint it first if it is costly or not repeatable.
     """
-    if unknown := set(rows.columns) - {ORD, *(field.name for field in table.spec.fields)}:
-        raise ValueError(f"Table {table.spec.name} takes no columns {sorted(unknown)}.")
-    spread = Spread.of(rows, [ORD], row_count=require_valid(rows, table.spec))
-    return store(table, admit_rows(rows, table.spec, spread), skip_conflicts=skip_conflicts, now=now)
+    return store(table, admit_all(rows, table.spec), skip_conflicts=skip_conflicts, now=now)
+
+
+def upsert(table: Table, rows: DataFrame, update: Sequence[str], *, now: datetime | None = None) -> Load:
+    """:func:`insert`, with a row whose key is present overwriting that key's ``update`` columns. See :func:`merge`."""
+    return merge(table, admit_all(rows, table.spec), update, now)
 
 
 def draw_ids(rows: DataFrame, last_id: int) -> DataFrame:
@@ -131,7 +132,7 @@ def restore(table: Table, rows: DataFrame, order: Sequence[str] = (POSITION,)) -
     return Load(table, part, ids_drawn=0)
 
 
-def upsert(table: Table, admitted: Numbered, update: Sequence[str], now: datetime | None = None) -> Load:
+def merge(table: Table, admitted: Numbered, update: Sequence[str], now: datetime | None = None) -> Load:
     """Insert new keys and overwrite the ``update`` columns of present ones, as ``ON CONFLICT DO UPDATE`` would.
 
     The last row of each key gives its ``update`` columns; all others keep the value from when the

@@ -46,6 +46,7 @@ class Spread:
     any frame derived from that one.
     """
 
+    row_count: int
     tasks: int
     order: tuple[str, ...]
     order_type: str
@@ -76,6 +77,7 @@ class Spread:
         distinct = sorted({place for place in places if None not in place})
         cuts = sorted({len(distinct) * task // tasks for task in range(tasks)} - {0})
         return cls(
+            row_count=row_count,
             tasks=tasks,
             order=tuple(order),
             order_type=",".join(f"{quoted(name)}:{type_name}" for name, type_name in narrow.dtypes[: len(order)]),

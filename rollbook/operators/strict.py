@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.admission import BATCH, RECEIVED_AT, batch_spread, stamp_batches
-from rollbook.operators.conflicts import KEY, TURN, losing_turns
 from rollbook.operators.constraints import apply_defaults, conform, is_invalid
 from rollbook.operators.loading import draw_ids
 from rollbook.operators.ordering import number_arrivals
 from rollbook.operators.spread import Spread
+from rollbook.operators.turns import KEY, TURN, losing_turns
 from rollbook.session import materialize, materialize_counting
 from rollbook.sources.tables import Table
 from rollbook.specs import ORD

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.admission import BATCH, admit_batches, admit_rows, batch_spread
 from rollbook.operators.constraints import invalid_rows
 from rollbook.operators.instalments import InstalmentLoad
-from rollbook.operators.loading import Load, insert, store, upsert
+from rollbook.operators.loading import Load, insert, merge, store
 from rollbook.operators.ordering import POSITION, number_rows
 from rollbook.operators.strict import insert_batches_strictly
 from rollbook.plans.stores import LOAD_TIME, load_registry, open_registry, prepare_user_load
@@ -91,9 +91,9 @@ def user_upsert_latest(spark: SparkSession, data_dir: str, location: str | None
     """
     registry, admitted = prepare_user_load(Location(spark, location), data_dir)
     last_old_id = registry.last_id
-    merge = upsert(registry, admitted, update=["full_name", "age"])
-    changed = merge.rows.withColumn("action", F.expr(f"if(id > {last_old_id}L, 'inserted', 'updated')"))
-    others = registry.read_parts([part for part in registry.state.parts if part != merge.part])
+    load = merge(registry, admitted, update=["full_name", "age"])
+    changed = load.rows.withColumn("action", F.expr(f"if(id > {last_old_id}L, 'inserted', 'updated')"))
+    others = registry.read_parts([part for part in registry.state.parts if part != load.part])
     return changed.union(others.withColumn("action", F.lit("unchanged"))).drop(ORD)
 
 

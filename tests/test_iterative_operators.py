@@ -3,20 +3,32 @@
 import random
 from collections import defaultdict
 from itertools import groupby
+from unittest.mock import patch
 
 import pytest
 
+from rollbook.operators import turns
 from rollbook.operators.bursts import unite_spans
 from rollbook.operators.components import connected_components
-from rollbook.operators.conflicts import losing_turns
 from rollbook.operators.history import version_history
 from rollbook.operators.spread import Spread
+from rollbook.operators.turns import losing_turns
 from tests import row_by_row
 from tests.support import assert_rows, frame, tuples
 
 DAY = 86_400_000_000
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session that plans as for large inputs: several partitions, and broadcasts only after a shuffle."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def random_claims():
     rng = random.Random(1)
     keys = [*map(str, range(120)), *["hot"] * 60]
@@ -34,6 +46,15 @@ def test_losing_turns_equal_those_of_serving_one_by_one(spark, claims):
     assert_rows(losers, [(turn,) for turn in row_by_row.losing_turns(claims)])
 
 
+def test_interleaved_chains_are_replayed_side_by_side(spark):
+    links = [(chain, link) for link in range(20) for chain in range(30)]
+    claims = [(turn, f"{chain}:{link + step}") for turn, (chain, link) in enumerate(links) for step in (0, 1)]
+    with patch.object(turns, "_with_rivals", wraps=turns._with_rivals) as passes:
+        losers = losing_turns(frame(spark, claims, "turn bigint, key string"), len(claims), claims_per_task=40)
+    assert_rows(losers, [(turn,) for turn in row_by_row.losing_turns(claims)])
+    assert passes.call_count == 2
+
+
 def test_components_survive_contraction(spark):
     rng = random.Random(2)
     path = [(node, node + 1) for node in range(150)]

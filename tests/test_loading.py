@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook import ConstraintViolation, Field, Location, TableSpec, insert, values
+from rollbook import ConstraintViolation, Field, Location, TableSpec, insert, upsert, values
 from rollbook.operators import loading
 from rollbook.operators.admission import admit_rows
 from rollbook.operators.instalments import InstalmentLoad
@@ -148,8 +148,8 @@ def test_restored_ids_move_the_sequence_and_a_second_restore_adds_nothing(spark,
 def test_repeating_an_upsert_changes_no_row(spark, users):
     offer(users, [("old", "a", 1), ("same", "b", 2)])
     rows = [("new", "a", None), ("same", "b", 2), ("early", "c", 3), ("late", "c", 4)]
-    admitted, later = admit_rows(values(spark, rows, OFFER), USERS), utc(2026, 1, 1)
-    assert [loading.upsert(users, admitted, ["full_name", "age"], later).count for _ in range(2)] == [2, 0]
+    offers, later = values(spark, rows, OFFER), utc(2026, 1, 1)
+    assert [upsert(users, offers, ["full_name", "age"], now=later).count for _ in range(2)] == [2, 0]
     assert_rows(users.read(), [(1, "new", "a", None, NOW), (2, "same", "b", 2, NOW), (5, "late", "c", 4, later)])
     assert users.last_id == 10
 
