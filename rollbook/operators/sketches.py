@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.literals import quoted
 
+MAX_SKETCHES = 8_192
+
 # 2^14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
 
@@ -18,6 +20,11 @@ _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _VALUES_PER_BLOCK = 12
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """All of ``rows``, read by a bounded number of tasks, because a single task will merge one sketch from each."""
+    return rows.coalesce(MAX_SKETCHES)
+
+
 def distinct_sketch(value: Column) -> Column:
     """An aggregate: a mergeable HyperLogLog sketch of the non-null values."""
     # Sketches ignore the empty string, so they are given hashes.
@@ -33,7 +40,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """
     most_reported, tracked = math.ceil(2 / share), math.ceil(50 / share)
     return (
-        rows.dropna(subset=[column])
+        for_sketching(rows.select(column).dropna())
         .selectExpr("count(*) AS total", f"approx_top_k({quoted(column)}, {most_reported}, {tracked}) AS top")
         .selectExpr("total", "inline(top)")
         .where(F.col("count") >= 0.9 * share * F.col("total"))

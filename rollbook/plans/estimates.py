@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import micros_between, utc_day
 from rollbook.operators.constraints import conform
-from rollbook.operators.sketches import MembershipFilter, distinct_sketch, frequent_values
+from rollbook.operators.sketches import MembershipFilter, distinct_sketch, for_sketching, frequent_values
 from rollbook.sources.feeds import read_feed, without_repeats
 from rollbook.sources.tables import Location
 from rollbook.specs import ORD, USERS, TableSpec
@@ -17,10 +17,10 @@ EMAIL_FILTER = "email_filter"
 
 def approx_new_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different e-mails the feed holds, and how many of them the registry lacks."""
-    offered = read_feed(spark, data_dir, "user_offers").agg(distinct_sketch(F.col("email")).alias("offered"))
-    stored = read_feed(spark, data_dir, "stored_users").agg(
-        distinct_sketch(F.col("email")).alias("stored"), F.count("*").alias("users")
-    )
+    offers, users = (for_sketching(read_feed(spark, data_dir, feed)) for feed in ("user_offers", "stored_users"))
+    emails = distinct_sketch(F.col("email"))
+    offered = offers.agg(emails.alias("offered"))
+    stored = users.agg(emails.alias("stored"), F.count("*").alias("users"))
     return (
         offered.unionByName(stored, allowMissingColumns=True)
         .selectExpr(
