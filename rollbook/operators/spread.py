@@ -12,12 +12,14 @@ from collections import Counter
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.literals import array_literal, quoted
 
 RANGE = "_range"
+SALT = "_salt"
 
 ROWS_PER_TASK = 500_000
 SMALLEST_TASK_ROWS = 10_000
@@ -25,8 +27,8 @@ MIN_TASKS = 4
 MAX_TASKS = 65_536
 SAMPLES_PER_TASK = 128
 MAX_SAMPLES = 1_000_000
-MAX_HOT_VALUES = 1_000
-SALTS_PER_TASK = 16
+SALTS_PER_TASK = 4
+SAMPLES_PER_SALT = 8
 
 REMAINDER_SHARE = 0.05
 """An operator that works in passes finishes in one task once it is down to this share of one task's rows."""
@@ -38,6 +40,16 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return min(MAX_TASKS, max(MIN_TASKS, busy_cores, math.ceil(row_count / ROWS_PER_TASK)))
 
 
+def with_bounds_reached(rows: DataFrame, place: str, bounds: Column, count: int, name: str) -> DataFrame:
+    """Add ``name``: how many of the ``count`` sorted ``bounds`` are at most the SQL expression ``place``."""
+    rows = rows.withColumns({"_bounds": bounds, name: F.lit(0)})
+    for bit in reversed(range(count.bit_length())):
+        step = 1 << bit
+        reached = f"{place} >= get(_bounds, {name} + {step - 1})"
+        rows = rows.withColumn(name, F.expr(f"{name} + if({reached}, {step}, 0)"))
+    return rows.drop("_bounds")
+
+
 @dataclass(frozen=True)
 class Spread:
     """How rows are distributed over a sort order and over some join keys.
@@ -54,8 +66,12 @@ class Spread:
     """The first order value of every range but the first."""
     has_hot_copies: bool
     """Whether one order value alone would unbalance its range."""
-    hot: Mapping[str, Sequence[int]]
-    """Per key column, the hashes of its most frequent values."""
+    hot: Mapping[str, Mapping[int, int]]
+    """Per key column, the hash of every value that would overload a task, and its number of salts.
+
+    A value's salts are in proportion to its share of the rows, so all of them together are at most
+    twice ``SALTS_PER_TASK`` per task or shuffle partition, however many values are hot.
+    """
 
     @classmethod
     def of(
@@ -65,13 +81,14 @@ class Spread:
         if row_count is None:
             row_count = rows.count()
         tasks = task_count(rows.sparkSession, row_count)
-        fraction = min(1.0, min(MAX_SAMPLES, tasks * SAMPLES_PER_TASK) / max(row_count, 1))
+        partitions = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) if keys else tasks
+        wanted = max(tasks * SAMPLES_PER_TASK, partitions * SALTS_PER_TASK * SAMPLES_PER_SALT)
         narrow = rows.selectExpr(*map(quoted, order), *(f"xxhash64({quoted(key)})" for key in keys))
-        sample = narrow.sample(fraction, seed=1).collect()
+        sample = narrow.sample(min(1.0, min(MAX_SAMPLES, wanted) / max(row_count, 1)), seed=1).collect()
 
-        def frequent(sampled: Iterable[Hashable]) -> list:
-            quarter_task = max(8, len(sample) / tasks / 4)
-            return [value for value, seen in Counter(sampled).most_common(MAX_HOT_VALUES) if seen >= quarter_task]
+        def salts(sampled: Iterable[Hashable], receivers: int) -> dict:
+            per_salt = max(SAMPLES_PER_SALT, len(sample) / receivers / SALTS_PER_TASK)
+            return {value: math.ceil(seen / per_salt) for value, seen in Counter(sampled).items() if seen > per_salt}
 
         places = [row[: len(order)] for row in sample]
         distinct = sorted({place for place in places if None not in place})
@@ -82,8 +99,8 @@ class Spread:
             order=tuple(order),
             order_type=",".join(f"{quoted(name)}:{type_name}" for name, type_name in narrow.dtypes[: len(order)]),
             bounds=[distinct[cut] for cut in cuts],
-            has_hot_copies=bool(order and frequent(places)),
-            hot={key: frequent(row[index] for row in sample) for index, key in enumerate(keys, len(order))},
+            has_hot_copies=bool(order and salts(places, tasks)),
+            hot={key: salts((row[index] for row in sample), partitions) for index, key in enumerate(keys, len(order))},
         )
 
     @property
@@ -97,12 +114,7 @@ class Spread:
             place, bounds = quoted(self.order[0]), bounds[self.order[0]]
         else:
             place = f"struct({', '.join(map(quoted, self.order))})"
-        rows = rows.withColumns({"_bounds": bounds, RANGE: F.lit(0)})
-        for bit in reversed(range(len(self.bounds).bit_length())):
-            step = 1 << bit
-            reached = f"{place} >= get(_bounds, {RANGE} + {step - 1})"
-            rows = rows.withColumn(RANGE, F.expr(f"{RANGE} + if({reached}, {step}, 0)"))
-        return rows.drop("_bounds")
+        return with_bounds_reached(rows, place, bounds, len(self.bounds), RANGE)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Move range n to partition n. Unlike ``repartitionByRange``, every run cuts alike."""
@@ -117,12 +129,25 @@ class Spread:
         hashes = ", ".join(f"{value}L" for value in self.hot[key])
         return f"xxhash64({quoted(key)}) IN ({hashes})" if hashes else "false"
 
+    def salt(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``_salt``, which deals the rows of each hot key over that key's salts, from 1. It is 0 for other keys."""
+        if not self.hot[key]:
+            return rows.withColumn(SALT, F.lit(0))
+        counts = _by_hash(rows.sparkSession, list(self.hot[key].items()))
+        # The partition id separates even identical rows, and a retried task computes the same salts.
+        scatter = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), SALT)
+        return _attach(rows, key, counts).withColumn(SALT, F.coalesce(scatter + 1, F.lit(0)))
+
     def lookup(self, rows: DataFrame, by_key: DataFrame, key: str, how: str = "left") -> DataFrame:
         """Join ``rows`` to ``by_key``, which has one row per key, splitting hot keys over many tasks.
 
         Rows with a hot key are salted, and their one partner is repeated for every salt. Spark's
         adaptive skew handling does not apply when ``by_key`` is an aggregate on the same key, and
-        that is the usual case here. Spark still broadcasts ``by_key`` if it is small enough.
+        that is the usual case here.
+
+        The partners are repeated by a join, because Spark's size estimates allow for the rows that a
+        join adds, and not for those of an ``explode``. So the size that decides on a broadcast,
+        estimated or measured, includes the copies.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be a {how} join.")
@@ -130,9 +155,16 @@ class Spread:
             raise ValueError(f"Hot keys are known by their hash, so {key} must have one type on both sides.")
         if not self.hot[key]:
             return rows.join(by_key, key, how)
-        is_hot, salts = self.is_hot(key), SALTS_PER_TASK * self.tasks
-        # The partition id separates even identical rows, and a retried task computes the same salts.
-        scatter = f"pmod(hash(spark_partition_id(), {', '.join(map(quoted, rows.columns))}), {salts})"
-        salted = rows.selectExpr("*", f"if({is_hot}, {scatter}, 0) AS _salt")
-        repeated = by_key.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
-        return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+        every_salt = [(value, salt) for value, count in self.hot[key].items() for salt in range(1, count + 1)]
+        repeated = _attach(by_key, key, _by_hash(rows.sparkSession, every_salt)).fillna(0, [SALT])
+        return self.salt(rows, key).join(repeated, [key, SALT], how).drop(SALT)
+
+
+def _by_hash(spark: SparkSession, salts: Sequence[tuple[int, int]]) -> DataFrame:
+    hashes, numbers = zip(*salts)
+    return spark.createDataFrame(pa.table({"_hot": pa.array(hashes, pa.int64()), SALT: pa.array(numbers, pa.int32())}))
+
+
+def _attach(rows: DataFrame, key: str, salts: DataFrame) -> DataFrame:
+    """Join the salts by the hash of ``key``. There are at most ``2 * MAX_SAMPLES / SAMPLES_PER_SALT`` of them."""
+    return rows.join(F.broadcast(salts), F.xxhash64(quoted(key)) == F.col("_hot"), "left").drop("_hot")

@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators.spread import Spread
-from tests.support import assert_rows, tuples
+from rollbook.operators.spread import MAX_TASKS, SALTS_PER_TASK, Spread
+from tests.support import assert_rows, physical_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,22 @@ def test_a_lookup_splits_the_hot_key_over_tasks(rows, by_key):
     assert max(hot_rows_per_task.values()) < hot_rows_per_task.total() / 2
 
 
+def test_every_hot_key_is_split_and_the_copies_stay_bounded(spark, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.spread.ROWS_PER_TASK", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    rows = session.range(90_000).selectExpr("if(id % 3 = 0, 0, id div 60) AS key")
+    by_key = session.range(2_000).selectExpr("id AS key", "-id AS value")
+    spread = Spread.of(rows, keys=["key"])
+    assert spread.tasks == MAX_TASKS and len(spread.hot["key"]) == 1_500
+    assert sum(spread.hot["key"].values()) <= 2 * SALTS_PER_TASK * spread.tasks
+
+    joined = spread.lookup(rows, by_key, "key")
+    assert "SortMergeJoin" not in physical_plan(rows.join(by_key, "key", "left"))
+    assert "SortMergeJoin" in physical_plan(joined), "the copies must count towards the size of a broadcast"
+    assert_rows(joined, tuples(rows.join(by_key, "key", "left")))
+
+
 def test_even_keys_are_not_salted(by_key):
     assert not Spread.of(by_key, keys=["key"]).hot["key"]
 
