@@ -13,6 +13,7 @@ BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
 NGRAM_LENGTHS = range(2, 5)
 
+_START_OF_TEXT = 1
 _REPEATED_WORD = 0
 """The bucket of every pair of two equal words. Repetition is alike whatever is repeated."""
 
@@ -36,8 +37,8 @@ class Features:
         words = words.dictionary_encode()
         numbers, hashes = words.indices.to_numpy(), hash_strings(words.dictionary)
         current = hashes[numbers]
-        previous = np.insert(current, 0, 0)
-        previous[text_bounds] = 0
+        previous = np.insert(current, 0, _START_OF_TEXT)
+        previous[text_bounds] = _START_OF_TEXT
         previous = previous[:-1]
         pairs = np.where(previous == current, _REPEATED_WORD, _buckets(scramble(previous) + current))
         return cls(numbers, pairs, text_bounds, *_subwords(words.dictionary, hashes))
