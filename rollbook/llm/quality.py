@@ -27,7 +27,7 @@ EXAMPLES_PER_SHARD = 2_000
 DIMENSIONS = 8
 ROUNDS = 3
 STEPS_PER_ROUND = 4_000
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _CLASSES = 2
 _LEARNING_RATE = 0.05

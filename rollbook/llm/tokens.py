@@ -9,13 +9,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from rollbook.llm.arrays import bounds_of, from_lists, owners, portions, split_words, to_binary
 from rollbook.llm.corpus import texts
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 TASK_BYTES = 256 << 20
 CACHED_WORDS = 1_000_000
 
@@ -97,14 +98,23 @@ class _WordCache:
     def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds among them."""
         words, word_bounds = split_words(batch)
-        numbered = pa.concat_arrays([self.words, words.cast(pa.string())]).dictionary_encode()
-        numbers, unknown = numbered.indices[len(self.words) :], numbered.dictionary[len(self.words) :]
-        calls = (unknown[start : start + _WORDS_PER_CALL] for start in range(0, len(unknown), _WORDS_PER_CALL))
-        known = pa.concat_arrays([self.ids, *map(self._encode_words, calls)])
-        self.words, self.ids = numbered.dictionary[:CACHED_WORDS], known[:CACHED_WORDS]
-        ids, bounds = from_lists(known.take(numbers))
+        words = words.cast(pa.string()).dictionary_encode()
+        ids, bounds = from_lists(self._ids_of(words.dictionary).take(words.indices))
         return ids, bounds[word_bounds]
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        # The cached words are looked up among the batch's, which needs the smaller hash table.
+        places = pc.index_in(self.words, value_set=distinct)
+        cached, cached_ids = places.drop_null().to_numpy(), self.ids.filter(places.is_valid())
+        unknown = np.delete(np.arange(len(distinct)), cached)
+        words = distinct.take(unknown)
+        calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([cached_ids, *map(self._encode_words, calls)])
+        if room := CACHED_WORDS - len(self.words):
+            self.words = pa.concat_arrays([self.words, words[:room]])
+            self.ids = pa.concat_arrays([self.ids, ids[len(cached) :][:room]])
+        return ids.take(np.argsort(np.concatenate([cached, unknown])))
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """In one call, with a separating word after each. If that word's id is ambiguous, one by one."""
         ids = _encode(self.tokenizer, f" {self._SEPARATOR} ".join([*words.to_pylist(), ""]))
