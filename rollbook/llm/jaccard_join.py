@@ -8,6 +8,10 @@ Equal sets are joined as one. Each prefix shingle belongs to the group of its fi
 *leader*, so near copies meet in a few groups rather than once per shingle. A large group is cut
 into parts, and each two parts make a tile of bounded size, which :mod:`set_skipping` joins. A pair
 counts only in the group of its first common shingle. Tiles report sums and roots, never pairs.
+
+Counting links takes every tile, and their number grows with the square of a group of near copies.
+Components alone take far fewer. Each part is first joined with its two neighbours, which connects
+the bulk of such a group, and then only the sets outside that bulk are joined with all others.
 """
 
 from __future__ import annotations
@@ -36,6 +40,7 @@ from rollbook.llm.corpus import lookup, measure, settle, texts
 from rollbook.llm.link_classes import LINK_SUMMARY, with_classes
 from rollbook.llm.set_skipping import Tile, similar_sets
 from rollbook.llm.shared_keys import BATCH_BYTES, KEY_BITS, shared_keys
+from rollbook.operators.components import connected_components
 
 SETS_PER_PART = 1_024
 TOKENS_PER_SET = 256
@@ -43,9 +48,17 @@ TOKENS_PER_SET = 256
 
 _BYTES_PER_WORD = 5
 
+# With which parts of its group a set is joined. Parts of connected sets come last and are not joined with each other.
+_NEIGHBOURS = "array_distinct(transform(array(-1, 0, 1), step -> pmod(part + step, open_parts)))"
+_ALL_PARTNERS = "sequence(0, open_parts + if(connected, 0, connected_parts) - 1)"
+
 
 def jaccard_join(
-    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, sets_per_part: int = SETS_PER_PART
+    docs: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    count_links: bool = True,
+    sets_per_part: int = SETS_PER_PART,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
@@ -54,9 +67,9 @@ def jaccard_join(
     56-bit hashes, and similarities as exact fractions, so a tie with the threshold links.
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links reach,
-    its own included) and ``n_links`` (the other rows that it is linked to directly). Texts count whole,
-    however long. Repeated rows are linked copies. A row without an id links like any other but names
-    no component. Other columns are ignored, and no rows give no rows.
+    its own included) and, with ``count_links``, ``n_links`` (the other rows that it is linked to directly).
+    Texts count whole, however long. Repeated rows are linked copies. A row without an id links like
+    any other but names no component. Other columns are ignored, and no rows give no rows.
     """
     ratio = Fraction(threshold).limit_denominator(10_000)
     if not 0 < ratio <= 1 or shingle_words < 1:
@@ -70,14 +83,12 @@ def jaccard_join(
     distinct = distinct.select("node", "copies", "n_shingles", "keys", "figures").mapInArrow(
         _rarest_first, "node bigint, copies bigint, n_shingles bigint, tokens array<bigint>"
     )
-    tiles = _deal_into_tiles(settle(distinct), ratio, sets_per_part).groupBy("leader", "low", "high")
-    summaries = tiles.applyInArrow(lambda tile: _join_tile(ratio, tile), LINK_SUMMARY)
+    summaries = _find_links(settle(distinct), ratio, count_links, sets_per_part)
 
-    linked = with_classes(members, summaries, "doc_id")
-    alone = sets.where("digest IS NULL")
-    return linked.selectExpr("doc_id", "n_shingles", "component_id", "n_links + copies - 1 AS n_links").unionByName(
-        alone.selectExpr("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links")
-    )
+    linked = with_classes(members, summaries, "doc_id").withColumn("n_links", F.expr("n_links + copies - 1"))
+    alone = sets.where("digest IS NULL").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
+    columns = ["doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else [])]
+    return linked.select(columns).union(alone.select(columns))
 
 
 def shingle_sets(words_per_shingle: int, batch: pa.Array) -> list[np.ndarray]:
@@ -128,8 +139,25 @@ def _rarest_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield sets.drop_columns(["keys", "figures"]).append_column("tokens", pa.ListArray.from_arrays(bounds, tokens))
 
 
-def _deal_into_tiles(sets: DataFrame, ratio: Fraction, sets_per_part: int) -> DataFrame:
-    """Copy each set to the tiles of its groups, with the places of the tokens that are ``owned`` there."""
+def _find_links(sets: DataFrame, ratio: Fraction, every_link: bool, sets_per_part: int) -> DataFrame:
+    """Summaries of every link between the ``sets``, or of enough links to connect the same components."""
+
+    def join(roles: DataFrame, partners: str) -> DataFrame:
+        copies = roles.join(sets, "node").withColumn("other", F.explode(F.expr(partners)))
+        tile = ["least(part, other) AS low", "greatest(part, other) AS high", "int(sign(part - other)) AS side"]
+        tiles = copies.selectExpr("leader", *tile, "node", "copies", "n_shingles", "tokens", "owned")
+        return tiles.groupBy("leader", "low", "high").applyInArrow(lambda tile: _join_tile(ratio, tile), LINK_SUMMARY)
+
+    roles = _cut_into_parts(_roles(sets, ratio).withColumn("connected", F.lit(False)), sets_per_part)
+    in_large_groups = roles.where(f"open_parts > size({_NEIGHBOURS})")
+    if every_link or in_large_groups.isEmpty():
+        return join(roles, _ALL_PARTNERS)
+    nearby = settle(join(roles, _NEIGHBOURS))
+    return nearby.union(join(_cut_into_parts(_mark_connected(in_large_groups, nearby), sets_per_part), _ALL_PARTNERS))
+
+
+def _roles(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """One row per set and group, with the places of the set's tokens that are ``owned`` by the group's ``leader``."""
     listed = sets.select("node", "n_shingles", F.size("tokens").alias("listed"), F.posexplode("tokens"))
     remaining = F.col("listed") - F.col("pos")
     prefixes = listed.where(_at_least(remaining, ratio)).withColumnRenamed("col", "token")
@@ -140,17 +168,31 @@ def _deal_into_tiles(sets: DataFrame, ratio: Fraction, sets_per_part: int) -> Da
         .where("can_link")
     )
     roles = lookup(prefixes, leaders, "token", "inner").groupBy("node", "listed", "leader")
-    roles = settle(roles.agg(F.collect_list("pos").alias("owned")))
-
-    room = F.ceil(F.sum(F.ceil(F.col("listed") / TOKENS_PER_SET)) / sets_per_part)
-    groups = roles.groupBy("leader").agg(F.least(room, F.count("*")).alias("parts"))
-    copies = (
-        lookup(roles, groups, "leader", "inner")
-        .join(sets, "node")
-        .selectExpr("*", "pmod(xxhash64(node), parts) AS part", "explode(sequence(0, parts - 1)) AS other")
+    return settle(roles.agg(F.collect_list("pos").alias("owned")))
+
+
+def _cut_into_parts(roles: DataFrame, sets_per_part: int) -> DataFrame:
+    """Add each set's ``part`` of its group. Groups whose sets are all ``connected`` already are left out."""
+
+    def parts(chosen: Column) -> Column:
+        room = F.sum(F.ceil(F.col("listed") / TOKENS_PER_SET) * chosen.cast("int"))
+        return F.least(F.ceil(room / sets_per_part), F.count_if(chosen))
+
+    connected = F.col("connected")
+    groups = roles.groupBy("leader").agg(
+        parts(~connected).alias("open_parts"), parts(connected).alias("connected_parts")
     )
-    tile = ["leader", "least(part, other) AS low", "greatest(part, other) AS high", "int(sign(part - other)) AS side"]
-    return copies.selectExpr(*tile, "node", "copies", "n_shingles", "tokens", "owned")
+    part = "if(connected, open_parts + pmod(xxhash64(node), connected_parts), pmod(xxhash64(node), open_parts))"
+    return lookup(roles, groups.where("open_parts > 0"), "leader", "inner").withColumn("part", F.expr(part))
+
+
+def _mark_connected(roles: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Mark as ``connected`` the sets in the component that so far holds most of their group."""
+    components = connected_components(summaries.selectExpr("node AS a", "root AS b"))
+    labelled = settle(roles.select("node", "listed", "leader", "owned").join(components, "node", "left"))
+    sizes = labelled.dropna().groupBy("leader", "component").count()
+    bulks = sizes.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("bulk"))
+    return settle(lookup(labelled, bulks, "leader").withColumn("connected", F.expr("(component = bulk) IS TRUE")))
 
 
 def _join_tile(ratio: Fraction, sets: pa.Table) -> pa.Table:

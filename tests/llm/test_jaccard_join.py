@@ -2,6 +2,7 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -57,13 +58,15 @@ def test_odd_rows_ties_and_very_long_texts(spark):
     assert_rows(jaccard_join(documents(spark, rows)), jaccard_classes(rows))
 
 
-def test_hot_groups_are_tiled_and_every_link_counts_once(spark):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_hot_groups_are_tiled_without_losing_a_link_or_counting_one_twice(spark, count_links):
     base, boilerplate, draw = prose(2, 120), prose(3, 40), random.Random(1)
     texts = [edited(base, n, draw.randint(0, 4)) for n in range(150)] + [base] * 100
     texts += [f"{boilerplate} {prose(n, draw.randint(0, 14))}" for n in range(80)]
     chain = prose(4, 400).split(" ")
     rows = numbered([*texts, *(" ".join(chain[start : start + 80]) for start in range(0, 320, 8))])
-    assert_rows(jaccard_join(documents(spark, rows), sets_per_part=32), jaccard_classes(rows))
+    result = jaccard_join(documents(spark, rows), count_links=count_links, sets_per_part=12)
+    assert_rows(result, [row if count_links else row[:-1] for row in jaccard_classes(rows)])
 
 
 def test_other_thresholds_and_shingle_sizes(spark):
