@@ -111,7 +111,8 @@ def _pair_cells(located: DataFrame, centres: Centres, threshold: float, cell_vec
     def build(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         region, cell = (part.as_py() for part in key)
         radius = next(radius for other, radius, _ in regions if other == region)
-        partners = [cell for other, more, _ in regions if may_link(region, other, radius + more) for cell in cells_of[other]]
+        near = [other for other, other_radius, _ in regions if may_link(region, other, radius + other_radius)]
+        partners = [partner for other in near for partner in cells_of[other]]
         members = members.sort_by("node")
         ((_, vectors),) = _by_length(members["vector"])
         tree = CoverTree.build(members["node"].to_numpy(), vectors)

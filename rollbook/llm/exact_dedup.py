@@ -41,7 +41,7 @@ def exact_duplicates(docs: DataFrame, ignore: str = f"[{WHITE_SPACE}]", block_ch
     """
     docs = texts(docs)
     size = measure(docs)
-    compared = docs.select("doc_id", F.length("text").alias("chars"), F.regexp_replace("text", ignore, "").alias("text"))
+    compared = docs.withColumns({"chars": F.length("text"), "text": F.regexp_replace("text", ignore, "")})
     spread = Spread.of(compared, keys=["text"], row_count=size.rows)
     salted = spread.salt(compared, "text").withColumns(
         {"text_sha256": F.sha2("text", 256), "hot_text": F.when(F.col(SALT) > 0, F.col("text")), "copies": F.lit(1)}

@@ -73,7 +73,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return secret_scan.find_secrets(docs, model).select(
         "doc_id",
@@ -84,7 +85,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot. Shards get equally many rows, and equal texts stay together as far as they fit."""
+    """Each document's shard and slot. Shards get equally many rows, and equal texts stay together if they fit."""
     rows = texts(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         (F.octet_length("text").cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),

@@ -126,7 +126,7 @@ def _apportion(sources: DataFrame, block_words: int) -> DataFrame:
     most = F.floor(F.col("target") * ((house + count / 2) / (words or 1))) + 1
     last = F.least(most, F.ceil(F.col("cap") / block_words)) - 1
     # Claims unfold in two steps, so that no task makes all those of a large source.
-    batches = sources.withColumn("last", last).withColumn("first", F.expr(f"explode(sequence(0, last, {_CLAIMS_PER_ROW}))"))
+    batches = sources.withColumn("last", last).selectExpr("*", f"explode(sequence(0, last, {_CLAIMS_PER_ROW})) first")
     tasks = max(sources.sparkSession.sparkContext.defaultParallelism, house // _CLAIMS_PER_ROW**2)
     claims = settle(batches.repartition(tasks)).withColumn(
         "claim", F.expr(f"explode(sequence(first, least(last, first + {_CLAIMS_PER_ROW - 1})))")

@@ -106,7 +106,7 @@ class _Stock:
         return taken
 
     def best_pair(self, above: int, within: int) -> tuple[int, ...]:
-        """The two lengths with the highest sum in these limits, if any; of several, the most even, to spare short ones."""
+        """The two lengths with the highest sum in these limits, if any. Ties go to the most even pair."""
         present = np.flatnonzero(self.counts[:within])
         shorter = present[: np.searchsorted(present, within // 2, "right")][::-1]
         longer = present[np.searchsorted(present, within - shorter, "right") - 1]

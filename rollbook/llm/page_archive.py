@@ -35,8 +35,8 @@ def archive_pages(pages: DataFrame, path: str, smallest_revisit: int = SMALLEST_
     is_revisit = F.coalesce(F.col("page_id") > F.col("original"), F.lit(False))
     headers = {
         "WARC-Profile": F.when(is_revisit, IDENTICAL_PAYLOAD),
-        "Page-ID": F.col("page_id"),
-        "Refers-To-Page-ID": F.when(is_revisit, F.col("original")),
+        "Page-ID": F.col("page_id").cast("string"),
+        "Refers-To-Page-ID": F.when(is_revisit, F.col("original").cast("string")),
     }
     records = lookup(pages, originals, "digest").select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
@@ -45,7 +45,7 @@ def archive_pages(pages: DataFrame, path: str, smallest_revisit: int = SMALLEST_
         F.when(is_revisit, _record_id("original")).alias("refers_to"),
         F.concat(F.lit("sha256:"), "digest").alias("payload_digest"),
         F.lit("application/http; msgtype=response").alias("content_type"),
-        F.map_from_arrays(F.lit(list(headers)), F.array(*(value.cast("string") for value in headers.values()))).alias("headers"),
+        F.map_from_arrays(F.lit(list(headers)), F.array(*headers.values())).alias("headers"),
         F.concat(F.lit(_HTTP_HEAD), F.length("payload")).alias("http_head"),
         F.when(~is_revisit, F.col("payload")).alias("payload"),
     )

@@ -44,8 +44,8 @@ class QualityModel:
     @classmethod
     def untrained(cls, seed: int = 0) -> QualityModel:
         """A model that scores every text 0.5."""
-        output = np.random.default_rng(seed).normal(0, DIMENSIONS**-0.5, (DIMENSIONS, _CLASSES))
-        return cls(np.zeros((BUCKETS, DIMENSIONS), np.float32), output.astype(np.float32), np.zeros(_CLASSES, np.float32))
+        output = np.random.default_rng(seed).normal(0, DIMENSIONS**-0.5, (DIMENSIONS, _CLASSES)).astype(np.float32)
+        return cls(np.zeros((BUCKETS, DIMENSIONS), np.float32), output, np.zeros(_CLASSES, np.float32))
 
     def to_bytes(self) -> bytes:
         buffer = io.BytesIO()

@@ -90,7 +90,7 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
-    """Write ``docs`` to a new Parquet folder per shard, in the order of the slots that ``placement`` gives their ids."""
+    """Write ``docs`` to a new Parquet folder per shard, in the order of their ids' slots in ``placement``."""
     placed = docs.drop("shard", "slot").dropDuplicates(["doc_id"]).join(placement["doc_id", "shard", "slot"], "doc_id")
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 

@@ -100,7 +100,7 @@ def encode_record(columns: Mapping[str, Any]) -> bytes:
         block = columns["http_head"].encode() + 2 * _LINE_END + block
     date = columns["date"].astimezone(timezone.utc).isoformat().replace("+00:00", "Z")
     known = {**columns, "date": date, "content_length": len(block)}
-    fields = [*((name, known.get(column)) for column, name in FIELDS.items()), *dict(columns.get("headers") or ()).items()]
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields if value is not None)]
+    fields = {**{name: known.get(column) for column, name in FIELDS.items()}, **dict(columns.get("headers") or ())}
+    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
     head = _LINE_END.join(_LINE_BREAKS.sub(lambda found: quote(found[0]), line).encode() for line in lines)
     return head + 2 * _LINE_END + block + 2 * _LINE_END

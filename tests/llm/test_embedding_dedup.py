@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rollbook.llm import cover_tree, jobs
-from rollbook.llm.cover_tree import SLACK, CoverTree, close_spans, unit_vectors
+from rollbook.llm import jobs
+from rollbook.llm.cover_tree import SLACK, CoverTree, Level, close_spans, unit_vectors
 from rollbook.llm.embedding_dedup import embedding_duplicates
 from tests.llm.brute_force import cosine_classes
 from tests.llm.samples import columns, numbered, with_clashing_columns
@@ -28,7 +28,8 @@ def clusters(seed, count, dimensions):
 @pytest.mark.parametrize("dimensions", [2, 5, 64])
 @pytest.mark.parametrize("threshold", [0.0, 0.9, 0.999])
 def test_the_traversal_reports_exactly_the_close_pairs_once(dimensions, threshold):
-    left, right = (CoverTree.build(np.arange(len(part)), part) for part in np.split(clusters(1, 700, dimensions), [400]))
+    parts = np.split(clusters(1, 700, dimensions), [400])
+    left, right = (CoverTree.build(np.arange(len(part)), part) for part in parts)
     reported = np.zeros((400, 300), int)
     for spans, partners in close_spans(left, right, threshold):
         for span, partner in zip(spans.T, partners.T):
@@ -46,8 +47,8 @@ def test_levels_are_nested_and_their_radii_halve():
 
 
 def test_far_and_close_subtrees_are_never_opened(monkeypatch):
-    visited, centres = [], cover_tree.Level.centres
-    monkeypatch.setattr(cover_tree.Level, "centres", lambda self, nodes: visited.append(len(nodes)) or centres(self, nodes))
+    visited, centres = [], Level.centres
+    monkeypatch.setattr(Level, "centres", lambda self, nodes: visited.append(len(nodes)) or centres(self, nodes))
     vectors = np.eye(10)[np.arange(2_000) % 10] + np.random.default_rng(3).normal(0, 0.01, (2_000, 10))
     tree = CoverTree.build(np.arange(2_000), vectors)
     assert sum(spans.shape[1] for spans, _ in close_spans(tree, tree, 0.9)) == 10
@@ -66,12 +67,14 @@ def test_many_cells_a_hot_vector_and_several_lengths(spark):
 
 def test_odd_vectors_and_a_tie_with_the_threshold(spark):
     unusable = [None, [], [0.0] * 4, [1.0, None, 0.0, 0.0], [math.nan, 1.0, 0.0, 0.0], [-math.inf, 0.0, 0.0, 0.0]]
-    rows = list(enumerate([[1.0, 0.0, 0.0, 0.0], [9.0, 3.0, 3.0, 1.0], [1.0, 0.0], [0.0, 0.0, 0.0, 5.0], *unusable * 2]))
+    usable = [[1.0, 0.0, 0.0, 0.0], [9.0, 3.0, 3.0, 1.0], [1.0, 0.0], [0.0, 0.0, 0.0, 5.0]]
+    rows = list(enumerate(usable + unusable * 2))
     rows += [rows[3], (None, [3.0, 0.0]), (None, None), (50, [0.5] * 5_000)]
     expected = cosine_classes(rows)
     assert expected[1] == (1, 1, 0, False)
     extremes = [(60, [1e300, 1e300, 0.0]), (61, [1e-300, 1e-300, 0.0])]
-    assert_rows(embedding_duplicates(embeddings(spark, rows + extremes)), [*expected, (60, 1, 60, True), (61, 1, 60, False)])
+    result = embedding_duplicates(embeddings(spark, rows + extremes))
+    assert_rows(result, [*expected, (60, 1, 60, True), (61, 1, 60, False)])
 
 
 def test_no_rows(spark):

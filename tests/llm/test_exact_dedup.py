@@ -20,7 +20,8 @@ def assert_grouped_by_text(result, rows):
         expected += [(doc_id, ids[0], len(ids), rank == 0, digest) for rank, doc_id in enumerate(ids)]
     result = result.toArrow()
     assert_rows(result.drop_columns("identity"), expected)
-    assert len(set(tuples(result.select(["identity", "text_sha256"])))) == len(result["identity"].unique()) == len(groups)
+    identities = set(tuples(result.select(["identity", "text_sha256"])))
+    assert len(identities) == len(dict(identities)) == len(groups)
 
 
 def test_the_job_matches_sql(spark, supplied, corpus_sql):

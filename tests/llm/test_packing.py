@@ -60,7 +60,8 @@ def test_pieces_of_odd_and_very_long_texts(spark, monkeypatch, name, by_word):
     tricky = ["it 's it's ~ a~ ~~", "e ́é ΟΔΟΣ Σ İ", "a\xa0b c\x1cd\x85", "x<|endoftext|> <|endoftext|>y"]
     rows = numbered([*ODD_TEXTS, *tricky, "a " * 15, "a " * 16, prose(1, 30_000)])
     rows += [rows[3], (None, "no id")]
-    assert_rows(token_pieces(documents(spark, rows), tokenizer_file(name), 16, 0, by_word), cut_directly(rows, name, 16))
+    pieces = token_pieces(documents(spark, rows), tokenizer_file(name), 16, 0, by_word)
+    assert_rows(pieces, cut_directly(rows, name, 16))
 
 
 def test_several_pools_give_distinct_sequences_that_hold_the_ids(spark):

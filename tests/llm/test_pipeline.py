@@ -27,7 +27,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, monkeyp
     # Deliberately spoilt texts, made up for the test.
     junk = [text.upper().replace(" ", "!! ") for text in clean[:40]]
     copies = [text + "\n" for text in clean[:10]] + [edited(text, 1, 1) for text in clean[5:20]]
-    rows = [(n, text, None, ("a", "b", "c", None)[n % 4], None) for n, text in enumerate(clean + junk + copies + ODD_TEXTS)]
+    sources = ("a", "b", "c", None)
+    rows = [(n, text, None, sources[n % 4], None) for n, text in enumerate(clean + junk + copies + ODD_TEXTS)]
     labels = [(n, int(n < len(clean))) for n in range(0, len(clean + junk), 2)]
     *filtered, packed = run_on(spark, tmp_path, [*rows, rows[50], (None, prose(-2, 80), None, "a", None)], labels)
     accepted, distinct, dissimilar, mixed = (columns(stage, "doc_id", "text", "source") for stage in filtered)
@@ -43,7 +44,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, monkeyp
     for source, target in source_targets(sizes).items():
         assert abs(taken[source] - target) <= 128 + max(len(words(row[1])) for row in dissimilar if row[2] == source)
 
-    assert Counter(doc_id for doc_id, piece in columns(packed, "doc_id", "piece") if not piece) == Counter(row[0] for row in mixed)
+    first_pieces = [doc_id for doc_id, piece in columns(packed, "doc_id", "piece") if piece == 0]
+    assert sorted(first_pieces) == sorted(doc_id for doc_id, *_ in mixed)
     assert max(sequence_loads(columns(packed, "sequence_id", "offset", "length"))) <= 2_048
 
 

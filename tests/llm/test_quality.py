@@ -34,11 +34,13 @@ def test_training_and_scoring_see_the_same_features():
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, supplied, table):
-    scores, label_of = jobs.quality_scores(spark, supplied.path).collect(), dict(columns(table("labels"), "doc_id", "quality"))
+    scores = jobs.quality_scores(spark, supplied.path).collect()
+    label_of = dict(columns(table("labels"), "doc_id", "quality"))
     assert sorted(row.doc_id for row in scores) == sorted(table("documents")["doc_id"].to_pylist())
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.5) for row in scores)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scores if row.held_out and label_of.get(row.doc_id) == label]) > 0.95
+        hits = [row.predicted == label for row in scores if row.held_out and label_of.get(row.doc_id) == label]
+        assert np.mean(hits) > 0.95
 
 
 def test_held_out_labels_and_the_order_of_rows_do_not_change_the_model(spark, short_training):
@@ -50,7 +52,8 @@ def test_held_out_labels_and_the_order_of_rows_do_not_change_the_model(spark, sh
 
 
 def test_odd_rows_and_labels(spark, short_training):
-    odd = [*numbered([*ODD_TEXTS, prose(1, 300_000), prose(2, 50) + EXAMPLES[0][1] * 500]), (None, "no id"), EXAMPLES[1]]
+    odd = numbered([*ODD_TEXTS, prose(1, 300_000), prose(2, 50) + EXAMPLES[0][1] * 500])
+    odd += [(None, "no id"), EXAMPLES[1]]
     labels = [*LABELS, LABELS[1], (170, None), (171, 7), (None, 1), (-5, 0), (odd[0][0], 1)]
     docs = documents(spark, EXAMPLES + odd)
     model = train_quality_model(docs, frame(spark, labels, "doc_id bigint, label int"), max_examples=150)

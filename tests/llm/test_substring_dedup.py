@@ -25,7 +25,8 @@ def test_suffix_array_and_common_prefixes_equal_sorting(data):
 
 
 def assert_removes_repeats(spark, rows, window=100, **settings):
-    expected, result = without_repeats(rows, window), remove_repeats(documents(spark, rows), window, **settings).collect()
+    expected = without_repeats(rows, window)
+    result = remove_repeats(documents(spark, rows), window, **settings).collect()
     assert len(result) == len(rows)
     for row in result:
         assert (row.n_bytes, [tuple(span) for span in row.spans], row.kept) == expected[row.doc_id]

@@ -17,7 +17,8 @@ TYPE_AND_PAYLOAD = StructType().add("record_type", StringType()).add("payload",
 FOREIGN_RECORDS = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Date: never\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n",
     b"WARC/1.0\r\nwarc-type:response\r\nWARC-Date: 2024-03-10T07:30:00Z\r\nNote: one\r\n two\r\nNote: three\r\n"
-    b"Content-Type: application/http\r\nContent-Length: 33\r\n\r\nHTTP/1.1 200 OK\r\n\r\nWARC/1.0\r\n\r\n\xff\x00\r\n\r\n",
+    b"Content-Type: application/http\r\nContent-Length: 33\r\n\r\n"
+    b"HTTP/1.1 200 OK\r\n\r\nWARC/1.0\r\n\r\n\xff\x00\r\n\r\n",
 ]
 
 
@@ -51,10 +52,8 @@ def test_odd_hot_and_very_long_pages_survive_the_round_trip(spark, tmp_path):
 
 @pytest.mark.parametrize("compress", [True, False])
 def test_files_are_split_and_pushed_filters_equal_those_of_spark(spark, tmp_path, compress):
-    rows = [
-        (("request", "response", "metadata")[n % 3], f"site/{n}" if n % 5 else None, utc(2024, 1, 1, n % 24), prose(n, n))
-        for n in range(90)
-    ]
+    types = ("request", "response", "metadata")
+    rows = [(types[n % 3], f"site/{n}" if n % 5 else None, utc(2024, 1, 1, n % 24), prose(n, n)) for n in range(90)]
     records = frame(spark, rows, "record_type string, target_uri string, date timestamp, payload string")
     write_warc(records.coalesce(2), str(tmp_path), compress)
     records = records.selectExpr("*", "bigint(octet_length(payload)) AS content_length")
@@ -90,7 +89,8 @@ def test_only_the_blocks_of_wanted_records_are_read(tmp_path, monkeypatch):
     read, read_block = [], warc_format.Record.read_block
     monkeypatch.setattr(warc_format.Record, "read_block", lambda record: read.append(record) or read_block(record))
     (tmp_path / "crawl.warc").write_bytes(b"".join(FOREIGN_RECORDS * 5))
-    assert len(read_directly(tmp_path / "crawl.warc", datasource.EqualTo(("record_type",), "warcinfo"))) == len(read) == 5
+    wanted = read_directly(tmp_path / "crawl.warc", datasource.EqualTo(("record_type",), "warcinfo"))
+    assert len(wanted) == len(read) == 5
 
 
 @pytest.mark.parametrize("length", [20, -8])
