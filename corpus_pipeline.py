@@ -34,7 +34,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents that similar shingles connect, keep the one with the lowest id."""
-    return keep_documents(docs, jaccard_join(docs).where("doc_id = component_id"))
+    return keep_documents(docs, jaccard_join(docs, count_links=False).where("doc_id = component_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
