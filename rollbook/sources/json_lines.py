@@ -4,12 +4,18 @@
 string in a line is first marked with a leading letter that no other JSON value starts with. The
 line is then parsed inside an array, followed by an object with an unmarked name. Only a line that
 is exactly one object lets the parser reach that object, and no line can imitate it.
+
+Spark's parser also refuses very long numbers, names and strings, and very deep nesting. Long lines
+that it refuses are therefore judged again by a reader without limits.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +24,28 @@ ABSENT, NULL, STRING, OTHER = "absent", "null", "string", "other"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\(?s:.))*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_LOWEST_PARSER_LIMIT = 1_000
+
+_TOKEN = re.compile(
+    r'(?P<string>"[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*)*")'
+    r"|(?P<scalar>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)"
+    r"|[^ \t\r\n]"
+)
+_VALUE = ("string", "scalar", "{", "[")
+# What may come next, by the innermost open bracket and what came last.
+_GRAMMAR = {
+    ("", "start"): ("{",),
+    ("", "value"): (),
+    ("{", "{"): ("name", "}"),
+    ("{", "name"): (":",),
+    ("{", ":"): _VALUE,
+    ("{", "value"): (",", "}"),
+    ("{", ","): ("name",),
+    ("[", "["): (*_VALUE, "]"),
+    ("[", "value"): (",", "]"),
+    ("[", ","): _VALUE,
+}
+
 _HOUR, _MINUTE = r"(?:[01]\d|2[0-3])", r"[0-5]\d"
 _INSTANT = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT{_HOUR}:{_MINUTE}:{_MINUTE}(?:\.\d{{1,6}})?(?:Z|[+-]{_HOUR}:{_MINUTE})\z"
 
@@ -31,9 +59,43 @@ def parse_json_lines(lines: DataFrame, members: Sequence[str], line: str = "line
     # A one-element explode keeps Catalyst from copying the parser into every expression that uses it.
     parsed = lines.withColumn("_objects", F.explode(F.array(F.from_json(marked, "array<map<string,string>>", _STRICT))))
     well_formed = F.expr("array_size(_objects) = 2 AND get(_objects, 0) IS NOT NULL AND get(_objects, 1)['end'] = '0'")
-    content = F.get("_objects", 0)
-    found = {member: _member(content, f"s{member}") for member in members}
-    return parsed.withColumns({"malformed": ~well_formed.eqNullSafe(True), **found}).drop("_objects")
+    accepted = F.when(well_formed, F.get("_objects", 0))
+    doubtful = F.when(accepted.isNull() & (F.octet_length(line) > _LOWEST_PARSER_LIMIT), F.col(line))
+    judged = parsed.withColumn("_content", F.coalesce(accepted, _read_without_limits(doubtful, members)))
+    found = {member: _member(F.col("_content"), f"s{member}") for member in members}
+    return judged.withColumns({"malformed": F.isnull("_content"), **found}).drop("_objects", "_content")
+
+
+def _read_without_limits(lines: Column, members: Sequence[str]) -> Column:
+    """The wanted members of each line, marked as in :func:`parse_json_lines`; null unless it is one JSON object."""
+
+    def marked(token: str) -> str | None:
+        if token.startswith('"'):
+            return "s" + json.loads(token).encode(errors="replace").decode()
+        return None if token == "null" else token
+
+    def read(line: str) -> dict[str, str | None] | None:
+        brackets, last, name, found = [""], "start", None, {}
+        for token in _TOKEN.finditer(line):
+            allowed, kind = _GRAMMAR[brackets[-1], last], token.lastgroup or token[0]
+            if kind == "string" and "name" in allowed:
+                kind, name = "name", json.loads(token[0])
+            if kind not in allowed:
+                return None
+            if last == ":" and len(brackets) == 2 and name in members:
+                found[f"s{name}"] = marked(token[0])
+            if kind in ("{", "["):
+                brackets.append(kind)
+            elif kind in ("}", "]"):
+                brackets.pop()
+            last = "value" if kind in ("string", "scalar", "}", "]") else kind
+        return found if (brackets, last) == ([""], "value") else None
+
+    @F.arrow_udf("map<string, string>")
+    def read_lines(batch: pa.Array) -> pa.Array:
+        return pa.array([line and read(line) for line in batch.to_pylist()], pa.map_(pa.string(), pa.string()))
+
+    return read_lines(lines)
 
 
 def _member(content: Column, marked_name: str) -> Column:
