@@ -13,6 +13,7 @@ from rollbook.sources.tables import Location
 from rollbook.specs import ORD, USERS, TableSpec
 
 EMAIL_FILTER = "email_filter"
+DELAY_SKETCH_SIZE = 8_192
 
 
 def approx_new_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,15 +58,17 @@ def approx_hot_emails(spark: SparkSession, data_dir: str, share: float = 0.005)
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client version, the median, 90th and 99th percentile of the time that runs take to reach the log.
 
-    Each is a delay that occurred, at most 0.05% of the runs away from its exact rank.
+    Each is a delay that occurred, typically within 0.02% of the runs of its exact rank. The sketch keeps
+    64-bit integers, since the delay of a client with an unset clock has more digits than a double.
     """
     runs = read_feed(spark, data_dir, "visit_runs").where("started_at IS NOT NULL")
     delays = runs.select(ORD, "app_version", micros_between("started_at", "received_at").alias("delay"))
+    percentiles = (f"kll_sketch_get_quantile_bigint(delays, {p / 100}D) AS p{p}_micros" for p in (50, 90, 99))
     return (
         without_repeats(delays)
         .groupBy("app_version")
-        .agg(F.expr("count(*) AS runs"), F.expr("percentile_approx(delay, array(0.5, 0.9, 0.99), 2000) AS p"))
-        .selectExpr("app_version", "runs", "p[0] AS p50_micros", "p[1] AS p90_micros", "p[2] AS p99_micros")
+        .agg(F.expr("count(*) AS runs"), F.expr(f"kll_sketch_agg_bigint(delay, {DELAY_SKETCH_SIZE}) AS delays"))
+        .selectExpr("app_version", "runs", *percentiles)
     )
 
 

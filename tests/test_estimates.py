@@ -9,7 +9,7 @@ import pytest
 
 from rollbook.operators.sketches import frequent_values
 from rollbook.plans import estimates
-from tests.support import tuples
+from tests.support import tuples, utc, write_tables
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -77,6 +77,12 @@ def test_delivery_delay_quantiles(spark, data):
             assert below <= (share + 0.002) * runs + 1 and up_to >= (share - 0.002) * runs - 1
 
 
+@pytest.mark.parametrize("year", [1, 1601])
+def test_the_delays_of_an_unset_clock_keep_all_their_digits(spark, tmp_path, year):
+    runs = [(ord_, "host", "v1", utc(year, 1, 1), utc(2025, 1, 2, 3, 4, 5, 123_457 + 8 * ord_)) for ord_ in range(20)]
+    test_delivery_delay_quantiles(spark, write_tables(tmp_path, visit_runs=runs))
+
+
 def test_the_email_screen_misses_no_stored_email_and_its_summary_is_small(spark, data, home):
     offered = {offer.email[:120] for offer in data.rows("user_offers") if offer.email is not None}
     stored = {user.email for user in data.rows("stored_users")}
