@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.spread import REMAINDER_SHARE, ROWS_PER_TASK, Spread
+from rollbook.operators.spread import Spread, remainder_rows
 from rollbook.session import materialize, materialize_counting
 
 
@@ -37,7 +37,7 @@ def linked_groups(rows: DataFrame, key: str, links: Sequence[str]) -> DataFrame:
     return sized.select(key, F.col("lowest").alias("group"), "group_size")
 
 
-def connected_components(edges: DataFrame, remainder: float = ROWS_PER_TASK * REMAINDER_SHARE) -> DataFrame:
+def connected_components(edges: DataFrame, remainder: float | None = None) -> DataFrame:
     """Label the nodes of the undirected ``edges`` (bigint ``a``, ``b``) as (``node``, ``component``).
 
     A component's label is one of its nodes. Nodes that are linked to no other node are left out.
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame, remainder: float = ROWS_PER_TASK * RE
     nodes per pass even on a long path, so the number of passes is logarithmic (Bögeholz, Brand and
     Todor, "In-database connected component analysis", ICDE 2020).
     """
-    merges = []
+    merges, remainder = [], remainder_rows() if remainder is None else remainder
     for seed in itertools.count():
         edges, count = materialize_counting(
             edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

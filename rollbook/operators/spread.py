@@ -34,6 +34,10 @@ REMAINDER_SHARE = 0.05
 """An operator that works in passes finishes in one task once it is down to this share of one task's rows."""
 
 
+def remainder_rows(rows_per_task: int = ROWS_PER_TASK) -> float:
+    return rows_per_task * REMAINDER_SHARE
+
+
 def task_count(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to keep each one's share of ``row_count`` small, and to use every core that has enough to do."""
     busy_cores = min(spark.sparkContext.defaultParallelism, row_count // SMALLEST_TASK_ROWS)

@@ -2,30 +2,32 @@
 
 A turn's fate can hang on a chain of earlier ones, so this works in passes over the contested keys.
 In every pass, a turn that is first in line for all of its keys wins, its rivals lose, and both
-leave. Real feeds shrink about tenfold that way. Long chains do not, so after a slow pass, groups of
-claims that depend on nothing outside them and that fit into a task are also replayed in order.
+leave. Real feeds shrink about tenfold that way. Long chains do not, so after a slow pass the rest is
+replayed in order: independent groups side by side, and those too large for a task range by range.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.literals import array_literal
 from rollbook.operators.components import connected_components
-from rollbook.operators.spread import REMAINDER_SHARE, ROWS_PER_TASK, Spread
-from rollbook.session import materialize, materialize_counting
+from rollbook.operators.spread import ROWS_PER_TASK, Spread, remainder_rows, with_bounds_reached
+from rollbook.session import materialize, materialize_counting, new_folder
+from rollbook.sources.files import Folder
 
 TURN = "turn"
 KEY = "key"
 
 _SLOW_PASS_LEAVES = 0.75
-_CUT_SAMPLES = 200
 
 
 def losing_turns(claims: DataFrame, claim_count: int, claims_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -34,26 +36,18 @@ def losing_turns(claims: DataFrame, claim_count: int, claims_per_task: int = ROW
     ``claims`` has a row (``turn``, ``key``) for each key that a turn asks for, and is read several
     times. Turns are served in ascending order.
     """
-    claims, losers = claims.select(TURN, KEY), []
-    contested_before = contested_when_split = math.inf
+    claims, losers, contested_before = claims.select(TURN, KEY), [], math.inf
     while True:
         spread = Spread.of(claims, keys=[TURN, KEY], row_count=claim_count)
         contested, count = materialize_counting(_contested(claims, spread))
-        slow = count > _SLOW_PASS_LEAVES * contested_before
-        if count <= claims_per_task * (1 if slow else REMAINDER_SHARE):
-            losers.append(materialize(_replay(_as_one_group(contested)).where("NOT won")))
-            return reduce(DataFrame.union, losers).select(TURN)
-
-        verdicts = [contested.groupBy(TURN).agg(F.expr(f"bool_and({TURN} = first) AS won"))]
-        if slow:
-            verdicts.append(_replay(_as_one_group(_earliest(contested, claims_per_task))))
-        if slow and count < contested_when_split / 2:
-            verdicts.append(_replay(_small_components(contested, count, spread, claims_per_task)))
-            contested_when_split = count
-        winners = reduce(DataFrame.union, verdicts).where("won").select(TURN).distinct()
+        if count <= remainder_rows(claims_per_task):
+            return reduce(DataFrame.union, [*losers, materialize(_replay(_as_one_group(contested)))])
+        if count > _SLOW_PASS_LEAVES * contested_before:
+            return reduce(DataFrame.union, [*losers, _replay_chains(contested, count, spread, claims_per_task)])
 
+        winners = contested.groupBy(TURN).agg(F.expr(f"bool_and({TURN} = first) AS won")).where("won").select(TURN)
         decided = materialize(_with_rivals(winners, contested, spread))
-        losers.append(decided.where("NOT won"))
+        losers.append(decided.where("NOT won").select(TURN))
         claims, claim_count = materialize_counting(spread.lookup(contested.drop("first"), decided, TURN, "left_anti"))
         contested_before = count
 
@@ -70,38 +64,74 @@ def _with_rivals(winners: DataFrame, claims: DataFrame, spread: Spread) -> DataF
     return spread.lookup(claims, holders, KEY, "inner").selectExpr(TURN, f"{TURN} = holder AS won").distinct()
 
 
-def _earliest(claims: DataFrame, about: int) -> DataFrame:
-    """All claims of the earliest turns, about ``about`` claims in all."""
-    samples = min(_CUT_SAMPLES, about)
-    lowest = claims.select(TURN).sample(samples / about, seed=1).orderBy(TURN).take(samples)
-    return claims.where(F.col(TURN) < lowest[-1][TURN])
-
-
 def _as_one_group(few_claims: DataFrame) -> DataFrame:
     return few_claims.withColumn("group", F.lit(0))
 
 
-def _small_components(contested: DataFrame, count: int, spread: Spread, most_claims: int) -> DataFrame:
-    """The claims of each ``group`` of turns that shared keys connect, except those of groups too large for a task."""
+def _replay_chains(contested: DataFrame, count: int, spread: Spread, claims_per_task: int) -> DataFrame:
+    """The losers within each ``group`` of turns that shared keys connect."""
     labels = connected_components(contested.selectExpr(f"{TURN} AS a", "first AS b")).toDF(TURN, "group")
-    grouped = materialize(spread.lookup(contested, labels, TURN, "inner"))
-    small = grouped.groupBy("group").count().where(F.col("count") <= most_claims)
-    return Spread.of(grouped, keys=["group"], row_count=count).lookup(grouped, small, "group", "left_semi")
+    grouped = materialize(spread.lookup(contested.drop("first"), labels, TURN, "inner"))
+    by_group = Spread.of(grouped, keys=["group"], row_count=count)
+    large = materialize(grouped.groupBy("group").count().where(F.col("count") > claims_per_task))
+    losers = materialize(_replay(by_group.lookup(grouped, large, "group", "left_anti")))
+    if chained := large.agg(F.sum("count")).first()[0]:
+        chains = by_group.lookup(grouped, large, "group", "left_semi").select(TURN, KEY)
+        losers = losers.union(_sweep(chains, math.ceil(chained / claims_per_task), spread))
+    return losers
+
+
+def _sweep(claims: DataFrame, ranges: int, spread: Spread) -> DataFrame:
+    """The losers of long chains, which are sequential by nature, at a cost in proportion to their length.
+
+    The claims are stored once, by range of turn. Each step reads its range and the taken keys that
+    earlier steps have handed on to it, and hands each taken key on to the next range that wants it.
+    """
+    spark = claims.sparkSession
+    folder = Folder(spark, new_folder(spark, "claims"))
+    starts = _range_starts(claims, ranges)
+    stepped = with_bounds_reached(claims, TURN, array_literal(starts, "bigint"), len(starts), "step")
+    next_step = F.lead("step").over(Window.partitionBy(KEY).orderBy("step"))
+    stepped = stepped.join(stepped.select(KEY, "step").distinct().withColumn("next", next_step), [KEY, "step"])
+    stepped.hint("rebalance", "step").write.parquet(f"{folder.path}/claims", partitionBy="step")
+
+    def read(name: str, *columns: str) -> DataFrame:
+        empty = stepped.select(*columns).limit(0)
+        return spark.read.schema(empty.schema).parquet(f"{folder.path}/{name}") if folder.exists(name) else empty
+
+    for step in range(len(starts) + 1):
+        own = read(f"claims/step={step}", TURN, KEY, "next")
+        too_late = own.join(read(f"taken/next={step}", KEY), KEY, "left_semi")
+        blocked = too_late.select(TURN).distinct()
+        rivalries = _contested(spread.lookup(own, blocked, TURN, "left_anti"), spread)
+        blocked.union(_replay(_as_one_group(rivalries))).write.parquet(f"{folder.path}/lost/step={step}")
+
+        granted = spread.lookup(own, read(f"lost/step={step}", TURN), TURN, "left_anti")
+        taken = granted.unionByName(too_late).select(KEY, "next").dropna().distinct()
+        taken.write.parquet(f"{folder.path}/taken", mode="append", partitionBy="next")
+    return read("lost", TURN).select(TURN)
+
+
+def _range_starts(claims: DataFrame, ranges: int) -> list[int]:
+    """A turn that is larger than a range gets one of its own, in which it has no rival and needs no replay."""
+    shares = array_literal([number / ranges for number in range(1, ranges)], "double")
+    cuts = Counter(claims.agg(F.percentile_approx(TURN, shares, 100 * ranges)).first()[0])
+    return sorted({*cuts, *(turn + 1 for turn, seen in cuts.items() if seen > 1)})
 
 
 def _replay(groups: DataFrame) -> DataFrame:
-    """Serve each ``group`` of claims, which must be of bounded size, in order. Returns (``turn``, ``won``)."""
+    """Serve each ``group`` of claims, which must be of bounded size, in order. Returns the turns that lose."""
 
     def serve(group: pa.Table) -> pa.Table:
         claims = sorted(zip(group[TURN].to_pylist(), group[KEY].to_pylist()), key=itemgetter(0))
-        taken, turns, won = set(), [], []
+        taken, lost = set(), []
         for turn, own_claims in groupby(claims, key=itemgetter(0)):
             wanted = {key for _, key in own_claims}
-            turns.append(turn)
-            won.append(taken.isdisjoint(wanted))
-            if won[-1]:
+            if taken.isdisjoint(wanted):
                 taken |= wanted
-        return pa.table({TURN: pa.array(turns, pa.int64()), "won": pa.array(won, pa.bool_())})
+            else:
+                lost.append(turn)
+        return pa.table({TURN: pa.array(lost, pa.int64())})
 
     # A repartition would not do: after a join on the same key, adaptive execution may optimize it away.
-    return groups.select("group", TURN, KEY).groupBy("group").applyInArrow(serve, f"{TURN} bigint, won boolean")
+    return groups.select("group", TURN, KEY).groupBy("group").applyInArrow(serve, f"{TURN} bigint")

@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import groupby
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.operators import turns
@@ -13,6 +14,9 @@ from rollbook.operators.components import connected_components
 from rollbook.operators.history import version_history
 from rollbook.operators.spread import Spread
 from rollbook.operators.turns import losing_turns
+from rollbook.plans.identity import contact_identity_groups
+from rollbook.plans.imports import restore_users_any_conflict
+from rollbook.plans.registry import strict_user_load
 from tests import row_by_row
 from tests.support import assert_rows, frame, tuples
 
@@ -52,7 +56,41 @@ def test_interleaved_chains_are_replayed_side_by_side(spark):
     with patch.object(turns, "_with_rivals", wraps=turns._with_rivals) as passes:
         losers = losing_turns(frame(spark, claims, "turn bigint, key string"), len(claims), claims_per_task=40)
     assert_rows(losers, [(turn,) for turn in row_by_row.losing_turns(claims)])
-    assert passes.call_count == 2
+    assert passes.call_count == 1
+
+
+def test_a_chain_twice_as_long_writes_about_twice_the_rows(spark, tmp_path, monkeypatch):
+    def rows_written(links):
+        monkeypatch.setattr(turns, "new_folder", lambda *_: str(tmp_path / str(links)))
+        claims = [(turn, str(turn + step)) for turn in range(links) for step in (0, 1)]
+        with patch.object(turns, "materialize_counting", wraps=turns.materialize_counting) as checkpoints:
+            losers = losing_turns(frame(spark, claims, "turn bigint, key string"), len(claims), claims_per_task=100)
+        assert_rows(losers, [(turn,) for turn in range(1, links, 2)])
+        assert checkpoints.call_count == 3
+        return sum(pq.read_metadata(file).num_rows for file in (tmp_path / str(links)).rglob("part-*"))
+
+    assert rows_written(200) == pytest.approx(2 * rows_written(100), rel=0.05)
+
+
+def test_a_sweep_hands_keys_over_many_ranges_and_isolates_a_huge_turn(spark):
+    claims = random_claims()[::3] + [(20, f"own {key}") for key in range(250)] + [(149, "own 7"), (-60, "hot")]
+    rows = frame(spark, claims, "turn bigint, key string")
+    assert {20, 21} <= set(turns._range_starts(rows, 8))
+    losers = turns._sweep(rows, 8, Spread.of(rows, keys=["turn", "key"]))
+    assert_rows(losers, [(turn,) for turn in row_by_row.losing_turns(claims)])
+
+
+@pytest.mark.parametrize(
+    ("job", "brute_force"),
+    [
+        (strict_user_load, row_by_row.strict_verdicts),
+        (restore_users_any_conflict, row_by_row.restore_outcomes),
+        (contact_identity_groups, row_by_row.identity_groups),
+    ],
+)
+def test_jobs_need_no_finish_in_one_group(spark, awkward, monkeypatch, job, brute_force):
+    monkeypatch.setattr("rollbook.operators.spread.REMAINDER_SHARE", 0)
+    assert_rows(job(spark, awkward.path), brute_force(awkward))
 
 
 def test_components_survive_contraction(spark):
