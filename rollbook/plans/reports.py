@@ -1,4 +1,7 @@
-"""Reports and exports: whole tables as text, as HTML pages, as sorted files and as SQL."""
+"""Reports and exports: whole tables as text, as HTML pages, as sorted files and as SQL.
+
+Each run of an export writes a new folder ``version-<n>`` under the export's name.
+"""
 
 from __future__ import annotations
 
@@ -101,7 +104,7 @@ def user_listing_export(
     Returns the rows as read back, each with the position at which the files hold it.
     """
     users = read_feed(spark, data_dir, "stored_users").select(ID, *columns)
-    path = Location(spark, location).child("user_listing")
+    path = Location(spark, location).next_version("user_listing")
     write_sorted(users, path, [ID])
     listing = read_in_file_order(spark, path, users.schema)
     log.info("Listed %d users in %s.", listing.count, path)
@@ -115,7 +118,7 @@ def visit_log_text_export(spark: SparkSession, data_dir: str, location: str | No
     lines = number_rows(visits, "reversed_id").rows.select(
         F.col(POSITION).alias("line_no"), ID, visit_text(captions.VISIT_LINE).alias("line")
     )
-    return write_lines(lines, Location(spark, location).child("visit_lines"))
+    return write_lines(lines, Location(spark, location).next_version("visit_lines"))
 
 
 def contacts_aligned_dump(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -125,7 +128,7 @@ def contacts_aligned_dump(spark: SparkSession, data_dir: str, location: str | No
     contacts = Numbered(draw_ids(arrivals.rows, 0), arrivals.count)
     # The last id is the longest, so the widths can be measured without numbering the entries again.
     lines = aligned_table(contacts, CONTACTS.columns, measured=entries.withColumn(ID, F.lit(arrivals.count)))
-    return write_lines(lines, Location(spark, location).child("contact_dump"))
+    return write_lines(lines, Location(spark, location).next_version("contact_dump"))
 
 
 def notes_insert_script(
@@ -134,4 +137,4 @@ def notes_insert_script(
     """Write the notes to ``notes_script`` as ``INSERT`` statements with which a new database can start."""
     notes = chunk_rows(read_feed(spark, data_dir, "note_entries"), ORD, rows_per_statement)
     statements = insert_statements(notes, NOTES.name, ["text"])
-    return write_lines(statements, Location(spark, location).child("notes_script"), "statement_no", "statement")
+    return write_lines(statements, Location(spark, location).next_version("notes_script"), "statement_no", "statement")

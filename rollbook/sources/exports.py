@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.digests import content_digest
 from rollbook.functions.times import utc_day
-from rollbook.operators.ordering import POSITION, Numbered
+from rollbook.operators.ordering import POSITION, Numbered, number_rows
 from rollbook.operators.spread import MAX_TASKS, Spread
+from rollbook.session import materialize
 from rollbook.sources.feeds import values
 from rollbook.sources.files import Folder
 from rollbook.specs import ID, ORD
@@ -22,29 +23,40 @@ def write_lines(lines: DataFrame, path: str, order: str = "line_no", text: str =
     """Write UTF-8 text to a new folder whose files, read in name order, give the lines in ``order``.
 
     The partitions of ``lines`` must follow that order, as those of numbered rows do; no shuffle is
-    needed then. Returns ``lines``, since text with line breaks in its values cannot be read back.
+    needed then. Text with line breaks in its values cannot be read back, so the lines are computed
+    once, saved, and returned from there.
     """
-    lines.sortWithinPartitions(order).select(text).write.text(path)
+    lines = materialize(lines.sortWithinPartitions(order))
+    _file_per_partition(lines.select(text)).text(path)
     return lines
 
 
 def write_sorted(rows: DataFrame, path: str, order: Sequence[str], row_count: int | None = None) -> None:
     """Write Parquet to a new folder whose files, read in name order, give the rows in ``order``."""
     arranged = Spread.of(rows, order, row_count=row_count).arrange(rows)
-    arranged.sortWithinPartitions(*order).select(*rows.columns).write.parquet(path)
+    _file_per_partition(arranged.sortWithinPartitions(*order).select(*rows.columns)).parquet(path)
+
+
+def _file_per_partition(rows: DataFrame) -> DataFrameWriter:
+    """Ranges already bound the files' size, and the names of one task's many files would not sort in order."""
+    return rows.write.option("maxRecordsPerFile", 0)
 
 
 def read_in_file_order(spark: SparkSession, path: str, schema: StructType) -> Numbered:
-    """Read what :func:`write_sorted` wrote, with each row's ``position`` as found in the files."""
+    """Read a folder of Parquet files, with each row's ``position`` as found in the files by name.
+
+    Up to as many files as :func:`write_sorted` makes, no row is shuffled.
+    """
     rows = spark.read.schema(schema).parquet(path)
     placed = rows.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
     sizes = placed.groupBy("_file").count().orderBy("_file").take(MAX_TASKS + 1)
     if len(sizes) > MAX_TASKS:
-        raise ValueError(f"{path} has more files than a sorted export can have.")
-    starts = zip((name for name, _ in sizes), accumulate((size for _, size in sizes), initial=1))
-    first_positions = values(spark, starts, "_file string, _start bigint").drop(ORD)
-    numbered = placed.join(F.broadcast(first_positions), "_file").withColumn(POSITION, F.expr("_start + _index"))
-    return Numbered(numbered.select(POSITION, *schema.names), sum(size for _, size in sizes))
+        numbered = number_rows(placed, ["_file", "_index"])
+    else:
+        starts = zip((name for name, _ in sizes), accumulate((size for _, size in sizes), initial=1))
+        joined = placed.join(F.broadcast(values(spark, starts, "_file string, _start bigint").drop(ORD)), "_file")
+        numbered = Numbered(joined.withColumn(POSITION, F.expr("_start + _index")), sum(size for _, size in sizes))
+    return Numbered(numbered.rows.select(POSITION, *schema.names), numbered.count)
 
 
 def archive_by_day(rows: DataFrame, path: str, time: str, day: str) -> None:

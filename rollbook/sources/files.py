@@ -22,9 +22,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        return len(self._fs.globStatus(self._child(pattern)) or ())
+    def size(self) -> int:
+        """The bytes of all files below the folder, or of the file that it really is."""
+        return self._fs.getContentSummary(self._child("")).getLength()
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""

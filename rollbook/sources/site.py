@@ -15,7 +15,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordering import chunk_rows
@@ -69,13 +69,10 @@ class Site:
         if only_grew and self._published["rows"] == table.row_count:
             self._index.table.commit(progress={"edition": self._published["edition"] + 1})
             return
-        if only_grew and self.page_count > 1:
-            last_page = self.index().where(F.col("page_no") == self.page_count).first()
-            rows, pages_kept = table.read_from(last_page["first_id"]), self.page_count - 1
-        else:
-            rows, pages_kept = table.read(), 0
-        row_count = table.row_count - pages_kept * self.layout.rows_per_page
-        self._publish(rows, row_count, pages_kept, source)
+        last_page = self.index().where(F.col("page_no") == self.page_count).first() if only_grew else None
+        pages_kept = self.page_count - 1 if only_grew else 0
+        rows = table.read_from(last_page["first_id"]) if pages_kept else table.read()
+        self._publish(rows, table.row_count - pages_kept * self.layout.rows_per_page, last_page, source)
 
     def index(self) -> DataFrame:
         """One row per page, with the latest edition's ``action`` on it: 'new', 'rewritten' or 'kept'."""
@@ -88,16 +85,16 @@ class Site:
         return _read_bodies(index.withColumn("file", _file_name()), self._uri, len(self.layout.head.encode()))
 
     def _publish(
-        self, rows: DataFrame, row_count: int | None = None, pages_kept: int = 0, source: Mapping | None = None
+        self, rows: DataFrame, row_count: int | None = None, last_page: Row | None = None, source: Mapping | None = None
     ) -> None:
-        """Make a new edition in which the pages of ``rows`` follow the first ``pages_kept`` old ones."""
+        """Make a new edition in which the pages of ``rows`` start at the ``last_page`` of the old one, or else at 1."""
         layout, edition = self.layout, self._published["edition"] + 1
+        pages_kept = last_page["page_no"] - 1 if last_page else 0
         chunks = chunk_rows(rows, ID, layout.rows_per_page, row_count)
         pages = html_pages(chunks, layout).withColumns(
             {"page_no": F.col("page_no") + pages_kept, "digest": F.md5(F.concat(F.lit(layout.fingerprint), "body"))}
         )
-        before = self.index().where(f"page_no > {pages_kept}").selectExpr("page_no", "digest AS old_digest")
-        changed = pages.join(before, "page_no", "left").where("NOT digest <=> old_digest")
+        changed = self._with_old_digest(pages, last_page).where("NOT digest <=> old_digest")
         documents = changed.select(
             "page_no",
             "row_count",
@@ -113,6 +110,14 @@ class Site:
         published = {"edition": edition, "pages": layout.page_count(total), "rows": total, "source": source}
         self._index.upsert(_write_documents(documents, self._uri), published)
 
+    def _with_old_digest(self, pages: DataFrame, last_page: Row | None) -> DataFrame:
+        """Where at most one old page is rendered again, its digest is a literal and no body is shuffled for it."""
+        if last_page:
+            return pages.withColumn("old_digest", F.when(F.col("page_no") == last_page["page_no"], last_page["digest"]))
+        if not self.page_count:
+            return pages.withColumn("old_digest", F.lit(None).cast("string"))
+        return pages.join(self.index().selectExpr("page_no", "digest AS old_digest"), "page_no", "left")
+
 
 def _file_name() -> Column:
     return F.expr(f"format_string('pages/%04d/page-%08d.html', page_no div {PAGES_PER_FOLDER}, page_no)")

@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.literals import quoted
@@ -74,6 +74,17 @@ def _commit_folder(version: int) -> str:
     return f"commit-{version:010d}"
 
 
+def _latest_version(folder: Folder, known: int) -> int:
+    """Versions have no gaps, so doubling and then halving a step finds the last without listing them."""
+    step = 1
+    while folder.exists(_commit_folder(known + step)):
+        known, step = known + step, 2 * step
+    while step := step // 2:
+        if folder.exists(_commit_folder(known + step)):
+            known += step
+    return known
+
+
 def _read_commit(folder: Folder, version: int) -> tuple[TableSpec, State]:
     saved = json.loads(folder.read_text(f"{_commit_folder(version)}/{_STATE_FILE}"))
     spec = TableSpec.from_dict(saved.pop("spec"))
@@ -115,10 +126,10 @@ class Table:
     def open(cls, spark: SparkSession, path: str) -> Table:
         """Open a table from its path alone, at its latest commit."""
         folder = Folder(spark, path)
-        commits = folder.count("commit-*")
-        if not commits:
+        version = _latest_version(folder, known=-1)
+        if version < 0:
             raise TableNotFound(f"There is no table at {path}.")
-        return cls(spark, folder, *_read_commit(folder, commits - 1))
+        return cls(spark, folder, *_read_commit(folder, version))
 
     @property
     def path(self) -> str:
@@ -136,9 +147,7 @@ class Table:
 
     def refresh(self) -> None:
         """Catch up with other writers."""
-        version = self.state.version
-        while self._folder.exists(_commit_folder(version + 1)):
-            version += 1
+        version = _latest_version(self._folder, known=self.state.version)
         if version > self.state.version:
             _, self.state = _read_commit(self._folder, version)
 
@@ -179,6 +188,11 @@ class Table:
             return self.spark.sql(f"SELECT {', '.join(self._casts(available=()))} WHERE false")
         return self.spark.read.schema(schema).parquet(*paths)
 
+    @staticmethod
+    def part_folder() -> Column:
+        """The :attr:`Part.folder` of each row, for use directly on what a table has read."""
+        return F.regexp_extract(F.input_file_name(), "(data/[^/]+)/[^/]+$", 1)
+
     def stage(self, rows: DataFrame) -> Part:
         """Write rows without committing them. Columns are matched by name, never by position."""
         available = rows.columns
@@ -285,9 +299,16 @@ class Location:
         """Open a table; a missing one is an error and is not created."""
         return Table.open(self.spark, self.child(name))
 
+    def next_version(self, name: str) -> str:
+        """The path for one more version of an output that is no table: ``<name>/version-<n>``, from 1."""
+        numbers = [found.removeprefix("version-") for found in Folder(self.spark, self.child(name)).find("version-*")]
+        return self.child(f"{name}/version-{max((int(n) for n in numbers if n.isdecimal()), default=0) + 1}")
+
     def record(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append to a table without rules, such as a log, and return the rows as stored."""
-        return self.create(TableSpec.plain(name, rows.schema)).append(rows)
+        """Make ``rows`` the content of a table without rules, and return them as stored."""
+        table = self.create(TableSpec.plain(name, rows.schema))
+        table.replace(rows)
+        return table.read()
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Set refused rows aside in a table without rules: each once, however often it is delivered or loaded."""

@@ -3,6 +3,7 @@
 import sqlite3
 from contextlib import closing
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,13 +12,16 @@ from rollbook import Location, insert, values
 from rollbook.operators.pages import PageLayout
 from rollbook.plans import reports
 from rollbook.plans.durability import archive_visits_by_day
-from rollbook.plans.imports import migrate_contacts_to_registry, restore_visits_skip_ids
+from rollbook.plans.feed_checks import batch_verdicts
+from rollbook.plans.imports import merge_registries, migrate_contacts_to_registry, restore_visits_skip_ids
 from rollbook.plans.registry import user_load_with_quarantine
 from rollbook.plans.visit_log import visit_log_append
+from rollbook.sources import exports
+from rollbook.sources.keyed import KeyedTable
 from rollbook.sources.site import Site
 from rollbook.specs import NOTES
 from tests import row_by_row
-from tests.support import assert_matches_sql, assert_rows, folder_text, frame, tuples, write_tables
+from tests.support import assert_matches_sql, assert_rows, folder_text, frame, physical_plan, tuples, write_tables
 
 LAYOUT = PageLayout("Notes", {"id": "No.", "text": "Text"}, rows_per_page=3)
 
@@ -36,13 +40,15 @@ def add_notes(table, count):
     ("job", "folder"),
     [
         (reports.user_registry_text_report, "user_report/version-1"),
-        (reports.visit_log_text_export, "visit_lines"),
-        (reports.contacts_aligned_dump, "contact_dump"),
-        (reports.notes_insert_script, "notes_script"),
+        (reports.visit_log_text_export, "visit_lines/version-1"),
+        (reports.contacts_aligned_dump, "contact_dump/version-1"),
+        (reports.notes_insert_script, "notes_script/version-1"),
     ],
 )
 def test_text_files_hold_the_lines_in_order(spark, awkward, home, job, folder):
-    lines = [row[-1] for row in sorted(tuples(job(spark, awkward.path, home.path)))]
+    result = job(spark, awkward.path, home.path)
+    assert "Exchange" not in physical_plan(result), "the lines are computed once"
+    lines = [row[-1] for row in sorted(tuples(result))]
     assert folder_text(home.child(folder)) == "".join(f"{line}\n" for line in lines)
 
 
@@ -50,19 +56,52 @@ def test_a_database_can_run_the_insert_script(spark, awkward, home):
     reports.notes_insert_script(spark, awkward.path, home.path)
     with closing(sqlite3.connect(":memory:")) as database:
         database.execute("CREATE TABLE notes (id INTEGER PRIMARY KEY, text TEXT)")
-        database.executescript(folder_text(home.child("notes_script")))
+        database.executescript(folder_text(home.child("notes_script/version-1")))
         restored = database.execute("SELECT text FROM notes ORDER BY id").fetchall()
     assert restored == [(note.text,) for note in awkward.arrivals("note_entries")]
 
 
 def test_the_listing_is_in_id_order_across_its_files(spark, awkward, home):
     reports.user_listing_export(spark, awkward.path, home.path)
-    files = sorted(Path(home.child("user_listing")).glob("part-*"))
+    files = sorted(Path(home.child("user_listing/version-1")).glob("part-*"))
     assert len(files) > 1
     ids = [id_ for file in files for id_ in pq.read_table(file)["id"].to_pylist()]
     assert ids == sorted(user.id for user in awkward.rows("stored_users"))
 
 
+def test_a_listing_may_have_any_number_of_files(spark, awkward, home, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_TASKS", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    listing = reports.user_listing_export(session, awkward.path, home.path).select("position", "id")
+    assert_rows(listing, enumerate(sorted(user.id for user in awkward.rows("stored_users")), 1))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.user_listing_export,
+        reports.visit_log_text_export,
+        reports.contacts_aligned_dump,
+        reports.notes_insert_script,
+    ],
+)
+def test_a_second_export_writes_a_second_version(spark, awkward, home, job):
+    first = tuples(job(spark, awkward.path, home.path))
+    assert_rows(job(spark, awkward.path, home.path), first)
+    assert sorted(folder.name for folder in Path(home.path).glob("*/*")) == ["version-1", "version-2"]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "key"),
+    [(batch_verdicts, "load_log", ["batch_id"]), (merge_registries, "user_id_map", ["origin", "old_id"])],
+)
+def test_a_second_run_leaves_one_stored_row_per_key(spark, awkward, home, job, table, key):
+    keys = set(tuples(job(spark, awkward.path, home.path).select(key)))
+    job(spark, awkward.path, home.path)
+    assert_rows(home.open(table).read(*key), keys)
+
+
 def test_the_archive_grows_with_the_log_and_each_day_is_readable_alone(spark, awkward, home, tmp_path):
     visits = [(visit.id, visit.message, visit.created_at) for visit in awkward.rows("stored_visits")]
     archive_visits_by_day(spark, write_tables(tmp_path / "earlier", stored_visits=visits[:30]).path, home.path, runs=1)
@@ -94,7 +133,9 @@ def test_a_growing_table_rewrites_only_its_last_page(spark, tmp_path):
 
     add_notes(notes, 4)
     notes.compact(max_parts=1)
-    site.follow(notes)
+    with patch.object(KeyedTable, "upsert", autospec=True, side_effect=KeyedTable.upsert) as upsert:
+        site.follow(notes)
+    assert "Join" not in physical_plan(upsert.call_args.args[1]), "no body is shuffled to meet its old digest"
     after = pages_of(home.child("site"))
     assert after[:2] == before[:2]
     assert_rows(site.index().select("page_no", "action"), enumerate(["kept", "kept", "rewritten", "new"], 1))

@@ -3,6 +3,7 @@
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,6 +13,7 @@ from rollbook import CommitConflict, Location, Table, TableExists, TableNotFound
 from rollbook.operators.reconcile import checksum
 from rollbook.session import concurrently, materialize, shared_folder
 from rollbook.sources import keyed
+from rollbook.sources.files import Folder
 from rollbook.specs import CONTACTS, NOTES, USERS
 from tests.support import assert_rows, frame, tuples
 
@@ -94,6 +96,15 @@ def test_a_reader_keeps_its_state_until_it_refreshes(spark, home):
     assert ids_of(reader.read()) == [2, 3]
 
 
+def test_opening_finds_the_latest_of_many_commits_in_few_probes(home):
+    notes = home.create(NOTES)
+    for version in range(1, 41):
+        notes.commit(ids_drawn=1)
+        with patch.object(Folder, "exists", autospec=True, side_effect=Folder.exists) as probes:
+            assert home.open("notes").last_id == version
+        assert probes.call_count <= 11
+
+
 def test_the_tail_holds_the_highest_ids_and_opens_only_their_parts(spark, home):
     notes = home.create(NOTES)
     for ids in ([1, 2, 3], [10, 100], range(50, 60)):
