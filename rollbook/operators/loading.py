@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
+import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from time import sleep
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rollbook.functions.literals import quoted
 from rollbook.operators.admission import admit_all
 from rollbook.operators.conflicts import without_conflicts
 from rollbook.operators.constraints import apply_defaults, require_unique
@@ -24,6 +28,13 @@ log = logging.getLogger(__name__)
 # many times smaller than its table.
 SMALL_LOAD_ROWS = 2_000_000
 SMALL_LOAD_RATIO = 20
+LOOKUP_ROWS = 512
+"""A load of at most this many rows has its keys pushed into the table's scan as a filter."""
+
+COMMIT_ATTEMPTS = 50
+BACK_OFF_SECONDS = 0.05
+
+_VALUES_PER_LIST = 10
 
 
 @dataclass(frozen=True)
@@ -77,40 +88,89 @@ def store(
 ) -> Load:
     """Append rows that are already validated and numbered; ``progress`` is committed with them.
 
-    Several writers may do this at once. One that loses the race to commit renumbers its rows and
-    checks them against the winner's, so the outcome is that of loading one after the other.
+    Several writers may do this at once, and a key goes to the first that commits it. One that loses
+    the race reserves its ids and renumbers its rows, once. From then on it only looks up the winners'
+    keys, and writes again only if they took one of its own. So a large load gets through beside a
+    frequent small one. After ``COMMIT_ATTEMPTS`` lost races it raises ``CommitConflict``.
     """
-    spec = table.spec
-    rows, stored = apply_defaults(admitted.rows, spec, now), possible_rivals(table, admitted)
-    while True:
-        version, last_id = table.state.version, table.last_id
-        if not skip_conflicts:
-            require_unique(rows, stored, spec)
-        accepted = without_conflicts(rows, stored, spec, spec.unique) if skip_conflicts else rows
-        part = table.stage(draw_ids(accepted, last_id))
+    spec, rows = table.spec, apply_defaults(admitted.rows, table.spec, now)
+
+    def accepted(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+        if skip_conflicts:
+            return without_conflicts(candidates, stored, spec, spec.unique)
+        require_unique(candidates, stored, spec)
+        return candidates
+
+    checked, last_id, undrawn = table.state.version, table.last_id, admitted.count
+    part = table.stage(draw_ids(accepted(rows, possible_rivals(table, admitted)), last_id))
+    for attempt in itertools.count(1):
         try:
-            table.commit([part], ids_drawn=admitted.count, progress=progress)
-        except CommitConflict:
-            table.refresh()
-        else:
+            table.commit([part], ids_drawn=undrawn, progress=progress)
             log.info("%s: %d rows inserted, %d skipped.", spec.name, part.rows, admitted.count - part.rows)
             return Load(table, part, admitted.count)
-        if len(spec.unique) > 1:
-            # A row that now fails on one key frees its other keys for rows that were skipped.
-            stored = table.read()
-        else:
-            rows = table.read_parts([part]).withColumn(POSITION, F.col(ID) - last_id)
-            stored = table.read_parts(table.parts_since(version))
+        except CommitConflict as conflict:
+            _back_off(table, attempt, conflict)
+        staged = table.read_parts([part]).withColumn(POSITION, F.col(ID) - last_id)
+        moved_to = reserve_ids(table, undrawn) if undrawn else last_id
+        winners = table.parts_since(checked)
+        if _share_a_key(table, part, winners):
+            # A row that now fails on one key frees any other keys for rows that were skipped.
+            candidates, stored = (rows, table.read()) if len(spec.unique) > 1 else (staged, table.read_parts(winners))
+            part = table.stage(draw_ids(accepted(candidates, stored), moved_to))
+        elif moved_to != last_id:
+            part = table.stage(draw_ids(staged, moved_to))
+        checked, last_id, undrawn = table.state.version, moved_to, 0
+
+
+def reserve_ids(table: Table, count: int) -> int:
+    """Draw ``count`` ids in a commit of their own, and return the id before them."""
+    for attempt in itertools.count(1):
+        try:
+            table.commit(ids_drawn=count)
+            return table.last_id - count
+        except CommitConflict as conflict:
+            _back_off(table, attempt, conflict)
+
+
+def _back_off(table: Table, attempt: int, conflict: CommitConflict) -> None:
+    """Catch up with the winner of a race, after a random pause that keeps rivals from falling into step."""
+    if attempt >= COMMIT_ATTEMPTS:
+        raise conflict
+    sleep(random.uniform(0, BACK_OFF_SECONDS * attempt))
+    table.refresh()
+
+
+def _share_a_key(table: Table, part: Part, others: Sequence[Part]) -> bool:
+    theirs, count = table.read_parts(others), sum(other.rows for other in others)
+    return count > 0 and any(
+        not _narrowed(table.read_parts([part]), part.rows, key, theirs, count).join(theirs, list(key), "semi").isEmpty()
+        for key in table.spec.unique
+    )
 
 
 def possible_rivals(table: Table, admitted: Numbered) -> DataFrame:
     """The stored rows that may share a key with a load. A small load finds them without shuffling the table."""
-    stored = table.read()
-    if len(table.spec.unique) != 1 or admitted.count > min(SMALL_LOAD_ROWS, table.row_count // SMALL_LOAD_RATIO):
-        return stored
-    key_hash = F.xxhash64(*table.spec.unique[0])
-    offered = F.broadcast(admitted.rows.select(key_hash.alias("_offered")))
-    return stored.join(offered, key_hash == F.col("_offered"), "left_semi")
+    if len(table.spec.unique) != 1:
+        return table.read()
+    return _narrowed(table.read(), table.row_count, table.spec.unique[0], admitted.rows, admitted.count)
+
+
+def _narrowed(many: DataFrame, many_count: int, key: Sequence[str], few: DataFrame, few_count: int) -> DataFrame:
+    """Rows of ``many``, among which are all that share their ``key`` with a row of ``few``."""
+    if few_count <= LOOKUP_ROWS and few_count < many_count:
+        wanted = sorted({value for (value,) in few.select(quoted(key[0])).dropna().collect()})
+        return many.where(_is_any_of(F.col(quoted(key[0])), wanted))
+    if few_count > min(SMALL_LOAD_ROWS, many_count // SMALL_LOAD_RATIO):
+        return many
+    key_hash = F.xxhash64(*map(quoted, key))
+    return many.join(F.broadcast(few.select(key_hash.alias("_offered"))), key_hash == F.col("_offered"), "left_semi")
+
+
+def _is_any_of(column: Column, values: Sequence[Any]) -> Column:
+    """Parquet tests each value of a short list against its statistics, but only the extremes of a long one."""
+    if len(values) <= _VALUES_PER_LIST:
+        return column.isin(values)
+    return _is_any_of(column, values[: len(values) // 2]) | _is_any_of(column, values[len(values) // 2 :])
 
 
 def restore(table: Table, rows: DataFrame, order: Sequence[str] = (POSITION,)) -> Load:
@@ -137,7 +197,7 @@ def merge(table: Table, admitted: Numbered, update: Sequence[str], now: datetime
 
     The last row of each key gives its ``update`` columns; all others keep the value from when the
     key was inserted. The returned load holds the inserted rows and the rows that really changed.
-    Only parts of the table that may hold a changed row are rewritten.
+    Only parts of the table that hold a changed row are rewritten.
     """
     spec = table.spec
     if len(spec.unique) != 1 or spec.is_nullable(spec.unique[0]) or set(update) & {ID, *spec.unique[0]}:
@@ -148,14 +208,18 @@ def merge(table: Table, admitted: Numbered, update: Sequence[str], now: datetime
 
     drawn = draw_ids(apply_defaults(admitted.rows, spec, now), table.last_id)
     offered = drawn.groupBy(*key).agg(F.min(fixed).alias("first"), F.max_by(changing, ID).alias("last"))
-    stored = table.read(*spec.columns, ORD).select(*key, fixed.alias("kept"), changing.alias("old"))
+    stored = table.read(*spec.columns, ORD).select(
+        *key, fixed.alias("kept"), changing.alias("old"), table.part_folder().alias("folder")
+    )
+    touched = Observation()
     changes = table.stage(
         offered.join(stored, key, "left")
         .where("NOT last <=> old")
+        .observe(touched, F.collect_set("folder").alias("folders"))
         .withColumn("kept", F.coalesce("kept", "first"))
         .select(*key, "kept.*", "last.*")
     )
-    outdated = [part for part in table.state.parts if changes.rows and part.highest_id >= changes.lowest_id]
+    outdated = [part for part in table.state.parts if changes.rows and part.folder in touched.get["folders"]]
     unchanged = table.read_parts(outdated).join(table.read_parts([changes]).select(ID), ID, "left_anti")
     table.commit([table.stage(unchanged), changes] if outdated else [changes], drop=outdated, ids_drawn=admitted.count)
     log.info("%s: %d rows inserted or updated.", spec.name, changes.rows)

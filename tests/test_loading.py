@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook import ConstraintViolation, Field, Location, TableSpec, insert, upsert, values
+from rollbook import CommitConflict, ConstraintViolation, Field, Location, TableSpec, insert, upsert, values
 from rollbook.operators import loading
 from rollbook.operators.admission import admit_rows
 from rollbook.operators.instalments import InstalmentLoad
@@ -112,11 +113,14 @@ def test_a_row_skipped_on_one_key_leaves_its_other_key_free(spark, home):
     assert_rows(load.rows.select("id"), [(1,), (3,), (5,), (6,)])
 
 
-def test_a_small_load_does_not_shuffle_a_large_table(spark, users):
+@pytest.mark.parametrize("lookup_rows", [0, 2])
+def test_a_small_load_does_not_shuffle_a_large_table(spark, users, monkeypatch, lookup_rows):
+    monkeypatch.setattr(loading, "LOOKUP_ROWS", lookup_rows)
     offer(users, [("n", str(number), None) for number in range(200)])
     few = admit_rows(values(spark, [("n", "7", None), ("n", "new", None)], OFFER), USERS)
     rivals = loading.possible_rivals(users, few)
     assert "hashpartitioning" not in physical_plan(rivals)
+    assert ("PushedFilters: [In(email, [7,new])]" in physical_plan(rivals)) == bool(lookup_rows)
     assert_rows(rivals.select("email"), [("7",)])
     assert_rows(loading.store(users, few, skip_conflicts=True).rows.select("id", "email"), [(202, "new")])
 
@@ -129,6 +133,33 @@ def test_a_writer_that_loses_the_race_loads_after_the_winner(home, users):
     assert_rows(home.open("users").read("id", "full_name"), [(1, "winner"), (4, "loser")])
 
 
+def overtaken(table, home, emails):
+    """Let another writer register the next of ``emails`` just before each attempt of ``table`` to commit rows."""
+    commit, waiting = table.commit, list(emails)
+
+    def commit_late(parts=(), **changes):
+        if parts and waiting:
+            offer(home.open("users"), [("small", waiting.pop(0), None)])
+        commit(parts, **changes)
+
+    return patch.object(table, "commit", commit_late)
+
+
+def test_a_large_load_gets_past_a_frequent_writer_without_being_written_again_each_time(home, users):
+    with overtaken(users, home, ["a", "b", "7", "c", "d"]), patch.object(users, "stage", wraps=users.stage) as stage:
+        load = offer(users, [("large", str(number), None) for number in range(100)])
+    assert stage.call_count == 3, "written once, renumbered once, and once more for the key that was taken"
+    assert_rows(load.rows.select("id", "email"), [(number + 2, str(number)) for number in range(100) if number != 7])
+    assert_rows(users.read("id").where("full_name = 'small'"), [(1,), (102,), (103,), (104,), (105,)])
+
+
+def test_a_load_that_keeps_losing_gives_up(home, users, monkeypatch):
+    monkeypatch.setattr(loading, "COMMIT_ATTEMPTS", 2)
+    with overtaken(users, home, "ab"), pytest.raises(CommitConflict):
+        offer(users, FIVE_USERS)
+    assert home.open("users").row_count == 2
+
+
 def test_a_plain_insert_that_loses_the_race_for_a_key_fails(home, users):
     late = home.open("users")
     offer(users, [("winner", "shared", None)])
@@ -154,6 +185,15 @@ def test_repeating_an_upsert_changes_no_row(spark, users):
     assert users.last_id == 10
 
 
+def test_an_upsert_rewrites_only_the_parts_that_hold_a_changed_row(spark, users):
+    for email in "abc":
+        offer(users, [("old", email, None), ("old", email.upper(), None)])
+    first, *untouched = users.state.parts
+    upsert(users, values(spark, [("new", "a", None), ("old", "b", None), ("new", "d", None)], OFFER), ["full_name"])
+    assert first not in users.state.parts and set(untouched) < set(users.state.parts)
+    assert_rows(users.read("full_name", "email"), [("new" if email in "ad" else "old", email) for email in "abcdABC"])
+
+
 def batched_offers(spark):
     rows = [(ord_, ord_ // 3, "n", f"user{ord_}", None, NOW) for ord_ in range(60)]
     return frame(spark, rows, f"ord bigint, batch_id bigint, {OFFER}, received_at timestamp")
