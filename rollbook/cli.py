@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -20,7 +20,7 @@ from rollbook.session import get_session
 from rollbook.sources.jdbc import DatabaseUnavailable
 from rollbook.sources.tables import CommitConflict, Location, TableExists, TableNotFound
 from rollbook.sources.views import read_all, register_views
-from rollbook.streaming.inbox import read_inbox, thin_repeats
+from rollbook.streaming.inbox import DELIVERY_BYTES, read_inbox, thin_repeats
 
 PREVIEW_ROWS = 20
 
@@ -90,7 +90,7 @@ def _follow(spark: SparkSession, arguments: Namespace) -> None:
     """Run a continuous job on the Parquet files that arrive under LOCATION/inbox/<feed>."""
     home = Location(spark, arguments.location)
     job, feeds = CONTINUOUS_JOBS[arguments.job]
-    streams = [read_inbox(home, feed) for feed in feeds]
+    streams = [read_inbox(home, feed, arguments.max_bytes) for feed in feeds]
     if arguments.thin_repeats:
         streams = [thin_repeats(stream) for stream in streams]
     job(*streams, home, {"availableNow": True} if arguments.once else None).awaitTermination()
@@ -141,7 +141,10 @@ def _parser() -> ArgumentParser:
     follow = command(_follow)
     follow.add_argument("job", choices=CONTINUOUS_JOBS)
     follow.add_argument("--once", action="store_true", help="stop after catching up with what has arrived")
-    follow.add_argument("--thin-repeats", action="store_true", help="guard against a sender that floods one row")
+    follow.add_argument("--max-bytes", type=int, default=DELIVERY_BYTES, help="how much input one delivery may hold")
+    follow.add_argument(
+        "--thin-repeats", action=BooleanOptionalAction, default=True, help="guard against a sender that floods one row"
+    )
     command(_tables)
     command(_compact)
     sql = command(_sql)

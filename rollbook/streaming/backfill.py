@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.operators.spread import Spread
+from rollbook.functions.literals import array_literal, quoted
+from rollbook.operators.spread import Spread, with_bounds_reached
 from rollbook.session import concurrently
 from rollbook.sources.feeds import DELIVERED_AT_LEAST_ONCE, read_feed
 from rollbook.sources.files import Folder
 from rollbook.sources.tables import Location
 from rollbook.specs import ORD
-from rollbook.streaming.inbox import INBOX, read_inbox, thin_repeats
+from rollbook.streaming.inbox import DELIVERY_BYTES, INBOX, read_inbox, thin_repeats
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
+
+_LARGEST_BIGINT = 2**63 - 1
 
 
 def backfill(
@@ -27,25 +31,26 @@ def backfill(
     data_dir: str,
     feeds: Sequence[str],
     ascending: str | None = None,
-    deliveries: int = DELIVERIES,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> None:
-    """Deliver every row of ``feeds`` to the job ``follow``.
+    """Deliver every row of ``feeds`` to the job ``follow``, about ``delivery_bytes`` at a time.
 
-    Deliveries follow the column ``ascending``, or else no order at all. The job stops whenever it
-    has caught up with a delivery, and is started again from its saved progress for the next one.
+    Deliveries follow the column ``ascending``, or else no order at all. Halfway through, the job is
+    stopped and started again from its saved progress.
 
     A location receives each table of ``data_dir`` once: calling this again delivers only what an
     interrupted call left over.
     """
     spark, folder = location.spark, Folder(location.spark, location.path)
     outbox = f"outbox/{uuid.uuid5(uuid.NAMESPACE_URL, Folder(spark, data_dir).path).hex}"
+    input_bytes = sum(Folder(spark, f"{data_dir}/{feed}.parquet").size() for feed in feeds)
+    deliveries = max(MIN_DELIVERIES, math.ceil(input_bytes / delivery_bytes))
 
     def split(feed: str) -> None:
         if folder.exists(f"{outbox}/{feed}"):
             return
         rows, draft = read_feed(spark, data_dir, feed), f"{outbox}/draft-{uuid.uuid4().hex}"
-        rows = rows.withColumn("delivery", _delivery_number(rows, ascending, deliveries))
-        rows.write.parquet(location.child(draft), partitionBy="delivery")
+        _in_deliveries(rows, ascending, deliveries).write.parquet(location.child(draft), partitionBy="delivery")
         folder.move(draft, f"{outbox}/{feed}")
 
     def has_hot_copies() -> bool:
@@ -53,19 +58,35 @@ def backfill(
         return any(Spread.of(rows, [ORD]).has_hot_copies for rows in repeating)
 
     needs_thinning, *_ = concurrently(spark, has_hot_copies, *(partial(split, feed) for feed in feeds))
-    streams = [read_inbox(location, feed) for feed in feeds]
+    # Cutting a delivery again, by its files, would upset the order of its rows.
+    streams = [read_inbox(location, feed, max_bytes=None) for feed in feeds]
     if needs_thinning:
         streams = [thin_repeats(stream) for stream in streams]
-    for number in range(deliveries):
-        for feed in feeds:
-            if folder.exists(waiting := f"{outbox}/{feed}/delivery={number}"):
-                folder.move(waiting, f"{INBOX}/{feed}/{uuid.uuid4().hex}")
-        follow(*streams, location, trigger={"availableNow": True}).awaitTermination()
+    for half in (range(deliveries // 2), range(deliveries // 2, deliveries)):
+        query = follow(*streams, location)
+        try:
+            for number in half:
+                for feed in feeds:
+                    if folder.exists(waiting := f"{outbox}/{feed}/delivery={number}"):
+                        folder.move(waiting, f"{INBOX}/{feed}/{uuid.uuid4().hex}")
+                _catch_up(query)
+        finally:
+            query.stop()
+
+
+def _catch_up(query: StreamingQuery) -> None:
+    """The first wait may end on a look into the inbox that began before the delivery was there; the second cannot."""
+    query.processAllAvailable()
+    query.processAllAvailable()
 
 
-def _delivery_number(rows: DataFrame, ascending: str | None, deliveries: int) -> Column:
+def _in_deliveries(rows: DataFrame, ascending: str | None, deliveries: int) -> DataFrame:
+    """Add each row's ``delivery``, such that no task writes to more than a few."""
     if ascending is None:
-        return F.pmod(F.col("_metadata.row_index"), deliveries)
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(ascending, shares, 100)).first()[0] or []
-    return sum(((F.col(ascending) > end).cast("int") for end in ends[:-1]), start=F.lit(0))
+        file = F.xxhash64("_metadata.file_name", "_metadata.file_block_start") % deliveries
+        return rows.withColumn("delivery", F.pmod(file + F.col("_metadata.row_index") % MIN_DELIVERIES, deliveries))
+    shares = array_literal([number / deliveries for number in range(1, deliveries)], "double")
+    ends = rows.agg(F.percentile_approx(ascending, shares, 30 * deliveries)).first()[0] or []
+    starts = [end + 1 for end in ends if end < _LARGEST_BIGINT]
+    numbered = with_bounds_reached(rows, quoted(ascending), array_literal(starts, "bigint"), len(starts), "delivery")
+    return numbered.hint("rebalance", "delivery")

@@ -14,12 +14,18 @@ from rollbook.sources.tables import Location
 from rollbook.specs import ORD
 
 INBOX = "inbox"
+DELIVERY_BYTES = 8 << 30
 
 
-def read_inbox(location: Location, feed: str) -> DataFrame:
-    """The stream of Parquet files that arrive under ``inbox/<feed>``, read with the feed's declared schema."""
+def read_inbox(location: Location, feed: str, max_bytes: int | None = DELIVERY_BYTES) -> DataFrame:
+    """The stream of Parquet files that arrive under ``inbox/<feed>``, read with the feed's declared schema.
+
+    A delivery takes the oldest files up to ``max_bytes``, and at least one. The others wait for the next.
+    """
     Folder(location.spark, location.path).make(f"{INBOX}/{feed}")
     reader = location.spark.readStream.schema(SCHEMAS[feed])
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(location.child(f"{INBOX}/{feed}"), recursiveFileLookup=True)
 
 

@@ -104,15 +104,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the session's settings for as long as it takes a starting query to copy them."""
-    defaults = dict(STREAM_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never coalesced, and the default of 200 would swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
         try:
             for name in unset:
-                spark.conf.set(name, defaults[name])
+                spark.conf.set(name, STREAM_DEFAULTS[name])
             yield
         finally:
             for name in unset:

@@ -13,13 +13,12 @@ from rollbook.operators.constraints import invalid_rows, is_invalid
 from rollbook.operators.loading import store
 from rollbook.plans.reports import user_site
 from rollbook.plans.stores import open_registry
-from rollbook.session import concurrently
 from rollbook.sources.feeds import without_repeats
 from rollbook.sources.keyed import KeyedTable
 from rollbook.sources.tables import Location
 from rollbook.specs import ID, ORD, USERS, TableSpec
 from rollbook.streaming.backfill import backfill
-from rollbook.streaming.runner import Delivery, start_stream, start_upserts
+from rollbook.streaming.runner import Delivery, cached, start_stream, start_upserts
 
 _BATCH_STATUS = """
     CASE WHEN invalid_offers > 0 THEN 'rejected'
@@ -31,32 +30,25 @@ _BATCH_STATUS = """
 def follow_user_registry(offers: DataFrame, location: Location, trigger: Mapping | None = None) -> StreamingQuery:
     """Register the first valid offer of each new e-mail. Invalid offers go to ``quarantined_offers``.
 
-    Offers must first arrive in deliveries of ascending ``ord``; their repeats may come at any later
-    time. The highest ``ord`` loaded is then all that has to be remembered to recognise a repeat.
+    Offers may arrive in any order, and their repeats at any later time. The stream remembers every
+    ``ord``, so a repeat draws no id. Ids rise with the deliveries, and with ``ord`` within one.
     """
     registry = location.create(USERS)
     quarantine = location.create(TableSpec.plain("quarantined_offers", invalid_rows(offers, USERS).schema))
 
+    def set_aside(delivery: Delivery, fresh: DataFrame) -> None:
+        quarantine.refresh()
+        if not delivery.reached(quarantine):
+            quarantine.append(invalid_rows(fresh, USERS), delivery.receipt)
+            quarantine.compact()
+
     def register(delivery: Delivery) -> None:
-        last_ord = registry.state.progress.get("last_ord")
-        fresh = delivery.rows if last_ord is None else delivery.rows.where(F.col(ORD) > last_ord)
-
-        def set_aside() -> None:
-            quarantine.refresh()
-            if not delivery.reached(quarantine):
-                quarantine.append(without_repeats(invalid_rows(fresh, USERS)), delivery.receipt)
-                quarantine.compact()
-
-        admitted, (highest_ord,), _ = concurrently(
-            location.spark,
-            lambda: admit_rows(fresh.drop(BATCH).withColumnRenamed("received_at", "created_at"), USERS),
-            fresh.agg(F.max(ORD)).first,
-            set_aside,
-        )
-        progress = {"last_ord": last_ord if highest_ord is None else highest_ord, **delivery.receipt}
-        store(registry, admitted, skip_conflicts=True, progress=progress)
+        with cached(delivery.rows) as fresh:
+            set_aside(delivery, fresh)
+            admitted = admit_rows(fresh.drop(BATCH).withColumnRenamed("received_at", "created_at"), USERS)
+            store(registry, admitted, skip_conflicts=True, progress=delivery.receipt)
 
-    return start_stream(offers, "offers", registry, register, trigger=trigger)
+    return start_stream(without_repeats(offers), "offers", registry, register, trigger=trigger)
 
 
 def stream_user_registry(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

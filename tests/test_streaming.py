@@ -3,6 +3,7 @@
 import uuid
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,12 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook.jobs import CONTINUOUS_JOBS
 from rollbook.plans.reports import user_site
+from rollbook.plans.stores import open_registry
 from rollbook.sources.feeds import SCHEMAS
 from rollbook.sources.tables import Table
 from rollbook.streaming import users, visits
 from rollbook.streaming.backfill import backfill
 from rollbook.streaming.inbox import read_inbox, thin_repeats
 from rollbook.streaming.runner import STREAM_DEFAULTS
+from rollbook.streaming.users_sql import USERS_INSERTED_ON_ARRIVAL
 from rollbook.streaming.visits_sql import LATEST_VISITS_WITH_TOTAL
 from tests.support import arrow_table, assert_matches_sql, assert_rows, utc
 
@@ -77,6 +80,30 @@ def test_a_replayed_delivery_draws_no_ids_and_quarantines_nothing_twice(home, la
     assert_rows(home.open("quarantined_offers").read("ord"), [(2,)])
 
 
+def test_an_offer_that_arrives_out_of_order_is_loaded_and_a_repeat_draws_no_id(home):
+    deliver(home, "user_registry", user_offers=[offer(5, "a")])
+    deliver(home, "user_registry", user_offers=[offer(5, "a"), offer(1, "late"), offer(2, None), offer(6, "b")])
+    assert_rows(home.open("users").read("id", "email"), [(1, "a"), (2, "late"), (3, "b")])
+    assert_rows(home.open("quarantined_offers").read("ord"), [(2,)])
+
+
+def test_a_byte_limit_defers_files_and_drops_none(home):
+    stream = read_inbox(home, "stored_visits", max_bytes=1)
+    for id_ in range(3):
+        visit = arrow_table([(id_, "m", at(0))], SCHEMAS["stored_visits"])
+        pq.write_table(visit, home.child(f"inbox/stored_visits/{id_}"))
+    visits.follow_latest_visits(stream, home, {"availableNow": True}).awaitTermination()
+    assert home.open("latest_visits").state.progress == {"total_rows": 3, "stream:visits": 2}
+
+
+def test_a_backfill_starts_twice_however_many_deliveries_its_input_needs(home, awkward):
+    last_old_id, follow = open_registry(home, awkward.path).last_id, Mock(wraps=users.follow_user_registry)
+    fifth = Path(awkward.path, "user_offers.parquet").stat().st_size // 5 + 1
+    backfill(follow, home, awkward.path, ["user_offers"], ascending="ord", delivery_bytes=fifth)
+    assert (follow.call_count, home.open("users").state.progress) == (2, {"stream:offers": 4})
+    assert_matches_sql(home.open("users").read_from(last_old_id + 1), awkward, USERS_INSERTED_ON_ARRIVAL)
+
+
 def test_late_runs_correct_past_hours_and_repeats_do_not(home):
     deliver_and_crash(home, "hourly_visits", "hourly_visits", visit_runs=[run(1), run(2, started=3_600, delay=600)])
     deliver(home, "hourly_visits")
