@@ -7,7 +7,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from rollbook import Location, get_session
-from rollbook.sources.jdbc import CONNECTION_DEFAULTS
+from rollbook.sources.jdbc import CONNECTION_SETTINGS
 from tests import awkward_tables
 from tests.support import Dataset, write_tables
 
@@ -46,7 +46,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(autouse=True)
 def no_outside_settings(monkeypatch):
     """Keep tests away from any real database that the environment names."""
-    for name in (*CONNECTION_DEFAULTS, "PG_PASSWORD", "APP_VERSION"):
+    for name in (*CONNECTION_SETTINGS, "APP_VERSION"):
         monkeypatch.delenv(name, raising=False)
 
 
@@ -61,14 +61,20 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr("rollbook.operators.spread.ROWS_PER_TASK", 10)
 
 
+def supplied_tables(scale: str) -> Dataset:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.")
+    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def large() -> Dataset:
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def supplied() -> Dataset:
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

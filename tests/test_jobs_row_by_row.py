@@ -85,7 +85,7 @@ def test_database_load_inserts_only_new_emails_and_nothing_on_a_retry(spark, dat
     assert_matches_sql(users.withColumn("id", F.expr("if(is_new, NULL, id)")), data, REGISTRY_WITHOUT_NEW_IDS)
     assert_ids_are_fresh(users.where("is_new"), data.rows("stored_users"))
 
-    assert_rows(database_user_load(spark, data.path, home.path), [(*user[:-1], False) for user in tuples(users)])
+    assert_rows(database_user_load(spark, data.path, home.path), tuples(users))
 
 
 def test_streamed_runs_are_logged_once_with_rising_ids(spark, data, home):
