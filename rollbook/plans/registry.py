@@ -17,7 +17,7 @@ from rollbook.operators.ordering import POSITION, number_rows
 from rollbook.operators.strict import insert_batches_strictly
 from rollbook.plans.stores import LOAD_TIME, load_registry, open_registry, prepare_user_load
 from rollbook.session import concurrently
-from rollbook.sources.feeds import read_feed, values
+from rollbook.sources.feeds import read_feed, values, without_repeats
 from rollbook.sources.tables import Location
 from rollbook.specs import ID, ORD, USERS
 
@@ -39,13 +39,36 @@ def user_registry_load(spark: SparkSession, data_dir: str, location: str | None
     return listing.rows.select(POSITION, *USERS.columns)
 
 
+def small_load_into_large_registry(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load one day's sign-ups into the stored registry, and tell what became of each offer.
+
+    An offer is 'rejected' with its batch, 'skipped' because its e-mail is known, or 'inserted' and then
+    shown as stored. A new registry is first written in e-mail order. The load looks its e-mails up
+    through a filter on the scan, so it reads only the Parquet pages that could hold them, and it
+    rewrites no stored user.
+    """
+    home = Location(spark, location)
+    home.create(USERS, initial=read_feed(spark, data_dir, "stored_users").orderBy("email"))
+
+    offers = read_feed(spark, data_dir, "signup_offers")
+    admitted = admit_batches(offers, USERS)
+    load = store(home.open(USERS.name), admitted, skip_conflicts=True)
+    status = f"CASE WHEN {POSITION} IS NULL THEN 'rejected' WHEN {ID} IS NULL THEN 'skipped' ELSE 'inserted' END"
+    return (
+        without_repeats(offers.select(ORD))
+        .join(admitted.rows.select(ORD, POSITION), ORD, "left")
+        .join(load.rows, ORD, "left")
+        .selectExpr(ORD, f"{status} AS status", *USERS.columns, f"{home.open(USERS.name).row_count}L AS total_users")
+    )
+
+
 def user_registry_rerun(
     spark: SparkSession, data_dir: str, location: str | None = None, newcomer: tuple[str, str, int | None] = NEWCOMER
 ) -> DataFrame:
     """Show what restarting the load does: load the offers twice, then register one more user.
 
     The second load changes no row but draws all of its ids again, and the newcomer's id follows
-    them. Returns the figures of each stage, which opens the registry from its location alone.
+    them. Returns the figures of each stage, which knows only the location and the input's folder.
     """
 
     def figures(stage: str, load: Load) -> DataFrame:
@@ -59,8 +82,7 @@ def user_registry_rerun(
         )
 
     home = Location(spark, location)
-    _, admitted = prepare_user_load(home, data_dir)
-    loads = {stage: store(home.open(USERS.name), admitted, skip_conflicts=True) for stage in ("first", "rerun")}
+    loads = {stage: load_registry(home, data_dir) for stage in ("first", "rerun")}
     late_offer = values(spark, [newcomer], "full_name string, email string, age int")
     loads["newcomer"] = insert(home.open(USERS.name), late_offer, skip_conflicts=True)
     return reduce(DataFrame.union, (figures(stage, load) for stage, load in loads.items()))
@@ -121,9 +143,9 @@ def concurrent_user_loads(
 ) -> DataFrame:
     """Let several clients load their share of the batches into one registry at the same time.
 
-    Clients share nothing but the location and take no lock. The registry ends up as if they had
-    loaded one after the other, in the order in which they managed to commit. Returns every user,
-    with the ``ord`` of the offer that made them, or null for one who was stored before.
+    Clients share nothing but the location and take no lock. Each draws one run of ids, and an e-mail
+    goes to the first that commits it. Returns every user, with the ``ord`` of the offer that made
+    them, or null for one who was stored before.
     """
     home, offers = Location(spark, location), read_feed(spark, data_dir, "user_offers")
     _, spread = concurrently(spark, lambda: open_registry(home, data_dir), lambda: batch_spread(offers))

@@ -47,3 +47,9 @@ SELECT email, id, full_name, age, ord FROM new_users"""
 REGISTERED_EMAILS = f"WITH {LOAD_BY_BATCH} SELECT email FROM registry"
 
 ADMITTED_OFFERS = f"WITH {LOAD_BY_BATCH} SELECT full_name, email, age, created_at, ord FROM admitted"
+
+SIGNUP_OUTCOMES = f"""
+WITH user_offers AS (SELECT * FROM signup_offers), {LOAD_BY_BATCH}
+SELECT ord, CASE WHEN offers.rejected THEN 'rejected' WHEN id IS NULL THEN 'skipped' ELSE 'inserted' END AS status,
+       id, stored.full_name, stored.email, stored.age, stored.created_at, (SELECT count(*) FROM registry) AS total_users
+FROM offers LEFT JOIN new_users AS stored USING (ord)"""

@@ -81,10 +81,10 @@ def visit_log_restart(spark: SparkSession, data_dir: str, location: str | None =
     A restarted client is a new run, so the second pass appends as much as the first. It opens the
     log from its location alone, and its ids must continue where the first pass stopped.
     """
-    home, runs = Location(spark, location), read_feed(spark, data_dir, "visit_runs")
-    visits, admitted = concurrently(spark, lambda: open_visit_log(home, data_dir), lambda: admit_runs(runs))
-    stages = {"before": visits.read()}
+    home = Location(spark, location)
+    stages = {"before": open_visit_log(home, data_dir).read()}
     for stage in ("first_run", "restart"):
+        admitted = admit_runs(read_feed(spark, data_dir, "visit_runs"))
         stages[stage] = store(home.open(VISITS.name), admitted).table.read()
 
     # All stages are counted in one pass. A blank row in each gives an empty log its figures too.

@@ -25,10 +25,11 @@ SCHEMAS = {
     "user_csv_lines": "ord bigint, file_name string, line string",
     "visit_json_lines": "ord bigint, line string, received_at timestamp",
     "account_reviews": "review_id bigint, left_id bigint, right_id bigint, same_person boolean",
+    "signup_offers": "ord bigint, batch_id bigint, full_name string, email string, age bigint, received_at timestamp",
 }
 
 DELIVERED_AT_LEAST_ONCE = ("user_offers", "visit_runs", "visit_json_lines")
-"""The feeds in which rows with equal ``ord`` are copies of one row."""
+"""The continuous feeds in which rows with equal ``ord`` are copies of one row."""
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

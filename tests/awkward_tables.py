@@ -134,5 +134,6 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         "user_csv_lines": [(ord_, *line) for ord_, line in zip(sparse(len(csv_lines)), csv_lines)],
         "visit_json_lines": delivered([(*line, time()) for line in zip(sparse(len(JSON_LINES)), JSON_LINES)]),
         "account_reviews": [(id_, pick(user_ids), pick(user_ids), pick([None, True, False])) for id_ in range(150)],
+        "signup_offers": offers[:60] + offers[:5],
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -41,6 +41,7 @@ SQL_OF_JOB = {
     visit_log.latest_visits: visit_log_sql.LATEST_VISITS,
     visit_log.renumber_visit_log: visit_log_sql.RENUMBERED_VISITS,
     registry.user_registry_load: registry_sql.REGISTRY_LISTING,
+    registry.small_load_into_large_registry: registry_sql.SIGNUP_OUTCOMES,
     registry.user_registry_rerun: registry_sql.RERUN_STAGES,
     registry.user_load_with_quarantine: registry_sql.TOLERANTLY_INSERTED_USERS,
     registry.user_upsert_latest: registry_sql.UPSERTED_REGISTRY,
@@ -63,6 +64,7 @@ SQL_OF_JOB = {
     imports.merge_registries: imports_sql.MERGED_ID_MAP,
     imports.restore_visits_skip_ids: imports_sql.RESTORED_VISITS,
     database.database_visits_round_trip: database_sql.ALL_STORED_VISITS,
+    database.database_visit_log: database_sql.VISITS_READ_BACK,
     feed_checks.check_required_columns: feed_checks_sql.MISSING_REQUIRED_VALUES,
     feed_checks.check_lengths_and_ranges: feed_checks_sql.VALUES_THAT_DO_NOT_FIT,
     feed_checks.check_unique_emails: feed_checks_sql.EMAIL_COLLISIONS,
