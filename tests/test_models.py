@@ -72,6 +72,16 @@ def test_labels_of_one_class_give_no_opinion(reviews, users):
     assert set(scores_of(reviews.where("same_person IS NOT false"), users).values()) == {0.5}
 
 
+def test_the_forecast_covers_the_last_two_weeks(spark, data):
+    runs = [run for run in data.arrivals("visit_runs") if run.host is not None]
+    counts = Counter(run.received_at.replace(minute=0, second=0, microsecond=0) for run in runs)
+    has_four_weeks = counts and max(counts) - min(counts) >= 671 * HOUR
+    hours = [max(counts) - step * HOUR for step in range(336 if has_four_weeks else 0)]
+    forecast = sorted(tuples(visit_volume_forecast(spark, data.path)), reverse=True)
+    assert [row[:2] for row in forecast] == [(hour, counts[hour]) for hour in hours]
+    assert all(0 <= predicted <= len(runs) for *_, predicted in forecast)
+
+
 def test_the_forecast_halves_the_error_of_the_average(spark, large):
     runs = [run for run in large.arrivals("visit_runs") if run.host is not None]
     counts = Counter(run.received_at.replace(minute=0, second=0, microsecond=0) for run in runs)
