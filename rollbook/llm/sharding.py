@@ -4,21 +4,25 @@ Each shard owns many points on a ring, its virtual nodes. A row belongs to the f
 from the hash of its key. Every shard has a fixed capacity, and a row that finds its shard full goes
 on clockwise (Mirrokni, Thorup and Zadimoghaddam, "Consistent hashing with bounded loads", 2018). So
 the balance is guaranteed, even if one key holds most rows, and few rows move when a shard is added.
+
+The overflow is worked out on the number of rows in each arc of the ring, so the rows themselves are
+shuffled once, to number them along it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections import deque
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.literals import array_literal, quoted
-from rollbook.llm.corpus import settle, settle_observing
+from rollbook.llm.corpus import settle
 from rollbook.operators.ordering import POSITION, number_rows
 from rollbook.operators.spread import with_bounds_reached
 
@@ -27,6 +31,14 @@ VIRTUAL_NODES = 128
 _RING_BITS = 32
 
 
+class Run(NamedTuple):
+    """Rows that follow each other on the ring, from ``position`` on, and in a shard, from ``slot`` on."""
+
+    position: int
+    shard: int
+    slot: int
+
+
 def ring(shards: int, virtual_nodes: int = VIRTUAL_NODES) -> list[tuple[int, int]]:
     """Every virtual node as (point, shard), clockwise. A shard's points do not depend on the other shards."""
 
@@ -53,8 +65,7 @@ def assign_shards(
     input's order or partitioning. Null is a key like any other, repeated rows each get a slot, and no
     rows give no rows.
 
-    All columns are shuffled and saved, so pass ids and a digest rather than long texts. Rows ask for a
-    shard in rounds, and every round but the last fills at least one.
+    All columns are shuffled and saved, so pass ids and a digest rather than long texts.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("Sharding needs at least one shard and virtual node, and no negative slack.")
@@ -67,41 +78,37 @@ def assign_shards(
         F.monotonically_increasing_id().alias("copy"),
     )
     point = f"shiftrightunsigned(hash, {64 - _RING_BITS})"
-    located = with_bounds_reached(keyed, point, array_literal(points, "bigint"), len(points), "node")
-    waiting, count = settle_observing(located, F.count("*"))
-
-    limits, loads = capacities(count, shards, slack), [0] * shards
-    placed = [waiting.limit(0).selectExpr("row", "0 AS shard", "0L AS slot")]
-    while count:
-        is_open = [load < limit for load, limit in zip(loads, limits)]
-        asking = waiting.withColumn("shard", F.get(array_literal(_next_open(owners, is_open), "int"), "node"))
-        asked = dict(asking.groupBy("shard").count().collect())
-        asked = [asked.get(shard, 0) for shard in range(shards)]
-        first_slots = [load - before for load, before in zip(loads, accumulate(asked, initial=0))]
-        queued = number_rows(asking, ["shard", "hash", "tie", "copy"], count).rows
-        queued = settle(queued.withColumn("slot", _of_shard(first_slots) + F.col(POSITION) - 1).drop(POSITION))
-
-        fits = F.col("slot") < _of_shard(limits)
-        placed.append(queued.where(fits).select("row", "shard", "slot"))
-        waiting = queued.where(~fits).drop("shard", "slot")
-        filled = [min(load + more, limit) for load, more, limit in zip(loads, asked, limits)]
-        count, loads = count - sum(filled) + sum(loads), filled
-    return reduce(DataFrame.unionByName, placed).select("row.*", "shard", "slot")
+    located = settle(with_bounds_reached(keyed, point, array_literal(points, "bigint"), len(points), "arc"))
+    arcs = dict(sorted(located.groupBy("arc").count().collect()))
+    along_ring = number_rows(located, ["arc", "hash", "tie", "copy"], sum(arcs.values()))
 
+    runs = fill_clockwise(arcs, owners, capacities(along_ring.count, shards, slack))
+    starts = array_literal([run.position for run in runs], "bigint")
+    placed = with_bounds_reached(along_ring.rows, POSITION, starts, len(runs), "run")
+    shard = F.get(array_literal([run.shard for run in runs], "int"), F.col("run") - 1)
+    shift = F.get(array_literal([run.slot - run.position for run in runs], "bigint"), F.col("run") - 1)
+    return placed.select("row.*", shard.alias("shard"), (F.col(POSITION) + shift).alias("slot"))
 
-def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
-    """Write ``docs`` to a new Parquet folder per shard, in the order of their ids' slots in ``placement``."""
-    placed = docs.drop("shard", "slot").dropDuplicates(["doc_id"]).join(placement["doc_id", "shard", "slot"], "doc_id")
-    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
+def fill_clockwise(arcs: Mapping[int, int], owners: Sequence[int], limits: Sequence[int]) -> list[Run]:
+    """Deal out the rows that each arc holds before its node. All arcs are served once before any overflow is.
 
-def _next_open(owners: Sequence[int], is_open: Sequence[bool]) -> list[int]:
-    """For each node, and for the arc after the last one, the first shard clockwise that has room."""
-    chosen = [next(shard for shard in owners if is_open[shard])]
-    for shard in reversed(owners):
-        chosen.append(shard if is_open[shard] else chosen[-1])
-    return chosen[::-1]
+    Only a shard that fills up cuts a run, so there are at most as many runs as arcs and shards.
+    """
+    waiting, loads, runs = deque(zip(arcs, arcs.values(), accumulate(arcs.values(), initial=1))), [0] * len(limits), []
+    while waiting:
+        node, count, position = waiting.popleft()
+        while loads[shard := owners[node % len(owners)]] == limits[shard]:
+            node += 1
+        taken = min(count, limits[shard] - loads[shard])
+        runs.append(Run(position, shard, loads[shard]))
+        loads[shard] += taken
+        if taken < count:
+            waiting.append((node, count - taken, position + taken))
+    return sorted(runs)
 
 
-def _of_shard(values: Sequence[int]) -> Column:
-    return F.get(array_literal(values, "bigint"), "shard")
+def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
+    """Write ``docs`` to a new Parquet folder per shard, in the order of their ids' slots in ``placement``."""
+    placed = docs.drop("shard", "slot").dropDuplicates(["doc_id"]).join(placement["doc_id", "shard", "slot"], "doc_id")
+    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
