@@ -26,6 +26,7 @@ from rollbook.operators.ordering import POSITION, number_rows
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 8_192
 
+_MIN_BLOCKS_PER_SOURCE = 256
 _MIN_SLICES = 256
 _ROWS_PER_SLICE = 100_000
 _CLAIMS_PER_ROW = 4_096
@@ -48,14 +49,15 @@ def mix_sources(
     share: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    block_words: int = BLOCK_WORDS,
+    block_words: int | None = None,
     shard_blocks: int = SHARD_BLOCKS,
 ) -> Mix:
     """Plan a mix of ``share`` times all words of ``docs`` (``doc_id``, ``text``, ``source``).
 
     ``weights`` names each source's weight, with 0 for the others, or is a pattern that repeats over the
     sources in code point order. No target passes ``max_repeats`` times its source's size; the excess is
-    shared by weight among the rest. Each source then gives its target to within about a block.
+    shared by weight among the rest. Each source then gives its target to within about a block. By
+    default a block has ``BLOCK_WORDS``, or fewer where the sources are too small for such coarse steps.
 
     A null source is a source, and sorts last. Null and empty texts have size 0 and give nothing; a long
     text spans many blocks. Tied claims go to the earlier source. Repeated rows and rows without an id
@@ -63,7 +65,7 @@ def mix_sources(
     depends on ``seed``, not on the input's order or partitioning.
     """
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
-    if not given or min(*given, share) < 0 or min(max_repeats, block_words, shard_blocks) < 1:
+    if not given or min(*given, share) < 0 or min(max_repeats, block_words or 1, shard_blocks) < 1:
         raise ValueError("Weights and share must not be negative, and repeats and block counts must be at least 1.")
     size = F.regexp_count(text_or_empty(), F.lit(f"[^{WHITE_SPACE}]+")).cast("bigint")
     # Unlike the source, its key is never null, and sorts null last.
@@ -72,7 +74,9 @@ def mix_sources(
 
     sources = settle(sized.groupBy("key", "source").agg(F.sum("size").alias("source_size")))
     sources = number_rows(sources, "key").rows.withColumnRenamed(POSITION, "rank")
-    sources = settle(sources.withColumns({"weight": _weight(weights), "cap": F.col("source_size") * max_repeats}))
+    sources = sources.withColumns({"weight": _weight(weights), "cap": F.col("source_size") * max_repeats})
+    sources, mean_size = settle_observing(sources, F.expr("sum(source_size) div greatest(count(*), 1)"))
+    block_words = block_words or min(BLOCK_WORDS, int(share * (mean_size or 0)) // _MIN_BLOCKS_PER_SOURCE + 1)
     first_block = F.pmod(F.xxhash64(F.lit(seed), "key"), F.expr(f"source_size div {block_words} + 1"))
     sources = _with_targets(sources, share).withColumn("origin", first_block * block_words)
 
