@@ -48,9 +48,10 @@ TOKENS_PER_SET = 256
 
 _BYTES_PER_WORD = 5
 
-# With which parts of its group a set is joined. Parts of connected sets come last and are not joined with each other.
-_NEIGHBOURS = "array_distinct(transform(array(-1, 0, 1), step -> pmod(part + step, open_parts)))"
-_ALL_PARTNERS = "sequence(0, open_parts + if(connected, 0, connected_parts) - 1)"
+# With which parts of its group a set is joined. Passive parts come last and are not joined with each other.
+_ALL_PARTNERS = "sequence(0, active_parts + if(passive, 0, passive_parts) - 1)"
+_NEIGHBOURS = "transform(array(-1, 0, 1), step -> pmod(part + step, active_parts))"
+_IN_LARGE_GROUP = "active_parts > 3"
 
 
 def jaccard_join(
@@ -142,18 +143,23 @@ def _rarest_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _find_links(sets: DataFrame, ratio: Fraction, every_link: bool, sets_per_part: int) -> DataFrame:
     """Summaries of every link between the ``sets``, or of enough links to connect the same components."""
 
-    def join(roles: DataFrame, partners: str) -> DataFrame:
-        copies = roles.join(sets, "node").withColumn("other", F.explode(F.expr(partners)))
+    def join(parted: DataFrame, partners: Column) -> DataFrame:
+        copies = parted.join(sets, "node").withColumn("other", F.explode(partners))
         tile = ["least(part, other) AS low", "greatest(part, other) AS high", "int(sign(part - other)) AS side"]
         tiles = copies.selectExpr("leader", *tile, "node", "copies", "n_shingles", "tokens", "owned")
         return tiles.groupBy("leader", "low", "high").applyInArrow(lambda tile: _join_tile(ratio, tile), LINK_SUMMARY)
 
-    roles = _cut_into_parts(_roles(sets, ratio).withColumn("connected", F.lit(False)), sets_per_part)
-    in_large_groups = roles.where(f"open_parts > size({_NEIGHBOURS})")
-    if every_link or in_large_groups.isEmpty():
-        return join(roles, _ALL_PARTNERS)
-    nearby = settle(join(roles, _NEIGHBOURS))
-    return nearby.union(join(_cut_into_parts(_mark_connected(in_large_groups, nearby), sets_per_part), _ALL_PARTNERS))
+    # One set of each pair is in the index. Those that are not, such as most that share a boilerplate, need not meet.
+    roles = _cut_into_parts(_roles(sets, ratio), ~F.col("indexed"), sets_per_part)
+    small, large = roles.where(~F.expr(_IN_LARGE_GROUP)), roles.where(_IN_LARGE_GROUP)
+    if every_link or large.isEmpty():
+        return join(roles, F.expr(_ALL_PARTNERS))
+
+    large = settle(large)
+    first = small.unionByName(_cut_into_parts(large, F.lit(False), sets_per_part))
+    nearby = settle(join(first, F.expr(f"if({_IN_LARGE_GROUP}, {_NEIGHBOURS}, {_ALL_PARTNERS})")))
+    rest = _cut_into_parts(_with_bulk(large, nearby), F.expr("(component = bulk) IS TRUE"), sets_per_part)
+    return nearby.union(join(rest, F.expr(_ALL_PARTNERS)))
 
 
 def _roles(sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -168,31 +174,29 @@ def _roles(sets: DataFrame, ratio: Fraction) -> DataFrame:
         .where("can_link")
     )
     roles = lookup(prefixes, leaders, "token", "inner").groupBy("node", "listed", "leader")
-    return settle(roles.agg(F.collect_list("pos").alias("owned")))
+    return settle(roles.agg(F.collect_list("pos").alias("owned"), F.bool_or(is_indexed).alias("indexed")))
 
 
-def _cut_into_parts(roles: DataFrame, sets_per_part: int) -> DataFrame:
-    """Add each set's ``part`` of its group. Groups whose sets are all ``connected`` already are left out."""
+def _cut_into_parts(roles: DataFrame, is_passive: Column, sets_per_part: int) -> DataFrame:
+    """Give each set a ``part`` of its group. Groups whose sets are all passive are left out."""
 
     def parts(chosen: Column) -> Column:
         room = F.sum(F.ceil(F.col("listed") / TOKENS_PER_SET) * chosen.cast("int"))
         return F.least(F.ceil(room / sets_per_part), F.count_if(chosen))
 
-    connected = F.col("connected")
-    groups = roles.groupBy("leader").agg(
-        parts(~connected).alias("open_parts"), parts(connected).alias("connected_parts")
-    )
-    part = "if(connected, open_parts + pmod(xxhash64(node), connected_parts), pmod(xxhash64(node), open_parts))"
-    return lookup(roles, groups.where("open_parts > 0"), "leader", "inner").withColumn("part", F.expr(part))
+    roles, passive = roles.select("node", "listed", "leader", "owned", is_passive.alias("passive")), F.col("passive")
+    groups = roles.groupBy("leader").agg(parts(~passive).alias("active_parts"), parts(passive).alias("passive_parts"))
+    part = "if(passive, active_parts + pmod(xxhash64(node), passive_parts), pmod(xxhash64(node), active_parts))"
+    return lookup(roles, groups.where("active_parts > 0"), "leader", "inner").withColumn("part", F.expr(part))
 
 
-def _mark_connected(roles: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Mark as ``connected`` the sets in the component that so far holds most of their group."""
+def _with_bulk(roles: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Add each set's ``component`` so far, and as ``bulk`` the one that holds most of its group."""
     components = connected_components(summaries.selectExpr("node AS a", "root AS b"))
-    labelled = settle(roles.select("node", "listed", "leader", "owned").join(components, "node", "left"))
-    sizes = labelled.dropna().groupBy("leader", "component").count()
+    labelled = settle(roles.join(components, "node", "left"))
+    sizes = labelled.where("component IS NOT NULL").groupBy("leader", "component").count()
     bulks = sizes.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("bulk"))
-    return settle(lookup(labelled, bulks, "leader").withColumn("connected", F.expr("(component = bulk) IS TRUE")))
+    return settle(lookup(labelled, bulks, "leader"))
 
 
 def _join_tile(ratio: Fraction, sets: pa.Table) -> pa.Table:

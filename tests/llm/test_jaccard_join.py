@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from rollbook.llm import jobs, set_skipping
 from rollbook.llm.arrays import bounds_of
-from rollbook.llm.jaccard_join import jaccard_join
+from rollbook.llm.jaccard_join import _join_tile, jaccard_join
 from rollbook.llm.set_skipping import Tile, similar_sets
 from tests.llm.brute_force import jaccard_classes
 from tests.llm.samples import ODD_TEXTS, columns, documents, edited, numbered, prose
@@ -69,6 +69,19 @@ def test_hot_groups_are_tiled_without_losing_a_link_or_counting_one_twice(spark,
     assert_rows(result, [row if count_links else row[:-1] for row in jaccard_classes(rows)])
 
 
+@pytest.mark.parametrize(("own_words", "count_links"), [(8, True), (1, False)])
+def test_tiles_grow_in_proportion_to_a_boilerplate_or_to_the_near_copies_of_one_component(
+    spark, monkeypatch, own_words, count_links
+):
+    tiles, join_tile = spark.sparkContext.accumulator(0), _join_tile
+    monkeypatch.setattr("rollbook.llm.jaccard_join._join_tile", lambda *tile: tiles.add(1) or join_tile(*tile))
+    base = prose(5, 40)
+    rows = numbered([base, *(base + "".join(f" {n}.{word}" for word in range(own_words)) for n in range(199))])
+    result = jaccard_join(documents(spark, rows), count_links=count_links, sets_per_part=10)
+    assert_rows(result, [row if count_links else row[:-1] for row in jaccard_classes(rows)])
+    assert 20 <= tiles.value <= 40
+
+
 def test_other_thresholds_and_shingle_sizes(spark):
     draw = random.Random(2)
     rows = numbered(" ".join(draw.choices("abcd", k=draw.randint(1, 14))) for _ in range(150))
