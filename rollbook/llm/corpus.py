@@ -15,6 +15,7 @@ from rollbook.session import materialize, materialize_observing
 WHITE_SPACE = r"\x20\x09-\x0D"
 """The characters that separate words, as the inside of a regular expression's character class."""
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,6 +46,15 @@ def measure(docs: DataFrame) -> CorpusSize:
     return CorpusSize(*(figure or 0 for figure in docs.agg(F.count("*"), F.sum(size), F.max(size)).first()))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send text to Python 8 MB at a time, unless the session says otherwise.
+
+    Spark's default is 64 MB, and each task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc_id`` in ``kept``. Rows without an id go."""
     chosen = docs.join(kept.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])

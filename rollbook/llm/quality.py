@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import portions
-from rollbook.llm.corpus import bounded_sample, settle_observing, text_or_empty, texts
+from rollbook.llm.corpus import bounded_sample, prefer_small_batches, settle_observing, text_or_empty, texts
 from rollbook.llm.subwords import BUCKETS, Features
 
 MAX_EXAMPLES = 16_000
@@ -70,6 +70,7 @@ class QualityModel:
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The probability of label 1 for a column of texts without nulls."""
+        prefer_small_batches(spark)
         # The model is linear up to the softmax, so each bucket's vector can pass the output layer in advance.
         logits, bias = spark.sparkContext.broadcast((self.embeddings @ self.output).T.copy()), self.bias
 

@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import bounds_of, from_binary, owners, portions, run_bounds, scramble, to_binary
+from rollbook.llm.corpus import prefer_small_batches
 
 KEY_BITS = 56
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 5 << 20
 KEYS_PER_BUCKET = 2_000_000
 
 # An entry holds a key's lower 48 bits and a row of its batch. The bucket tells the key's top 8 bits.
@@ -53,6 +54,7 @@ def shared_keys(docs: DataFrame, keys_of: KeyFunction, expected_keys: int, figur
     (ascending uint64) and their ``figures`` (uint32). A key's figure is its ``count``, or a number that
     stands for one ``holder``, chosen alike for all keys that the same documents hold.
     """
+    prefer_small_batches(docs.sparkSession)
     bucket_bits = max(_IMPLIED_BITS, math.ceil(expected_keys / KEYS_PER_BUCKET).bit_length())
     # The sort makes a task that runs again cut the same batches.
     ordered = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")

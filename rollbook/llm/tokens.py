@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from rollbook.llm.arrays import bounds_of, from_lists, owners, portions, split_words, to_binary
-from rollbook.llm.corpus import texts
+from rollbook.llm.corpus import prefer_small_batches, texts
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 5 << 20
 TASK_BYTES = 256 << 20
 CACHED_WORDS = 1_000_000
 
@@ -42,6 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """
     if capacity < 1:
         raise ValueError("A piece needs room for at least one token.")
+    prefer_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
