@@ -98,12 +98,11 @@ def train_quality_model(
     labels = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     chosen = bounded_sample(labels.join(docs, "doc_id", "left_semi"), "doc_id", max_examples, seed)
     examples = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    bags = examples.mapInArrow(_bags, "doc_id bigint, label int, buckets binary, shares binary")
-    bags, count = settle_observing(bags, F.count("*"))
+    examples, count = settle_observing(examples, F.count("*"))
 
     model, shards = QualityModel.untrained(seed), math.ceil(count / EXAMPLES_PER_SHARD)
     for round_no in range(ROUNDS if count else 0):
-        model = _train_round(model, bags, shards, round_no, seed)
+        model = _train_round(model, examples, shards, round_no, seed)
     return model
 
 
@@ -128,19 +127,18 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for examples in (batch[part] for batch in batches for part in portions(batch["text"], BATCH_BYTES)):
-        bags = list(map(Features.of(examples["text"]).bag, range(len(examples))))
-        buckets, shares = (pa.array([bag[side].tobytes() for bag in bags]) for side in (0, 1))
-        yield examples.drop_columns("text").append_column("buckets", buckets).append_column("shares", shares)
+def _bags(batch: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bags of features are several times as large as their texts, so they are made where they are used."""
+    for part in portions(batch, BATCH_BYTES):
+        yield from map(Features.of(batch[part]).bag, range(part.stop - part.start))
 
 
-def _train_round(model: QualityModel, bags: DataFrame, shards: int, round_no: int, seed: int) -> QualityModel:
+def _train_round(model: QualityModel, examples: DataFrame, shards: int, round_no: int, seed: int) -> QualityModel:
     """Let every shard improve ``model``, and average the outcomes."""
-    start = bags.sparkSession.sparkContext.broadcast(model.to_bytes())
-    sharded = bags.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))).repartitionById(shards, "shard")
+    start = examples.sparkSession.sparkContext.broadcast(model.to_bytes())
+    sharded = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))).repartitionById(shards, "shard")
     trained = sharded.groupBy("shard").applyInArrow(
-        lambda examples: _descend(start.value, examples, round_no, seed), "model binary"
+        lambda shard: _descend(start.value, shard, round_no, seed), "model binary"
     )
     outcomes = [vars(QualityModel.from_bytes(row.model)).values() for row in trained.collect()]
     start.destroy()
@@ -150,10 +148,9 @@ def _train_round(model: QualityModel, bags: DataFrame, shards: int, round_no: in
 def _descend(start: bytes, examples: pa.Table, round_no: int, seed: int) -> pa.Table:
     """One round on one shard. The pace falls from 1 to 0 over all rounds."""
     model, examples = QualityModel.from_bytes(start), examples.sort_by("doc_id")
-    labels, buckets, shares = examples["label"].to_pylist(), examples["buckets"], examples["shares"]
+    labels, bags = examples["label"].to_pylist(), list(_bags(examples["text"].combine_chunks()))
     random = np.random.default_rng([seed, round_no])
     passes = [random.permutation(len(labels)) for _ in range(math.ceil(STEPS_PER_ROUND / len(labels)))]
     for step, example in enumerate(np.concatenate(passes)[:STEPS_PER_ROUND].tolist(), round_no * STEPS_PER_ROUND):
-        bag = np.frombuffer(buckets[example].as_py(), np.int32), np.frombuffer(shares[example].as_py(), np.float32)
-        model.learn(*bag, labels[example], pace=1 - step / (ROUNDS * STEPS_PER_ROUND))
+        model.learn(*bags[example], labels[example], pace=1 - step / (ROUNDS * STEPS_PER_ROUND))
     return pa.table({"model": [model.to_bytes()]})
