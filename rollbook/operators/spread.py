@@ -149,21 +149,26 @@ class Spread:
         adaptive skew handling does not apply when ``by_key`` is an aggregate on the same key, and
         that is the usual case here.
 
-        The partners are repeated by a join, because Spark's size estimates allow for the rows that a
-        join adds, and not for those of an ``explode``. So the size that decides on a broadcast,
-        estimated or measured, includes the copies.
+        A ``by_key`` that Spark will broadcast as it is needs no salt. Otherwise the partners are repeated
+        by a join, because Spark's size estimates allow for the rows that a join adds, and not for those of
+        an ``explode``. So any size that decides on a broadcast, estimated or measured, includes the copies.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be a {how} join.")
         if dict(rows.dtypes)[key] != dict(by_key.dtypes)[key]:
             raise ValueError(f"Hot keys are known by their hash, so {key} must have one type on both sides.")
-        if not self.hot[key]:
+        if not self.hot[key] or _is_below_broadcast_threshold(by_key):
             return rows.join(by_key, key, how)
         every_salt = [(value, salt) for value, count in self.hot[key].items() for salt in range(1, count + 1)]
         repeated = _attach(by_key, key, _by_hash(rows.sparkSession, every_salt)).fillna(0, [SALT])
         return self.salt(rows, key).join(repeated, [key, SALT], how).drop(SALT)
 
 
+def _is_below_broadcast_threshold(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def _by_hash(spark: SparkSession, salts: Sequence[tuple[int, int]]) -> DataFrame:
     hashes, numbers = zip(*salts)
     return spark.createDataFrame(pa.table({"_hot": pa.array(hashes, pa.int64()), SALT: pa.array(numbers, pa.int32())}))

@@ -46,10 +46,11 @@ def test_a_lookup_splits_the_hot_key_over_tasks(rows, by_key):
     assert max(hot_rows_per_task.values()) < hot_rows_per_task.total() / 2
 
 
-def test_every_hot_key_is_split_and_the_copies_stay_bounded(spark, monkeypatch):
+@pytest.mark.parametrize(("broadcast_bytes", "is_salted"), [("10k", True), ("100k", False)])
+def test_every_hot_key_is_split_and_its_copies_are_never_broadcast(spark, monkeypatch, broadcast_bytes, is_salted):
     monkeypatch.setattr("rollbook.operators.spread.ROWS_PER_TASK", 1)
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     rows = session.range(90_000).selectExpr("if(id % 3 = 0, 0, id div 60) AS key")
     by_key = session.range(2_000).selectExpr("id AS key", "-id AS value")
     spread = Spread.of(rows, keys=["key"])
@@ -57,8 +58,7 @@ def test_every_hot_key_is_split_and_the_copies_stay_bounded(spark, monkeypatch):
     assert sum(spread.hot["key"].values()) <= 2 * SALTS_PER_TASK * spread.tasks
 
     joined = spread.lookup(rows, by_key, "key")
-    assert "SortMergeJoin" not in physical_plan(rows.join(by_key, "key", "left"))
-    assert "SortMergeJoin" in physical_plan(joined), "the copies must count towards the size of a broadcast"
+    assert ("SortMergeJoin" in physical_plan(joined)) == ("_salt" in physical_plan(joined)) == is_salted
     assert_rows(joined, tuples(rows.join(by_key, "key", "left")))
 
 
