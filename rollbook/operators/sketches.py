@@ -18,6 +18,7 @@ _HLL_PRECISION = 14
 # A block is four 64-bit words and a 64-bit block number: 40 bytes for 12 values.
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _VALUES_PER_BLOCK = 12
+_FEW_BLOCKS = 250_000
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
@@ -69,7 +70,12 @@ class MembershipFilter:
     def screen(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """The distinct values of ``column``, with ``name`` false for those that are surely no member."""
         has_all_bits = " AND ".join(f"(~{word} & ({_mask(index)})) = 0" for index, word in enumerate(_WORDS))
-        probes = _hashed(rows.select(column).distinct(), column, self.block_count)
+        if self.block_count <= _FEW_BLOCKS:
+            probes = _hashed(rows.select(column).distinct(), column, self.block_count)
+        else:
+            # With many blocks each has few values, and one shuffle by block both drops copies and serves the join.
+            by_block = _hashed(rows, column, self.block_count).groupBy("block")
+            probes = by_block.agg(F.inline(F.collect_set(F.struct(column, "_bits"))))
         may_be_member = F.expr(has_all_bits).eqNullSafe(True)
         return probes.join(self.blocks, "block", "left").select(column, may_be_member.alias(name))
 

@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from rollbook.operators.sketches import frequent_values
+from rollbook.operators.sketches import MembershipFilter, frequent_values
 from rollbook.plans import estimates
-from tests.support import tuples, utc, write_tables
+from tests.support import assert_rows, physical_plan, tuples, utc, write_tables
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -94,3 +94,15 @@ def test_the_email_screen_misses_no_stored_email_and_its_summary_is_small(spark,
     assert len(passed - stored) <= 0.002 * len(offered - stored) + 5
     files = [file for file in Path(home.path).rglob("*") if file.is_file()]
     assert 0 < sum(file.stat().st_size for file in files) <= 4 * len(stored) + 8_192
+
+
+def test_a_large_summary_is_probed_with_one_shuffle_of_the_values(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    summary = MembershipFilter.of(session.range(500), "id", 500)
+    probes = session.range(3_000).selectExpr("id % 1000 AS id")
+    expected = tuples(summary.screen(probes, "id", "maybe"))
+    monkeypatch.setattr("rollbook.operators.sketches._FEW_BLOCKS", 0)
+    screened = summary.screen(probes, "id", "maybe")
+    assert physical_plan(screened).count("Exchange") == 2, "one for the summary and one for the values"
+    assert_rows(screened, expected)
