@@ -51,7 +51,7 @@ def _jobs() -> None:
     """List the jobs that the run command offers."""
     lines = []
     for module in JOB_MODULES:
-        lines += [_summary(module), *(f"  {name:<30}{_summary(job)}" for name, job in jobs_in(module).items()), ""]
+        lines += [_summary(module), *(f"  {name:<30} {_summary(job)}" for name, job in jobs_in(module).items()), ""]
     print("\n".join(lines), end="")
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,11 @@ class Folder:
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(root).toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which PyArrow's file systems find the folder, on any machine."""
+        return quote(re.sub(r"^s3[an]:", "s3:", self.path), safe="/:@")
+
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 

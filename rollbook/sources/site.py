@@ -7,11 +7,9 @@ table beside the pages records what each holds, so later editions write only wha
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator, Mapping
 from typing import Any
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -41,8 +39,8 @@ class Site:
     def __init__(self, spark: SparkSession, path: str, layout: PageLayout):
         self.spark = spark
         self.layout = layout
-        self.path = Folder(spark, path).path
-        self._uri = quote(re.sub(r"^s3[an]:", "s3:", self.path), safe="/:@")
+        folder = Folder(spark, path)
+        self.path, self._uri = folder.path, folder.arrow_uri
         self._index = KeyedTable.create(Location(spark, path), "index", _INDEX, ["page_no"])
 
     @property
