@@ -32,6 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.llm.warc_format import FIELDS, MalformedArchive, Record, encode_record, records
+from rollbook.sources.files import Folder
 
 COLUMNS = {
     **dict.fromkeys(FIELDS, "string"),
@@ -83,7 +84,7 @@ def read_warc(
     register_warc(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
-    loaded = spark.read.format("warc").schema(schema).option("partitionBytes", partition_bytes).load(path)
+    loaded = spark.read.load(Folder(spark, path).arrow_uri, "warc", schema, partitionBytes=partition_bytes)
     # Spark moves no later filter past one that it cannot predict.
     return loaded.where(where).where(F.spark_partition_id() >= 0)
 
@@ -96,7 +97,8 @@ def write_warc(rows: DataFrame, path: str, compress: bool = True) -> None:
     """
     register_warc(rows.sparkSession)
     known = rows.select(*(rows[name].cast(kind) for name, kind in COLUMNS.items() if name in rows.columns))
-    known.write.format("warc").option("compression", "gzip" if compress else "none").mode("append").save(path)
+    folder = Folder(rows.sparkSession, path)
+    known.write.save(folder.arrow_uri, "warc", mode="append", compression="gzip" if compress else "none")
 
 
 class WarcSource(datasource.DataSource):

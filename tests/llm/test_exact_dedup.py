@@ -42,7 +42,7 @@ def test_odd_rows_and_texts_that_share_all_their_blocks(spark, block_chars):
 
 def test_very_long_texts_count_to_their_last_character(spark):
     long = prose(1, 200_000)
-    rows = numbered([long, long + " ", long + ".", long[:600_000] + "#" + long[600_001:]])
+    rows = numbered([long, long + " ", long + ".", long[:600_000] + "#" + long[600_001:], "a😀" * 5_000])
     assert_grouped_by_text(exact_duplicates(documents(spark, rows)), rows)
 
 

@@ -52,7 +52,7 @@ def test_the_job_keeps_every_rule_span_and_leaves_clean_documents_alone(spark, s
 
 
 def test_rule_spans_in_odd_and_very_long_texts(spark, model):
-    rows = numbered([*ODD_TEXTS, *MADE_UP_SECRETS, " ".join(MADE_UP_SECRETS) * 3_000])
+    rows = numbered([*ODD_TEXTS, *MADE_UP_SECRETS, " ".join(MADE_UP_SECRETS) * 3_000, "token=" + "0f" * 200_000])
     rows += [rows[-2], (None, MADE_UP_SECRETS[0])]
     found = find_secrets(documents(spark, rows), model).collect()
     assert len(found) == len(rows)

@@ -74,7 +74,8 @@ def test_a_filter_does_not_stick_to_the_frame_that_it_was_put_on(spark, tmp_path
     responses = records.where("record_type = 'response'")
     assert (responses.count(), records.count(), responses.union(records).count()) == (1, 2, 3)
     pushed = read_warc(spark, str(tmp_path), ["record_type"], where="record_type = 'response'")
-    assert "EqualTo(record_type,response)" in physical_plan(pushed) and pushed.count() == 1
+    assert "response" not in physical_plan(pushed), "the source alone applies the predicate"
+    assert pushed.count() == 1
 
 
 def test_archives_of_other_programs(spark, tmp_path):
@@ -101,5 +102,5 @@ def test_a_cut_file_is_an_error_that_names_it(tmp_path, length):
 
 
 def test_no_pages(spark, tmp_path):
-    archive_pages(frame(spark, [], "page_id bigint, url string, html string"), str(tmp_path / "new"))
-    assert archived_pages(spark, str(tmp_path / "new")).collect() == []
+    archive_pages(frame(spark, [], "page_id bigint, url string, html string"), str(tmp_path / "новый архив"))
+    assert archived_pages(spark, str(tmp_path / "новый архив")).collect() == []
