@@ -138,11 +138,18 @@ def _train_round(model: QualityModel, examples: DataFrame, shards: int, round_no
     start = examples.sparkSession.sparkContext.broadcast(model.to_bytes())
     sharded = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))).repartitionById(shards, "shard")
     trained = sharded.groupBy("shard").applyInArrow(
-        lambda shard: _descend(start.value, shard, round_no, seed), "model binary"
+        lambda shard: _descend(start.value, shard, round_no, seed), "shard int, model binary"
     )
-    outcomes = [vars(QualityModel.from_bytes(row.model)).values() for row in trained.collect()]
+    # There are at most max_examples / EXAMPLES_PER_SHARD outcomes, of a few megabytes each.
+    (averaged,) = trained.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(_average, "model binary").collect()
     start.destroy()
-    return QualityModel(*(sum(parts) / len(parts) for parts in zip(*outcomes)))
+    return QualityModel.from_bytes(averaged.model)
+
+
+def _average(outcomes: pa.Table) -> pa.Table:
+    models = map(QualityModel.from_bytes, outcomes.sort_by("shard")["model"].to_pylist())
+    parameters = zip(*(vars(model).values() for model in models))
+    return pa.table({"model": [QualityModel(*(sum(values) / len(values) for values in parameters)).to_bytes()]})
 
 
 def _descend(start: bytes, examples: pa.Table, round_no: int, seed: int) -> pa.Table:
@@ -153,4 +160,4 @@ def _descend(start: bytes, examples: pa.Table, round_no: int, seed: int) -> pa.T
     passes = [random.permutation(len(labels)) for _ in range(math.ceil(STEPS_PER_ROUND / len(labels)))]
     for step, example in enumerate(np.concatenate(passes)[:STEPS_PER_ROUND].tolist(), round_no * STEPS_PER_ROUND):
         model.learn(*bags[example], labels[example], pace=1 - step / (ROUNDS * STEPS_PER_ROUND))
-    return pa.table({"model": [model.to_bytes()]})
+    return pa.table({"shard": examples["shard"][:1], "model": [model.to_bytes()]})
