@@ -136,10 +136,10 @@ def close_spans(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
     def visit(level: int, rows: np.ndarray, columns: np.ndarray, is_open: np.ndarray):
         ours, theirs = levels[level]
         cosines = ours.centres(rows) @ theirs.centres(columns).T
-        farthest = (reach + SLACK + ours.radii[rows])[:, None] + theirs.radii[columns]
+        farthest = reach + SLACK + ours.radii[rows].max() + theirs.radii[columns]
         is_open &= cosines >= 1 - farthest * farthest / 2
 
-        row, column = np.nonzero(is_open & (cosines >= threshold - _COSINE_ROUNDING))
+        row, column = np.divmod(np.flatnonzero(is_open & (cosines >= threshold - _COSINE_ROUNDING)), len(columns))
         spans, partners, cosine = ours.spans(rows[row]), theirs.spans(columns[column]), cosines[row, column]
         close = distance(cosine) + ours.radii[rows[row]] + theirs.radii[columns[column]] + SLACK <= reach
         if level == depth - 1:
@@ -155,7 +155,7 @@ def close_spans(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
             columns, per_column = theirs.children(columns[open_columns], their_next)
             inherited = is_open[open_rows].take(np.repeat(np.flatnonzero(open_columns), per_column), axis=1)
             parents = np.repeat(np.arange(len(per_row)), per_row)
-            # Nodes of like radius leave like columns open, so they share a block.
+            # A block is pruned by its largest radius, so nodes of like radius go together.
             for block in np.array_split(np.argsort(our_next.radii[rows], kind="stable"), len(rows) // _BLOCK + 1):
                 yield from visit(level + 1, rows[block], columns, inherited[parents[block]])
 
