@@ -10,7 +10,7 @@ into parts, and each two parts make a tile of bounded size, which :mod:`set_skip
 counts only in the group of its first common shingle. Tiles report sums and roots, never pairs.
 
 Counting links takes every tile, and their number grows with the square of a group of near copies.
-Components alone take far fewer. Each part is first joined with its two neighbours, which connects
+Components alone take far fewer. Small parts are first joined with their two neighbours, which connects
 the bulk of such a group, and then only the sets outside that bulk are joined with all others.
 """
 
@@ -47,11 +47,12 @@ TOKENS_PER_SET = 256
 """A longer set takes the room of several in a part."""
 
 _BYTES_PER_WORD = 5
+_SETS_PER_NEIGHBOURHOOD = 64
 
 # With which parts of its group a set is joined. Passive parts come last and are not joined with each other.
 _ALL_PARTNERS = "sequence(0, active_parts + if(passive, 0, passive_parts) - 1)"
-_NEIGHBOURS = "transform(array(-1, 0, 1), step -> pmod(part + step, active_parts))"
-_IN_LARGE_GROUP = "active_parts > 3"
+_NEIGHBOURS = "array_distinct(transform(array(-1, 0, 1), step -> pmod(part + step, active_parts)))"
+_IN_LARGE_GROUP = "active_parts > 1"
 
 
 def jaccard_join(
@@ -156,7 +157,7 @@ def _find_links(sets: DataFrame, ratio: Fraction, every_link: bool, sets_per_par
         return join(roles, F.expr(_ALL_PARTNERS))
 
     large = settle(large)
-    first = small.unionByName(_cut_into_parts(large, F.lit(False), sets_per_part))
+    first = small.unionByName(_cut_into_parts(large, F.lit(False), min(sets_per_part, _SETS_PER_NEIGHBOURHOOD)))
     nearby = settle(join(first, F.expr(f"if({_IN_LARGE_GROUP}, {_NEIGHBOURS}, {_ALL_PARTNERS})")))
     rest = _cut_into_parts(_with_bulk(large, nearby), F.expr("(component = bulk) IS TRUE"), sets_per_part)
     return nearby.union(join(rest, F.expr(_ALL_PARTNERS)))

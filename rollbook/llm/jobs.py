@@ -124,9 +124,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component and links under a Jaccard similarity of 0.75 between sets of five-word shingles."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+def near_duplicate_documents(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
+    """Each document's component under a Jaccard similarity of 0.75 between sets of five-word shingles.
+
+    ``count_links`` adds each one's number of links, at a cost in the square of the largest group of near copies.
+    """
+    return jaccard_join(read_table(spark, data_dir, "documents"), count_links=count_links)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def test_close_sets_derive_their_overlaps_from_each_other(monkeypatch):
 def test_the_job_equals_brute_force(spark, supplied, table):
     expected = jaccard_classes(columns(table("documents"), "doc_id", "text"))
     assert sum(links > 0 for *_, links in expected) > 100
-    assert_rows(jobs.near_duplicate_documents(spark, supplied.path), expected)
+    assert_rows(jobs.near_duplicate_documents(spark, supplied.path, count_links=True), expected)
+    assert_rows(jobs.near_duplicate_documents(spark, supplied.path), [row[:-1] for row in expected])
 
 
 def test_odd_rows_ties_and_very_long_texts(spark):
