@@ -34,6 +34,7 @@ LOOKUP_ROWS = 512
 COMMIT_ATTEMPTS = 50
 BACK_OFF_SECONDS = 0.05
 
+_LOOKUP_TYPES = ("string", "int", "bigint")
 _VALUES_PER_LIST = 10
 
 
@@ -111,7 +112,8 @@ def store(
         except CommitConflict as conflict:
             _back_off(table, attempt, conflict)
         staged = table.read_parts([part]).withColumn(POSITION, F.col(ID) - last_id)
-        moved_to = reserve_ids(table, undrawn) if undrawn else last_id
+        needs_ids = undrawn or _hold_ids_of(table, part, table.parts_since(checked))
+        moved_to = reserve_ids(table, admitted.count) if needs_ids else last_id
         winners = table.parts_since(checked)
         if _share_a_key(table, part, winners):
             # A row that now fails on one key frees any other keys for rows that were skipped.
@@ -140,6 +142,12 @@ def _back_off(table: Table, attempt: int, conflict: CommitConflict) -> None:
     table.refresh()
 
 
+def _hold_ids_of(table: Table, part: Part, others: Sequence[Part]) -> bool:
+    """Whether rows that brought their own ids have been put among those of ``part``."""
+    near = [o for o in others if part.rows and o.lowest_id <= part.highest_id and o.highest_id >= part.lowest_id]
+    return bool(near) and not table.read_parts(near).where(F.col(ID).between(part.lowest_id, part.highest_id)).isEmpty()
+
+
 def _share_a_key(table: Table, part: Part, others: Sequence[Part]) -> bool:
     theirs, count = table.read_parts(others), sum(other.rows for other in others)
     return count > 0 and any(
@@ -157,7 +165,7 @@ def possible_rivals(table: Table, admitted: Numbered) -> DataFrame:
 
 def _narrowed(many: DataFrame, many_count: int, key: Sequence[str], few: DataFrame, few_count: int) -> DataFrame:
     """Rows of ``many``, among which are all that share their ``key`` with a row of ``few``."""
-    if few_count <= LOOKUP_ROWS and few_count < many_count:
+    if few_count <= LOOKUP_ROWS and few_count < many_count and dict(few.dtypes).get(key[0]) in _LOOKUP_TYPES:
         wanted = sorted({value for (value,) in few.select(quoted(key[0])).dropna().collect()})
         return many.where(_is_any_of(F.col(quoted(key[0])), wanted))
     if few_count > min(SMALL_LOAD_ROWS, many_count // SMALL_LOAD_RATIO):

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rollbook import CommitConflict, ConstraintViolation, Field, Location, TableSpec, insert, upsert, values
 from rollbook.operators import loading
@@ -153,6 +154,19 @@ def test_a_large_load_gets_past_a_frequent_writer_without_being_written_again_ea
     assert_rows(users.read("id").where("full_name = 'small'"), [(1,), (102,), (103,), (104,), (105,)])
 
 
+def test_a_load_moves_on_if_a_restore_takes_one_of_its_reserved_ids(spark, home, users, monkeypatch):
+    def reserve_and_be_overtaken(table, count):
+        last_id = reserve(table, count)
+        if last_id == 1:
+            home.open("users").append(first.rows.withColumns({"id": F.lit(3), "email": F.lit("restored")}))
+        return last_id
+
+    first, reserve = offer(home.open("users"), [("n", "first", None)]), loading.reserve_ids
+    monkeypatch.setattr(loading, "reserve_ids", reserve_and_be_overtaken)
+    offer(users, FIVE_USERS)
+    assert_rows(users.read("id"), [(id_,) for id_ in (1, 3, 7, 8, 9, 10, 11)])
+
+
 def test_a_load_that_keeps_losing_gives_up(home, users, monkeypatch):
     monkeypatch.setattr(loading, "COMMIT_ATTEMPTS", 2)
     with overtaken(users, home, "ab"), pytest.raises(CommitConflict):
