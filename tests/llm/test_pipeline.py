@@ -1,11 +1,12 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.brute_force import jaccard_classes, sequence_loads, source_targets, words
 from tests.llm.samples import ODD_TEXTS, columns, documents, edited, prose
-from tests.support import frame
+from tests.support import assert_rows, frame
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -49,5 +50,22 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, monkeyp
     assert max(sequence_loads(columns(packed, "sequence_id", "offset", "length"))) <= 2_048
 
 
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        (corpus_pipeline.drop_low_quality, [1, 2, 3, 3, 4, 5, 6, None]),
+        (corpus_pipeline.drop_exact_copies, [1, 3, 5, 6]),
+        (corpus_pipeline.drop_near_copies, [1, 2, 3, 6]),
+        (corpus_pipeline.mix_to_weights, [3, 3, 4, 5, 6]),
+        (corpus_pipeline.pack_sequences, [1, 2, 3, 3, 4, 5, *[6] * 98, None]),
+    ],
+)
+def test_each_stage_on_its_own_takes_odd_rows(spark, tmp_path, stage, ids):
+    texts = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (4, "a\tb"), (5, "A B"), (6, "7" * 200_000), (None, "no id")]
+    docs = documents(spark, [(*row, None, None, None) for row in texts], SCHEMA)
+    frame(spark, [(3, None), (None, 0)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert_rows(stage(spark, docs, str(tmp_path)).select("doc_id"), [(doc_id,) for doc_id in ids])
+
+
 def test_no_documents(spark, tmp_path):
     assert not any(map(len, run_on(spark, tmp_path, [], [])))
