@@ -5,8 +5,9 @@ tables. All but the last return rows of their input, with every column that it h
 
 A null text counts as empty and a null source as a source of its own; nulls in other columns pass
 through. From the exact deduplication on, a document is known by its id: rows without one go, and
-of repeated rows one stays. The mix then repeats documents on purpose, and each copy is packed.
-Texts count whole however long they are, ties go to the lowest id, and no documents give no sequences.
+of repeated rows one stays. The mix then repeats documents on purpose, under their own id, and each
+copy is packed. Texts count whole however long they are, ties go to the lowest id, and no documents give
+no sequences.
 """
 
 from __future__ import annotations
@@ -23,27 +24,27 @@ from rollbook.session import new_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the labelled documents, and drop all that it rejects."""
+    """Train the quality classifier on the labelled documents, and drop all that it rejects. Without labels, none."""
     return accepted_documents(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents that differ in white space only, keep the longest."""
+    """Of the documents that differ in white space only, keep the longest. Null and blank texts are one group."""
     return keep_documents(docs, exact_duplicates(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents that similar shingles connect, keep the one with the lowest id."""
+    """Of each group of documents that similar shingles connect, keep the lowest id. Texts without words all stay."""
     return keep_documents(docs, jaccard_join(docs, count_links=False).where("doc_id = component_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat whole documents until each source has its weight. Copies keep their id."""
+    """Leave out and repeat whole documents until each source has its weight. Texts without words go."""
     return mixed_documents(docs, mix_sources(docs, SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, its sequence and its offset there."""
+    """One row per piece of a document: its token ids, its sequence and its offset. An empty text is one token."""
     return pack_documents(docs)
 
 
