@@ -26,16 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import (
-    from_binary,
-    from_lists,
-    hash_strings,
-    owners,
-    portions,
-    run_bounds,
-    scramble,
-    split_words,
-)
+from rollbook.llm.arrays import from_binary, from_lists, hash_strings, owners, portions, scramble, split_words
 from rollbook.llm.corpus import lookup, measure, settle, texts
 from rollbook.llm.link_classes import LINK_SUMMARY, with_classes
 from rollbook.llm.set_skipping import Tile, similar_sets

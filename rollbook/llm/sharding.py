@@ -74,7 +74,7 @@ def assign_shards(
     keyed = rows.select(
         row.alias("row"),
         F.xxhash64(quoted(key)).alias("hash"),
-        F.xxhash64(row).alias("tie"),
+        F.xxhash64(row.cast("string")).alias("tie"),
         F.monotonically_increasing_id().alias("copy"),
     )
     point = f"shiftrightunsigned(hash, {64 - _RING_BITS})"
