@@ -58,7 +58,7 @@ def approx_hot_emails(spark: SparkSession, data_dir: str, share: float = 0.005)
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client version, the median, 90th and 99th percentile of the time that runs take to reach the log.
 
-    Each is a delay that occurred, typically within 0.02% of the runs of its exact rank. The sketch keeps
+    Each is a delay that occurred, almost always within 0.04% of the runs of its exact rank. The sketch keeps
     64-bit integers, since the delay of a client with an unset clock has more digits than a double.
     """
     runs = read_feed(spark, data_dir, "visit_runs").where("started_at IS NOT NULL")

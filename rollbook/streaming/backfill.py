@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.literals import array_literal, quoted
-from rollbook.operators.spread import Spread, with_bounds_reached
+from rollbook.operators.spread import MAX_TASKS, MIN_TASKS, Spread, with_bounds_reached
 from rollbook.session import concurrently
 from rollbook.sources.feeds import DELIVERED_AT_LEAST_ONCE, read_feed
 from rollbook.sources.files import Folder
 from rollbook.sources.tables import Location
 from rollbook.specs import ORD
 from rollbook.streaming.inbox import DELIVERY_BYTES, INBOX, read_inbox, thin_repeats
+from rollbook.streaming.runner import starting_defaults
 
 MIN_DELIVERIES = 3
+INPUT_BYTES_PER_STATE_PARTITION = 256 << 20
 
 _LARGEST_BIGINT = 2**63 - 1
 
@@ -36,7 +38,8 @@ def backfill(
     """Deliver every row of ``feeds`` to the job ``follow``, about ``delivery_bytes`` at a time.
 
     Deliveries follow the column ``ascending``, or else no order at all. Halfway through, the job is
-    stopped and started again from its saved progress.
+    stopped and started again from its saved progress. Unless the session sets a number of shuffle
+    partitions, the job's state gets one that suits the size of the input.
 
     A location receives each table of ``data_dir`` once: calling this again delivers only what an
     interrupted call left over.
@@ -45,6 +48,7 @@ def backfill(
     outbox = f"outbox/{uuid.uuid5(uuid.NAMESPACE_URL, Folder(spark, data_dir).path).hex}"
     input_bytes = sum(Folder(spark, f"{data_dir}/{feed}.parquet").size() for feed in feeds)
     deliveries = max(MIN_DELIVERIES, math.ceil(input_bytes / delivery_bytes))
+    partitions = min(MAX_TASKS, max(MIN_TASKS, math.ceil(input_bytes / INPUT_BYTES_PER_STATE_PARTITION)))
 
     def split(feed: str) -> None:
         if folder.exists(f"{outbox}/{feed}"):
@@ -63,7 +67,8 @@ def backfill(
     if needs_thinning:
         streams = [thin_repeats(stream) for stream in streams]
     for half in (range(deliveries // 2), range(deliveries // 2, deliveries)):
-        query = follow(*streams, location)
+        with starting_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            query = follow(*streams, location)
         try:
             for number in half:
                 for feed in feeds:

@@ -24,7 +24,7 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_starting = threading.Lock()
+_starting = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def start_stream(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     if trigger:
         writer = writer.trigger(**trigger)
-    with _stream_defaults(stream.sparkSession):
+    with starting_defaults(stream.sparkSession, STREAM_DEFAULTS):
         return writer.start(checkpointLocation=f"{table.path}/streams/{name}")
 
 
@@ -102,13 +102,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def starting_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in the session's settings for as long as it takes a starting query to copy them."""
     with _starting:
-        unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         try:
             for name in unset:
-                spark.conf.set(name, STREAM_DEFAULTS[name])
+                spark.conf.set(name, defaults[name])
             yield
         finally:
             for name in unset:
