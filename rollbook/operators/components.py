@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.spread import Spread, remainder_rows
-from rollbook.session import materialize, materialize_counting
+from rollbook.session import materialize, materialize_counting, rewrite_counting
 
 
 def linked_groups(rows: DataFrame, key: str, links: Sequence[str]) -> DataFrame:
@@ -49,9 +49,8 @@ def connected_components(edges: DataFrame, remainder: float | None = None) -> Da
     """
     merges, remainder = [], remainder_rows() if remainder is None else remainder
     for seed in itertools.count():
-        edges, count = materialize_counting(
-            edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
+        save = rewrite_counting if merges else materialize_counting
+        edges, count = save(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if count <= remainder:
             break
         lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"

@@ -165,8 +165,8 @@ class Spread:
 
 
 def _is_below_broadcast_threshold(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    state = rows.sparkSession._jsparkSession.sessionState()
+    return state.planner().JoinSelection().canBroadcastBySize(rows._jdf.queryExecution().optimizedPlan(), state.conf())
 
 
 def _by_hash(spark: SparkSession, salts: Sequence[tuple[int, int]]) -> DataFrame:

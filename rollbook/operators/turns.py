@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.literals import array_literal
 from rollbook.operators.components import connected_components
 from rollbook.operators.spread import ROWS_PER_TASK, Spread, remainder_rows, with_bounds_reached
-from rollbook.session import materialize, materialize_counting, new_folder
+from rollbook.session import materialize, materialize_counting, new_folder, rewrite_counting
 from rollbook.sources.files import Folder
 
 TURN = "turn"
@@ -48,7 +48,7 @@ def losing_turns(claims: DataFrame, claim_count: int, claims_per_task: int = ROW
         winners = contested.groupBy(TURN).agg(F.expr(f"bool_and({TURN} = first) AS won")).where("won").select(TURN)
         decided = materialize(_with_rivals(winners, contested, spread))
         losers.append(decided.where("NOT won").select(TURN))
-        claims, claim_count = materialize_counting(spread.lookup(contested.drop("first"), decided, TURN, "left_anti"))
+        claims, claim_count = rewrite_counting(spread.lookup(contested.drop("first"), decided, TURN, "left_anti"))
         contested_before = count
 
 

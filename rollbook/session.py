@@ -77,6 +77,18 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_observing(rows, F.count("*"))
 
 
+def rewrite_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize_counting` by way of Parquet, for rows that one pass of a loop hands to the next.
+
+    A checkpoint inherits its plan's size estimate, whose digits multiply with every pass of joins until
+    planning stalls. Files have a real size.
+    """
+    spark, observation = rows.sparkSession, Observation()
+    folder = new_folder(spark, "pass")
+    rows.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), observation.get["rows"]
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -63,10 +63,10 @@ def test_a_chain_twice_as_long_writes_about_twice_the_rows(spark, tmp_path, monk
     def rows_written(links):
         monkeypatch.setattr(turns, "new_folder", lambda *_: str(tmp_path / str(links)))
         claims = [(turn, str(turn + step)) for turn in range(links) for step in (0, 1)]
-        with patch.object(turns, "materialize_counting", wraps=turns.materialize_counting) as checkpoints:
+        with patch.object(turns, "rewrite_counting", wraps=turns.rewrite_counting) as whole_passes:
             losers = losing_turns(frame(spark, claims, "turn bigint, key string"), len(claims), claims_per_task=100)
         assert_rows(losers, [(turn,) for turn in range(1, links, 2)])
-        assert checkpoints.call_count == 3
+        assert whole_passes.call_count == 1
         return sum(pq.read_metadata(file).num_rows for file in (tmp_path / str(links)).rglob("part-*"))
 
     assert rows_written(200) == pytest.approx(2 * rows_written(100), rel=0.05)
