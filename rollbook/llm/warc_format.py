@@ -26,6 +26,7 @@ FIELDS = {
 }
 
 _LONGEST_LINE = 1 << 24
+_SKIPPED_AT_ONCE = 1 << 20
 _LINE_END = b"\r\n"
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
 _LINE_BREAKS = re.compile(r"[\r\n]")
@@ -47,16 +48,24 @@ class Record:
 
     def read_block(self) -> None:
         """Add ``payload`` to the columns, and ``http_head`` if the block is an HTTP message."""
-        block = self._stream.read(self._unread)
-        if len(block) < self._unread:
-            raise MalformedArchive("The last record is cut short.")
-        self._unread, head = 0, None
+        block, head = self._read(self._unread), None
         if (self.columns["content_type"] or "").lower().startswith("application/http"):
             head, block = (*_END_OF_HTTP_HEAD.split(block, maxsplit=1), b"")[:2]
         self.columns.update(http_head=head if head is None else head.decode(errors="replace"), payload=block)
 
     def skip_block(self) -> None:
-        self._stream.seek(self._unread, io.SEEK_CUR)
+        """Pass what is left of the block. Its last byte is read, since seeking beyond a file's end is no error."""
+        if self._unread > 1 and self._stream.seekable():
+            self._stream.seek(self._unread - 1, io.SEEK_CUR)
+            self._unread = 1
+        while self._unread:
+            self._read(min(self._unread, _SKIPPED_AT_ONCE))
+
+    def _read(self, size: int) -> bytes:
+        if len(data := self._stream.read(size)) < size:
+            raise MalformedArchive("The last record is cut short.")
+        self._unread -= size
+        return data
 
 
 def records(stream: BinaryIO) -> Iterator[Record]:

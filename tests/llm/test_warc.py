@@ -101,6 +101,12 @@ def test_a_cut_file_is_an_error_that_names_it(tmp_path, length):
         read_directly(tmp_path)
 
 
+def test_a_cut_is_noticed_in_a_record_that_is_not_wanted(tmp_path):
+    (tmp_path / "cut.warc").write_bytes(b"".join(FOREIGN_RECORDS)[:-8])
+    with pytest.raises(warc_format.MalformedArchive, match="cut.warc"):
+        read_directly(tmp_path, datasource.EqualTo(("record_type",), "warcinfo"))
+
+
 def test_no_pages(spark, tmp_path):
     archive_pages(frame(spark, [], "page_id bigint, url string, html string"), str(tmp_path / "новый архив"))
     assert archived_pages(spark, str(tmp_path / "новый архив")).collect() == []
