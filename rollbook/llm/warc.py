@@ -6,7 +6,7 @@ schema asks for fields only.
 
 Small files are read together. The writer puts a list of record offsets beside each file. With it a
 large file is split over tasks, and an unwanted compressed record is inflated no further than its
-first buffer. A file without such a list is read by one task.
+first buffer. A file without such a list is read by one task, until :mod:`warc_index` gives it one.
 
 Files are reached through PyArrow, so they must lie on a file system that it supports.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import math
 import operator
 import uuid
 import zlib
@@ -46,7 +47,9 @@ COLUMNS = {
 
 PARTITION_BYTES = 128 << 20
 OFFSETS_SUFFIX = ".offsets"
+FORMAT_ERRORS = (MalformedArchive, EOFError, gzip.BadGzipFile, zlib.error)
 
+_SMALLEST_PARTITION_BYTES = 4 << 20
 _BATCH_BYTES = 8 << 20
 _BATCH_ROWS = 4_096
 _BUFFER_BYTES = 1 << 20
@@ -82,9 +85,12 @@ def read_warc(
     result is safe to use in any number of queries.
     """
     register_warc(spark)
-    partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    options = {
+        "partitionBytes": spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
+        "minPartitions": spark.sparkContext.defaultParallelism,
+    }
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
-    loaded = spark.read.load(Folder(spark, path).arrow_uri, "warc", schema, partitionBytes=partition_bytes)
+    loaded = spark.read.load(Folder(spark, path).arrow_uri, "warc", schema, **options)
     # Spark moves no later filter past one that it cannot predict.
     return loaded.where(where).where(F.spark_partition_id() >= 0)
 
@@ -102,7 +108,11 @@ def write_warc(rows: DataFrame, path: str, compress: bool = True) -> None:
 
 
 class WarcSource(datasource.DataSource):
-    """Options: ``partitionBytes`` for reading, and ``compression`` (``gzip`` or ``none``) for writing."""
+    """Reading takes the options ``partitionBytes`` and ``minPartitions``; writing takes ``compression``.
+
+    A partition has at most ``partitionBytes``, and less, down to 4 MB, where that would give fewer than
+    ``minPartitions``. The compression is ``gzip`` or ``none``.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -112,7 +122,8 @@ class WarcSource(datasource.DataSource):
         return ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
 
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(self.options["path"], schema, int(self.options.get("partitionBytes", PARTITION_BYTES)))
+        partition_bytes = int(self.options.get("partitionBytes", PARTITION_BYTES))
+        return WarcReader(self.options["path"], schema, partition_bytes, int(self.options.get("minPartitions", 1)))
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -128,6 +139,21 @@ class FileRange(NamedTuple):
     stop: int
     has_offsets: bool
 
+    def split(self, size: int) -> list[FileRange]:
+        """Ranges of at most ``size`` bytes, if it is known where records start."""
+        starts = range(self.start, self.stop, size) if self.has_offsets else [self.start]
+        return [self._replace(start=start, stop=stop) for start, stop in pairwise([*starts, self.stop])]
+
+
+def list_archives(path: str) -> list[FileRange]:
+    """The archive at ``path``, or all those below it, each as one range. Empty files are left out."""
+    files, root = file_system(path)
+    is_file = files.get_file_info(root).is_file
+    found = files.get_file_info([root, root + OFFSETS_SUFFIX] if is_file else fs.FileSelector(root, recursive=True))
+    sizes = {entry.path: entry.size for entry in found if entry.is_file and entry.size}
+    names = sorted(name for name in sizes if name.endswith((".warc", ".warc.gz")))
+    return [FileRange(name, 0, sizes[name], name + OFFSETS_SUFFIX in sizes) for name in names]
+
 
 @dataclass
 class WarcPartition(datasource.InputPartition):
@@ -135,10 +161,13 @@ class WarcPartition(datasource.InputPartition):
 
 
 class WarcReader(datasource.DataSourceReader):
-    def __init__(self, path: str, schema: StructType, partition_bytes: int):
+    def __init__(self, path: str, schema: StructType, partition_bytes: int, min_partitions: int = 1):
         if unknown := set(schema.names) - set(COLUMNS):
             raise ValueError(f"Archives have no columns {sorted(unknown)}.")
-        self.path, self.schema, self.partition_bytes = path, schema, partition_bytes
+        if min(partition_bytes, min_partitions) < 1:
+            raise ValueError("partitionBytes and minPartitions must be at least 1.")
+        self.path, self.schema = path, schema
+        self.partition_bytes, self.min_partitions = partition_bytes, min_partitions
         self.filters: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
@@ -146,25 +175,18 @@ class WarcReader(datasource.DataSourceReader):
         return [condition for condition in filters if not _is_on_a_field(condition)]
 
     def partitions(self) -> list[WarcPartition]:
-        planned, room = [WarcPartition([])], self.partition_bytes
-        for piece in self._file_ranges():
+        archives = list_archives(self.path)
+        even_share = math.ceil(sum(archive.stop for archive in archives) / self.min_partitions)
+        size = min(self.partition_bytes, max(even_share, _SMALLEST_PARTITION_BYTES))
+        planned, room = [WarcPartition([])], size
+        for piece in (piece for archive in archives for piece in archive.split(size)):
             if piece.stop - piece.start > room and planned[-1].ranges:
                 planned.append(WarcPartition([]))
-                room = self.partition_bytes
+                room = size
             planned[-1].ranges.append(piece)
             room -= piece.stop - piece.start
         return planned
 
-    def _file_ranges(self) -> Iterator[FileRange]:
-        files, root = _file_system(self.path)
-        is_file = files.get_file_info(root).is_file
-        found = files.get_file_info([root, root + OFFSETS_SUFFIX] if is_file else fs.FileSelector(root, recursive=True))
-        sizes = {entry.path: entry.size for entry in found if entry.is_file}
-        for path in sorted(path for path in sizes if path.endswith((".warc", ".warc.gz")) and sizes[path]):
-            has_offsets = path + OFFSETS_SUFFIX in sizes
-            starts = range(0, sizes[path], self.partition_bytes if has_offsets else sizes[path])
-            yield from (FileRange(path, start, stop, has_offsets) for start, stop in pairwise([*starts, sizes[path]]))
-
     def read(self, partition: WarcPartition) -> Iterator[pa.RecordBatch]:
         schema, rows, size = to_arrow_schema(self.schema), [], 0
         for row in (row for piece in partition.ranges for row in self._wanted_rows(piece)):
@@ -179,12 +201,12 @@ class WarcReader(datasource.DataSourceReader):
     def _wanted_rows(self, piece: FileRange) -> Iterator[dict[str, Any]]:
         needs_block = not {"http_head", "payload"}.isdisjoint(self.schema.names)
         try:
-            for record in _records_in(_file_system(self.path)[0], piece):
+            for record in _records_in(file_system(self.path)[0], piece):
                 if all(_holds(condition, record.columns) for condition in self.filters):
                     if needs_block:
                         record.read_block()
                     yield record.columns
-        except (MalformedArchive, EOFError, gzip.BadGzipFile, zlib.error) as error:
+        except FORMAT_ERRORS as error:
             raise MalformedArchive(f"{piece.path}: {error}") from error
 
 
@@ -192,7 +214,7 @@ def _records_in(files: fs.FileSystem, piece: FileRange) -> Iterator[Record]:
     def inflating(stream):
         return gzip.GzipFile(fileobj=stream, mode="rb") if piece.path.endswith(".gz") else stream
 
-    with io.BufferedReader(files.open_input_file(piece.path), _BUFFER_BYTES) as file:
+    with open_archive(files, piece.path) as file:
         if not piece.has_offsets:
             yield from records(inflating(file))
             return
@@ -243,7 +265,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         self.path, self.compress, self.now = path, compress, datetime.now(timezone.utc)
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Drafts:
-        files, root = _file_system(self.path)
+        files, root = file_system(self.path)
         files.create_dir(root)
         path, offsets = f"{root}/{uuid.uuid4().hex}.warc{'.gz' if self.compress else ''}", [0]
         with files.open_output_stream(path + self._DRAFT, buffer_size=_BUFFER_BYTES) as file:
@@ -251,8 +273,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
                 for start in range(0, len(batch), 256):
                     for row in batch[start : start + 256].to_pylist():
                         offsets.append(offsets[-1] + file.write(self._encode(row)))
-        with files.open_output_stream(path + OFFSETS_SUFFIX + self._DRAFT) as listing:
-            listing.write("".join(f"{offset}\n" for offset in offsets).encode())
+        write_offsets(files, path + OFFSETS_SUFFIX + self._DRAFT, offsets)
         return Drafts([path + OFFSETS_SUFFIX, path])
 
     def _encode(self, row: dict[str, Any]) -> bytes:
@@ -262,17 +283,28 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return gzip.compress(encode_record(row), 3, mtime=0) if self.compress else encode_record(row)
 
     def commit(self, messages: list[Drafts]) -> None:
-        files, root = _file_system(self.path)
+        files, root = file_system(self.path)
         files.create_dir(root)
         for path in (path for drafts in messages for path in drafts.paths):
             files.move(path + self._DRAFT, path)
 
     def abort(self, messages: list[Drafts | None]) -> None:
-        files, _ = _file_system(self.path)
+        files, _ = file_system(self.path)
         for path in (path for drafts in messages if drafts for path in drafts.paths):
             files.delete_file(path + self._DRAFT)
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+def open_archive(files: fs.FileSystem, path: str) -> io.BufferedReader:
+    return io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES)
+
+
+def write_offsets(files: fs.FileSystem, path: str, offsets: Iterable[int]) -> None:
+    """One number per line. Between each two of them lies one record of the archive."""
+    with files.open_output_stream(path) as listing:
+        listing.write("".join(f"{offset}\n" for offset in offsets).encode())
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI or local path, and the path within it."""
     files, root = fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
     return files, root.rstrip("/")
