@@ -12,6 +12,8 @@ no sequences.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.corpus import keep_documents, read_table
@@ -21,6 +23,7 @@ from rollbook.llm.jobs import SOURCE_WEIGHTS, fit_quality_model, pack_documents
 from rollbook.llm.mixing import mix_sources, mixed_documents
 from rollbook.llm.quality import accepted_documents
 from rollbook.session import new_folder
+from rollbook.sources.files import Folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +60,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is a Parquet table under ``location``, which must be new."""
-    location = location or new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, location: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to ``documents``. Each one's result is a Parquet table under ``location``.
+
+    A location that an earlier run has used is an error, unless you ``resume`` that run on the same input.
+    Its finished stages are then read, not computed. One that it left unfinished is written anew beside
+    what is left of it, as ``<stage>-2`` and so on.
+    """
+    folder = Folder(spark, location or new_folder(spark, "corpus"))
+    if not resume and any(folder.exists(name) for name, _ in STAGES):
+        raise FileExistsError(f"{folder.path} holds an earlier run. Resume it, or choose a new location.")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{location}/{name}")
-        docs = spark.read.parquet(f"{location}/{name}")
+        table = _finished_or_unused(folder, name)
+        if not folder.exists(table):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{table}")
+        docs = spark.read.parquet(f"{folder.path}/{table}")
     return docs
+
+
+def _finished_or_unused(folder: Folder, stage: str) -> str:
+    """The name of the table that a stage has completed, or else of the one that it is to write."""
+    names = itertools.chain([stage], (f"{stage}-{attempt}" for attempt in itertools.count(2)))
+    return next(name for name in names if folder.exists(f"{name}/_SUCCESS") or not folder.exists(name))
