@@ -67,5 +67,30 @@ def test_each_stage_on_its_own_takes_odd_rows(spark, tmp_path, stage, ids):
     assert_rows(stage(spark, docs, str(tmp_path)).select("doc_id"), [(doc_id,) for doc_id in ids])
 
 
+def test_a_resumed_run_computes_only_what_was_left_unfinished(spark, tmp_path, monkeypatch):
+    data, out, calls = str(tmp_path), tmp_path / "новый corpus", []
+
+    def without(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if calls == [1, 2]:
+                docs.write.parquet(f"{out}/without_2")
+                (out / "without_2" / "_SUCCESS").unlink()
+                raise InterruptedError
+            return docs.where(docs["doc_id"] != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(1), without(2), without(3)])
+    spark.range(5).toDF("doc_id").write.parquet(f"{data}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data, str(out))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, data, str(out))
+    for _ in range(2):
+        assert_rows(corpus_pipeline.run(spark, data, str(out), resume=True), [(0,), (4,)])
+        assert calls == [1, 2, 2, 3]
+
+
 def test_no_documents(spark, tmp_path):
     assert not any(map(len, run_on(spark, tmp_path, [], [])))
