@@ -60,6 +60,24 @@ def test_rule_spans_in_odd_and_very_long_texts(spark, model):
         assert [tuple(span) for span in row.spans if span.kind != "random"] == rule_spans(dict(rows)[row.doc_id])
 
 
+def test_an_assignment_is_spanned_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    cases = [
+        ("😀 PassWord = 'abcdefghijkl'", (1, 0, 0), "assign:2:26"),
+        ("😀 PassWord = 'abcdefghijk'", (0, 0, 0), ""),
+        (
+            'token="0123456789abcdef" API_KEY=AKIA0000MADEUP0000',
+            (2, 1, 1),
+            "assign:0:23,hex:7:23,assign:25:51,access:33:51",
+        ),
+    ]
+    documents(spark, enumerate(text for text, _, _ in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(jobs.secret_findings(spark, str(tmp_path)).collect())
+    for row, (_, counts, listed) in zip(rows, cases, strict=True):
+        assert row[1:4] == counts
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("random")) == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_the_model_tells_unseen_random_strings_from_names(spark, model):
     draw = random.Random(0)
     encoders = [base64.b64encode, base64.urlsafe_b64encode, base64.b32encode]
