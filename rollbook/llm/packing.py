@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.memory import releases_memory
 from rollbook.operators.spread import MAX_TASKS
 
 POOL_PIECES = 8_192
@@ -34,6 +35,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, expected_pieces: int, pool_pie
     """
     pieces = pieces.drop("sequence_id", "offset")
 
+    @releases_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 40
         for pool in _pools(batches, pool_pieces):

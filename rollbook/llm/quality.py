@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import portions
 from rollbook.llm.corpus import bounded_sample, prefer_small_batches, settle_observing, text_or_empty, texts
+from rollbook.llm.memory import releases_memory
 from rollbook.llm.subwords import BUCKETS, Features
 
 MAX_EXAMPLES = 16_000
@@ -75,6 +76,7 @@ class QualityModel:
         logits, bias = spark.sparkContext.broadcast((self.embeddings @ self.output).T.copy()), self.bias
 
         @F.arrow_udf("double")
+        @releases_memory
         def quality_score(batch: pa.Array) -> pa.Array:
             scores = np.empty(len(batch))
             for part in portions(batch, BATCH_BYTES):
@@ -147,11 +149,16 @@ def _train_round(model: QualityModel, examples: DataFrame, shards: int, round_no
 
 
 def _average(outcomes: pa.Table) -> pa.Table:
-    models = map(QualityModel.from_bytes, outcomes.sort_by("shard")["model"].to_pylist())
-    parameters = zip(*(vars(model).values() for model in models))
-    return pa.table({"model": [QualityModel(*(sum(values) / len(values) for values in parameters)).to_bytes()]})
+    """Models are unpacked one at a time, and added in the order of their shards so that reruns round alike."""
+    sums = {}
+    for row in np.argsort(outcomes["shard"].to_numpy()):
+        model = QualityModel.from_bytes(outcomes["model"][row].as_py())
+        sums = {name: sums.get(name, 0) + values for name, values in vars(model).items()}
+    mean = QualityModel(**{name: total / len(outcomes) for name, total in sums.items()})
+    return pa.table({"model": [mean.to_bytes()]})
 
 
+@releases_memory
 def _descend(start: bytes, examples: pa.Table, round_no: int, seed: int) -> pa.Table:
     """One round on one shard. The pace falls from 1 to 0 over all rounds."""
     model, examples = QualityModel.from_bytes(start), examples.sort_by("doc_id")

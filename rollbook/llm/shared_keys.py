@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import bounds_of, from_binary, owners, portions, run_bounds, scramble, to_binary
 from rollbook.llm.corpus import prefer_small_batches
+from rollbook.llm.memory import releases_memory
 
 KEY_BITS = 56
 BATCH_BYTES = 5 << 20
@@ -66,6 +67,7 @@ def shared_keys(docs: DataFrame, keys_of: KeyFunction, expected_keys: int, figur
     )
 
 
+@releases_memory
 def _send(keys_of: KeyFunction, bucket_bits: int, arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = (docs[part] for docs in arriving for part in portions(docs["text"], BATCH_BYTES, 1 << _ROW_BITS))
     for number, docs in enumerate(batches):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from rollbook.llm.arrays import bounds_of, hash_strings, owners, ranges, scramble, split_words
 
@@ -13,6 +15,7 @@ BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
 NGRAM_LENGTHS = range(2, 5)
 
+_WORDS_AT_ONCE = 4_096
 _START_OF_TEXT = 1
 _REPEATED_WORD = 0
 """The bucket of every pair of two equal words. Repetition is alike whatever is repeated."""
@@ -45,7 +48,10 @@ class Features:
 
     def mean(self, values: np.ndarray) -> np.ndarray:
         """For each text the mean of ``values``, one per bucket, over its features. 0 for a text without any."""
-        per_word = np.bincount(owners(self.subword_bounds), values[self.subwords])
+        per_word = np.empty(len(self.subword_bounds) - 1)
+        for block in _blocks(len(per_word)):
+            bounds = self.subword_bounds[block.start : block.stop + 1]
+            per_word[block] = np.bincount(owners(bounds), values[self.subwords[bounds[0] : bounds[-1]]])
         text_of_word, count = owners(self.text_bounds), len(self.text_bounds) - 1
         sums = np.bincount(text_of_word, per_word[self.words] + values[self.pairs], count)
         return sums / np.maximum(np.bincount(text_of_word, np.diff(self.subword_bounds)[self.words] + 1, count), 1)
@@ -65,7 +71,22 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (scramble(hashes) >> (64 - BUCKET_BITS)).astype(np.int32)
 
 
+def _blocks(words: int) -> Iterator[slice]:
+    """Work on n-grams takes some 80 bytes a character, so it is done for a few words at a time."""
+    return (slice(start, min(start + _WORDS_AT_ONCE, words)) for start in range(0, words, _WORDS_AT_ONCE))
+
+
 def _subwords(words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all words and their n-grams, and each word's bounds among them."""
+    spaced_lengths = pc.utf8_length(words).to_numpy().astype(np.int64) + 2
+    bounds = bounds_of(1 + sum(np.maximum(spaced_lengths - length + 1, 0) for length in NGRAM_LENGTHS))
+    buckets = np.empty(bounds[-1], np.int32)
+    for block in _blocks(len(words)):
+        buckets[bounds[block.start] : bounds[block.stop]] = _subword_buckets(words[block], hashes[block])
+    return buckets, bounds
+
+
+def _subword_buckets(words: pa.Array, hashes: np.ndarray) -> np.ndarray:
     """Each word is written between two spaces, which mark its ends in the n-grams."""
     spaced = "".join(map(" {} ".format, words.to_pylist()))
     codes = np.frombuffer(spaced.encode("utf-32-le"), "<u4").astype(np.uint64)
@@ -79,5 +100,4 @@ def _subwords(words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
         grams = scramble(grams) + np.roll(codes, 1 - length)
         if length in NGRAM_LENGTHS:
             table[:, 1 + NGRAM_LENGTHS.index(length)] = np.where(room >= length, _buckets(grams), -1)
-    present = table >= 0
-    return table[present], bounds_of(present.sum(axis=1))[bounds]
+    return table[table >= 0]

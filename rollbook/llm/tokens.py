@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from rollbook.llm.arrays import bounds_of, from_lists, owners, portions, split_words, to_binary
 from rollbook.llm.corpus import prefer_small_batches, texts
+from rollbook.llm.memory import releases_memory
 
 BATCH_BYTES = 5 << 20
 TASK_BYTES = 256 << 20
@@ -45,6 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     prefer_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
+    @releases_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -96,6 +98,7 @@ class _WordCache:
         self.separator_ids = _encode(tokenizer, self._SEPARATOR)
         self.words, self.ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
+    @releases_memory
     def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds among them."""
         words, word_bounds = split_words(batch)
