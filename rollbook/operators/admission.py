@@ -23,9 +23,12 @@ BATCH = "batch_id"
 RECEIVED_AT = "received_at"
 
 
-def admit_rows(rows: DataFrame, spec: TableSpec, spread: Spread | None = None) -> Numbered:
-    """The valid rows, conformed to the table and numbered by ``ord``. Each use of the result reads ``rows`` again."""
-    return number_feed(conform(valid_rows(rows, spec), spec), spread or Spread.of(rows, [ORD]))
+def admit_rows(rows: DataFrame, spec: TableSpec, spread: Spread | None = None, *, may_repeat: bool = True) -> Numbered:
+    """The valid rows, conformed to the table and numbered by ``ord``. Each use of the result reads ``rows`` again.
+
+    If no ``ord`` occurs twice, turning ``may_repeat`` off saves a shuffle.
+    """
+    return number_feed(conform(valid_rows(rows, spec), spec), spread or Spread.of(rows, [ORD]), may_repeat=may_repeat)
 
 
 def admit_all(rows: DataFrame, spec: TableSpec) -> Numbered:

@@ -54,18 +54,12 @@ def number_rows(rows: DataFrame, order: str | Sequence[str], row_count: int | No
     return Numbered(_positioned(_ranked(spread.arrange(rows), spread), offsets).drop(RANGE), offsets[-1])
 
 
-def number_feed(rows: DataFrame, spread: Spread) -> Numbered:
+def number_feed(rows: DataFrame, spread: Spread, *, may_repeat: bool = True) -> Numbered:
     """:func:`number_rows` for a feed with one integer order column, in which rows that are equal count once.
 
-    The values are counted in 64-bit bitmaps, which absorb repeats and shrink what has to be shuffled.
+    Counting them once shuffles the order column. Turn ``may_repeat`` off to save that if its values are unique.
     """
-    (order,) = spread.order
-    bitmaps = (
-        spread.tag(rows.select(order))
-        .groupBy(RANGE, F.shiftright(order, 6))
-        .agg(F.expr(f"bit_or(shiftleft(1L, int({quoted(order)} & 63))) AS bits"))
-    )
-    offsets = _offsets(dict(bitmaps.dropna().groupBy(RANGE).agg(F.sum(F.bit_count("bits"))).collect()), spread)
+    offsets = _count_ranges_once(rows, spread) if may_repeat else _count_ranges(rows, spread)
     return Numbered(_positioned(_ranked_once(rows, spread), offsets).drop(RANGE, "_next"), offsets[-1])
 
 
@@ -112,6 +106,17 @@ def _count_ranges(rows: DataFrame, spread: Spread) -> list[int]:
     return _offsets(dict(spread.tag(rows.select(*spread.order)).groupBy(RANGE).count().collect()), spread)
 
 
+def _count_ranges_once(rows: DataFrame, spread: Spread) -> list[int]:
+    """The values are counted in 64-bit bitmaps, which absorb repeats and shrink what has to be shuffled."""
+    (order,) = spread.order
+    bitmaps = (
+        spread.tag(rows.select(order))
+        .groupBy(RANGE, F.shiftright(order, 6))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int({quoted(order)} & 63))) AS bits"))
+    )
+    return _offsets(dict(bitmaps.dropna().groupBy(RANGE).agg(F.sum(F.bit_count("bits"))).collect()), spread)
+
+
 def _offsets(sizes: dict[int, int], spread: Spread) -> list[int]:
     """How many rows come before each range, and then how many there are in all."""
     return list(accumulate((sizes.get(index, 0) for index in range(spread.ranges)), initial=0))

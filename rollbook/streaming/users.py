@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.admission import BATCH, admit_rows
 from rollbook.operators.constraints import invalid_rows, is_invalid
 from rollbook.operators.loading import store
+from rollbook.operators.spread import Spread
 from rollbook.plans.reports import user_site
 from rollbook.plans.stores import open_registry
 from rollbook.sources.feeds import without_repeats
@@ -36,16 +37,23 @@ def follow_user_registry(offers: DataFrame, location: Location, trigger: Mapping
     registry = location.create(USERS)
     quarantine = location.create(TableSpec.plain("quarantined_offers", invalid_rows(offers, USERS).schema))
 
-    def set_aside(delivery: Delivery, fresh: DataFrame) -> None:
+    def set_aside(delivery: Delivery, fresh: DataFrame) -> int | None:
+        """Quarantine the invalid offers and count all offers in that pass, unless an earlier attempt made it."""
         quarantine.refresh()
-        if not delivery.reached(quarantine):
-            quarantine.append(invalid_rows(fresh, USERS), delivery.receipt)
-            quarantine.compact()
+        if delivery.reached(quarantine):
+            return None
+        seen = Observation()
+        quarantine.append(invalid_rows(fresh.observe(seen, F.count("*").alias("offers")), USERS), delivery.receipt)
+        quarantine.compact()
+        return seen.get["offers"]
 
     def register(delivery: Delivery) -> None:
         with cached(delivery.rows) as fresh:
-            set_aside(delivery, fresh)
-            admitted = admit_rows(fresh.drop(BATCH).withColumnRenamed("received_at", "created_at"), USERS)
+            offer_count = set_aside(delivery, fresh)
+            spread = Spread.of(fresh, [ORD], row_count=offer_count)
+            admitted = admit_rows(
+                fresh.drop(BATCH).withColumnRenamed("received_at", "created_at"), USERS, spread, may_repeat=False
+            )
             store(registry, admitted, skip_conflicts=True, progress=delivery.receipt)
 
     return start_stream(without_repeats(offers), "offers", registry, register, trigger=trigger)

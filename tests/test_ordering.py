@@ -53,6 +53,15 @@ def test_copies_of_an_arrival_are_numbered_once(spark, number, ords):
     assert_rows(numbered.rows, [(ord_, position) for position, ord_ in enumerate(sorted(set(ords)), 1)])
 
 
+@given(ords=st.lists(ANY_ORD, unique=True, min_size=30, max_size=120))
+@example(ords=[])
+def test_a_feed_known_to_have_no_repeats_is_numbered_alike(spark, ords):
+    rows = ord_frame(spark, ords)
+    numbered = number_feed(rows, Spread.of(rows, ["ord"]), may_repeat=False)
+    assert numbered.count == len(ords)
+    assert_rows(numbered.rows, [(ord_, position) for position, ord_ in enumerate(sorted(ords), 1)])
+
+
 def test_refused_arrivals_take_no_position(spark):
     rows = ord_frame(spark, [*range(90), *range(0, 90, 2)])
     numbered, refused = number_accepted(rows, Spread.of(rows, ["ord"]), F.expr("ord NOT BETWEEN 20 AND 69"))

@@ -87,6 +87,31 @@ def test_an_offer_that_arrives_out_of_order_is_loaded_and_a_repeat_draws_no_id(h
     assert_rows(home.open("quarantined_offers").read("ord"), [(2,)])
 
 
+def test_a_delivery_of_offers_is_not_counted_or_searched_for_repeats_again(spark, home):
+    query = deliver(home, "user_registry", user_offers=[offer(ord_, f"user{ord_}") for ord_ in range(50)])
+    tracker = spark.sparkContext.statusTracker()
+    jobs = sorted(tracker.getJobIdsForGroup(query.runId))
+    # Every job lists the stage that fed the cached delivery, beside those that it runs.
+    stages = [len(tracker.getJobInfo(job).stageIds) - 1 for job in jobs]
+    # Quarantine, sample, sizes of the ranges, registration.
+    assert stages == [1, 1, 2, 3]
+
+
+def test_deliveries_without_a_new_valid_offer_draw_no_ids(home):
+    invalid = [offer(1, None), (2, 1, None, "nameless", None, at(2)), (3, 1, "Имя", "old", 2**31, at(3))]
+    valid = [offer(4, ""), offer(5, "a")]
+    for offers in ([], invalid * 2, valid * 2, valid + invalid, [offer(6, "a"), offer(7, None), offer(8, "b")]):
+        deliver(home, "user_registry", user_offers=offers)
+    assert_rows(home.open("users").read("id", "email"), [(1, ""), (2, "a"), (4, "b")])
+    assert_rows(home.open("quarantined_offers").read("ord"), [(1,), (2,), (3,), (7,)])
+
+
+def test_a_valid_offer_without_a_position_stops_the_stream(home):
+    with pytest.raises(StreamingQueryException, match="cannot be numbered"):
+        deliver(home, "user_registry", user_offers=[offer(1, "a"), (None, 1, "Имя", "b", None, at(2))])
+    assert home.open("users").last_id == 0
+
+
 def test_a_byte_limit_defers_files_and_drops_none(home):
     stream = read_inbox(home, "stored_visits", max_bytes=1)
     for id_ in range(3):
