Shuffle each run once in host_activity

Symptom: host_activity wrote 49 MB and read 73 MB of shuffle for 20 MB of input.
Evidence: Dropping repeats scattered each host's runs over all tasks; totals and latest runs then each read that 24 MB shuffle and sent 25 MB more through three shuffles into a join.
Fix: The new Spread.gather brings a host's runs into one task and deals busy hosts over all tasks; repeats are dropped and all figures taken there, and only the summaries are merged.
Effect: at 1 GB of input CPU 282 -> 288 s, shuffle 0.58 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.20 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 201 -> 84 MB; at 6 GB of input CPU 772 -> 554 s, shuffle 3.70 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.22 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 286 -> 269 s, shuffle 0.52 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.20 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 201 -> 84 MB.

@@ -20,6 +20,7 @@ from rollbook.functions.literals import array_literal, quoted
 
 RANGE = "_range"
 SALT = "_salt"
+PLACE = "_place"
 
 ROWS_PER_TASK = 500_000
 SMALLEST_TASK_ROWS = 10_000
@@ -30,6 +31,9 @@ MAX_SAMPLES = 1_000_000
 SALTS_PER_TASK = 4
 SAMPLES_PER_SALT = 8
 
+PLACES_PER_PARTITION = 3
+"""Gathered rows are aggregated several times within one task, so that task gets fewer of them than others do."""
+
 REMAINDER_SHARE = 0.05
 """An operator that works in passes finishes in one task once it is down to this share of one task's rows."""
 
@@ -133,6 +137,20 @@ class Spread:
         hashes = ", ".join(f"{value}L" for value in self.hot[key])
         return f"xxhash64({quoted(key)}) IN ({hashes})" if hashes else "false"
 
+    def gather(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``_place``, and move the rows there so that grouping by it and other columns needs no further shuffle.
+
+        The rows of a ``key`` value share a place, but those of a hot value are dealt over all places by
+        their order columns. Either way copies of a row meet. If they would flood their task, nothing is
+        moved: the next aggregation then does the shuffle, and it reduces them beforehand.
+        """
+        partitions = max(self.tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        places = min(PLACES_PER_PARTITION * partitions, max(self.tasks, self.row_count // SMALLEST_TASK_ROWS))
+        scatter = F.when(F.expr(self.is_hot(key)), F.hash(*map(quoted, self.order))).otherwise(F.hash(quoted(key)))
+        place = F.pmod(scatter, places)
+        # The column is added after the move, so that it is not shuffled.
+        return (rows if self.has_hot_copies else rows.repartitionById(places, place)).withColumn(PLACE, place)
+
     def salt(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``_salt``, which deals the rows of each hot key over that key's salts, from 1. It is 0 for other keys."""
         if not self.hot[key]:

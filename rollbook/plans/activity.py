@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.captions import LATEST_VISITS
 from rollbook.functions.times import hour_number, hour_start, utc_day
 from rollbook.operators.forecast import WEEK_HOURS, WeeklyRhythm, every_hour
+from rollbook.operators.spread import PLACE, Spread
 from rollbook.session import materialize_observing
 from rollbook.sources.feeds import read_feed, without_repeats
 from rollbook.specs import ORD
@@ -51,24 +52,29 @@ def daily_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client host: its runs, when it was first and last seen, and its latest version and runs by ``ord``."""
     runs = read_feed(spark, data_dir, "visit_runs").where("host IS NOT NULL")
-    runs = without_repeats(runs.select(ORD, "host", "app_version", "received_at"))
-    totals = runs.groupBy("host").agg(
+    spread = Spread.of(runs, [ORD], ["host"])
+    runs = without_repeats(spread.gather(runs.select(ORD, "host", "app_version", "received_at"), "host"))
+    # The runs are summed up where they lie. Only a busy host has several places, and so several summaries to merge.
+    summaries = runs.groupBy("host", PLACE).agg(
         F.count("*").alias("runs"),
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
-        F.count_distinct(utc_day("received_at")).alias("active_days"),
+        F.collect_set(utc_day("received_at")).alias("days"),
+        F.max_by("app_version", ORD).alias("version"),
+        _latest_ords(F.collect_list(ORD)).alias("ords"),
     )
-    # Spark applies this limit in every task before the shuffle, so a busy host does not pile up.
-    newest = (
-        runs.withColumn("recency", F.row_number().over(Window.partitionBy("host").orderBy(F.desc(ORD))))
-        .where(f"recency <= {LATEST_VISITS}")
-        .groupBy("host")
-        .agg(
-            F.max_by("app_version", ORD).alias("latest_version"),
-            F.sort_array(F.collect_list(ORD), asc=False).alias("latest_ords"),
-        )
+    return summaries.groupBy("host").agg(
+        F.sum("runs").alias("runs"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("days")))).cast("bigint").alias("active_days"),
+        F.max_by("version", F.array_max("ords")).alias("latest_version"),
+        _latest_ords(F.flatten(F.collect_list("ords"))).alias("latest_ords"),
     )
-    return totals.join(newest, "host")
+
+
+def _latest_ords(ords: Column) -> Column:
+    return F.slice(F.sort_array(ords, asc=False), 1, LATEST_VISITS)
 
 
 def version_rollout(spark: SparkSession, data_dir: str) -> DataFrame:

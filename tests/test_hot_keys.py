@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators.spread import MAX_TASKS, SALTS_PER_TASK, Spread
+from rollbook.operators.spread import MAX_TASKS, PLACE, SALTS_PER_TASK, Spread
 from tests.support import assert_rows, physical_plan, tuples
 
 
@@ -66,6 +66,30 @@ def test_even_keys_are_not_salted(by_key):
     assert not Spread.of(by_key, keys=["key"]).hot["key"]
 
 
+@pytest.mark.parametrize("hot", ["'hot'", "NULL"])
+def test_gathering_keeps_copies_and_keys_together_but_splits_the_hot_key(shuffling, hot):
+    once = shuffling.range(9_000).selectExpr("id AS ord", f"if(id % 3 = 0, {hot}, string(id % 500)) AS key")
+    twice = once.union(once)
+    gathered = Spread.of(twice, ["ord"], ["key"]).gather(twice, "key")
+    assert_rows(gathered.drop(PLACE), tuples(twice))
+    assert physical_plan(gathered.distinct()).count("Exchange") == 1
+
+    placed = set(tuples(gathered.select("ord", "key", F.spark_partition_id())))
+    assert len(placed) == 9_000
+    assert len({(key, task) for ord_, key, task in placed if ord_ % 3}) == 500
+    hot_rows_per_task = Counter(task for ord_, _, task in placed if ord_ % 3 == 0)
+    assert max(hot_rows_per_task.values()) < hot_rows_per_task.total() / 2
+
+
+def test_more_rows_are_gathered_in_more_places(shuffling):
+    def places(row_count):
+        rows = shuffling.range(row_count).selectExpr("id AS ord", "id AS key")
+        gathered = Spread.of(rows, ["ord"], ["key"]).gather(rows, "key")
+        return gathered._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions()
+
+    assert places(1_000) < places(1_000_000) < places(100_000_000)
+
+
 def test_a_lookup_refuses_joins_that_salting_would_falsify(rows, by_key):
     with pytest.raises(ValueError, match="cannot be a full join"):
         Spread.of(rows, keys=["key"]).lookup(rows, by_key, "key", "full")
